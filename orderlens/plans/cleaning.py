@@ -233,3 +233,112 @@ def order_status_distribution(orders: DataFrame) -> DataFrame:
 def orders_by_year(orders: DataFrame) -> DataFrame:
     return (orders.groupBy("order_year").agg(F.count(F.lit(1)).alias("order_count"))
                   .orderBy("order_year"))
+
+
+# -- reference SQL (DuckDB) --------------------------------------------------
+from orderlens.plans.sqlparts import date as _d, float_round as _fr, number as _n, trim as _t
+
+# The four cleaned tables as CTEs over the raw exports; every reference
+# query starts with it.
+CLEAN_TABLES_SQL = f"""
+WITH customers_clean AS (
+  SELECT customer_id, name, email, phone, gender, city, state, country,
+         registration_date, customer_segment,
+         CAST(DATE '2024-01-01' - registration_date AS INTEGER) AS tenure_days
+  FROM (SELECT customer_id, {_t('name')} AS name, lower({_t('email')}) AS email, phone,
+               {_t('gender')} AS gender, {_t('city')} AS city, {_t('state')} AS state,
+               {_t('country')} AS country, {_d('registration_date')} AS registration_date,
+               {_t('customer_segment')} AS customer_segment, load_seq
+        FROM shop_customers)
+  WHERE registration_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY load_seq) = 1
+),
+products_clean AS (
+  SELECT product_id, product_name, category, sub_category, brand, price, cost_price,
+         stock_quantity,
+         CASE WHEN price <> 0 THEN {_fr('(price - cost_price) / price * 100')} END AS profit_margin
+  FROM (SELECT product_id, {_t('product_name')} AS product_name, {_t('category')} AS category,
+               {_t('sub_category')} AS sub_category, {_t('brand')} AS brand,
+               {_n('price')} AS price, {_n('cost_price')} AS cost_price, stock_quantity, load_seq
+        FROM shop_products)
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY load_seq) = 1
+),
+orders_clean AS (
+  SELECT order_id, customer_id, order_date, status, payment_method, shipping_city,
+         shipping_state, CAST(year(order_date) AS INTEGER) AS order_year,
+         CAST(month(order_date) AS INTEGER) AS order_month,
+         'Q' || quarter(order_date) AS order_quarter, dayname(order_date) AS order_weekday,
+         CAST(weekofyear(order_date) AS INTEGER) AS order_week_number
+  FROM (SELECT order_id, customer_id, {_d('order_date')} AS order_date, status,
+               payment_method, shipping_city, shipping_state, load_seq
+        FROM shop_orders)
+  WHERE order_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY load_seq) = 1
+),
+items_typed AS (
+  SELECT item_id, order_id, product_id, {_n('quantity')} AS quantity,
+         {_n('unit_price')} AS unit_price, {_n('discount_percent')} AS discount_percent
+  FROM shop_order_items
+),
+items_priced AS (
+  SELECT *, coalesce(quantity <= 0 OR unit_price <= 0, false) AS invalid,
+         TRY_CAST({_fr('quantity * unit_price * (1.0 - discount_percent / 100.0)')}
+                  AS DECIMAL(18,2)) AS total_price
+  FROM items_typed
+),
+items_clean AS (
+  SELECT item_id, order_id, product_id, quantity, unit_price, discount_percent, total_price
+  FROM items_priced WHERE NOT invalid AND total_price IS NOT NULL
+)
+"""
+
+CLEAN_CUSTOMERS_SQL = CLEAN_TABLES_SQL + "SELECT * FROM customers_clean"
+CLEAN_PRODUCTS_SQL = CLEAN_TABLES_SQL + "SELECT * FROM products_clean"
+CLEAN_ORDERS_SQL = CLEAN_TABLES_SQL + "SELECT * FROM orders_clean"
+CLEAN_ORDER_ITEMS_SQL = CLEAN_TABLES_SQL + "SELECT * FROM items_clean"
+
+ORDERS_BY_YEAR_SQL = CLEAN_TABLES_SQL + """
+SELECT order_year, count(*) AS order_count FROM orders_clean GROUP BY order_year"""
+
+ORDER_STATUS_DISTRIBUTION_SQL = CLEAN_TABLES_SQL + f"""
+SELECT status, count(*) AS order_count,
+       {_fr('count(*) * 100.0 / sum(count(*)) OVER ()', 1)} AS pct
+FROM orders_clean WHERE status IS NOT NULL GROUP BY status"""
+
+CLEANING_AUDIT_SQL = CLEAN_TABLES_SQL + f"""
+, counts AS (
+  SELECT (SELECT count(*) FROM shop_customers) AS c_raw,
+         (SELECT count(*) FROM shop_customers WHERE {_d('registration_date')} IS NULL) AS c_bad,
+         (SELECT count(*) FROM customers_clean) AS c_out,
+         (SELECT count(*) FROM shop_products) AS p_raw,
+         (SELECT count(*) FROM products_clean) AS p_out,
+         (SELECT count(*) FROM shop_orders) AS o_raw,
+         (SELECT count(*) FROM shop_orders WHERE {_d('order_date')} IS NULL) AS o_bad,
+         (SELECT count(*) FROM orders_clean) AS o_out,
+         (SELECT count(*) FROM shop_order_items) AS i_raw,
+         (SELECT count(*) FROM items_clean) AS i_out,
+         (SELECT count(*) FROM items_priced WHERE invalid) AS i_invalid,
+         (SELECT count(*) FROM items_priced WHERE NOT invalid AND total_price IS NULL) AS i_null)
+SELECT 'customers' AS table_name, c_raw AS rows_before, c_out AS rows_after,
+       c_raw - c_out AS rows_dropped, c_bad AS bad_dates, c_raw - c_bad - c_out AS duplicate_ids,
+       0 AS invalid_values, 0 AS null_totals, 'tenure_days' AS columns_added FROM counts
+UNION ALL
+SELECT 'products', p_raw, p_out, p_raw - p_out, 0, p_raw - p_out, 0, 0, 'profit_margin' FROM counts
+UNION ALL
+SELECT 'orders', o_raw, o_out, o_raw - o_out, o_bad, o_raw - o_bad - o_out, 0, 0,
+       'order_year,order_month,order_quarter,order_weekday,order_week_number' FROM counts
+UNION ALL
+SELECT 'order_items', i_raw, i_out, i_raw - i_out, 0, 0, i_invalid, i_null, '' FROM counts
+"""
+
+FEATURE_STATS_SQL = CLEAN_TABLES_SQL + """
+SELECT * FROM
+  (SELECT min(tenure_days) AS tenure_min, max(tenure_days) AS tenure_max,
+          avg(tenure_days) AS tenure_mean FROM customers_clean),
+  (SELECT min(profit_margin) AS margin_min, max(profit_margin) AS margin_max,
+          avg(profit_margin) AS margin_mean FROM products_clean),
+  (SELECT CAST(min(total_price) AS DOUBLE) AS line_total_min,
+          CAST(max(total_price) AS DOUBLE) AS line_total_max,
+          CAST(sum(total_price) AS DOUBLE) / count(total_price) AS line_total_mean,
+          CAST(coalesce(sum(total_price), 0) AS DOUBLE) AS revenue_all FROM items_clean)
+"""

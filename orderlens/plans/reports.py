@@ -255,3 +255,136 @@ def payment_method_brief(shop: Shop) -> DataFrame:
     return payment_method_breakdown(shop).select(
         "payment_method", "total_orders", "delivered", "returned", "cancelled",
         F.col("pct_of_orders").alias("pct"))
+
+
+# -- reference SQL (DuckDB) --------------------------------------------------
+from orderlens.plans.cleaning import CLEAN_TABLES_SQL as _W
+from orderlens.plans.sqlparts import half_up as _hu
+
+_DELIVERED_LINES = """
+  items_clean i JOIN orders_clean o ON i.order_id = o.order_id AND o.status = 'Delivered'"""
+
+TOP_PRODUCTS_SQL = _W + f"""
+SELECT p.product_id, p.product_name, p.category, p.brand,
+       sum(i.quantity) AS total_units_sold, CAST(sum(i.total_price) AS DOUBLE) AS total_revenue
+FROM {_DELIVERED_LINES} JOIN products_clean p ON i.product_id = p.product_id
+GROUP BY p.product_id, p.product_name, p.category, p.brand
+ORDER BY sum(i.total_price) DESC, p.product_id LIMIT 10"""
+
+MONTHLY_REVENUE_TREND_SQL = _W + f"""
+SELECT strftime(o.order_date, '%Y') AS year, strftime(o.order_date, '%m') AS month,
+       strftime(o.order_date, '%Y-%m') AS year_month, count(DISTINCT o.order_id) AS total_orders,
+       CAST(sum(i.total_price) AS DOUBLE) AS monthly_revenue,
+       {_hu('sum(i.total_price)', 'count(*)')} AS avg_item_value
+FROM {_DELIVERED_LINES} WHERE o.order_year IN (2022, 2023)
+GROUP BY 1, 2, 3 ORDER BY 3"""
+
+_CATEGORY_REVENUE_CTE = f"""
+, cat AS (
+  SELECT p.category, count(DISTINCT o.order_id) AS total_orders,
+         sum(i.quantity) AS total_units_sold, sum(i.total_price) AS rev, count(*) AS n_lines
+  FROM {_DELIVERED_LINES} JOIN products_clean p ON i.product_id = p.product_id
+  GROUP BY p.category)
+, cat_out AS (
+  SELECT category, total_orders, total_units_sold, CAST(rev AS DOUBLE) AS total_revenue,
+         {_hu('rev', 'n_lines')} AS avg_item_revenue,
+         {_hu('rev * 100', '(SELECT sum(total_price) FROM items_clean)')} AS revenue_share_pct,
+         rev
+  FROM cat)
+"""
+
+CATEGORY_REVENUE_SQL = _W + _CATEGORY_REVENUE_CTE + """
+SELECT category, total_orders, total_units_sold, total_revenue, avg_item_revenue,
+       revenue_share_pct FROM cat_out ORDER BY rev DESC"""
+
+CATEGORY_REVENUE_BRIEF_SQL = _W + _CATEGORY_REVENUE_CTE + """
+SELECT category, total_orders, total_units_sold AS units_sold, total_revenue,
+       revenue_share_pct AS share_pct FROM cat_out ORDER BY rev DESC"""
+
+CATEGORY_ITEM_VALUE_SQL = _W + _CATEGORY_REVENUE_CTE + """
+SELECT category, total_orders, total_revenue, avg_item_revenue AS avg_item_value
+FROM cat_out ORDER BY rev DESC"""
+
+CUSTOMERS_BY_SEGMENT_SQL = _W + f"""
+SELECT customer_segment, count(*) AS customer_count,
+       {_hu('count(*) * 100', '(SELECT count(*) FROM customers_clean)')} AS pct_of_total
+FROM customers_clean GROUP BY customer_segment ORDER BY customer_count DESC"""
+
+_TOP_CUSTOMERS_CTE = f"""
+, spend AS (
+  SELECT c.customer_id, c.name, c.city, c.state, c.customer_segment,
+         count(DISTINCT o.order_id) AS total_orders, sum(i.total_price) AS spend,
+         count(*) AS n_lines
+  FROM customers_clean c JOIN orders_clean o ON o.customer_id = c.customer_id
+       AND o.status = 'Delivered' JOIN items_clean i ON i.order_id = o.order_id
+  GROUP BY c.customer_id, c.name, c.city, c.state, c.customer_segment
+  ORDER BY spend DESC, c.customer_id LIMIT 10)
+"""
+
+TOP_CUSTOMERS_SQL = _W + _TOP_CUSTOMERS_CTE + f"""
+SELECT customer_id, name, city, state, customer_segment, total_orders,
+       CAST(spend AS DOUBLE) AS total_spend, {_hu('spend', 'n_lines')} AS avg_order_item_value
+FROM spend ORDER BY spend DESC, customer_id"""
+
+TOP_CUSTOMERS_BRIEF_SQL = _W + _TOP_CUSTOMERS_CTE + """
+SELECT customer_id, name, customer_segment, city, total_orders AS orders,
+       CAST(spend AS DOUBLE) AS total_spend FROM spend ORDER BY spend DESC, customer_id"""
+
+TOP_CUSTOMERS_COMPACT_SQL = _W + _TOP_CUSTOMERS_CTE + """
+SELECT customer_id, name, customer_segment, CAST(spend AS DOUBLE) AS total_spend,
+       total_orders FROM spend ORDER BY spend DESC, customer_id"""
+
+_PAYMENT_CTE = f"""
+, pay AS (
+  SELECT payment_method, count(*) AS total_orders,
+         {_hu('count(*) * 100', '(SELECT count(*) FROM orders_clean)')} AS pct_of_orders,
+         count(*) FILTER (WHERE status = 'Delivered') AS delivered,
+         count(*) FILTER (WHERE status = 'Returned') AS returned,
+         count(*) FILTER (WHERE status = 'Cancelled') AS cancelled,
+         count(*) FILTER (WHERE status = 'Pending') AS pending
+  FROM orders_clean GROUP BY payment_method)
+"""
+
+PAYMENT_METHOD_BREAKDOWN_SQL = _W + _PAYMENT_CTE + """
+SELECT * FROM pay ORDER BY total_orders DESC"""
+
+PAYMENT_METHOD_BRIEF_SQL = _W + _PAYMENT_CTE + """
+SELECT payment_method, total_orders, delivered, returned, cancelled, pct_of_orders AS pct
+FROM pay ORDER BY total_orders DESC"""
+
+RETURN_RATE_LINES_PER_ORDER_SQL = _W + f"""
+SELECT p.category, count(DISTINCT o.order_id) AS total_orders,
+       count(*) FILTER (WHERE o.status = 'Returned') AS returned_orders,
+       {_hu("count(*) FILTER (WHERE o.status = 'Returned') * 100", 'count(DISTINCT o.order_id)')}
+         AS return_rate_pct
+FROM items_clean i JOIN orders_clean o ON i.order_id = o.order_id
+     JOIN products_clean p ON i.product_id = p.product_id
+GROUP BY p.category ORDER BY return_rate_pct DESC"""
+
+_MONTHLY_ORDER_VALUE_CTE = f"""
+, mov AS (
+  SELECT strftime(o.order_date, '%Y-%m') AS year_month, count(DISTINCT o.order_id) AS total_orders,
+         CAST(sum(i.total_price) AS DOUBLE) AS total_revenue,
+         {_hu('sum(i.total_price)', 'count(DISTINCT o.order_id)')} AS avg_order_value
+  FROM {_DELIVERED_LINES} GROUP BY 1)
+"""
+
+MONTHLY_ORDER_VALUE_SQL = _W + _MONTHLY_ORDER_VALUE_CTE + """
+SELECT * FROM mov ORDER BY year_month"""
+
+MONTHLY_ORDER_VALUE_IN_YEARS_SQL = _W + _MONTHLY_ORDER_VALUE_CTE + """
+SELECT year_month, total_orders, avg_order_value FROM mov
+WHERE substr(year_month, 1, 4) IN ('2022', '2023') ORDER BY year_month"""
+
+CATEGORY_GROSS_SHARE_SQL = _W + f"""
+SELECT p.category, CAST(sum(i.total_price) AS DOUBLE) AS total_revenue,
+       {_hu('sum(i.total_price) * 100', '(SELECT sum(total_price) FROM items_clean)')} AS share_pct
+FROM items_clean i JOIN products_clean p ON i.product_id = p.product_id
+GROUP BY p.category ORDER BY sum(i.total_price) DESC"""
+
+RETURN_RATE_BY_LINES_SQL = _W + f"""
+SELECT p.category,
+       {_hu("count(*) FILTER (WHERE o.status = 'Returned') * 100", 'count(*)')} AS return_rate_pct
+FROM items_clean i JOIN orders_clean o ON i.order_id = o.order_id
+     JOIN products_clean p ON i.product_id = p.product_id
+GROUP BY p.category ORDER BY return_rate_pct DESC"""
