@@ -50,6 +50,41 @@ class Shop:
     def items(self) -> DataFrame:
         return cleaning.clean_order_items(self.raw["shop_order_items"])
 
+    @cached_property
+    def rfm_metrics(self) -> DataFrame:
+        from orderlens.plans import rfm
+        return rfm.rfm_metrics(self, self.as_of)
+
+    @cached_property
+    def rfm_scores(self) -> DataFrame:
+        from orderlens.plans import rfm
+        return rfm.rfm_scores(self.rfm_metrics)
+
+    @cached_property
+    def customer_segments(self) -> DataFrame:
+        from orderlens.plans import marts
+        return marts.customer_segments(self.customers, self.rfm_scores)
+
+    @cached_property
+    def product_performance(self) -> DataFrame:
+        from orderlens.plans import marts
+        return marts.product_performance(self)
+
+    @cached_property
+    def category_performance(self) -> DataFrame:
+        from orderlens.plans import marts
+        return marts.category_performance(self)
+
+    @cached_property
+    def monthly_revenue(self) -> DataFrame:
+        from orderlens.plans import marts
+        return marts.monthly_revenue(self)
+
+    @cached_property
+    def sales_fact(self) -> DataFrame:
+        from orderlens.plans.fact import build_sales_fact
+        return build_sales_fact(self.items, self.orders, self.products, self.customers)
+
     # -- common derived inputs ---------------------------------------------
     @property
     def delivered_orders(self) -> DataFrame:

@@ -9,9 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import cleaning, reports
-from orderlens.plans.fact import build_sales_fact as _sales_fact
+import hashlib
+import re
+
+from orderlens.plans import cleaning, explore, marts, reports, rfm, views
 from orderlens.plans.shop import Shop
+from orderlens.session import work_path
+from orderlens.sources import TableStore
 
 _SHOPS: dict[tuple[int, str], Shop] = {}
 
@@ -63,9 +67,26 @@ def orders_by_year(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.orders_by_year(shop(spark, base).orders)
 
 
-def sales_fact(spark: SparkSession, base: str) -> DataFrame:
-    s = shop(spark, base)
-    return _sales_fact(s.items, s.orders, s.products, s.customers)
+def output_store(spark: SparkSession, base: str) -> TableStore:
+    """Where jobs over ``base`` publish tables: a folder under the session's
+    shared checkpoint folder, named after the input folder."""
+    tag = re.sub(r"[^A-Za-z0-9]+", "_", base.rstrip("/").split("/")[-1])
+    digest = hashlib.sha1(base.encode()).hexdigest()[:10]
+    return TableStore(spark, work_path(spark, "tables", f"{tag}-{digest}"))
+
+
+def _publish(spark: SparkSession, base: str, name: str, df: DataFrame) -> DataFrame:
+    store = output_store(spark, base)
+    run = store.begin()
+    run.write(name, df)
+    run.commit(register=False)
+    return store.read(name, run.run_id)
+
+
+def build_sales_fact(spark: SparkSession, base: str) -> DataFrame:
+    """Write the line-grain fact table (a new version replaces the last) and
+    return it as written."""
+    return _publish(spark, base, "sales_fact", shop(spark, base).sales_fact)
 
 
 # -- reports -----------------------------------------------------------------
@@ -133,3 +154,159 @@ def return_rate_by_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def top_customers_compact(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return reports.top_customers_compact(shop(spark, base), k)
+
+
+# -- RFM ---------------------------------------------------------------------
+def rfm_metrics(spark: SparkSession, base: str) -> DataFrame:
+    return shop(spark, base).rfm_metrics
+
+
+def rfm_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Score customers, write the rfm_scores table, return it as written."""
+    return _publish(spark, base, "rfm_scores", shop(spark, base).rfm_scores)
+
+
+def rfm_segment_distribution(spark: SparkSession, base: str) -> DataFrame:
+    return rfm.rfm_segment_distribution(shop(spark, base).rfm_scores)
+
+
+def rfm_segment_profile(spark: SparkSession, base: str) -> DataFrame:
+    return rfm.rfm_segment_profile(shop(spark, base).rfm_scores)
+
+
+def rfm_points(spark: SparkSession, base: str) -> DataFrame:
+    return rfm.rfm_points(shop(spark, base).rfm_scores)
+
+
+def customer_spend_rank(spark: SparkSession, base: str) -> DataFrame:
+    return rfm.customer_spend_rank(shop(spark, base).rfm_metrics)
+
+
+def segment_category_revenue(spark: SparkSession, base: str) -> DataFrame:
+    s = shop(spark, base)
+    return rfm.segment_category_revenue(s, s.rfm_scores)
+
+
+# -- marts -------------------------------------------------------------------
+def kpi_summary(spark: SparkSession, base: str) -> DataFrame:
+    return marts.kpi_summary(shop(spark, base))
+
+
+def monthly_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return shop(spark, base).monthly_revenue
+
+
+def category_performance(spark: SparkSession, base: str) -> DataFrame:
+    return shop(spark, base).category_performance
+
+
+def customer_segments(spark: SparkSession, base: str) -> DataFrame:
+    return shop(spark, base).customer_segments
+
+
+def product_performance(spark: SparkSession, base: str) -> DataFrame:
+    return shop(spark, base).product_performance
+
+
+def daily_orders(spark: SparkSession, base: str) -> DataFrame:
+    return marts.daily_orders(shop(spark, base))
+
+
+# -- exploratory datasets ----------------------------------------------------
+def top_product_names(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    return explore.top_product_names(shop(spark, base), k)
+
+
+def revenue_year_over_year(spark: SparkSession, base: str,
+                           years=explore.DEFAULT_YEARS) -> DataFrame:
+    return explore.revenue_year_over_year(shop(spark, base), years)
+
+
+def revenue_by_category(spark: SparkSession, base: str) -> DataFrame:
+    return explore.revenue_by_category(shop(spark, base))
+
+
+def payment_method_share(spark: SparkSession, base: str) -> DataFrame:
+    return explore.payment_method_share(shop(spark, base))
+
+
+def customer_segment_share(spark: SparkSession, base: str) -> DataFrame:
+    return explore.customer_segment_share(shop(spark, base))
+
+
+def weekly_order_trend(spark: SparkSession, base: str, n: int = 4) -> DataFrame:
+    return explore.weekly_order_trend(shop(spark, base), n)
+
+
+def return_rate_by_orders(spark: SparkSession, base: str) -> DataFrame:
+    return explore.return_rate_by_orders(shop(spark, base))
+
+
+def summary_statistics(spark: SparkSession, base: str) -> DataFrame:
+    return explore.summary_statistics(shop(spark, base))
+
+
+# -- dashboard views ---------------------------------------------------------
+def view_category_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return views.view_category_revenue(shop(spark, base).category_performance)
+
+
+def view_monthly_trend(spark: SparkSession, base: str, lo: int = 2022,
+                       hi: int = 2023) -> DataFrame:
+    return views.view_monthly_trend(shop(spark, base).monthly_revenue, lo, hi)
+
+
+def view_payment_share(spark: SparkSession, base: str) -> DataFrame:
+    return views.view_payment_share(shop(spark, base).orders)
+
+
+def view_price_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return views.view_price_revenue(shop(spark, base).product_performance)
+
+
+def view_rfm_scatter(spark: SparkSession, base: str) -> DataFrame:
+    return views.view_rfm_scatter(shop(spark, base).customer_segments)
+
+
+def view_rfm_share(spark: SparkSession, base: str) -> DataFrame:
+    return views.view_rfm_share(shop(spark, base).customer_segments)
+
+
+def view_return_rate(spark: SparkSession, base: str) -> DataFrame:
+    return views.view_return_rate(shop(spark, base).category_performance)
+
+
+def view_top_products(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    return views.view_top_products(shop(spark, base).product_performance, k)
+
+
+def view_top_customers(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    return views.view_top_customers(shop(spark, base).customer_segments, k)
+
+
+def view_total_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return views.view_total_revenue(shop(spark, base).monthly_revenue)
+
+
+def customers_by_state(spark: SparkSession, base: str) -> DataFrame:
+    return views.customers_by_state(shop(spark, base).customer_segments)
+
+
+def units_by_category(spark: SparkSession, base: str) -> DataFrame:
+    return views.units_by_category(shop(spark, base).product_performance)
+
+
+def price_margin_points(spark: SparkSession, base: str) -> DataFrame:
+    return views.price_margin_points(shop(spark, base).product_performance)
+
+
+def customer_leaderboard(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    return views.customer_leaderboard(shop(spark, base).customer_segments, k)
+
+
+def sliced_monthly_revenue(spark: SparkSession, base: str,
+                           price_range: tuple[float, float] | None = None,
+                           **filters) -> DataFrame:
+    s = shop(spark, base)
+    return views.sliced_monthly_revenue(s.sales_fact, s.products, s.rfm_scores,
+                                        price_range, **filters)
