@@ -161,3 +161,84 @@ def daily_orders(shop: Shop) -> DataFrame:
                round_half_even(F.col("_rev").cast("double") / F.col("order_count"), 2))
         .otherwise(F.lit(0.0)).alias("avg_order_value"),
     ).orderBy("order_date")
+
+
+# -- reference SQL (DuckDB) --------------------------------------------------
+from orderlens.plans.rfm import RFM_TABLES_SQL as _R
+from orderlens.plans.sqlparts import float_round as _fr
+
+_MART_CTE = """
+, d_lines AS (
+  SELECT i.*, o.order_date, o.customer_id FROM items_clean i
+  JOIN orders_clean o ON i.order_id = o.order_id AND o.status = 'Delivered')
+, per_order AS (
+  SELECT order_id, order_date, sum(total_price) AS rev, sum(quantity) AS units
+  FROM d_lines GROUP BY order_id, order_date)
+"""
+MARTS_TABLES_SQL = _R + _MART_CTE
+
+KPI_SUMMARY_SQL = MARTS_TABLES_SQL + f"""
+, k AS (
+  SELECT CAST(coalesce((SELECT sum(rev) FROM per_order), 0) AS DOUBLE) AS rev,
+         (SELECT count(*) FROM orders_clean) AS total_orders,
+         (SELECT count(*) FROM orders_clean WHERE status = 'Delivered') AS delivered_orders,
+         (SELECT count(*) FROM orders_clean WHERE status = 'Cancelled') AS cancelled_orders,
+         (SELECT count(*) FROM orders_clean WHERE status = 'Returned') AS returned_orders,
+         (SELECT count(*) FROM customers_clean) AS total_customers,
+         (SELECT avg(units) FROM per_order) AS units,
+         (SELECT p.category FROM d_lines l JOIN products_clean p ON l.product_id = p.product_id
+          WHERE p.category IS NOT NULL GROUP BY p.category
+          ORDER BY sum(l.total_price) DESC, p.category LIMIT 1) AS top_category,
+         (SELECT payment_method FROM orders_clean WHERE payment_method IS NOT NULL
+          GROUP BY payment_method ORDER BY count(*) DESC, payment_method LIMIT 1) AS top_pay)
+SELECT {_fr('rev')} AS total_revenue, total_orders, delivered_orders, cancelled_orders,
+       returned_orders, total_customers,
+       CASE WHEN delivered_orders > 0 THEN {_fr('rev / delivered_orders')} ELSE 0.0 END
+         AS avg_order_value,
+       {_fr('units')} AS avg_items_per_order, coalesce(top_category, 'N/A') AS top_category,
+       top_pay AS top_payment_method
+FROM k"""
+
+MONTHLY_REVENUE_SQL = MARTS_TABLES_SQL + f"""
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+       strftime(min(order_date), '%b') AS month_name, count(*) AS order_count,
+       CAST(sum(rev) AS DOUBLE) AS total_revenue,
+       {_fr('CAST(sum(rev) AS DOUBLE) / count(*)')} AS avg_order_value
+FROM per_order GROUP BY 1, 2 ORDER BY 1, 2"""
+
+CATEGORY_PERFORMANCE_SQL = MARTS_TABLES_SQL + f"""
+, cl AS (
+  SELECT p.category, i.order_id, o.status, i.quantity, i.unit_price, i.total_price
+  FROM items_clean i JOIN products_clean p ON i.product_id = p.product_id
+  LEFT JOIN orders_clean o ON i.order_id = o.order_id WHERE p.category IS NOT NULL)
+SELECT category, count(DISTINCT order_id) AS total_orders,
+       nullif(count(DISTINCT order_id) FILTER (WHERE status = 'Delivered'), 0) AS delivered_orders,
+       count(DISTINCT order_id) FILTER (WHERE status = 'Returned') AS returned_orders,
+       {_fr("count(DISTINCT order_id) FILTER (WHERE status = 'Returned') / count(DISTINCT order_id) * 100")}
+         AS return_rate_pct,
+       CAST(sum(total_price) FILTER (WHERE status = 'Delivered') AS DOUBLE) AS total_revenue,
+       {_fr('avg(unit_price)')} AS avg_price, sum(quantity) AS total_units_sold
+FROM cl GROUP BY category"""
+
+CUSTOMER_SEGMENTS_SQL = MARTS_TABLES_SQL + """
+SELECT c.customer_id, c.name, c.city, c.state, c.customer_segment, r.rfm_segment,
+       r.recency AS recency_days, r.frequency, r.monetary, c.tenure_days
+FROM customers_clean c LEFT JOIN rfm r ON r.customer_id = c.customer_id"""
+
+PRODUCT_PERFORMANCE_SQL = MARTS_TABLES_SQL + f"""
+SELECT l.product_id, p.product_name, p.category, p.brand, p.price, p.profit_margin,
+       sum(l.quantity) AS total_units_sold, CAST(sum(l.total_price) AS DOUBLE) AS total_revenue,
+       count(DISTINCT l.order_id) AS order_count, {_fr('avg(l.discount_percent)')} AS avg_discount_pct
+FROM d_lines l LEFT JOIN products_clean p ON l.product_id = p.product_id
+GROUP BY l.product_id, p.product_name, p.category, p.brand, p.price, p.profit_margin"""
+
+DAILY_ORDERS_SQL = MARTS_TABLES_SQL + f"""
+, daily AS (SELECT order_date, count(*) AS n, sum(rev) AS rev FROM per_order GROUP BY 1)
+, days AS (
+  SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS DATE)
+         AS order_date FROM daily HAVING count(*) > 0)
+SELECT strftime(d.order_date, '%Y-%m-%d') AS order_date, coalesce(n, 0) AS order_count,
+       CAST(coalesce(rev, 0) AS DOUBLE) AS total_revenue,
+       CASE WHEN coalesce(n, 0) > 0 THEN {_fr('CAST(rev AS DOUBLE) / n')} ELSE 0.0 END
+         AS avg_order_value
+FROM days d LEFT JOIN daily USING (order_date) ORDER BY 1"""

@@ -122,3 +122,72 @@ def segment_category_revenue(shop: Shop, scores: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("order_count"),
         F.sum("_rev").cast("double").alias("revenue"),
     ).orderBy("rfm_segment", "category")
+
+
+# -- reference SQL (DuckDB) --------------------------------------------------
+from orderlens.plans.cleaning import CLEAN_TABLES_SQL as _W
+from orderlens.plans.sqlparts import float_round as _fr
+
+_RFM_CTE = """
+, metrics AS (
+  SELECT o.customer_id, max(o.order_date) AS last_order_date,
+         CAST(DATE '2024-01-01' - max(o.order_date) AS INTEGER) AS recency,
+         count(*) AS frequency, CAST(coalesce(sum(r.rev), 0) AS DOUBLE) AS monetary
+  FROM orders_clean o
+  LEFT JOIN (SELECT order_id, sum(total_price) AS rev FROM items_clean GROUP BY order_id) r
+    ON r.order_id = o.order_id
+  WHERE o.status = 'Delivered' AND o.customer_id IS NOT NULL
+  GROUP BY o.customer_id)
+, edges AS (SELECT count(*) AS n, quantile_cont(recency, [0.25, 0.5, 0.75]) AS e FROM metrics)
+, ranked AS (
+  SELECT m.*, n, e,
+         row_number() OVER (ORDER BY frequency, customer_id) AS fr,
+         row_number() OVER (ORDER BY monetary, customer_id) AS mr
+  FROM metrics m, edges)
+, scores0 AS (
+  SELECT customer_id, last_order_date, recency, frequency, monetary,
+         CAST(4 - (CAST(e[1] < recency AS INTEGER) + CAST(e[2] < recency AS INTEGER)
+                   + CAST(e[3] < recency AS INTEGER)) AS INTEGER) AS r_score,
+         CAST(CASE WHEN n <= 1 THEN 1 ELSE greatest(1, ceil(4.0 * (fr - 1) / (n - 1))) END
+              AS INTEGER) AS f_score,
+         CAST(CASE WHEN n <= 1 THEN 1 ELSE greatest(1, ceil(4.0 * (mr - 1) / (n - 1))) END
+              AS INTEGER) AS m_score
+  FROM ranked)
+, rfm AS (
+  SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR)
+              AS rfm_score,
+         CASE WHEN r_score = 4 AND f_score = 4 AND m_score = 4 THEN 'Champions'
+              WHEN f_score >= 3 THEN 'Loyal Customers'
+              WHEN r_score <= 2 AND f_score >= 2 THEN 'At Risk'
+              WHEN r_score = 1 AND f_score = 1 THEN 'Lost'
+              ELSE 'Others' END AS rfm_segment
+  FROM scores0)
+"""
+
+# Clean tables plus ``metrics`` and ``rfm`` CTEs, for queries built on scores.
+RFM_TABLES_SQL = _W + _RFM_CTE
+
+RFM_METRICS_SQL = RFM_TABLES_SQL + "SELECT * FROM metrics"
+RFM_SCORES_SQL = RFM_TABLES_SQL + "SELECT * FROM rfm"
+RFM_POINTS_SQL = RFM_TABLES_SQL + (
+    "SELECT customer_id, rfm_segment, recency, monetary FROM rfm")
+RFM_SEGMENT_DISTRIBUTION_SQL = RFM_TABLES_SQL + f"""
+SELECT rfm_segment, count(*) AS customer_count,
+       {_fr('count(*) / sum(count(*)) OVER () * 100', 1)} AS pct
+FROM rfm GROUP BY rfm_segment"""
+RFM_SEGMENT_PROFILE_SQL = RFM_TABLES_SQL + f"""
+SELECT rfm_segment, {_fr('avg(recency)', 1)} AS avg_recency,
+       {_fr('avg(frequency)', 1)} AS avg_frequency, {_fr('avg(monetary)', 1)} AS avg_monetary
+FROM rfm GROUP BY rfm_segment"""
+CUSTOMER_SPEND_RANK_SQL = RFM_TABLES_SQL + """
+SELECT customer_id, monetary, row_number() OVER (ORDER BY monetary, customer_id) AS spend_rank,
+       frequency, row_number() OVER (ORDER BY frequency, customer_id) AS frequency_rank
+FROM metrics"""
+SEGMENT_CATEGORY_REVENUE_SQL = RFM_TABLES_SQL + """
+SELECT r.rfm_segment, p.category, count(DISTINCT o.order_id) AS order_count,
+       CAST(sum(i.total_price) AS DOUBLE) AS revenue
+FROM items_clean i JOIN orders_clean o ON i.order_id = o.order_id AND o.status = 'Delivered'
+     JOIN products_clean p ON i.product_id = p.product_id
+     JOIN rfm r ON r.customer_id = o.customer_id
+WHERE p.category IS NOT NULL AND r.rfm_segment IS NOT NULL
+GROUP BY r.rfm_segment, p.category"""

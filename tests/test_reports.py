@@ -1,7 +1,7 @@
 import pytest
 
 from orderlens import queries
-from orderlens.plans import cleaning, reports
+from orderlens.plans import cleaning, marts, reports, rfm
 from tests.compare import assert_same
 from tests.conftest import duck_for
 
@@ -40,3 +40,29 @@ def test_matches_reference_sql(spark, folder, name, sql, ordered):
     base = data_dir(folder)
     got = getattr(queries, name)(spark, base)
     assert_same(got, duck_for(base).sql(sql), ordered=ordered)
+
+
+MORE = [
+    ("rfm_metrics", rfm.RFM_METRICS_SQL, False),
+    ("rfm_scores", rfm.RFM_SCORES_SQL, False),
+    ("rfm_points", rfm.RFM_POINTS_SQL, False),
+    ("rfm_segment_distribution", rfm.RFM_SEGMENT_DISTRIBUTION_SQL, False),
+    ("rfm_segment_profile", rfm.RFM_SEGMENT_PROFILE_SQL, False),
+    ("customer_spend_rank", rfm.CUSTOMER_SPEND_RANK_SQL, False),
+    ("segment_category_revenue", rfm.SEGMENT_CATEGORY_REVENUE_SQL, False),
+    ("kpi_summary", marts.KPI_SUMMARY_SQL, False),
+    ("monthly_revenue", marts.MONTHLY_REVENUE_SQL, True),
+    ("category_performance", marts.CATEGORY_PERFORMANCE_SQL, False),
+    ("customer_segments", marts.CUSTOMER_SEGMENTS_SQL, False),
+    ("product_performance", marts.PRODUCT_PERFORMANCE_SQL, False),
+    ("daily_orders", marts.DAILY_ORDERS_SQL, True),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql,ordered", MORE, ids=[c[0] for c in MORE])
+def test_scores_and_marts_match_reference_sql(spark, folder, name, sql, ordered):
+    from tests.conftest import data_dir
+    base = data_dir(folder)
+    got = getattr(queries, name)(spark, base)
+    assert_same(got, duck_for(base).sql(sql), ordered=ordered)
