@@ -100,3 +100,77 @@ def return_rate_by_orders(shop: Shop) -> DataFrame:
 def summary_statistics(shop: Shop) -> DataFrame:
     return describe_columns(shop.customers, "tenure_days", "tenure_days").unionByName(
         describe_columns(shop.products, "profit_margin", "profit_margin"))
+
+
+# -- reference SQL (DuckDB) --------------------------------------------------
+from orderlens.plans.cleaning import CLEAN_TABLES_SQL as _W
+from orderlens.plans.sqlparts import float_round as _fr
+
+_FACT_CTE = """
+, fact AS (
+  SELECT i.*, o.customer_id, o.order_date, o.status, o.payment_method, o.order_year,
+         o.order_month, o.order_quarter, o.order_weekday, o.order_week_number,
+         o.shipping_state, p.product_name, p.category, p.sub_category, p.brand,
+         p.profit_margin, c.customer_segment, c.gender, c.state, c.tenure_days
+  FROM items_clean i LEFT JOIN orders_clean o ON i.order_id = o.order_id
+  LEFT JOIN products_clean p ON i.product_id = p.product_id
+  LEFT JOIN customers_clean c ON o.customer_id = c.customer_id)
+"""
+FACT_TABLES_SQL = _W + _FACT_CTE
+
+SALES_FACT_SQL = FACT_TABLES_SQL + "SELECT * FROM fact"
+
+TOP_PRODUCT_NAMES_SQL = FACT_TABLES_SQL + """
+SELECT product_name, CAST(sum(total_price) AS DOUBLE) AS revenue FROM fact
+WHERE status = 'Delivered' AND product_name IS NOT NULL
+GROUP BY product_name ORDER BY sum(total_price) DESC, product_name LIMIT 10"""
+
+REVENUE_YEAR_OVER_YEAR_SQL = FACT_TABLES_SQL + """
+SELECT order_year, order_month, CAST(sum(total_price) AS DOUBLE) AS revenue FROM fact
+WHERE status = 'Delivered' AND order_year IN (2022, 2023) GROUP BY 1, 2"""
+
+REVENUE_BY_CATEGORY_SQL = FACT_TABLES_SQL + """
+SELECT category, CAST(sum(total_price) AS DOUBLE) AS revenue FROM fact
+WHERE status = 'Delivered' AND category IS NOT NULL GROUP BY 1"""
+
+PAYMENT_METHOD_SHARE_SQL = _W + f"""
+SELECT payment_method, count(*) AS order_count,
+       {_fr('count(*) / sum(count(*)) OVER () * 100', 1)} AS pct
+FROM orders_clean WHERE payment_method IS NOT NULL GROUP BY 1"""
+
+CUSTOMER_SEGMENT_SHARE_SQL = _W + f"""
+SELECT customer_segment, count(*) AS customer_count,
+       {_fr('count(*) / sum(count(*)) OVER () * 100', 1)} AS pct,
+       CAST(sum(count(*)) OVER () AS BIGINT) AS total_customers
+FROM customers_clean WHERE customer_segment IS NOT NULL GROUP BY 1"""
+
+WEEKLY_ORDER_TREND_SQL = _W + """
+, wk AS (
+  SELECT CAST(order_date + (7 - isodow(order_date)) * INTERVAL 1 DAY AS DATE) AS week_end,
+         count(*) AS n FROM orders_clean GROUP BY 1)
+, spine AS (
+  SELECT CAST(unnest(generate_series(min(week_end), max(week_end), INTERVAL 7 DAY)) AS DATE)
+         AS week_end FROM wk HAVING count(*) > 0)
+SELECT s.week_end, coalesce(n, 0) AS order_count,
+       avg(coalesce(n, 0)) OVER (ORDER BY s.week_end ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
+         AS rolling_mean
+FROM spine s LEFT JOIN wk USING (week_end) ORDER BY 1"""
+
+RETURN_RATE_BY_ORDERS_SQL = FACT_TABLES_SQL + """
+SELECT category, count(DISTINCT order_id) AS total_orders,
+       count(DISTINCT order_id) FILTER (WHERE status = 'Returned') AS returned_orders,
+       count(DISTINCT order_id) FILTER (WHERE status = 'Returned')
+         / count(DISTINCT order_id) * 100 AS return_rate_pct
+FROM fact WHERE category IS NOT NULL GROUP BY 1"""
+
+SUMMARY_STATISTICS_SQL = _W + """
+SELECT 'tenure_days' AS feature, count(tenure_days) AS count, avg(tenure_days) AS mean,
+       stddev_samp(tenure_days) AS std, CAST(min(tenure_days) AS DOUBLE) AS min,
+       quantile_cont(tenure_days, 0.25) AS q25, quantile_cont(tenure_days, 0.5) AS median,
+       quantile_cont(tenure_days, 0.75) AS q75, CAST(max(tenure_days) AS DOUBLE) AS max
+FROM customers_clean
+UNION ALL
+SELECT 'profit_margin', count(profit_margin), avg(profit_margin), stddev_samp(profit_margin),
+       min(profit_margin), quantile_cont(profit_margin, 0.25),
+       quantile_cont(profit_margin, 0.5), quantile_cont(profit_margin, 0.75), max(profit_margin)
+FROM products_clean"""

@@ -152,3 +152,73 @@ def sliced_monthly_revenue(fact: DataFrame, prices: DataFrame, scores: DataFrame
             .agg(F.count(F.lit(1)).alias("order_count"),
                  F.sum("_rev").cast("double").alias("total_revenue"))
             .orderBy("order_year", "order_month"))
+
+
+# -- reference SQL (DuckDB) --------------------------------------------------
+from orderlens.plans.marts import (
+    CATEGORY_PERFORMANCE_SQL as _CP,
+    CUSTOMER_SEGMENTS_SQL as _CS,
+    MARTS_TABLES_SQL as _M,
+    MONTHLY_REVENUE_SQL as _MR,
+    PRODUCT_PERFORMANCE_SQL as _PP,
+)
+
+
+def _over(mart_sql: str, name: str, body: str) -> str:
+    """Wrap a mart's reference query as a CTE named ``name`` and query it."""
+    head, _, tail = mart_sql.rpartition("\nSELECT ")
+    return f"{head}\n, {name} AS (SELECT {tail})\n{body}"
+
+
+VIEW_CATEGORY_REVENUE_SQL = _over(_CP, "cp", """
+SELECT category, sum(total_revenue) AS total_revenue FROM cp GROUP BY 1""")
+VIEW_MONTHLY_TREND_SQL = _over(_MR.replace(" ORDER BY 1, 2", ""), "mr", """
+SELECT year, month_name, min(month) AS month_order, sum(total_revenue) AS total_revenue
+FROM mr WHERE year BETWEEN 2022 AND 2023 GROUP BY 1, 2""")
+VIEW_PAYMENT_SHARE_SQL = _M + """
+SELECT payment_method, count(*) AS order_count,
+       count(*) * 100.0 / sum(count(*)) OVER () AS pct_of_total
+FROM orders_clean GROUP BY 1"""
+VIEW_PRICE_REVENUE_SQL = _over(_PP, "pp", """
+SELECT category, product_name, sum(price) AS price_sum,
+       CAST(sum(CAST(total_revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue,
+       sum(total_units_sold) AS total_units_sold FROM pp GROUP BY 1, 2""")
+VIEW_RFM_SCATTER_SQL = _over(_CS, "cs", """
+SELECT name, rfm_segment, CAST(sum(recency_days) AS BIGINT) AS recency_days,
+       CAST(sum(CAST(monetary AS DECIMAL(38,2))) AS DOUBLE) AS monetary,
+       CAST(sum(frequency) AS BIGINT) AS frequency
+FROM cs WHERE rfm_segment IN ('Champions', 'Loyal Customers', 'At Risk', 'Lost', 'Others')
+GROUP BY 1, 2""")
+VIEW_RFM_SHARE_SQL = _over(_CS, "cs", """
+SELECT rfm_segment, count(*) AS customer_count,
+       count(*) * 100.0 / sum(count(*)) OVER () AS pct_of_total
+FROM cs WHERE rfm_segment IS NOT NULL GROUP BY 1""")
+VIEW_RETURN_RATE_SQL = _over(_CP, "cp", "SELECT category, return_rate_pct FROM cp")
+VIEW_TOP_PRODUCTS_SQL = _over(_PP, "pp", """
+SELECT product_name, CAST(sum(CAST(total_revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue
+FROM pp WHERE product_name IS NOT NULL GROUP BY 1
+ORDER BY sum(CAST(total_revenue AS DECIMAL(38,2))) DESC, product_name LIMIT 10""")
+VIEW_TOP_CUSTOMERS_SQL = _over(_CS, "cs", """
+, top_names AS (
+  SELECT name FROM cs WHERE name IS NOT NULL AND rfm_segment IS NOT NULL GROUP BY name
+  ORDER BY sum(CAST(monetary AS DECIMAL(38,2))) DESC, name LIMIT 10)
+SELECT name, rfm_segment, CAST(sum(CAST(monetary AS DECIMAL(38,2))) AS DOUBLE) AS monetary,
+       CAST(sum(frequency) AS BIGINT) AS frequency
+FROM cs WHERE name IN (SELECT name FROM top_names) GROUP BY 1, 2""")
+VIEW_TOTAL_REVENUE_SQL = _over(_MR.replace(" ORDER BY 1, 2", ""), "mr", """
+SELECT CAST(sum(CAST(total_revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue FROM mr""")
+CUSTOMERS_BY_STATE_SQL = _over(_CS, "cs", """
+SELECT state, count(*) AS customer_count,
+       CAST(coalesce(sum(frequency), 0) AS BIGINT) AS delivered_orders FROM cs GROUP BY 1""")
+UNITS_BY_CATEGORY_SQL = _over(_PP, "pp", """
+SELECT category, sum(total_units_sold) AS total_units_sold FROM pp GROUP BY 1""")
+PRICE_MARGIN_POINTS_SQL = _over(_PP, "pp", """
+SELECT product_id, category, price, profit_margin FROM pp""")
+CUSTOMER_LEADERBOARD_SQL = _over(_CS, "cs", """
+SELECT customer_id, name, monetary, frequency FROM cs WHERE monetary IS NOT NULL
+ORDER BY monetary DESC, customer_id LIMIT 10""")
+SLICED_MONTHLY_REVENUE_SQL = _M + """
+SELECT o.order_year, o.order_month, count(DISTINCT o.order_id) AS order_count,
+       CAST(sum(i.total_price) AS DOUBLE) AS total_revenue
+FROM items_clean i JOIN orders_clean o ON i.order_id = o.order_id AND o.status = 'Delivered'
+GROUP BY 1, 2"""

@@ -1,7 +1,7 @@
 import pytest
 
 from orderlens import queries
-from orderlens.plans import cleaning, marts, reports, rfm
+from orderlens.plans import cleaning, explore, marts, reports, rfm, views
 from tests.compare import assert_same
 from tests.conftest import duck_for
 
@@ -66,3 +66,40 @@ def test_scores_and_marts_match_reference_sql(spark, folder, name, sql, ordered)
     base = data_dir(folder)
     got = getattr(queries, name)(spark, base)
     assert_same(got, duck_for(base).sql(sql), ordered=ordered)
+
+
+VIEWS = [
+    ("build_sales_fact", explore.SALES_FACT_SQL, False),
+    ("top_product_names", explore.TOP_PRODUCT_NAMES_SQL, True),
+    ("revenue_year_over_year", explore.REVENUE_YEAR_OVER_YEAR_SQL, False),
+    ("revenue_by_category", explore.REVENUE_BY_CATEGORY_SQL, False),
+    ("payment_method_share", explore.PAYMENT_METHOD_SHARE_SQL, False),
+    ("customer_segment_share", explore.CUSTOMER_SEGMENT_SHARE_SQL, False),
+    ("weekly_order_trend", explore.WEEKLY_ORDER_TREND_SQL, True),
+    ("return_rate_by_orders", explore.RETURN_RATE_BY_ORDERS_SQL, False),
+    ("summary_statistics", explore.SUMMARY_STATISTICS_SQL, False),
+    ("view_category_revenue", views.VIEW_CATEGORY_REVENUE_SQL, False),
+    ("view_monthly_trend", views.VIEW_MONTHLY_TREND_SQL, False),
+    ("view_payment_share", views.VIEW_PAYMENT_SHARE_SQL, False),
+    ("view_price_revenue", views.VIEW_PRICE_REVENUE_SQL, False),
+    ("view_rfm_scatter", views.VIEW_RFM_SCATTER_SQL, False),
+    ("view_rfm_share", views.VIEW_RFM_SHARE_SQL, False),
+    ("view_return_rate", views.VIEW_RETURN_RATE_SQL, False),
+    ("view_top_products", views.VIEW_TOP_PRODUCTS_SQL, True),
+    ("view_top_customers", views.VIEW_TOP_CUSTOMERS_SQL, False),
+    ("view_total_revenue", views.VIEW_TOTAL_REVENUE_SQL, False),
+    ("customers_by_state", views.CUSTOMERS_BY_STATE_SQL, False),
+    ("units_by_category", views.UNITS_BY_CATEGORY_SQL, False),
+    ("price_margin_points", views.PRICE_MARGIN_POINTS_SQL, False),
+    ("customer_leaderboard", views.CUSTOMER_LEADERBOARD_SQL, True),
+    ("sliced_monthly_revenue", views.SLICED_MONTHLY_REVENUE_SQL, False),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql,ordered", VIEWS, ids=[c[0] for c in VIEWS])
+def test_datasets_and_views_match_reference_sql(spark, folder, name, sql, ordered):
+    from tests.conftest import data_dir
+    base = data_dir(folder)
+    got = getattr(queries, name)(spark, base)
+    assert_same(got, duck_for(base).sql(sql), ordered=ordered)
