@@ -26,6 +26,16 @@ class Shop:
         self.base = base
         self.as_of = as_of
 
+    @classmethod
+    def from_clean(cls, spark: SparkSession, base: str, customers: DataFrame,
+                   products: DataFrame, orders: DataFrame, items: DataFrame,
+                   as_of: dt.date = cleaning.AS_OF) -> "Shop":
+        """A shop over already cleaned (for example, written) tables."""
+        shop = cls(spark, base, as_of)
+        shop.__dict__.update(customers=customers, products=products, orders=orders,
+                             items=items)
+        return shop
+
     @cached_property
     def raw(self) -> dict[str, DataFrame]:
         return read_raw(self.spark, self.base)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 import hashlib
 import re
 
-from orderlens.plans import cleaning, explore, marts, reports, rfm, views
+from orderlens.plans import cleaning, explore, marts, pipeline, reports, rfm, status, views
 from orderlens.plans.shop import Shop
 from orderlens.session import work_path
 from orderlens.sources import TableStore
@@ -310,3 +310,36 @@ def sliced_monthly_revenue(spark: SparkSession, base: str,
     s = shop(spark, base)
     return views.sliced_monthly_revenue(s.sales_fact, s.products, s.rfm_scores,
                                         price_range, **filters)
+
+
+# -- status changes ----------------------------------------------------------
+def apply_order_status_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the whole change feed into the cleaned orders and publish the
+    current-orders table (a new version replaces the last)."""
+    s = shop(spark, base)
+    current = status.merge_changes(status.initial_current(s.orders), s.status_changes)
+    written = _publish(spark, base, "orders_current", current)
+    return status.current_view(written)
+
+
+# -- end-to-end jobs ---------------------------------------------------------
+def publish_raw_tables(spark: SparkSession, base: str) -> DataFrame:
+    return pipeline.publish_raw_tables(spark, base, output_store(spark, base))
+
+
+def build_clean_layer(spark: SparkSession, base: str) -> DataFrame:
+    audit, _ = pipeline.build_clean_layer(spark, base, output_store(spark, base))
+    return audit
+
+
+def build_marts(spark: SparkSession, base: str) -> DataFrame:
+    """Build the clean layer, then the six marts from it (tables and CSV)."""
+    store = output_store(spark, base)
+    _, clean_run = pipeline.build_clean_layer(spark, base, store)
+    return pipeline.build_marts(spark, base, store, clean_run, f"{store.root}/csv")
+
+
+def build_exploratory_datasets(spark: SparkSession, base: str) -> DataFrame:
+    store = output_store(spark, base)
+    _, clean_run = pipeline.build_clean_layer(spark, base, store)
+    return pipeline.build_exploratory_datasets(spark, base, store, clean_run)
