@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 import hashlib
 import re
 
-from orderlens.plans import cleaning, explore, marts, pipeline, reports, rfm, status, views
+from orderlens.plans import (
+    cleaning, explore, marts, pipeline, reports, rfm, status, synth, views,
+)
 from orderlens.plans.shop import Shop
 from orderlens.session import work_path
 from orderlens.sources import TableStore
@@ -343,3 +345,17 @@ def build_exploratory_datasets(spark: SparkSession, base: str) -> DataFrame:
     store = output_store(spark, base)
     _, clean_run = pipeline.build_clean_layer(spark, base, store)
     return pipeline.build_exploratory_datasets(spark, base, store, clean_run)
+
+
+# -- stand-in data -----------------------------------------------------------
+def synthesize_orders(spark: SparkSession, base: str, n: int = 5000,
+                      seed: int = 42) -> DataFrame:
+    """n stand-in orders over the cleaned customers of ``base``."""
+    return synth.synthesize_orders(spark, shop(spark, base).customers, n, seed)
+
+
+def synthesize_order_items(spark: SparkSession, base: str, n: int = 8000,
+                           seed: int = 42) -> DataFrame:
+    """n stand-in lines over the cleaned orders and products of ``base``."""
+    s = shop(spark, base)
+    return synth.synthesize_order_items(spark, s.orders, s.products, n, seed)
