@@ -13,7 +13,7 @@ import hashlib
 import re
 
 from orderlens.plans import (
-    cleaning, explore, marts, pipeline, reports, rfm, status, synth, views,
+    approx, cleaning, explore, marts, pipeline, reports, rfm, status, synth, views,
 )
 from orderlens.plans.shop import Shop
 from orderlens.session import work_path
@@ -359,3 +359,12 @@ def synthesize_order_items(spark: SparkSession, base: str, n: int = 8000,
     """n stand-in lines over the cleaned orders and products of ``base``."""
     s = shop(spark, base)
     return synth.synthesize_order_items(spark, s.orders, s.products, n, seed)
+
+
+# -- approximate aggregates --------------------------------------------------
+def approx_feature_quartiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_feature_quartiles(shop(spark, base))
+
+
+def approx_monthly_buyers(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_monthly_buyers(shop(spark, base))
