@@ -69,12 +69,21 @@ def orders_by_year(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.orders_by_year(shop(spark, base).orders)
 
 
+def _input_tag(base: str) -> str:
+    tag = re.sub(r"[^A-Za-z0-9]+", "_", base.rstrip("/").split("/")[-1])
+    return f"{tag}-{hashlib.sha1(base.encode()).hexdigest()[:10]}"
+
+
 def output_store(spark: SparkSession, base: str) -> TableStore:
     """Where jobs over ``base`` publish tables: a folder under the session's
     shared checkpoint folder, named after the input folder."""
-    tag = re.sub(r"[^A-Za-z0-9]+", "_", base.rstrip("/").split("/")[-1])
-    digest = hashlib.sha1(base.encode()).hexdigest()[:10]
-    return TableStore(spark, work_path(spark, "tables", f"{tag}-{digest}"))
+    return TableStore(spark, work_path(spark, "tables", _input_tag(base)))
+
+
+def stream_state_root(spark: SparkSession, base: str, job: str) -> str:
+    """Checkpoint and sink folder of a streaming job over ``base``; a rerun
+    resumes from it."""
+    return work_path(spark, "streams", _input_tag(base), job)
 
 
 def _publish(spark: SparkSession, base: str, name: str, df: DataFrame) -> DataFrame:
@@ -368,3 +377,30 @@ def approx_feature_quartiles(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_monthly_buyers(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_monthly_buyers(shop(spark, base))
+
+
+# -- streams -----------------------------------------------------------------
+def stream_order_status_current(spark: SparkSession, base: str) -> DataFrame:
+    """Run the status change stream until the feed is consumed; return the
+    maintained current-orders table."""
+    from orderlens.streaming import jobs
+    root = stream_state_root(spark, base, "order_status_current")
+    orders = shop(spark, base).orders
+    jobs.drain(jobs.start_order_status_current(spark, base, root, orders))
+    return jobs.order_status_current(spark, root, orders)
+
+
+def stream_status_change_counts(spark: SparkSession, base: str) -> DataFrame:
+    from orderlens.streaming import jobs
+    root = stream_state_root(spark, base, "status_change_counts")
+    jobs.drain(jobs.start_status_change_counts(spark, base, root))
+    return jobs.status_change_counts(spark, root)
+
+
+def stream_daily_orders(spark: SparkSession, base: str) -> DataFrame:
+    from orderlens.streaming import jobs
+    root = stream_state_root(spark, base, "daily_orders")
+    orders_q, items_q = jobs.start_daily_orders_feeds(spark, base, root)
+    jobs.drain(orders_q)
+    jobs.drain(items_q)
+    return jobs.daily_orders_from_feeds(spark, root, base)

@@ -16,9 +16,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _new_run_id() -> str:
+def _new_run_id(label: str | None = None) -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+    run = f"{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{label}@{run}" if label else run
 
 
 def _fs(spark: SparkSession, path: str):
@@ -42,8 +43,12 @@ class TableStore:
         self.root = root.rstrip("/")
 
     # -- writing -----------------------------------------------------------
-    def begin(self) -> "TableRun":
-        return TableRun(self, _new_run_id())
+    def begin(self, label: str | None = None) -> "TableRun":
+        """Start a run; ``label`` names what it holds (such as a micro-batch
+        id), and runs sort by label first."""
+        if label is not None and not re.fullmatch(r"[A-Za-z0-9_]+", label):
+            raise ValueError(f"not a run label: {label!r}")
+        return TableRun(self, _new_run_id(label))
 
     # -- reading -----------------------------------------------------------
     def committed_runs(self) -> list[str]:
@@ -56,6 +61,15 @@ class TableStore:
         runs = self.committed_runs()
         return runs[-1] if runs else None
 
+    def latest_per_label(self) -> list[str]:
+        """The newest committed run of every label, in label order. A label
+        committed twice (a replayed micro-batch) counts once."""
+        latest: dict[str, str] = {}
+        for run in self.committed_runs():
+            label = run.split("@", 1)[0] if "@" in run else run
+            latest[label] = run
+        return [latest[k] for k in sorted(latest)]
+
     def path(self, run_id: str, name: str) -> str:
         return f"{self.root}/runs/{run_id}/{_safe_name(name)}"
 
