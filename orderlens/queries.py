@@ -13,7 +13,7 @@ import hashlib
 import re
 
 from orderlens.plans import (
-    approx, cleaning, explore, marts, pipeline, reports, rfm, status, synth, views,
+    approx, cleaning, explore, marts, models, pipeline, reports, rfm, status, synth, views,
 )
 from orderlens.plans.shop import Shop
 from orderlens.session import work_path
@@ -404,3 +404,13 @@ def stream_daily_orders(spark: SparkSession, base: str) -> DataFrame:
     jobs.drain(orders_q)
     jobs.drain(items_q)
     return jobs.daily_orders_from_feeds(spark, root, base)
+
+
+# -- models ------------------------------------------------------------------
+def customer_kmeans_clusters(spark: SparkSession, base: str, k: int = 4,
+                             seed: int = 42) -> DataFrame:
+    return models.customer_kmeans_clusters(shop(spark, base).rfm_metrics, k, seed)
+
+
+def daily_revenue_forecast(spark: SparkSession, base: str, horizon: int = 28) -> DataFrame:
+    return models.daily_revenue_forecast(marts.daily_orders(shop(spark, base)), horizon)

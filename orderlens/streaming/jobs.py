@@ -128,3 +128,10 @@ def daily_orders_from_feeds(spark: SparkSession, state_root: str, base: str = ""
     shop = Shop.from_clean(spark, base, None, None, cleaning.clean_orders(orders),
                            cleaning.clean_order_items(items))
     return marts.daily_orders(shop)
+
+
+# -- reference SQL (DuckDB) --------------------------------------------------
+STATUS_CHANGE_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', changed_at) AS DATE) AS change_date, status,
+       count(DISTINCT change_id) AS change_count
+FROM order_status_changes GROUP BY 1, 2"""

@@ -63,3 +63,11 @@ def test_daily_orders_stream_equals_batch_mart(spark):
     got = jobs.daily_orders_from_feeds(spark, root)
     want = marts.daily_orders(queries.shop(spark, src))
     assert got.collect() == want.collect()
+
+
+def test_change_counts_match_reference_sql(spark):
+    from tests.compare import assert_same
+    from tests.conftest import duck_for
+    base = data_dir("sf0.01")
+    got = queries.stream_status_change_counts(spark, base)
+    assert_same(got, duck_for(base).sql(jobs.STATUS_CHANGE_COUNTS_SQL))
