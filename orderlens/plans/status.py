@@ -1,10 +1,13 @@
 """Current order status from the status change feed.
 
 The current-orders table keeps, per cleaned order, the winning change (latest
-``changed_at``, ties to the larger ``change_id``) and the set of change ids
-applied. Merging a batch of changes takes the greater winner and the union of
-ids, so applying the feed at once, in batches in any order, or a batch twice
-gives the same table. Changes for orders not in the table are ignored.
+``changed_at``, ties to the larger ``change_id``) and the number of distinct
+changes applied. A second table holds the applied (order_id, change_id)
+pairs. Merging a batch anti-joins its changes against the applied pairs, so
+repeated events count once, and keeps the greater winner; applying the feed
+at once, in batches in any order, or a batch twice gives the same rows.
+Changes for orders not in the table are ignored. No per-order collection is
+built, so an order with a huge number of events is still spread over tasks.
 """
 
 from __future__ import annotations
@@ -14,60 +17,60 @@ from pyspark.sql import functions as F
 
 CURRENT_COLUMNS = ["order_id", "customer_id", "order_date", "status", "status_changed_at",
                    "change_count"]
+APPLIED_SCHEMA = "order_id string, change_id bigint"
 
 
 def initial_current(orders: DataFrame) -> DataFrame:
-    """The current-orders table before any change: cleaned status, no ids."""
+    """The current-orders table before any change: cleaned status, no changes."""
     return orders.select(
         "order_id", "customer_id", "order_date", "status",
         F.lit(None).cast("timestamp").alias("status_changed_at"),
         F.lit(None).cast("long").alias("win_change_id"),
-        F.array().cast("array<bigint>").alias("change_ids"))
+        F.lit(0).cast("long").alias("change_count"))
 
 
-def summarize_changes(changes: DataFrame) -> DataFrame:
-    """Per order: the winning change and the distinct change ids.
-
-    Repeated identical events collapse in the max and the id set.
-    """
-    return changes.groupBy("order_id").agg(
-        F.max(F.struct("changed_at", "change_id", "status")).alias("_win"),
-        F.collect_set("change_id").alias("_ids"))
+def no_applied(spark) -> DataFrame:
+    return spark.createDataFrame([], APPLIED_SCHEMA)
 
 
-def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert a batch of changes into the current-orders table by order_id.
+def merge_changes(current: DataFrame, applied: DataFrame, changes: DataFrame
+                  ) -> tuple[DataFrame, DataFrame]:
+    """Upsert a batch of changes by order_id; return the new current table
+    and the (order_id, change_id) pairs newly applied.
 
-    The batch is summarised per order first, so the join with the large
-    current table meets one row per changed order; both sides are
-    partitioned by order_id and the result keeps that partitioning.
+    The batch is reduced to one winner and one new-change count per order
+    before it meets the large current table; all steps are keyed by order_id.
     """
-    summary = summarize_changes(changes)
-    joined = current.join(summary, "order_id", "left")
+    known = changes.join(current.select("order_id"), "order_id", "left_semi")
+    fresh = (known.select("order_id", "change_id").distinct()
+             .join(applied, ["order_id", "change_id"], "left_anti"))
+    winners = known.groupBy("order_id").agg(
+        F.max(F.struct("changed_at", "change_id", "status")).alias("_win"))
+    counts = fresh.groupBy("order_id").agg(F.count(F.lit(1)).alias("_new"))
+    joined = current.join(winners, "order_id", "left").join(counts, "order_id", "left")
     win = F.col("_win")
     newer = win.isNotNull() & (
         F.col("win_change_id").isNull()
         | (F.struct(win["changed_at"], win["change_id"])
            > F.struct(F.col("status_changed_at"), F.col("win_change_id"))))
-    return joined.select(
+    merged = joined.select(
         "order_id", "customer_id", "order_date",
         F.when(newer, win["status"]).otherwise(F.col("status")).alias("status"),
         F.when(newer, win["changed_at"]).otherwise(F.col("status_changed_at"))
         .alias("status_changed_at"),
         F.when(newer, win["change_id"]).otherwise(F.col("win_change_id")).alias("win_change_id"),
-        F.array_union(F.col("change_ids"), F.coalesce(F.col("_ids"), F.array().cast("array<bigint>")))
-        .alias("change_ids"))
+        (F.col("change_count") + F.coalesce(F.col("_new"), F.lit(0))).alias("change_count"))
+    return merged, fresh
 
 
 def current_view(current: DataFrame) -> DataFrame:
-    return current.select(
-        "order_id", "customer_id", "order_date", "status", "status_changed_at",
-        F.size("change_ids").cast("long").alias("change_count"))
+    return current.select(*CURRENT_COLUMNS)
 
 
 def apply_order_status_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Every cleaned order with its latest status from the change feed."""
-    return current_view(merge_changes(initial_current(orders), changes))
+    merged, _ = merge_changes(initial_current(orders), no_applied(orders.sparkSession), changes)
+    return current_view(merged)
 
 
 # -- reference SQL (DuckDB) --------------------------------------------------

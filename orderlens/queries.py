@@ -328,7 +328,8 @@ def apply_order_status_changes(spark: SparkSession, base: str) -> DataFrame:
     """Merge the whole change feed into the cleaned orders and publish the
     current-orders table (a new version replaces the last)."""
     s = shop(spark, base)
-    current = status.merge_changes(status.initial_current(s.orders), s.status_changes)
+    current, _ = status.merge_changes(status.initial_current(s.orders),
+                                      status.no_applied(spark), s.status_changes)
     written = _publish(spark, base, "orders_current", current)
     return status.current_view(written)
 

@@ -57,16 +57,23 @@ class TableStore:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(path))
 
-    def latest_run(self) -> str | None:
+    def latest_run(self, before: str | None = None) -> str | None:
+        """The newest committed run, or the newest whose label sorts before
+        ``before``."""
         runs = self.committed_runs()
+        if before is not None:
+            runs = [r for r in runs if r.split("@", 1)[0] < before]
         return runs[-1] if runs else None
 
-    def latest_per_label(self) -> list[str]:
-        """The newest committed run of every label, in label order. A label
-        committed twice (a replayed micro-batch) counts once."""
+    def latest_per_label(self, before: str | None = None) -> list[str]:
+        """The newest committed run of every label (optionally only labels
+        sorting before ``before``), in label order. A label committed twice
+        (a replayed micro-batch) counts once."""
         latest: dict[str, str] = {}
         for run in self.committed_runs():
             label = run.split("@", 1)[0] if "@" in run else run
+            if before is not None and label >= before:
+                continue
             latest[label] = run
         return [latest[k] for k in sorted(latest)]
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions import utc_date
@@ -19,6 +20,11 @@ from orderlens.sources import RAW_SCHEMAS, stream_raw_table
 from orderlens.streaming.sinks import BatchLog, VersionedTable
 
 
+# (order_id, change_id) pairs already applied to the current-orders table.
+APPLIED_SCHEMA = T.StructType([T.StructField("order_id", T.StringType()),
+                               T.StructField("change_id", T.LongType())])
+
+
 def drain(query: StreamingQuery) -> None:
     """Wait until the query has consumed the input available at its start."""
     query.awaitTermination()
@@ -32,17 +38,21 @@ def start_order_status_current(spark: SparkSession, base: str, state_root: str,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Upsert each micro-batch of status changes into the current-orders table.
 
-    The table is replaced per batch from its last version merged with the
-    batch (``status.merge_changes``), which is idempotent, so a replayed
-    batch leaves it unchanged. Changes for unknown orders are ignored.
+    Batch k is merged into the state left by the batches before k (the
+    newest current version and the applied change pairs with labels below
+    k), so a replayed batch recomputes exactly the same version. Changes for
+    unknown orders are ignored.
     """
     table = VersionedTable(spark, f"{state_root}/current", "orders_current")
+    applied = BatchLog(spark, f"{state_root}/applied", APPLIED_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = table.current()
+        current = table.current(before_batch=batch_id)
         if current is None:
             current = status.initial_current(orders)
-        table.replace(status.merge_changes(current, batch), batch_id)
+        merged, fresh = status.merge_changes(current, applied.read(before_batch=batch_id), batch)
+        applied.append(fresh, batch_id)
+        table.replace(merged, batch_id)
 
     stream = stream_raw_table(spark, base, "order_status_changes", max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(upsert)

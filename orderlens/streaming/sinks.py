@@ -31,8 +31,10 @@ class BatchLog:
         run.write("rows", rows)
         run.commit(register=False)
 
-    def read(self) -> DataFrame:
-        paths = [self.store.path(r, "rows") for r in self.store.latest_per_label()]
+    def read(self, before_batch: int | None = None) -> DataFrame:
+        """All rows, or those of batches before ``before_batch``."""
+        before = None if before_batch is None else batch_label(before_batch)
+        paths = [self.store.path(r, "rows") for r in self.store.latest_per_label(before)]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -45,8 +47,10 @@ class VersionedTable:
         self.store = TableStore(spark, root)
         self.name = name
 
-    def current(self) -> DataFrame | None:
-        run = self.store.latest_run()
+    def current(self, before_batch: int | None = None) -> DataFrame | None:
+        """The newest version, or the newest written before ``before_batch``."""
+        before = None if before_batch is None else batch_label(before_batch)
+        run = self.store.latest_run(before)
         return None if run is None else self.store.read(self.name, run)
 
     def replace(self, df: DataFrame, batch_id: int) -> None:

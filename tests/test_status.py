@@ -21,9 +21,11 @@ def test_batches_in_any_order_and_repeats_give_same_rows(spark):
     at_once = status.apply_order_status_changes(s.orders, changes)
     late = changes.where(F.col("change_id") % 3 == 0)
     early = changes.where(F.col("change_id") % 3 != 0)
-    cur = status.initial_current(s.orders)
-    for batch in (late, early, late):
-        cur = status.merge_changes(cur, batch)
+    cur, applied = status.initial_current(s.orders), status.no_applied(spark)
+    for batch in (late, early, late, early):
+        cur, fresh = status.merge_changes(cur, applied, batch)
+        cur = cur.checkpoint()
+        applied = applied.unionByName(fresh).checkpoint()
     in_batches = status.current_view(cur)
     assert sorted(at_once.collect()) == sorted(in_batches.collect())
 
@@ -36,8 +38,9 @@ def test_late_event_never_overrides_newer_change(spark):
     newer = spark.createDataFrame([(2, "O1", "Delivered", dt.datetime(2022, 1, 5))], schema)
     older = spark.createDataFrame([(1, "O1", "Cancelled", dt.datetime(2022, 1, 3)),
                                    (9, "O2", "Returned", dt.datetime(2022, 1, 9))], schema)
-    cur = status.merge_changes(status.initial_current(orders), newer)
-    cur = status.merge_changes(cur, older)
+    cur, applied = status.merge_changes(status.initial_current(orders),
+                                        status.no_applied(spark), newer)
+    cur, _ = status.merge_changes(cur, applied, older)
     row = status.current_view(cur).collect()
     assert len(row) == 1
     assert row[0]["status"] == "Delivered" and row[0]["change_count"] == 2
