@@ -8,6 +8,7 @@ from orderlens.functions.numeric import (
     round_half_even,
     to_double,
 )
+from orderlens.functions.labels import LAKH, MILLION, money_label, with_money_labels
 from orderlens.functions.calendar import (
     month_short_name,
     quarter_label,
@@ -20,5 +21,5 @@ __all__ = [
     "parse_date", "parse_number", "trim_unicode",
     "exact_ratio", "money", "money_sum", "round_half_even", "to_double",
     "month_short_name", "quarter_label", "utc_date", "week_ending_sunday",
-    "weekday_name",
+    "weekday_name", "LAKH", "MILLION", "money_label", "with_money_labels",
 ]

@@ -60,3 +60,14 @@ def describe_columns(df: DataFrame, col: str, feature: str) -> DataFrame:
     ).select("feature", "count", "mean", "std", "min",
              F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"),
              F.col("_q")[2].alias("q75"), "max")
+
+
+def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table: its row count and column count."""
+    out = None
+    for name, df in tables.items():
+        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count",
+            F.lit(len(df.columns)).cast("int").alias("column_count"))
+        out = row if out is None else out.unionByName(row)
+    return out

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.operators import table_counts
 from orderlens.plans import cleaning, explore, marts, reports, rfm
 from orderlens.plans.shop import Shop
-from orderlens.sources import RAW_SCHEMAS, TableStore, read_raw_table, write_csv_folder
+from orderlens.sources import TableStore, read_raw_table, write_csv_folder
 
 RAW_EXPORTS = ("shop_customers", "shop_products", "shop_orders", "shop_order_items",
                "order_status_changes")
@@ -38,14 +39,7 @@ def publish_raw_tables(spark: SparkSession, base: str, store: TableStore) -> Dat
     for name, df in frames.items():
         run.write(name, df)
     run.commit(register=True)
-    counts = None
-    for name in RAW_EXPORTS:
-        written = store.read(name, run.run_id)
-        part = written.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count",
-            F.lit(len(RAW_SCHEMAS[name].fields)).cast("int").alias("column_count"))
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+    return table_counts({name: store.read(name, run.run_id) for name in RAW_EXPORTS})
 
 
 def build_clean_layer(spark: SparkSession, base: str, store: TableStore,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import round_half_even
-from orderlens.operators import global_rank, rank_quartile, share_of_total
+from orderlens.operators import global_rank, rank_quartile, share_of_total, value_quartile
 from orderlens.plans.cleaning import AS_OF
 from orderlens.plans.shop import Shop
 
@@ -63,9 +63,8 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
     ranked = global_rank(ranked, "monetary", "customer_id", "_m_rank")
     # ``stats`` is one row, so the cross join is a broadcast of one row.
     scored = ranked.crossJoin(F.broadcast(stats))
-    below = F.aggregate(F.col("_edges"), F.lit(0),
-                        lambda acc, e: acc + F.when(e < F.col("recency"), 1).otherwise(0))
-    r = (F.lit(4) - below).cast("int")
+    # Recency scores the other way round: the most recent quarter scores 4.
+    r = (F.lit(5) - value_quartile("recency", "_edges")).cast("int")
     scored = scored.withColumns({
         "r_score": r,
         "f_score": rank_quartile("_f_rank", "_n"),

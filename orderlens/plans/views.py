@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators import share_of_total, top_k
+from orderlens.operators import keep_top_groups, share_of_total, top_k
 from orderlens.plans.rfm import SEGMENTS
 from orderlens.plans.shop import DELIVERED
 
@@ -78,11 +78,9 @@ def view_top_products(product_perf: DataFrame, k: int = 10) -> DataFrame:
 
 def view_top_customers(segments: DataFrame, k: int = 10) -> DataFrame:
     """Rows of the k names with the most scored spend, by (name, segment)."""
-    scored = segments.where(F.col("name").isNotNull() & F.col("rfm_segment").isNotNull())
-    totals = scored.groupBy("name").agg(
-        F.sum(F.col("monetary").cast("decimal(38,2)")).alias("_total"))
-    names = top_k(totals.where(F.col("_total").isNotNull()), "_total", "name", k).select("name")
-    kept = segments.join(F.broadcast(names), "name", "left_semi")
+    # Unscored rows carry a null monetary, so a name's total is its scored spend.
+    spend = segments.withColumn("_m", F.col("monetary").cast("decimal(38,2)"))
+    kept = keep_top_groups(spend, "name", "_m", k)
     return (kept.groupBy("name", "rfm_segment")
             .agg(F.sum(F.col("monetary").cast("decimal(38,2)")).cast("double").alias("monetary"),
                  F.sum("frequency").cast("long").alias("frequency"))

@@ -8,10 +8,11 @@ from orderlens.sources.raw import (
     stream_raw_table,
     table_path,
 )
+from orderlens.sources.sql import register_views, run_sql
 from orderlens.sources.tables import TableStore, read_csv_folder, write_csv_folder
 
 __all__ = [
     "RAW_SCHEMAS", "SchemaMismatch", "read_raw", "read_raw_table",
     "stream_raw_table", "table_path", "TableStore", "read_csv_folder",
-    "write_csv_folder",
+    "write_csv_folder", "register_views", "run_sql",
 ]
