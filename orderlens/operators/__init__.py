@@ -5,12 +5,12 @@ from orderlens.operators.rank import global_rank, rank_quartile, value_quartile
 from orderlens.operators.calendar import fill_calendar, trailing_mean
 from orderlens.operators.topk import keep_top_groups, top_k
 from orderlens.operators.stats import (
-    describe_columns, null_profile, surplus_copies, table_counts,
+    column_profile, describe_columns, null_profile, surplus_copies, table_counts,
 )
 from orderlens.operators.shares import share_of_total
 
 __all__ = [
     "first_per_key", "global_rank", "rank_quartile", "value_quartile",
     "fill_calendar", "trailing_mean", "keep_top_groups", "top_k",
-    "describe_columns", "null_profile", "surplus_copies", "share_of_total", "table_counts",
+    "column_profile", "describe_columns", "null_profile", "surplus_copies", "share_of_total", "table_counts",
 ]

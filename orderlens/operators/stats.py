@@ -71,3 +71,38 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
             F.lit(len(df.columns)).cast("int").alias("column_count"))
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def column_profile(df: DataFrame, table_name: str, ignore: tuple[str, ...] = ()) -> DataFrame:
+    """Per column: declared type, row count, nulls, null share, and the
+    table's surplus copies of whole rows (columns in ``ignore`` left out of
+    the comparison).
+
+    One scan and one shuffle: rows are grouped on every compared column
+    (nulls equal each other), and null counts, row count and copies are all
+    summed from the groups.
+    """
+    compared = [c for c in df.columns if c not in ignore]
+    ignored = [c for c in df.columns if c in ignore]
+    groups = df.groupBy(*compared).agg(
+        F.count(F.lit(1)).alias("_copies"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in ignored])
+    null_counts = [
+        (F.sum(F.col(f"_null_{c}")) if c in ignore
+         else F.sum(F.when(F.col(c).isNull(), F.col("_copies")).otherwise(0))).alias(f"_n{i}")
+        for i, c in enumerate(df.columns)]
+    totals = groups.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("_rows"),
+                        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("duplicate_rows"),
+                        *null_counts)
+    stack = ", ".join(
+        f"{i}, '{f.name}', '{f.dataType.simpleString()}', coalesce(_n{i}, 0)"
+        for i, f in enumerate(df.schema.fields))
+    long = totals.selectExpr(
+        "_rows", "duplicate_rows",
+        f"stack({len(df.columns)}, {stack}) as (_ord, column_name, data_type, null_count)")
+    return long.select(
+        F.lit(table_name).alias("table_name"), "column_name", "data_type",
+        F.col("_rows").cast("long").alias("row_count"),
+        F.col("null_count").cast("long").alias("null_count"),
+        round_half_even(F.col("null_count") * 100.0 / F.col("_rows"), 2).alias("null_pct"),
+        F.col("duplicate_rows").cast("long").alias("duplicate_rows"), "_ord")

@@ -24,7 +24,7 @@ from orderlens.functions import (
     trim_unicode,
     weekday_name,
 )
-from orderlens.operators import first_per_key, null_profile, surplus_copies
+from orderlens.operators import column_profile, first_per_key
 
 AS_OF = dt.date(2024, 1, 1)
 
@@ -190,10 +190,8 @@ def quality_report(raw: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for t_order, name in enumerate(("shop_customers", "shop_products",
                                     "shop_orders", "shop_order_items")):
-        df = raw[name]
-        profile = null_profile(df, name).withColumn("_t", F.lit(t_order))
-        dups = surplus_copies(df, ignore=("load_seq",))
-        parts.append(profile.crossJoin(dups))
+        parts.append(column_profile(raw[name], name, ignore=("load_seq",))
+                     .withColumn("_t", F.lit(t_order)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -342,3 +340,27 @@ SELECT * FROM
           CAST(sum(total_price) AS DOUBLE) / count(total_price) AS line_total_mean,
           CAST(coalesce(sum(total_price), 0) AS DOUBLE) AS revenue_all FROM items_clean)
 """
+
+
+def _quality_report_sql() -> str:
+    from orderlens.sources.raw import RAW_SCHEMAS
+    parts = []
+    for t_order, table in enumerate(("shop_customers", "shop_products", "shop_orders",
+                                     "shop_order_items")):
+        fields = RAW_SCHEMAS[table].fields
+        compared = ", ".join(f.name for f in fields if f.name != "load_seq")
+        dup = (f"(SELECT count(*) FROM {table}) - "
+               f"(SELECT count(*) FROM (SELECT DISTINCT {compared} FROM {table}))")
+        for i, f in enumerate(fields):
+            parts.append(
+                f"SELECT {t_order} AS t, {i} AS c, '{table}' AS table_name, "
+                f"'{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+                f"count(*) AS row_count, count(*) FILTER (WHERE {f.name} IS NULL) AS null_count, "
+                f"{_fr('count(*) FILTER (WHERE ' + f.name + ' IS NULL) * 100.0 / count(*)')} "
+                f"AS null_pct, ({dup}) AS duplicate_rows FROM {table}")
+    return ("SELECT table_name, column_name, data_type, row_count, null_count, null_pct, "
+            "duplicate_rows FROM (" + " UNION ALL ".join(parts) + ") ORDER BY t, c")
+
+
+# Per raw table and column: type, nulls and surplus whole-row copies.
+QUALITY_REPORT_SQL = _quality_report_sql()

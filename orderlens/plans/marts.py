@@ -26,12 +26,21 @@ def _dec_sum(c: str) -> F.Column:
 
 def kpi_summary(shop: Shop) -> DataFrame:
     """One row of headline figures."""
+    # One pass over the orders gives every count and the payment ranking:
+    # the (status, method) table is tiny.
     st = F.col("status")
-    order_counts = shop.orders.agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.count_if(st == DELIVERED).alias("delivered_orders"),
-        F.count_if(st == CANCELLED).alias("cancelled_orders"),
-        F.count_if(st == RETURNED).alias("returned_orders"))
+    by_status_method = shop.orders.groupBy("status", "payment_method").agg(
+        F.count(F.lit(1)).alias("_n"))
+    order_counts = by_status_method.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_orders"),
+        F.coalesce(F.sum(F.when(st == DELIVERED, F.col("_n"))), F.lit(0)).cast("long")
+        .alias("delivered_orders"),
+        F.coalesce(F.sum(F.when(st == CANCELLED, F.col("_n"))), F.lit(0)).cast("long")
+        .alias("cancelled_orders"),
+        F.coalesce(F.sum(F.when(st == RETURNED, F.col("_n"))), F.lit(0)).cast("long")
+        .alias("returned_orders"))
+    pay = (by_status_method.where(F.col("payment_method").isNotNull())
+           .groupBy("payment_method").agg(F.sum("_n").alias("_n")))
     per_order = shop.order_totals(shop.delivered_orders.select("order_id"))
     revenue = per_order.agg(
         F.coalesce(F.sum("revenue"), F.lit(0).cast(_DEC)).cast("double").alias("_rev"),
@@ -44,8 +53,6 @@ def kpi_summary(shop: Shop) -> DataFrame:
                .groupBy("category").agg(F.sum("_r").alias("_r")))
     top_cat = top_k(cat_rev, "_r", "category", 1).select(F.col("category").alias("_top_cat"))
     top_cat = F.broadcast(top_cat)
-    pay = (shop.orders.where(F.col("payment_method").isNotNull())
-           .groupBy("payment_method").agg(F.count(F.lit(1)).alias("_n")))
     top_pay = top_k(pay, "_n", "payment_method", 1).select(
         F.col("payment_method").alias("top_payment_method"))
     row = (order_counts.crossJoin(revenue).crossJoin(customers)

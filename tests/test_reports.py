@@ -11,6 +11,7 @@ CASES = [
     ("clean_orders", cleaning.CLEAN_ORDERS_SQL, False),
     ("clean_order_items", cleaning.CLEAN_ORDER_ITEMS_SQL, False),
     ("orders_by_year", cleaning.ORDERS_BY_YEAR_SQL, False),
+    ("quality_report", cleaning.QUALITY_REPORT_SQL, True),
     ("order_status_distribution", cleaning.ORDER_STATUS_DISTRIBUTION_SQL, False),
     ("cleaning_audit", cleaning.CLEANING_AUDIT_SQL, False),
     ("feature_stats", cleaning.FEATURE_STATS_SQL, False),
