@@ -131,52 +131,59 @@ AUDIT_COLUMNS = ["table_name", "rows_before", "rows_after", "rows_dropped",
                  "columns_added"]
 
 
-def _audit_row(table: str, raw: DataFrame, bad: F.Column, clean: DataFrame,
-               invalid: F.Column | None, null_total: F.Column | None,
-               added: str) -> DataFrame:
-    before = raw.agg(
+def _dedupe_audit(table: str, raw: DataFrame, key: str, valid: F.Column,
+                  added: str) -> DataFrame:
+    """Rows before and after, bad dates and later copies of an id, in one
+    pass: the first-row window runs over the valid rows of each id, as the
+    cleaning does, and the reasons are counted in one aggregate."""
+    from pyspark.sql import Window
+    w = Window.partitionBy(key, "_valid").orderBy(F.col("load_seq").asc_nulls_last())
+    tagged = (raw.select(key, "load_seq", valid.alias("_valid"))
+              .withColumn("_rn", F.row_number().over(w)))
+    return tagged.agg(
+        F.lit(table).alias("table_name"),
         F.count(F.lit(1)).alias("rows_before"),
-        F.count_if(bad).alias("bad_dates"),
-        F.count_if(invalid if invalid is not None else F.lit(False)).alias("invalid_values"),
-        F.count_if(null_total if null_total is not None else F.lit(False)).alias("null_totals"))
-    after = clean.agg(F.count(F.lit(1)).alias("rows_after"))
-    dedupe = invalid is None
-    return before.crossJoin(after).select(
-        F.lit(table).alias("table_name"), "rows_before", "rows_after",
-        (F.col("rows_before") - F.col("rows_after")).alias("rows_dropped"),
-        "bad_dates",
-        (F.col("rows_before") - F.col("bad_dates") - F.col("rows_after")
-         if dedupe else F.lit(0).cast("long")).alias("duplicate_ids"),
-        "invalid_values", "null_totals",
-        F.lit(added).alias("columns_added"))
+        F.count_if(F.col("_valid") & (F.col("_rn") == 1)).alias("rows_after"),
+        F.count_if(~F.col("_valid")).alias("bad_dates"),
+        F.count_if(F.col("_valid") & (F.col("_rn") > 1)).alias("duplicate_ids"),
+    ).select("table_name", "rows_before", "rows_after",
+             (F.col("rows_before") - F.col("rows_after")).alias("rows_dropped"),
+             "bad_dates", "duplicate_ids", F.lit(0).cast("long").alias("invalid_values"),
+             F.lit(0).cast("long").alias("null_totals"), F.lit(added).alias("columns_added"))
+
+
+def _items_audit(raw: DataFrame) -> DataFrame:
+    items = _items_typed(raw)
+    dropped_null = ~F.col("_invalid") & F.col("total_price").isNull()
+    return items.agg(
+        F.count(F.lit(1)).alias("rows_before"),
+        F.count_if(F.col("_invalid")).alias("invalid_values"),
+        F.count_if(dropped_null).alias("null_totals"),
+    ).select(F.lit("order_items").alias("table_name"), "rows_before",
+             (F.col("rows_before") - F.col("invalid_values") - F.col("null_totals"))
+             .alias("rows_after"),
+             (F.col("invalid_values") + F.col("null_totals")).alias("rows_dropped"),
+             F.lit(0).cast("long").alias("bad_dates"), F.lit(0).cast("long").alias("duplicate_ids"),
+             "invalid_values", "null_totals", F.lit("").alias("columns_added"))
 
 
 def cleaning_audit(raw: dict[str, DataFrame], as_of=AS_OF,
                    clean: dict[str, DataFrame] | None = None) -> DataFrame:
     """Per raw table: rows before and after cleaning and drops per reason.
 
-    Every count is one aggregate over a table, so the audit adds four small
-    scans (or reuses written clean tables passed as ``clean``).
+    One scan per raw table: reasons are tagged with the same expressions and
+    first-row window the cleaning uses, then counted. ``clean`` is accepted
+    for callers that hold written clean tables; the counts do not need them.
     """
-    clean = clean or {}
-    cust = raw["shop_customers"]
-    prod = raw["shop_products"]
-    orders = raw["shop_orders"]
-    items = _items_typed(raw["shop_order_items"])
     rows = [
-        _audit_row("customers", cust, parse_date("registration_date").isNull(),
-                   clean.get("customers", clean_customers(cust, as_of)), None, None,
-                   "tenure_days"),
-        _audit_row("products", prod, F.lit(False),
-                   clean.get("products", clean_products(prod)), None, None,
-                   "profit_margin"),
-        _audit_row("orders", orders, parse_date("order_date").isNull(),
-                   clean.get("orders", clean_orders(orders)), None, None,
-                   "order_year,order_month,order_quarter,order_weekday,order_week_number"),
-        _audit_row("order_items", items, F.lit(False),
-                   clean.get("order_items", clean_order_items(raw["shop_order_items"])),
-                   F.col("_invalid"),
-                   ~F.col("_invalid") & F.col("total_price").isNull(), ""),
+        _dedupe_audit("customers", raw["shop_customers"], "customer_id",
+                      parse_date("registration_date").isNotNull(), "tenure_days"),
+        _dedupe_audit("products", raw["shop_products"], "product_id", F.lit(True),
+                      "profit_margin"),
+        _dedupe_audit("orders", raw["shop_orders"], "order_id",
+                      parse_date("order_date").isNotNull(),
+                      "order_year,order_month,order_quarter,order_weekday,order_week_number"),
+        _items_audit(raw["shop_order_items"]),
     ]
     out = rows[0]
     for r in rows[1:]:
