@@ -108,17 +108,22 @@ def rfm_points(scores: DataFrame) -> DataFrame:
 def segment_category_revenue(shop: Shop, scores: DataFrame) -> DataFrame:
     """Delivered revenue and orders per (RFM segment, category).
 
-    Lines are reduced to one row per (order, category) before meeting the
-    customer-grain scores, so the join shuffles orders, not lines.
+    An order belongs to one customer, so distinct orders per (segment,
+    category) are the sum over customers of their orders in the category.
+    Lines are therefore reduced to one row per (customer, category) before
+    meeting the customer-grain scores: a buyer with a large share of all
+    orders becomes a handful of rows, and the join is not skewed.
     """
     lines = (shop.order_lines(shop.delivered_orders.select("order_id", "customer_id"))
              .join(shop.products.select("product_id", "category"), "product_id")
              .where(F.col("category").isNotNull()))
     per_order = lines.groupBy("order_id", "customer_id", "category").agg(
         F.sum(F.col("total_price").cast("decimal(38,2)")).alias("_rev"))
-    joined = per_order.join(scores.select("customer_id", "rfm_segment"), "customer_id")
+    per_customer = per_order.groupBy("customer_id", "category").agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum("_rev").alias("_rev"))
+    joined = per_customer.join(scores.select("customer_id", "rfm_segment"), "customer_id")
     return joined.where(F.col("rfm_segment").isNotNull()).groupBy("rfm_segment", "category").agg(
-        F.count(F.lit(1)).alias("order_count"),
+        F.sum("_orders").cast("long").alias("order_count"),
         F.sum("_rev").cast("double").alias("revenue"),
     ).orderBy("rfm_segment", "category")
 
