@@ -399,12 +399,12 @@ def stream_status_change_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_daily_orders(spark: SparkSession, base: str) -> DataFrame:
-    from orderlens.streaming import jobs
-    root = stream_state_root(spark, base, "daily_orders")
-    orders_q, items_q = jobs.start_daily_orders_feeds(spark, base, root)
-    jobs.drain(orders_q)
-    jobs.drain(items_q)
-    return jobs.daily_orders_from_feeds(spark, root, base)
+    """Run the incremental daily orders stream until both feeds are consumed;
+    return the maintained mart."""
+    from orderlens.streaming import daily, jobs
+    root = stream_state_root(spark, base, "daily_orders_incremental")
+    jobs.drain(daily.start_daily_orders_stream(spark, base, root))
+    return daily.daily_orders_mart(spark, root)
 
 
 # -- models ------------------------------------------------------------------

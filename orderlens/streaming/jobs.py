@@ -1,4 +1,4 @@
-"""Streaming jobs: current order status, daily change counts, daily orders.
+"""Streaming jobs: current order status and daily change counts.
 
 Each job reads a raw export as a file stream, keeps its progress in a
 checkpoint under the session's shared checkpoint folder, and writes through
@@ -14,9 +14,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions import utc_date
-from orderlens.plans import cleaning, marts, status
-from orderlens.plans.shop import Shop
-from orderlens.sources import RAW_SCHEMAS, stream_raw_table
+from orderlens.plans import status
+from orderlens.sources import stream_raw_table
 from orderlens.streaming.sinks import BatchLog, VersionedTable
 
 
@@ -104,42 +103,6 @@ def status_change_counts(spark: SparkSession, state_root: str) -> DataFrame:
         "change_date", "status")
 
 
-# -- daily orders ------------------------------------------------------------
-ORDER_LOG_SCHEMA = RAW_SCHEMAS["shop_orders"]
-ITEM_LOG_SCHEMA = RAW_SCHEMAS["shop_order_items"]
-
-
-def start_daily_orders_feeds(spark: SparkSession, base: str, state_root: str,
-                             available_now: bool = True,
-                             max_files_per_trigger: int | None = None
-                             ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Land the order and line streams, each exactly once, in batch logs.
-
-    Rows are kept as exported (with ``load_seq``), because which copy of an
-    order survives depends on rows that may arrive later; cleaning happens
-    when the mart is built from the logs.
-    """
-    queries = []
-    for name, schema, sub in (("shop_orders", ORDER_LOG_SCHEMA, "orders"),
-                              ("shop_order_items", ITEM_LOG_SCHEMA, "items")):
-        log = BatchLog(spark, f"{state_root}/{sub}_log", schema)
-        stream = stream_raw_table(spark, base, name, max_files_per_trigger)
-        writer = (stream.writeStream.foreachBatch(lambda b, i, log=log: log.append(b, i))
-                  .option("checkpointLocation", f"{state_root}/{sub}_checkpoint"))
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        queries.append(writer.start())
-    return queries[0], queries[1]
-
-
-def daily_orders_from_feeds(spark: SparkSession, state_root: str, base: str = "") -> DataFrame:
-    """The daily orders mart over everything landed so far."""
-    orders = BatchLog(spark, f"{state_root}/orders_log", ORDER_LOG_SCHEMA).read()
-    items = BatchLog(spark, f"{state_root}/items_log", ITEM_LOG_SCHEMA).read()
-    shop = Shop.from_clean(spark, base, None, None, cleaning.clean_orders(orders),
-                           cleaning.clean_order_items(items))
-    return marts.daily_orders(shop)
-
-
 # -- reference SQL (DuckDB) --------------------------------------------------
 STATUS_CHANGE_COUNTS_SQL = """
 SELECT CAST(timezone('UTC', changed_at) AS DATE) AS change_date, status,

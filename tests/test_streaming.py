@@ -52,22 +52,32 @@ def test_change_counts_stream_equals_batch_count(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_daily_orders_stream_equals_batch_mart(spark):
-    src = data_dir("sf0.001")
-    work = tempfile.mkdtemp(prefix="stream-daily-")
-    inp, root = os.path.join(work, "in"), os.path.join(work, "state")
-    _split_export(spark, src, "shop_orders", inp, 3)
-    _split_export(spark, src, "shop_order_items", inp, 2)
-    for q in jobs.start_daily_orders_feeds(spark, inp, root, max_files_per_trigger=1):
-        jobs.drain(q)
-    got = jobs.daily_orders_from_feeds(spark, root)
-    want = marts.daily_orders(queries.shop(spark, src))
-    assert got.collect() == want.collect()
-
-
 def test_change_counts_match_reference_sql(spark):
     from tests.compare import assert_same
     from tests.conftest import duck_for
     base = data_dir("sf0.01")
     got = queries.stream_status_change_counts(spark, base)
     assert_same(got, duck_for(base).sql(jobs.STATUS_CHANGE_COUNTS_SQL))
+
+
+def test_incremental_daily_stream_with_late_rows_and_restart(spark):
+    from orderlens.streaming import daily
+    src = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="stream-daily-inc-")
+    inp, root = os.path.join(work, "in"), os.path.join(work, "state")
+    orders = spark.read.parquet(os.path.join(src, "shop_orders.parquet"))
+    items = spark.read.parquet(os.path.join(src, "shop_order_items.parquet"))
+    # Lines first and later copies of orders first; the earliest copies and the
+    # rest of the lines arrive after a restart.
+    late_half = orders.where(F.col("load_seq") % 2 == 0)
+    items.where(F.col("item_id") % 2 == 0).write.parquet(
+        os.path.join(inp, "shop_order_items.parquet"))
+    orders.where(F.col("load_seq") % 2 == 1).write.parquet(os.path.join(inp, "shop_orders.parquet"))
+    jobs.drain(daily.start_daily_orders_stream(spark, inp, root))
+    late_half.write.mode("append").parquet(os.path.join(inp, "shop_orders.parquet"))
+    items.where(F.col("item_id") % 2 == 1).write.mode("append").parquet(
+        os.path.join(inp, "shop_order_items.parquet"))
+    jobs.drain(daily.start_daily_orders_stream(spark, inp, root, max_files_per_trigger=1))
+    got = daily.daily_orders_mart(spark, root)
+    want = marts.daily_orders(queries.shop(spark, src))
+    assert got.collect() == want.collect()
