@@ -14,16 +14,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions import utc_date
-from orderlens.plans import status
 from orderlens.sources import stream_raw_table
 from orderlens.streaming.sinks import BatchLog, VersionedTable
 
 
-# (order_id, change_id) pairs already applied to the current-orders table.
-APPLIED_SCHEMA = T.StructType([T.StructField("order_id", T.StringType()),
-                               T.StructField("change_id", T.LongType())])
-
-
 def drain(query: StreamingQuery) -> None:
     """Wait until the query has consumed the input available at its start."""
     query.awaitTermination()
@@ -32,40 +26,63 @@ def drain(query: StreamingQuery) -> None:
 
 
 # -- current order status ----------------------------------------------------
+# Per-order running state emitted by the stream for the orders a batch touched.
+UPDATE_SCHEMA = T.StructType([
+    T.StructField("order_id", T.StringType()),
+    T.StructField("win_changed_at", T.TimestampType()),
+    T.StructField("win_change_id", T.LongType()),
+    T.StructField("win_status", T.StringType()),
+    T.StructField("change_count", T.LongType()),
+    T.StructField("batch", T.LongType()),
+])
+
+
 def start_order_status_current(spark: SparkSession, base: str, state_root: str,
                                orders: DataFrame, available_now: bool = True,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Upsert each micro-batch of status changes into the current-orders table.
-
-    Batch k is merged into the state left by the batches before k (the
-    newest current version and the applied change pairs with labels below
-    k), so a replayed batch recomputes exactly the same version. Changes for
-    unknown orders are ignored.
+    """Keep each order's winning change and change count in streaming state.
+
+    Changes for unknown orders are dropped by a semi join with the cleaned
+    orders; repeated events are dropped by change_id; a streaming
+    aggregation per order keeps the greatest (changed_at, change_id) and the
+    count, so a late event never overrides a newer one. Each micro-batch
+    appends only the orders it touched to an exactly-once log, so the work
+    per batch follows the batch, not the table.
     """
-    table = VersionedTable(spark, f"{state_root}/current", "orders_current")
-    applied = BatchLog(spark, f"{state_root}/applied", APPLIED_SCHEMA)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = table.current(before_batch=batch_id)
-        if current is None:
-            current = status.initial_current(orders)
-        merged, fresh = status.merge_changes(current, applied.read(before_batch=batch_id), batch)
-        applied.append(fresh, batch_id)
-        table.replace(merged, batch_id)
-
+    log = BatchLog(spark, f"{state_root}/updates", UPDATE_SCHEMA)
     stream = stream_raw_table(spark, base, "order_status_changes", max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(upsert)
+    per_order = (stream.join(orders.select("order_id"), "order_id", "left_semi")
+                 .dropDuplicates(["change_id"])
+                 .groupBy("order_id")
+                 .agg(F.max(F.struct("changed_at", "change_id", "status")).alias("_win"),
+                      F.count(F.lit(1)).alias("change_count")))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        log.append(batch.select(
+            "order_id", F.col("_win.changed_at").alias("win_changed_at"),
+            F.col("_win.change_id").alias("win_change_id"),
+            F.col("_win.status").alias("win_status"), "change_count",
+            F.lit(batch_id).cast("long").alias("batch")), batch_id)
+
+    writer = (per_order.writeStream.outputMode("update").foreachBatch(append)
               .option("checkpointLocation", f"{state_root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def order_status_current(spark: SparkSession, state_root: str, orders: DataFrame) -> DataFrame:
-    table = VersionedTable(spark, f"{state_root}/current", "orders_current")
-    current = table.current()
-    if current is None:
-        current = status.initial_current(orders)
-    return status.current_view(current)
+    """The current-orders table: each cleaned order with the newest logged
+    state of its changes (merge on read), or its cleaned status."""
+    log = BatchLog(spark, f"{state_root}/updates", UPDATE_SCHEMA).read()
+    latest = log.groupBy("order_id").agg(
+        F.max_by(F.struct("win_changed_at", "win_status", "change_count"), "batch").alias("_s"))
+    return (orders.select("order_id", "customer_id", "order_date", "status")
+            .join(latest, "order_id", "left")
+            .select("order_id", "customer_id", "order_date",
+                    F.coalesce(F.col("_s.win_status"), F.col("status")).alias("status"),
+                    F.col("_s.win_changed_at").alias("status_changed_at"),
+                    F.coalesce(F.col("_s.change_count"), F.lit(0)).cast("long")
+                    .alias("change_count")))
 
 
 # -- status change counts ----------------------------------------------------
