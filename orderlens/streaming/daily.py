@@ -12,9 +12,11 @@ replayed batch gives the same table and a late order or line revises its day.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +29,10 @@ from orderlens.plans.shop import DELIVERED
 from orderlens.sources import stream_raw_table
 from orderlens.streaming.sinks import VersionedTable
 
+# The per-order state function runs in Python workers; ship this module's
+# functions with the plan so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EVENT_SCHEMA = ("order_id string, kind string, load_seq long, order_date date, "
                 "status string, cents long")
 STATE_SCHEMA = ("has_order boolean, load_seq long, order_date date, status string, "
