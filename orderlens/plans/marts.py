@@ -24,6 +24,37 @@ def _dec_sum(c: str) -> F.Column:
     return F.sum(F.col(c).cast(_DEC))
 
 
+def _delivered_summary(shop: Shop) -> DataFrame:
+    """One row from one pass over the delivered lines: revenue, mean units per
+    order with lines, and the category with the most revenue.
+
+    Lines are reduced to one row per (order, product) in the order_id
+    partitioning of the join; a window on that partitioning marks each
+    order's first row, so orders are counted without a distinct aggregate.
+    ``rollup`` then computes the per-category and grand totals in the same
+    aggregation, and a final one-row aggregate picks them out.
+    """
+    from pyspark.sql import Window
+    lines = shop.order_lines(shop.delivered_orders.select("order_id"))
+    per_pair = lines.groupBy("order_id", "product_id").agg(
+        F.sum("quantity").alias("_u"), _dec_sum("total_price").alias("_r"))
+    first = F.row_number().over(Window.partitionBy("order_id").orderBy("product_id")) == 1
+    tagged = (per_pair.withColumn("_first", first)
+              .join(shop.products.select("product_id", "category"), "product_id", "left"))
+    rolled = tagged.rollup("category").agg(
+        F.sum("_r").alias("_r"), F.sum("_u").alias("_u"),
+        F.count_if("_first").alias("_orders"), F.grouping_id().alias("_g"))
+    grand = F.col("_g") == 1
+    is_cat = (F.col("_g") == 0) & F.col("category").isNotNull()
+    summary = rolled.agg(
+        F.coalesce(F.max(F.when(grand, F.col("_r"))), F.lit(0).cast(_DEC)).cast("double")
+        .alias("_rev"),
+        F.max(F.when(grand, F.col("_u") / F.col("_orders"))).alias("_units_per_order"),
+        F.min_by(F.when(is_cat, F.col("category")),
+                 F.when(is_cat, F.struct(-F.col("_r"), F.col("category")))).alias("_top_cat"))
+    return summary
+
+
 def kpi_summary(shop: Shop) -> DataFrame:
     """One row of headline figures."""
     # One pass over the orders gives every count and the payment ranking:
@@ -41,22 +72,12 @@ def kpi_summary(shop: Shop) -> DataFrame:
         .alias("returned_orders"))
     pay = (by_status_method.where(F.col("payment_method").isNotNull())
            .groupBy("payment_method").agg(F.sum("_n").alias("_n")))
-    per_order = shop.order_totals(shop.delivered_orders.select("order_id"))
-    revenue = per_order.agg(
-        F.coalesce(F.sum("revenue"), F.lit(0).cast(_DEC)).cast("double").alias("_rev"),
-        F.avg("units").alias("_units_per_order"))
+    revenue = _delivered_summary(shop)
     customers = shop.customers.agg(F.count(F.lit(1)).alias("total_customers"))
-    cat_rev = (shop.order_lines(shop.delivered_orders.select("order_id"))
-               .groupBy("product_id").agg(_dec_sum("total_price").alias("_r"))
-               .join(shop.products.select("product_id", "category"), "product_id")
-               .where(F.col("category").isNotNull())
-               .groupBy("category").agg(F.sum("_r").alias("_r")))
-    top_cat = top_k(cat_rev, "_r", "category", 1).select(F.col("category").alias("_top_cat"))
-    top_cat = F.broadcast(top_cat)
     top_pay = top_k(pay, "_n", "payment_method", 1).select(
         F.col("payment_method").alias("top_payment_method"))
     row = (order_counts.crossJoin(revenue).crossJoin(customers)
-           .join(top_cat, F.lit(True), "left").join(F.broadcast(top_pay), F.lit(True), "left"))
+           .join(F.broadcast(top_pay), F.lit(True), "left"))
     return row.select(
         round_half_even("_rev", 2).alias("total_revenue"),
         "total_orders", "delivered_orders", "cancelled_orders", "returned_orders",
