@@ -21,10 +21,12 @@ DELIVERED, RETURNED, CANCELLED, PENDING = "Delivered", "Returned", "Cancelled",
 
 
 class Shop:
-    def __init__(self, spark: SparkSession, base: str, as_of: dt.date = cleaning.AS_OF):
+    def __init__(self, spark: SparkSession, base: str, as_of: dt.date = cleaning.AS_OF,
+                 fmt: str = "parquet"):
         self.spark = spark
         self.base = base
         self.as_of = as_of
+        self.fmt = fmt
 
     @classmethod
     def from_clean(cls, spark: SparkSession, base: str, customers: DataFrame,
@@ -38,11 +40,11 @@ class Shop:
 
     @cached_property
     def raw(self) -> dict[str, DataFrame]:
-        return read_raw(self.spark, self.base)
+        return read_raw(self.spark, self.base, fmt=self.fmt)
 
     @cached_property
     def status_changes(self) -> DataFrame:
-        return read_raw_table(self.spark, self.base, "order_status_changes")
+        return read_raw_table(self.spark, self.base, "order_status_changes", self.fmt)
 
     @cached_property
     def customers(self) -> DataFrame:

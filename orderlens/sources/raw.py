@@ -45,8 +45,8 @@ class SchemaMismatch(ValueError):
     """A raw export lacks a declared column or stores it with another type."""
 
 
-def table_path(base: str, name: str) -> str:
-    return f"{base.rstrip('/')}/{name}.parquet"
+def table_path(base: str, name: str, fmt: str = "parquet") -> str:
+    return f"{base.rstrip('/')}/{name}.{fmt}"
 
 
 def check_schema(name: str, actual: T.StructType) -> None:
@@ -64,18 +64,41 @@ def check_schema(name: str, actual: T.StructType) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-def read_raw_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one raw export, check it, and return the declared columns."""
-    df = spark.read.parquet(table_path(base, name))
+# With a null token that never occurs in text, Spark's CSV reader returns
+# null for an unquoted empty field and empty text for a quoted one ("").
+CSV_NULL = "\u0000"
+
+
+def read_raw_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet"
+                   ) -> DataFrame:
+    """Read one raw export, check it, and return the declared columns.
+
+    ``fmt`` is ``parquet`` (schema stored in the files and checked) or
+    ``csv`` (a header CSV read with the declared schema; an empty field is
+    null, quoted empty text stays empty, and a header that lacks or renames a
+    declared column is rejected).
+    """
+    path = table_path(base, name, fmt)
+    if fmt == "csv":
+        header = spark.read.option("header", True).csv(path).columns
+        missing = [c for c in RAW_SCHEMAS[name].fieldNames() if c not in header]
+        if missing or header != RAW_SCHEMAS[name].fieldNames():
+            raise SchemaMismatch(f"{name}: header {header} does not match the declared columns")
+        df = (spark.read.schema(RAW_SCHEMAS[name]).option("header", True)
+              .option("escape", '"').option("nullValue", CSV_NULL).option("multiLine", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("mode", "FAILFAST").csv(path))
+        return df
+    df = spark.read.parquet(path)
     check_schema(name, df.schema)
     return df.select(*RAW_SCHEMAS[name].fieldNames())
 
 
 def read_raw(spark: SparkSession, base: str,
              names: tuple[str, ...] = ("shop_customers", "shop_products",
-                                       "shop_orders", "shop_order_items")
-             ) -> dict[str, DataFrame]:
-    return {n: read_raw_table(spark, base, n) for n in names}
+                                       "shop_orders", "shop_order_items"),
+             fmt: str = "parquet") -> dict[str, DataFrame]:
+    return {n: read_raw_table(spark, base, n, fmt) for n in names}
 
 
 def stream_raw_table(spark: SparkSession, base: str, name: str,

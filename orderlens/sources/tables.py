@@ -117,11 +117,17 @@ class TableRun:
 
 
 def write_csv_folder(df: DataFrame, path: str) -> None:
-    """CSV folder with a header line; null is an empty field."""
+    """CSV folder with a header line; null is an empty field, and text keeps
+    its leading and trailing spaces."""
     (df.write.mode("overwrite").option("header", True)
-       .option("nullValue", "").option("emptyValue", '""').csv(path))
+       .option("nullValue", "").option("emptyValue", '""')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .csv(path))
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema) -> DataFrame:
-    return (spark.read.option("header", True).schema(schema)
-            .option("nullValue", "").csv(path))
+    """Read a folder written by ``write_csv_folder``: an empty field is null,
+    a quoted empty field is empty text."""
+    return (spark.read.option("header", True).schema(schema).option("nullValue", "\u0000")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
