@@ -388,6 +388,7 @@ def stream_order_status_current(spark: SparkSession, base: str) -> DataFrame:
     root = stream_state_root(spark, base, "order_status_current")
     orders = shop(spark, base).orders
     jobs.drain(jobs.start_order_status_current(spark, base, root, orders))
+    jobs.compact_order_status(spark, root)
     return jobs.order_status_current(spark, root, orders)
 
 

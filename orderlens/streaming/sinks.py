@@ -31,10 +31,15 @@ class BatchLog:
         run.write("rows", rows)
         run.commit(register=False)
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """All rows, or those of batches before ``before_batch``."""
+    def read(self, before_batch: int | None = None, after_batch: int | None = None
+             ) -> DataFrame:
+        """All rows, or those of batches before ``before_batch`` and after
+        ``after_batch``."""
         before = None if before_batch is None else batch_label(before_batch)
-        paths = [self.store.path(r, "rows") for r in self.store.latest_per_label(before)]
+        runs = self.store.latest_per_label(before)
+        if after_batch is not None:
+            runs = [r for r in runs if r.split("@", 1)[0] > batch_label(after_batch)]
+        paths = [self.store.path(r, "rows") for r in runs]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -53,6 +58,11 @@ class VersionedTable:
         run = self.store.latest_run(before)
         return None if run is None else self.store.read(self.name, run)
 
+    def current_batch(self) -> int | None:
+        """The micro-batch id the newest version was written for."""
+        run = self.store.latest_run()
+        return None if run is None else int(run.split("@", 1)[0][1:])
+
     def replace(self, df: DataFrame, batch_id: int) -> None:
         run = self.store.begin(batch_label(batch_id))
         run.write(self.name, df)

@@ -31,6 +31,7 @@ def test_status_stream_survives_restart_and_matches_batch(spark):
     # Late half first, then a restart that picks up the rest plus repeats.
     first.write.parquet(os.path.join(inp, "order_status_changes.parquet"))
     jobs.drain(jobs.start_order_status_current(spark, inp, root, orders, max_files_per_trigger=1))
+    jobs.compact_order_status(spark, root)
     rest.write.mode("append").parquet(os.path.join(inp, "order_status_changes.parquet"))
     first.limit(50).write.mode("append").parquet(os.path.join(inp, "order_status_changes.parquet"))
     jobs.drain(jobs.start_order_status_current(spark, inp, root, orders, max_files_per_trigger=1))
