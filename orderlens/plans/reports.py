@@ -71,30 +71,30 @@ def monthly_revenue_trend(shop: Shop, years=DEFAULT_YEARS) -> DataFrame:
     ).orderBy("year_month")
 
 
-def _monthly_order_value(shop: Shop) -> DataFrame:
-    per_order = _delivered_order_totals(shop)
+def _monthly_order_value(shop: Shop, years=None) -> DataFrame:
+    orders = shop.delivered_orders
+    if years is not None:
+        orders = orders.where(F.col("order_year").isin([int(y) for y in years]))
+    per_order = shop.order_totals(orders, keep=("order_date",))
     return per_order.groupBy(
         F.date_format("order_date", "yyyy-MM").alias("year_month")
     ).agg(F.count(F.lit(1)).alias("total_orders"), F.sum("revenue").alias("_rev"))
 
 
-def monthly_order_value(shop: Shop) -> DataFrame:
-    """Per month, all years: delivered orders with lines, revenue, and
-    revenue per order."""
-    return _monthly_order_value(shop).select(
+def monthly_order_value(shop: Shop, years=None) -> DataFrame:
+    """Per month (all years, or only ``years``): delivered orders with lines,
+    revenue, and revenue per order."""
+    return _monthly_order_value(shop, years).select(
         "year_month", "total_orders", _money("_rev").alias("total_revenue"),
         exact_ratio("_rev", "total_orders", 2, "half_up").alias("avg_order_value"),
     ).orderBy("year_month")
 
 
 def monthly_order_value_in_years(shop: Shop, years=DEFAULT_YEARS) -> DataFrame:
-    months = [F.col("year_month").startswith(f"{int(y):04d}-") for y in years]
-    cond = F.lit(False)
-    for m in months:
-        cond = cond | m
-    return (monthly_order_value(shop).where(cond)
-            .select("year_month", "total_orders", "avg_order_value")
-            .orderBy("year_month"))
+    """The months of ``years`` from ``monthly_order_value``; the year filter
+    applies to the orders before any join or aggregation."""
+    return (monthly_order_value(shop, years)
+            .select("year_month", "total_orders", "avg_order_value"))
 
 
 # -- categories --------------------------------------------------------------
