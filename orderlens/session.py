@@ -8,14 +8,23 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings for a large cluster: adaptive execution re-plans joins from real
-# shuffle sizes, splits skewed partitions and coalesces small ones.
+# shuffle sizes, splits skewed partitions and coalesces small ones, so the
+# shuffle partition count is a ceiling sized for the largest stage and each
+# task reads about 256 MB. Streaming state lives in RocksDB on local disk,
+# checkpointed to the shared folder, so it can outgrow executor memory.
 CLUSTER_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
