@@ -22,8 +22,9 @@ def available() -> list[str]:
     for name, fn in inspect.getmembers(queries, inspect.isfunction):
         if fn.__module__ != queries.__name__ or name.startswith("_"):
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "base"]:
+        sig = inspect.signature(fn)
+        if list(sig.parameters)[:2] == ["spark", "base"] and \
+                sig.return_annotation in ("DataFrame", "pyspark.sql.DataFrame"):
             names.append(name)
     return sorted(names)
 
