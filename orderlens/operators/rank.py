@@ -20,16 +20,16 @@ def global_rank(df: DataFrame, value: str, tiebreak: str, out: str = "rank",
                 num_partitions: int | None = None) -> DataFrame:
     """Add ``out``: 1..n by ascending (value, tiebreak), no gaps, no repeats.
 
-    ``tiebreak`` must be unique per row. Nulls sort first.
+    ``tiebreak`` must be unique per row. Nulls sort first. ``num_partitions``
+    fixes the number of ranges; by default adaptive execution sizes them.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(parts, F.col(value).asc_nulls_first(),
-                                    F.col(tiebreak).asc_nulls_first())
-                .sortWithinPartitions(F.col(value).asc_nulls_first(),
-                                      F.col(tiebreak).asc_nulls_first())
-                .checkpoint(eager=True))
+    checkpoint_dir(df.sparkSession)
+    keys = [F.col(value).asc_nulls_first(), F.col(tiebreak).asc_nulls_first()]
+    # Without an explicit count, adaptive execution sizes the range exchange
+    # from the data and merges only adjacent ranges, which keeps the order.
+    ranged = (df.repartitionByRange(num_partitions, *keys) if num_partitions
+              else df.repartitionByRange(*keys))
+    ranged = ranged.sortWithinPartitions(*keys).checkpoint(eager=True)
     # monotonically_increasing_id is (partition << 33) + row position, and
     # rows were sorted within each partition before the checkpoint.
     local = (ranged

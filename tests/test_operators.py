@@ -35,7 +35,7 @@ def test_parsing_and_trimming(spark):
     assert [r.d for r in got] == [None, "2024-02-29", None, None, None]
 
 
-@pytest.mark.parametrize("parts", [1, 3, 7])
+@pytest.mark.parametrize("parts", [None, 1, 3, 7])
 def test_global_rank_matches_brute_force_with_heavy_ties(spark, parts):
     rng = random.Random(parts)
     # One value holds about a third of all rows, as a hot key would.
