@@ -19,17 +19,27 @@ from orderlens.plans.shop import Shop
 from orderlens.session import work_path
 from orderlens.sources import TableStore
 
-_SHOPS: dict[tuple[int, str], Shop] = {}
+_SHOPS: dict[tuple[str, int, str], Shop] = {}
 
 
 def shop(spark: SparkSession, base: str) -> Shop:
-    """The shared, lazily cleaned tables of one input folder."""
-    key = (id(spark), base)
+    """The shared, lazily cleaned tables of one input folder.
+
+    Queries over the same folder in the same application share one ``Shop``,
+    so derived inputs such as the RFM scores are built once. Call
+    ``clear_cache`` after the folder's files change.
+    """
+    key = (spark.sparkContext.applicationId, id(spark), base)
     if key not in _SHOPS:
         _SHOPS[key] = Shop(spark, base)
     return _SHOPS[key]
 
 
+def clear_cache() -> None:
+    """Forget the shared tables, so the next query re-reads its folder."""
+    _SHOPS.clear()
+
+
 # -- cleaning ----------------------------------------------------------------
 def clean_customers(spark: SparkSession, base: str) -> DataFrame:
     return shop(spark, base).customers

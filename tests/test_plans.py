@@ -42,7 +42,7 @@ def test_results_do_not_depend_on_partition_count(spark, name):
     for parts in ("3", "11"):
         spark.conf.set("spark.sql.shuffle.partitions", parts)
         try:
-            queries._SHOPS.clear()
+            queries.clear_cache()
             results.append(sorted(map(tuple, getattr(queries, name)(spark, base).collect()),
                                   key=str))
         finally:
