@@ -13,7 +13,8 @@ import hashlib
 import re
 
 from orderlens.plans import (
-    approx, cleaning, explore, marts, models, pipeline, reports, rfm, status, synth, views,
+    approx, cleaning, cohorts, explore, marts, models, pipeline, reports, rfm, status, synth,
+    views,
 )
 from orderlens.plans.shop import Shop
 from orderlens.session import work_path
@@ -426,3 +427,8 @@ def customer_kmeans_clusters(spark: SparkSession, base: str, k: int = 4,
 
 def daily_revenue_forecast(spark: SparkSession, base: str, horizon: int = 28) -> DataFrame:
     return models.daily_revenue_forecast(marts.daily_orders(shop(spark, base)), horizon)
+
+
+def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each first-purchase month's buyers who buy again N months on."""
+    return cohorts.cohort_retention(shop(spark, base))

@@ -125,3 +125,18 @@ def test_rfm_seven_customers_cover_all_segments(spark):
         "C0001": ("444", "Champions"), "C0002": ("444", "Champions"),
         "C0003": ("111", "Lost"), "C0004": ("222", "At Risk"), "C0005": ("311", "Others"),
         "C0006": ("323", "Others"), "C0007": ("132", "Loyal Customers")}
+
+
+def test_cohort_retention_counts_later_months(spark):
+    customers = [("C1", "A", "a@x.org", None, "Male", "T", "S", "L", "2021-01-01", "New", 0),
+                 ("C2", "B", "b@x.org", None, "Male", "T", "S", "L", "2021-01-01", "New", 1)]
+    products = [("P1", "Lamp", "Home", "Light", "Brand", "100", "60", 10, 0)]
+    orders = [("O1", "C1", "2022-01-05", "Delivered", "UPI", "T", "S", 0),
+              ("O2", "C1", "2022-01-20", "Delivered", "UPI", "T", "S", 1),
+              ("O3", "C1", "2022-03-02", "Delivered", "UPI", "T", "S", 2),
+              ("O4", "C2", "2022-01-09", "Delivered", "UPI", "T", "S", 3),
+              ("O5", "C2", "2022-02-01", "Cancelled", "UPI", "T", "S", 4)]
+    base = write_shop(spark, customers, products, orders, [])
+    got = [(r.cohort_month, r.months_since, r.cohort_size, r.active_customers, r.retention_pct)
+           for r in queries.cohort_retention(spark, base).collect()]
+    assert got == [("2022-01", 0, 2, 2, 100.0), ("2022-01", 2, 2, 1, 50.0)]

@@ -1,7 +1,7 @@
 import pytest
 
 from orderlens import queries
-from orderlens.plans import cleaning, explore, marts, reports, rfm, views
+from orderlens.plans import cleaning, cohorts, explore, marts, reports, rfm, views
 from tests.compare import assert_same
 from tests.conftest import duck_for
 
@@ -94,6 +94,7 @@ VIEWS = [
     ("price_margin_points", views.PRICE_MARGIN_POINTS_SQL, False),
     ("customer_leaderboard", views.CUSTOMER_LEADERBOARD_SQL, True),
     ("sliced_monthly_revenue", views.SLICED_MONTHLY_REVENUE_SQL, False),
+    ("cohort_retention", cohorts.COHORT_RETENTION_SQL, True),
 ]
 
 
