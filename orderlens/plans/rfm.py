@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import round_half_even
 from orderlens.operators import global_rank, rank_quartile, share_of_total, value_quartile
-from orderlens.plans.cleaning import AS_OF
+from orderlens.plans.cleaning import AS_OF, CLEAN_TABLES_SQL as _W
 from orderlens.plans.shop import Shop
+from orderlens.plans.sqlparts import float_round as _fr
 
 SEGMENTS = ("Champions", "Loyal Customers", "At Risk", "Lost", "Others")
 RFM_COLUMNS = ["customer_id", "last_order_date", "recency", "frequency", "monetary",
@@ -129,8 +130,6 @@ def segment_category_revenue(shop: Shop, scores: DataFrame) -> DataFrame:
 
 
 # -- reference SQL (DuckDB) --------------------------------------------------
-from orderlens.plans.cleaning import CLEAN_TABLES_SQL as _W
-from orderlens.plans.sqlparts import float_round as _fr
 
 _RFM_CTE = """
 , metrics AS (
