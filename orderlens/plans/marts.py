@@ -143,18 +143,23 @@ def category_performance(shop: Shop) -> DataFrame:
 
 
 def customer_segments(customers: DataFrame, scores: DataFrame) -> DataFrame:
-    """Every cleaned customer with its RFM segment and scores (null if unscored)."""
+    """Every cleaned customer with its RFM segment and scores (null if unscored).
+
+    One row per customer, so the result is left unsorted: a global sort of a
+    customer-grain table costs a full range shuffle and dashboards sort on
+    their own.
+    """
     rfm = scores.select("customer_id", "rfm_segment", F.col("recency").alias("recency_days"),
                         "frequency", "monetary")
     return (customers.join(rfm, "customer_id", "left")
             .select("customer_id", "name", "city", "state", "customer_segment", "rfm_segment",
-                    "recency_days", "frequency", "monetary", "tenure_days")
-            .orderBy(F.desc_nulls_last("monetary"), "customer_id"))
+                    "recency_days", "frequency", "monetary", "tenure_days"))
 
 
 def product_performance(shop: Shop) -> DataFrame:
     """Per product with a delivered line: catalogue attributes (null when the
-    product is missing), units, revenue, orders and mean discount."""
+    product is missing), units, revenue, orders and mean discount. Product
+    grain, so left unsorted."""
     lines = shop.order_lines(shop.delivered_orders.select("order_id"))
     per_order = lines.groupBy("product_id", "order_id").agg(
         F.sum("quantity").alias("_units"), _dec_sum("total_price").alias("_rev"),
@@ -171,9 +176,7 @@ def product_performance(shop: Shop) -> DataFrame:
         "total_units_sold", F.col("_rev").cast("double").alias("total_revenue"),
         "order_count",
         round_half_even(F.when(F.col("_ndisc") > 0, F.col("_disc") / F.col("_ndisc"))
-                        .cast("double"), 2).alias("avg_discount_pct"),
-        F.col("_rev").alias("_sort"),
-    ).orderBy(F.desc("_sort"), "product_id").drop("_sort")
+                        .cast("double"), 2).alias("avg_discount_pct"))
 
 
 def daily_orders(shop: Shop) -> DataFrame:

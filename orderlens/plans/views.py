@@ -59,8 +59,7 @@ def view_rfm_scatter(segments: DataFrame) -> DataFrame:
             .groupBy("name", "rfm_segment")
             .agg(F.sum("recency_days").cast("long").alias("recency_days"),
                  F.sum(F.col("monetary").cast("decimal(38,2)")).cast("double").alias("monetary"),
-                 F.sum("frequency").cast("long").alias("frequency"))
-            .orderBy("name", "rfm_segment"))
+                 F.sum("frequency").cast("long").alias("frequency")))
 
 
 def view_rfm_share(segments: DataFrame) -> DataFrame:
