@@ -135,18 +135,19 @@ AUDIT_COLUMNS = ["table_name", "rows_before", "rows_after", "rows_dropped",
 def _dedupe_audit(table: str, raw: DataFrame, key: str, valid: F.Column,
                   added: str) -> DataFrame:
     """Rows before and after, bad dates and later copies of an id, in one
-    pass: the first-row window runs over the valid rows of each id, as the
-    cleaning does, and the reasons are counted in one aggregate."""
-    from pyspark.sql import Window
-    w = Window.partitionBy(key, "_valid").orderBy(F.col("load_seq").asc_nulls_last())
-    tagged = (raw.select(key, "load_seq", valid.alias("_valid"))
-              .withColumn("_rn", F.row_number().over(w)))
-    return tagged.agg(
+    pass: rows are counted per (id, date valid), which partial aggregation
+    does map-side, so even an id repeated a huge number of times reaches the
+    final step as a few rows. Every valid id keeps one row; the rest of its
+    valid rows are the later copies."""
+    per_key = raw.groupBy(key, valid.alias("_valid")).agg(F.count(F.lit(1)).alias("_n"))
+    ok = F.col("_valid")
+    return per_key.agg(
         F.lit(table).alias("table_name"),
-        F.count(F.lit(1)).alias("rows_before"),
-        F.count_if(F.col("_valid") & (F.col("_rn") == 1)).alias("rows_after"),
-        F.count_if(~F.col("_valid")).alias("bad_dates"),
-        F.count_if(F.col("_valid") & (F.col("_rn") > 1)).alias("duplicate_ids"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows_before"),
+        F.count_if(ok).alias("rows_after"),
+        F.coalesce(F.sum(F.when(~ok, F.col("_n"))), F.lit(0)).cast("long").alias("bad_dates"),
+        F.coalesce(F.sum(F.when(ok, F.col("_n") - 1)), F.lit(0)).cast("long")
+        .alias("duplicate_ids"),
     ).select("table_name", "rows_before", "rows_after",
              (F.col("rows_before") - F.col("rows_after")).alias("rows_dropped"),
              "bad_dates", "duplicate_ids", F.lit(0).cast("long").alias("invalid_values"),
@@ -172,8 +173,8 @@ def cleaning_audit(raw: dict[str, DataFrame], as_of=AS_OF,
                    clean: dict[str, DataFrame] | None = None) -> DataFrame:
     """Per raw table: rows before and after cleaning and drops per reason.
 
-    One scan per raw table: reasons are tagged with the same expressions and
-    first-row window the cleaning uses, then counted. ``clean`` is accepted
+    One scan per raw table: reasons are tagged with the same expressions the
+    cleaning uses, then counted. ``clean`` is accepted
     for callers that hold written clean tables; the counts do not need them.
     """
     rows = [

@@ -140,3 +140,17 @@ def test_cohort_retention_counts_later_months(spark):
     got = [(r.cohort_month, r.months_since, r.cohort_size, r.active_customers, r.retention_pct)
            for r in queries.cohort_retention(spark, base).collect()]
     assert got == [("2022-01", 0, 2, 2, 100.0), ("2022-01", 2, 2, 1, 50.0)]
+
+
+def test_hot_id_repeated_thousands_of_times(spark):
+    n = 6000
+    rows = [("C1", f"Name {i}", f"c{i}@x.org", None, "Male", "T", "S", "L",
+             "2022-02-30" if i == 0 else "2022-03-01", "New", n - i) for i in range(n)]
+    rows.append(("C2", "Other", "o@x.org", None, "Male", "T", "S", "L", "2022-03-01", "New", 0))
+    base = write_shop(spark, rows, [], [], [])
+    got = {r.customer_id: r.email for r in queries.clean_customers(spark, base).collect()}
+    # load_seq n - i: the row i = 0 is exported last; the earliest valid row is i = n - 1.
+    assert got == {"C1": f"c{n - 1}@x.org", "C2": "o@x.org"}
+    audit = {r.table_name: r for r in queries.cleaning_audit(spark, base).collect()}["customers"]
+    assert (audit.rows_before, audit.rows_after, audit.bad_dates, audit.duplicate_ids) == \
+        (n + 1, 2, 1, n - 2)
