@@ -62,7 +62,11 @@ def _contribution(s: dict):
 
 def order_day_deltas(key: tuple, batches: Iterator[pd.DataFrame],
                      state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order: fold new events into the state and emit day deltas."""
+    """Per order: fold new events into the state and emit day deltas.
+
+    Events arrive in chunks; each chunk is folded in turn, so an order with
+    very many rows never has them all in memory at once.
+    """
     if state.exists:
         has_order, load_seq, order_date, status, cents, lines = state.get
         s = dict(has_order=has_order, load_seq=load_seq, order_date=order_date,
