@@ -225,7 +225,8 @@ def feature_stats(customers: DataFrame, products: DataFrame,
                    / F.count(total)).alias("line_total_mean"),
                   F.coalesce(F.sum(total.cast("decimal(38,2)")), F.lit(0))
                   .cast("double").alias("revenue_all"))
-    return c.crossJoin(p).crossJoin(i)
+    # Three one-row aggregates.
+    return c.crossJoin(F.broadcast(p)).crossJoin(F.broadcast(i))
 
 
 def order_status_distribution(orders: DataFrame) -> DataFrame:

@@ -78,7 +78,8 @@ def kpi_summary(shop: Shop) -> DataFrame:
     customers = shop.customers.agg(F.count(F.lit(1)).alias("total_customers"))
     top_pay = top_k(pay, "_n", "payment_method", 1).select(
         F.col("payment_method").alias("top_payment_method"))
-    row = (order_counts.crossJoin(revenue).crossJoin(customers)
+    # Every side is a one-row aggregate.
+    row = (order_counts.crossJoin(F.broadcast(revenue)).crossJoin(F.broadcast(customers))
            .join(F.broadcast(top_pay), F.lit(True), "left"))
     return row.select(
         round_half_even("_rev", 2).alias("total_revenue"),

@@ -26,7 +26,8 @@ def _money(c: str) -> F.Column:
 
 
 def _all_line_revenue(shop: Shop) -> DataFrame:
-    """One row: sum of every cleaned line's total (the share denominator)."""
+    """One row: sum of every cleaned line's total (the share denominator);
+    callers broadcast it."""
     return shop.items.agg(
         F.sum(F.col("total_price").cast("decimal(38,2)")).alias("_all_revenue"))
 
@@ -116,7 +117,7 @@ def _category_revenue(shop: Shop) -> DataFrame:
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("_units").alias("total_units_sold"),
         F.sum("_rev").alias("_rev"), F.sum("_lines").alias("_lines"))
-    return per_cat.crossJoin(_all_line_revenue(shop)).select(
+    return per_cat.crossJoin(F.broadcast(_all_line_revenue(shop))).select(
         "category", "total_orders", "total_units_sold",
         _money("_rev").alias("total_revenue"),
         exact_ratio("_rev", "_lines", 2, "half_up").alias("avg_item_revenue"),
@@ -152,7 +153,7 @@ def category_gross_share(shop: Shop) -> DataFrame:
     lines = shop.items.join(shop.products.select("product_id", "category"), "product_id")
     per_cat = lines.groupBy("category").agg(
         F.sum(F.col("total_price").cast("decimal(38,2)")).alias("_rev"))
-    return per_cat.crossJoin(_all_line_revenue(shop)).select(
+    return per_cat.crossJoin(F.broadcast(_all_line_revenue(shop))).select(
         "category", _money("_rev").alias("total_revenue"),
         exact_ratio(F.col("_rev") * 100, "_all_revenue", 2, "half_up").alias("share_pct"),
         F.col("_rev").alias("_sort"),
@@ -227,7 +228,7 @@ def customers_by_segment(shop: Shop) -> DataFrame:
     counts = shop.customers.groupBy("customer_segment").agg(
         F.count(F.lit(1)).alias("customer_count"))
     total = shop.customers.agg(F.count(F.lit(1)).alias("_all"))
-    return counts.crossJoin(total).select(
+    return counts.crossJoin(F.broadcast(total)).select(
         "customer_segment", "customer_count",
         exact_ratio(F.col("customer_count") * 100, "_all", 2, "half_up")
         .alias("pct_of_total"),
@@ -246,7 +247,7 @@ def payment_method_breakdown(shop: Shop) -> DataFrame:
         F.count_if(st == CANCELLED).alias("cancelled"),
         F.count_if(st == PENDING).alias("pending"))
     total = shop.orders.agg(F.count(F.lit(1)).alias("_all"))
-    return per.crossJoin(total).select(
+    return per.crossJoin(F.broadcast(total)).select(
         "payment_method", "total_orders",
         exact_ratio(F.col("total_orders") * 100, "_all", 2, "half_up").alias("pct_of_orders"),
         "delivered", "returned", "cancelled", "pending",
