@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import table_counts
 from orderlens.plans import cleaning, explore, marts, reports, rfm
 from orderlens.plans.shop import Shop
-from orderlens.sources import TableStore, read_raw_table, write_csv_folder
+from orderlens.sources import TableStore, export_manifest, read_raw_table, write_csv_folder
 
 RAW_EXPORTS = ("shop_customers", "shop_products", "shop_orders", "shop_order_items",
                "order_status_changes")
@@ -24,10 +24,6 @@ MARTS = ("kpi_summary", "monthly_revenue", "category_performance", "customer_seg
          "product_performance", "daily_orders")
 
 
-def _count_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
-
-
 def publish_raw_tables(spark: SparkSession, base: str, store: TableStore) -> DataFrame:
     """Check every export against its declared schema, then publish all five.
 
@@ -89,15 +85,8 @@ def build_marts(spark: SparkSession, base: str, store: TableStore, clean_run: st
         run.write(name, df)
         write_csv_folder(store.read(name, run.run_id), f"{csv_root}/{run.run_id}/{name}")
     run.commit(register=False)
-    rows = []
-    for name in MARTS:
-        try:
-            back = store.read(name, run.run_id)
-            rows.append((name, back.count(), len(back.columns), True))
-        except Exception:
-            rows.append((name, 0, 0, False))
-    return _count_rows(spark, rows, "mart string, row_count bigint, column_count int, "
-                                    "present boolean")
+    manifest = export_manifest(spark, {m: store.path(run.run_id, m) for m in MARTS})
+    return manifest.select(F.col("name").alias("mart"), "row_count", "column_count", "present")
 
 
 EXPLORATORY = ("top_product_names", "revenue_year_over_year", "revenue_by_category",
@@ -129,6 +118,6 @@ def build_exploratory_datasets(spark: SparkSession, base: str, store: TableStore
     for name, df in datasets.items():
         run.write(name, df)
     run.commit(register=False)
-    rows = [(name, store.read(name, run.run_id).count()) for name in EXPLORATORY]
-    return _count_rows(spark, rows, "dataset string, row_count bigint")
+    manifest = export_manifest(spark, {d: store.path(run.run_id, d) for d in EXPLORATORY})
+    return manifest.select(F.col("name").alias("dataset"), "row_count")
 

@@ -9,10 +9,12 @@ from orderlens.sources.raw import (
     table_path,
 )
 from orderlens.sources.sql import register_views, run_sql
-from orderlens.sources.tables import TableStore, read_csv_folder, write_csv_folder
+from orderlens.sources.tables import (
+    TableStore, export_manifest, read_csv_folder, write_csv_folder,
+)
 
 __all__ = [
     "RAW_SCHEMAS", "SchemaMismatch", "read_raw", "read_raw_table",
     "stream_raw_table", "table_path", "TableStore", "read_csv_folder",
-    "write_csv_folder", "register_views", "run_sql",
+    "write_csv_folder", "register_views", "run_sql", "export_manifest",
 ]

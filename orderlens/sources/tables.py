@@ -131,3 +131,20 @@ def read_csv_folder(spark: SparkSession, path: str, schema) -> DataFrame:
     return (spark.read.option("header", True).schema(schema).option("nullValue", "\u0000")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
+
+
+def export_manifest(spark: SparkSession, exports: dict[str, str]) -> DataFrame:
+    """Read back each written export (name -> Parquet folder): rows, columns,
+    bytes on storage, and whether it could be read at all."""
+    rows = []
+    for name, path in exports.items():
+        try:
+            back = spark.read.parquet(path)
+            fs, jpath = _fs(spark, path)
+            size = fs.getContentSummary(jpath).getLength()
+            rows.append((name, back.count(), len(back.columns), int(size), True))
+        except Exception:
+            rows.append((name, 0, 0, 0, False))
+    return spark.createDataFrame(
+        rows, "name string, row_count bigint, column_count int, size_bytes bigint, "
+              "present boolean")

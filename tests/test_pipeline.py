@@ -94,3 +94,13 @@ def test_exploratory_datasets_listed(spark):
     got = {r.dataset: r.row_count for r in queries.build_exploratory_datasets(spark, base).collect()}
     assert set(got) == set(pipeline.EXPLORATORY)
     assert got["top_product_names"] == queries.top_product_names(spark, base).count()
+
+
+def test_export_manifest_reports_sizes_and_missing(spark):
+    from orderlens.sources import export_manifest
+    root = _store()
+    spark.range(10).write.parquet(os.path.join(root, "a"))
+    got = {r.name: r for r in export_manifest(
+        spark, {"a": os.path.join(root, "a"), "gone": os.path.join(root, "missing")}).collect()}
+    assert got["a"].present and got["a"].row_count == 10 and got["a"].size_bytes > 0
+    assert not got["gone"].present and got["gone"].row_count == 0
