@@ -115,8 +115,9 @@ def category_performance(shop: Shop) -> DataFrame:
              .join(shop.products.select("product_id", "category"), "product_id")
              .where(F.col("category").isNotNull())
              .join(shop.orders.select("order_id", "status"), "order_id", "left"))
-    per_order = lines.groupBy("category", "order_id").agg(
-        F.first("status", ignorenulls=True).alias("status"),
+    # status depends on order_id alone, so grouping on it adds no groups and
+    # keeps a hash aggregation (a string aggregate would force a sort).
+    per_order = lines.groupBy("category", "order_id", "status").agg(
         F.sum("quantity").alias("_units"),
         F.sum(F.col("unit_price").cast(_EXACT)).alias("_price_sum"),
         F.count(F.lit(1)).alias("_lines"),
