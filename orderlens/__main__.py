@@ -42,7 +42,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.query not in available() or not args.folder:
         parser.error(f"unknown query {args.query!r} or missing folder; try 'list'")
-    spark = build_session(args.master)
+    extra = {}
+    if args.master and args.master.startswith("local"):
+        # One machine: a few partitions per core instead of the cluster ceiling.
+        extra = {"spark.sql.shuffle.partitions": "32",
+                 "spark.sql.adaptive.coalescePartitions.parallelismFirst": "true"}
+    spark = build_session(args.master, extra=extra)
     result = getattr(queries, args.query)(spark, args.folder)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
