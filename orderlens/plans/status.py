@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions import utc_date
 from orderlens.plans.cleaning import CLEAN_TABLES_SQL as _W
 
 CURRENT_COLUMNS = ["order_id", "customer_id", "order_date", "status", "status_changed_at",
@@ -86,3 +87,35 @@ APPLY_ORDER_STATUS_CHANGES_SQL = _W + """
 SELECT o.order_id, o.customer_id, o.order_date, coalesce(w.status, o.status) AS status,
        w.changed_at AS status_changed_at, coalesce(w.n, 0) AS change_count
 FROM orders_clean o LEFT JOIN win w ON w.order_id = o.order_id"""
+
+
+def status_change_latency(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Days from order date to each recorded status change, per source and
+    new status: count, mean, median and 90th percentile.
+
+    Repeated events count once. Latency is a day count with a bounded number
+    of distinct values, so exact percentiles keep small buffers and merge
+    across tasks.
+    """
+    events = (changes.select("change_id", "order_id", "status", "source", "changed_at")
+              .distinct()
+              .join(orders.select("order_id", "order_date"), "order_id"))
+    days = F.datediff(utc_date("changed_at"), F.col("order_date"))
+    return (events.withColumn("_d", days).groupBy("source", "status").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.avg("_d").alias("mean_days"),
+        F.percentile("_d", F.array(F.lit(0.5), F.lit(0.9))).alias("_p"))
+        .select("source", "status", "changes", "mean_days",
+                F.col("_p")[0].alias("median_days"), F.col("_p")[1].alias("p90_days"))
+        .orderBy("source", "status"))
+
+
+STATUS_CHANGE_LATENCY_SQL = _W + """
+, ev AS (SELECT DISTINCT change_id, order_id, status, source, changed_at FROM order_status_changes)
+, lat AS (
+  SELECT ev.source, ev.status,
+         CAST(CAST(timezone('UTC', ev.changed_at) AS DATE) - o.order_date AS INTEGER) AS d
+  FROM ev JOIN orders_clean o ON o.order_id = ev.order_id)
+SELECT source, status, count(*) AS changes, avg(d) AS mean_days,
+       quantile_cont(d, 0.5) AS median_days, quantile_cont(d, 0.9) AS p90_days
+FROM lat GROUP BY 1, 2 ORDER BY 1, 2"""

@@ -432,3 +432,9 @@ def daily_revenue_forecast(spark: SparkSession, base: str, horizon: int = 28) ->
 def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
     """Share of each first-purchase month's buyers who buy again N months on."""
     return cohorts.cohort_retention(shop(spark, base))
+
+
+def status_change_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Days from order date to each status change, per source and status."""
+    s = shop(spark, base)
+    return status.status_change_latency(s.orders, s.status_changes)

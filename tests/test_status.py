@@ -44,3 +44,10 @@ def test_late_event_never_overrides_newer_change(spark):
     row = status.current_view(cur).collect()
     assert len(row) == 1
     assert row[0]["status"] == "Delivered" and row[0]["change_count"] == 2
+
+
+def test_status_change_latency_matches_reference_sql(spark):
+    for folder in ("sf0.01", "odd"):
+        base = data_dir(folder)
+        got = queries.status_change_latency(spark, base)
+        assert_same(got, duck_for(base).sql(status.STATUS_CHANGE_LATENCY_SQL), ordered=True)
