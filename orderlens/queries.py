@@ -396,7 +396,7 @@ def stream_order_status_current(spark: SparkSession, base: str) -> DataFrame:
     """Run the status change stream until the feed is consumed; return the
     maintained current-orders table."""
     from orderlens.streaming import jobs
-    root = stream_state_root(spark, base, "order_status_current")
+    root = stream_state_root(spark, base, jobs.STATUS_CURRENT_STATE)
     orders = shop(spark, base).orders
     jobs.drain(jobs.start_order_status_current(spark, base, root, orders))
     jobs.compact_order_status(spark, root)
@@ -405,7 +405,7 @@ def stream_order_status_current(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_status_change_counts(spark: SparkSession, base: str) -> DataFrame:
     from orderlens.streaming import jobs
-    root = stream_state_root(spark, base, "status_change_counts")
+    root = stream_state_root(spark, base, jobs.CHANGE_COUNTS_STATE)
     jobs.drain(jobs.start_status_change_counts(spark, base, root))
     return jobs.status_change_counts(spark, root)
 
@@ -414,7 +414,7 @@ def stream_daily_orders(spark: SparkSession, base: str) -> DataFrame:
     """Run the incremental daily orders stream until both feeds are consumed;
     return the maintained mart."""
     from orderlens.streaming import daily, jobs
-    root = stream_state_root(spark, base, "daily_orders_incremental")
+    root = stream_state_root(spark, base, daily.DAILY_ORDERS_STATE)
     jobs.drain(daily.start_daily_orders_stream(spark, base, root))
     return daily.daily_orders_mart(spark, root)
 

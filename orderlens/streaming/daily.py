@@ -33,6 +33,9 @@ from orderlens.streaming.sinks import VersionedTable
 # functions with the plan so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Version of this stream's plan in its state folder name (see jobs.py).
+DAILY_ORDERS_STATE = "daily_orders-v2"
+
 EVENT_SCHEMA = ("order_id string, kind string, load_seq long, order_date date, "
                 "status string, cents long")
 STATE_SCHEMA = ("has_order boolean, load_seq long, order_date date, status string, "

@@ -18,6 +18,12 @@ from orderlens.sources import stream_raw_table
 from orderlens.streaming.sinks import BatchLog, VersionedTable
 
 
+# State folder names carry the version of each stream's plan: a checkpoint
+# can only resume the plan that wrote it, so a changed plan starts a new folder.
+STATUS_CURRENT_STATE = "order_status_current-v3"
+CHANGE_COUNTS_STATE = "status_change_counts-v2"
+
+
 def drain(query: StreamingQuery) -> None:
     """Wait until the query has consumed the input available at its start."""
     query.awaitTermination()

@@ -82,3 +82,12 @@ def test_incremental_daily_stream_with_late_rows_and_restart(spark):
     got = daily.daily_orders_mart(spark, root)
     want = marts.daily_orders(queries.shop(spark, src))
     assert got.collect() == want.collect()
+
+
+def test_stream_queries_resume_to_the_same_rows(spark):
+    base = data_dir("sf0.001")
+    for name in ("stream_order_status_current", "stream_status_change_counts",
+                 "stream_daily_orders"):
+        first = sorted(map(tuple, getattr(queries, name)(spark, base).collect()), key=str)
+        again = sorted(map(tuple, getattr(queries, name)(spark, base).collect()), key=str)
+        assert first == again, name
