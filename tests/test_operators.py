@@ -73,3 +73,16 @@ def test_fill_calendar_adds_zero_days(spark):
     assert [r.n for r in got] == [2, 0, 0, 1]
     empty = df.where(F.lit(False))
     assert fill_calendar(empty, "d", 1, {"n": F.lit(0)}).count() == 0
+
+
+def test_null_profile_and_surplus_copies(spark):
+    from orderlens.operators import column_profile, null_profile, surplus_copies
+    df = spark.createDataFrame([("a", None, 1), ("a", None, 2), ("b", "x", 3), (None, None, 4)],
+                               "k string, v string, seq long")
+    nulls = {r.column_name: (r.null_count, r.null_pct) for r in null_profile(df, "t").collect()}
+    assert nulls == {"k": (1, 25.0), "v": (3, 75.0), "seq": (0, 0.0)}
+    assert surplus_copies(df, ignore=("seq",)).first()[0] == 1
+    assert surplus_copies(df).first()[0] == 0
+    prof = {r.column_name: (r.row_count, r.null_count, r.duplicate_rows)
+            for r in column_profile(df, "t", ignore=("seq",)).collect()}
+    assert prof == {"k": (4, 1, 1), "v": (4, 3, 1), "seq": (4, 0, 1)}
