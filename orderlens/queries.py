@@ -438,3 +438,8 @@ def status_change_latency(spark: SparkSession, base: str) -> DataFrame:
     """Days from order date to each status change, per source and status."""
     s = shop(spark, base)
     return status.status_change_latency(s.orders, s.status_changes)
+
+
+def repeat_purchase_interval(spark: SparkSession, base: str) -> DataFrame:
+    """Days between a buyer's consecutive delivered orders, per segment."""
+    return cohorts.repeat_purchase_interval(shop(spark, base))

@@ -154,3 +154,17 @@ def test_hot_id_repeated_thousands_of_times(spark):
     audit = {r.table_name: r for r in queries.cleaning_audit(spark, base).collect()}["customers"]
     assert (audit.rows_before, audit.rows_after, audit.bad_dates, audit.duplicate_ids) == \
         (n + 1, 2, 1, n - 2)
+
+
+def test_repeat_purchase_interval_uses_consecutive_orders(spark):
+    customers = [("C1", "A", "a@x.org", None, "Male", "T", "S", "L", "2021-01-01", "New", 0),
+                 ("C2", "B", "b@x.org", None, "Male", "T", "S", "L", "2021-01-01", "Premium", 1)]
+    orders = [("O1", "C1", "2022-01-01", "Delivered", "UPI", "T", "S", 0),
+              ("O2", "C1", "2022-01-03", "Delivered", "UPI", "T", "S", 1),
+              ("O3", "C1", "2022-01-03", "Cancelled", "UPI", "T", "S", 2),
+              ("O4", "C1", "2022-01-10", "Delivered", "UPI", "T", "S", 3),
+              ("O5", "C2", "2022-01-09", "Delivered", "UPI", "T", "S", 4)]
+    base = write_shop(spark, customers, [], orders, [])
+    got = [(r.customer_segment, r.gaps, r.mean_days, r.median_days)
+           for r in queries.repeat_purchase_interval(spark, base).collect()]
+    assert got == [("New", 2, 4.5, 4.5)]

@@ -95,6 +95,7 @@ VIEWS = [
     ("customer_leaderboard", views.CUSTOMER_LEADERBOARD_SQL, True),
     ("sliced_monthly_revenue", views.SLICED_MONTHLY_REVENUE_SQL, False),
     ("cohort_retention", cohorts.COHORT_RETENTION_SQL, True),
+    ("repeat_purchase_interval", cohorts.REPEAT_PURCHASE_INTERVAL_SQL, False),
 ]
 
 
