@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.ngram_join import similar_documents
 from orderlens.llm.substring_dedup import remove_repeated_passages
 
 
@@ -21,3 +22,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     kept = remove_repeated_passages(_table(spark, folder, "documents"), window=20)
     return kept.select("doc_id", "n_words", "n_removed",
                        F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def ngram_similarity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the size of its set of 4-word shingles and the group of
+    documents that Jaccard similarities of 85 % or more connect it with."""
+    return similar_documents(_table(spark, folder, "documents"), size=4, percent=85)
