@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.rows import materialise
 
 
+def first_linked(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that they lead
+    to; used where a task compares a small block of rows at once."""
+    linked = linked | np.eye(len(linked), dtype=bool)
+    root = np.arange(len(linked))
+    while True:
+        new = np.where(linked, root[None, :], len(root)).min(1)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new
+
+
 def _toward_smallest(edges: DataFrame, larger: bool) -> DataFrame:
     """Tie neighbours of each node to the smallest node among them and itself:
     the larger neighbours, or the smaller ones and the node itself.

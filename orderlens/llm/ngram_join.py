@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.components import components
+from orderlens.llm.components import components, first_linked
 from orderlens.llm.rows import materialise, with_row_id
 from orderlens.llm.slices import PACKED, pack, slice_count, slice_of, unpack
 from orderlens.llm.words import Words, mixed, pieces, split_words, windows
@@ -109,15 +109,7 @@ def _similar_rows(common: np.ndarray, owners: np.ndarray, sizes: np.ndarray, per
         part = np.zeros((k, 2048), np.float32)
         part[owners[a:b], column[a:b] - lo] = 1
         overlap += part @ part.T
-    linked = overlap * 100 >= percent * (sizes[:, None] + sizes[None, :] - overlap)
-    np.fill_diagonal(linked, True)
-    root = np.arange(k)
-    while True:  # every set takes the smallest root among its links
-        new = np.where(linked, root[None, :], k).min(1)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
+    return first_linked(overlap * 100 >= percent * (sizes[:, None] + sizes[None, :] - overlap))
 
 
 def _group_links(percent: int):

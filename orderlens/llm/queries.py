@@ -5,15 +5,33 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.attention_lm import score_texts
+from orderlens.llm.chat_repair import repair_conversations
+from orderlens.llm.divergence import judge_quality
+from orderlens.llm.embedding_dedup import near_duplicate_vectors
+from orderlens.llm.language_id import fit_language_model, identify_languages
+from orderlens.llm.mixing import mix_sources
 from orderlens.llm.ngram_join import similar_documents
+from orderlens.llm.packing import pack_documents
+from orderlens.llm.pseudonyms import pseudonymise
 from orderlens.llm.substring_dedup import remove_repeated_passages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def vocabulary_file(name: str) -> str:
+    """A file of the folder with public vocabularies that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def fold(folds: int) -> Column:
+    """The fold of a document, by its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +42,59 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
                        F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, plain counts, and whether it is kept for its likeness to
+    its language."""
+    return judge_quality(_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its language by a model that has seen three of four folds."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(fold(4) == 2, F.lit(False))
+    model = fit_language_model(docs.where(~held_out), vocabulary_file("piece_bpe_32k.model"))
+    labels = docs.select("doc_id", "text").withColumn("key", F.struct("doc_id", held_out.alias("held_out")))
+    return identify_languages(labels, model, id_col="key").select("key.*", "lang_pred", "score")
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms. The key
+    comes from the setting orderlens.pseudonym.key; without one, a fixed key
+    makes results that anyone can link."""
+    key = spark.conf.get("orderlens.pseudonym.key", "no secret")
+    return pseudonymise(_table(spark, folder, "documents"), key)
+
+
 def ngram_similarity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the size of its set of 4-word shingles and the group of
     documents that Jaccard similarities of 85 % or more connect it with."""
     return similar_documents(_table(spark, folder, "documents"), size=4, percent=85)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per piece of a document, its place in a training sequence of 1,024 ids."""
+    return pack_documents(_table(spark, folder, "documents"), vocabulary_file("byte_bpe_50k.tiktoken"), size=1024)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many of its words a mix of the sources takes that
+    weighs them 5, 2 and 1 in turn and repeats none more than three times."""
+    return mix_sources(_table(spark, folder, "documents"), weights=(5, 2, 1), most=3).drop("copies")
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding, how many others have a cosine of 0.95 or more with it, and
+    the group that such links connect."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"), least_cosine=0.95)
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation with its roles brought into a legal order, rendered."""
+    return repair_conversations(_table(spark, folder, "conversations"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its log10 probability by word counts and by a causal
+    attention model, both learned from six of seven folds."""
+    docs = _table(spark, folder, "documents").withColumn("held_out", F.coalesce(fold(7) == 2, F.lit(False)))
+    return score_texts(docs, vocabulary_file("byte_bpe_50k.tiktoken"))

@@ -61,25 +61,30 @@ class Words:
 
     def hashes(self, lower: bool = False) -> np.ndarray:
         """A 64-bit hash of each word; ``lower`` takes A-Z as a-z."""
-        value = _VALUE[_LOWER] if lower else _VALUE
-        out = np.empty(len(self.starts), np.uint64)
-        i = 0
-        while i < len(out):
-            lo = self.starts[i]
-            j = int(np.searchsorted(self.ends, lo + STEP, "right"))
-            if j <= i:  # one word longer than a step
-                word = self.data[lo:self.ends[i]].tobytes()
-                digest = hashlib.blake2b(word.lower() if lower else word, digest_size=8)
-                out[i] = int.from_bytes(digest.digest(), "little")
-                i += 1
-                continue
-            size = int(self.ends[j - 1] - lo)
-            total = np.zeros(size + 1, np.uint64)
-            np.cumsum(value[self.data[lo:lo + size]] * _UP[:size], out=total[1:])
-            first, last = self.starts[i:j] - lo, self.ends[i:j] - lo
-            out[i:j] = (total[last] - total[first]) * _DOWN[first]
-            i = j
-        return mixed(out)
+        return span_hashes(self.data, self.starts, self.ends, lower)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A 64-bit hash of each span of bytes; spans ascend and don't overlap."""
+    value = _VALUE[_LOWER] if lower else _VALUE
+    out = np.empty(len(starts), np.uint64)
+    i = 0
+    while i < len(out):
+        lo = starts[i]
+        j = int(np.searchsorted(ends, lo + STEP, "right"))
+        if j <= i:  # one span longer than a step
+            span = data[lo:ends[i]].tobytes()
+            digest = hashlib.blake2b(span.lower() if lower else span, digest_size=8)
+            out[i] = int.from_bytes(digest.digest(), "little")
+            i += 1
+            continue
+        size = int(ends[j - 1] - lo)
+        total = np.zeros(size + 1, np.uint64)
+        np.cumsum(value[data[lo:lo + size]] * _UP[:size], out=total[1:])
+        first, last = starts[i:j] - lo, ends[i:j] - lo
+        out[i:j] = (total[last] - total[first]) * _DOWN[first]
+        i = j
+    return mixed(out)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
