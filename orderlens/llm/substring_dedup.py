@@ -43,8 +43,15 @@ def _pack_windows(window: int, n: int):
     return run
 
 
-def _repeats(table: pa.Table) -> pa.Table:
-    """Of one hash range, the hashes that each document doesn't hold first."""
+def _repeats(n: int):
+    """Of one hash range, the hashes that each document doesn't hold first,
+    packed anew by document."""
+    def run(table: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_later_entries(table, n)])
+    return run
+
+
+def _later_entries(table: pa.Table, n: int) -> pa.RecordBatch:
     known = pa.compute.fill_null(table["marked"], False)
     ids, hashes = unpack(table.filter(pa.compute.invert(known)))
     order = np.lexsort((ids, hashes))
@@ -52,8 +59,16 @@ def _repeats(table: pa.Table) -> pa.Table:
     new = np.diff(hashes, prepend=~hashes[:1]) != 0
     later = ids != ids[new][np.cumsum(new) - 1] if len(ids) else np.empty(0, bool)
     more_ids, more = unpack(table.filter(known))
-    ids, lists = by_id(np.append(ids[later], more_ids), np.append(hashes[later], more))
-    return pa.table({"_row": ids, "hashes": lists})
+    ids, hashes = np.append(ids[later], more_ids), np.append(hashes[later], more)
+    order = np.argsort(ids, kind="stable")
+    who, owners = np.unique(ids[order], return_inverse=True)
+    return pack(who, owners, hashes[order], slice_of(mixed(who.astype(np.uint64)), n)[owners])
+
+
+def _lists(table: pa.Table) -> pa.Table:
+    """The repeated hashes of each document in a group."""
+    ids, lists = by_id(*unpack(table))
+    return pa.table({"_row": ids, "repeats": lists})
 
 
 def _removed_words(words: Words, window: int, repeats: pa.Array) -> np.ndarray:
@@ -129,8 +144,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "d
     keyed = with_row_id(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")), "_id")
     n = slice_count(keyed, "text")
     repeats = (keyed.select("_row", "text").mapInArrow(_pack_windows(window, n), PACKED)
-               .groupBy("slice").applyInArrow(_repeats, "_row long, hashes array<long>")
-               .groupBy("_row").agg(F.flatten(F.collect_list("hashes")).alias("repeats")))
+               .groupBy("slice").applyInArrow(_repeats(n), PACKED)
+               .groupBy("slice").applyInArrow(_lists, "_row long, repeats array<long>"))
     id_type = keyed.schema["_id"].dataType.simpleString()
     return (keyed.join(repeats, "_row", "left").select("_id", "text", "repeats")
             .mapInArrow(_apply(window), f"_id {id_type}, n_words long, n_removed long, "
