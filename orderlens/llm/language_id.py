@@ -49,7 +49,7 @@ class Vocabulary:
     def find(self, words: np.ndarray, size: int) -> np.ndarray:
         """For each place in each word, 1 + the piece of ``size`` bytes there, or 0."""
         hashes = _piece_hashes(words, size)
-        out = np.zeros(hashes.shape, np.int64)
+        out = np.zeros(hashes.shape, np.int32)
         maybe = np.nonzero(self.seen[hashes >> np.uint64(42)])
         wanted = hashes[maybe]
         at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
@@ -109,7 +109,7 @@ class LanguageModel:
         return out
 
 
-def fit_language_model(labelled: DataFrame, model_path: str, per_language: int = 500, rounds: int = 3,
+def fit_language_model(labelled: DataFrame, model_path: str, per_language: int = 300, rounds: int = 3,
                        id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Fit piece probabilities on ``per_language`` documents of each language,
     those whose ids have the smallest hashes. Rows without text or language, or

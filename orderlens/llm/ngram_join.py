@@ -1,6 +1,6 @@
 """Jaccard similarity join of documents on their word n-grams.
 
-The global order of all n-grams (their hashes) is cut into ranges. Spark brings
+The global order of all n-grams is cut into ranges. Spark brings
 each range's part of every document together, where n-grams that no second
 document holds drop out: they can't be common to a pair. A document can only
 link if the rest still makes up the threshold's share of its set. Prefixes in
@@ -39,6 +39,13 @@ def ngram_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return owners[new], grams[new]
 
 
+#: An n-gram is known by its range and the low bytes of its hash. Two documents of
+#: 500 n-grams have one in common by chance in less than one of 10**8 pairs.
+WIDTH = 5
+LOW = np.uint64(8 * WIDTH)
+RANK = np.uint64(60)  # above this bit: how common the n-gram is, so that rare ones come first
+
+
 def _by_document(ids: np.ndarray, n: int) -> np.ndarray:
     return slice_of(mixed(ids.astype(np.uint64)), n)
 
@@ -50,7 +57,7 @@ def _pack_sets(size: int, n: int):
             ids, words = batch["_row"].to_numpy(), split_words(batch["text"])
             owners, grams = ngram_sets(words, size)
             if len(grams):
-                yield pack(ids, owners, grams, slice_of(grams, n))
+                yield pack(ids, owners, grams, slice_of(grams, n), width=WIDTH)
             sizes = np.bincount(owners, minlength=len(ids)).astype(np.uint64)
             yield pack(ids, np.arange(len(ids)), sizes, _by_document(ids, n), marked=True)
     return run
@@ -61,12 +68,14 @@ def _common(n: int):
     document; sizes pass through."""
     def run(table: pa.Table) -> pa.Table:
         known = table["marked"]
-        ids, grams = unpack(table.filter(pa.compute.invert(known)))
+        ids, grams = unpack(table.filter(pa.compute.invert(known)), WIDTH)
+        grams = grams | np.uint64(table["slice"][0].as_py()) << LOW
         order = np.argsort(grams, kind="stable")
-        same = grams[order[1:]] == grams[order[:-1]]
-        shared = np.zeros(len(ids), bool)
-        shared[order[1:][same]] = shared[order[:-1][same]] = True
-        ids, grams = ids[shared], grams[shared]
+        edge = np.flatnonzero(np.diff(grams[order], prepend=~grams[order[:1]]))
+        held = np.diff(edge, append=len(order))
+        shared, held = order[np.repeat(held > 1, held)], np.repeat(held, held)[np.repeat(held > 1, held)]
+        ids = ids[shared]
+        grams = grams[shared] | np.minimum(np.log2(np.maximum(held, 1)), 15).astype(np.uint64) << RANK
         order = np.argsort(ids, kind="stable")
         who, owners = np.unique(ids[order], return_inverse=True)
         packed = pack(who, owners, grams[order], _by_document(who, n)[owners])
@@ -129,13 +138,22 @@ def _group_links(percent: int):
     return run
 
 
-def _still_able(sets: DataFrame, percent: int) -> DataFrame:
-    """Drop n-grams that only one set holds, and then sets that have lost too
-    many of theirs to link."""
-    each = sets.select("id", "n", F.explode("grams").alias("gram"))
-    shared = each.groupBy("gram").agg(F.min("id").alias("a"), F.max("id").alias("z")).where("a < z").select("gram")
-    left = each.join(shared, "gram").groupBy("id", "n").agg(F.sort_array(F.collect_list("gram")).alias("grams"))
-    return left.where(F.size("grams") * 100 >= percent * F.col("n"))
+def _pack_again(n: int):
+    """As _pack_sets, of sets that are known."""
+    def run(batches):
+        for batch in batches:
+            ids, lists = batch["id"].to_numpy(), batch["grams"]
+            grams = lists.flatten().to_numpy().view(np.uint64) & ((np.uint64(1) << RANK) - np.uint64(1))
+            owners = np.repeat(np.arange(len(ids)), pa.compute.list_value_length(lists).to_numpy())
+            yield pack(ids, owners, grams, (grams >> LOW).astype(np.int64), width=WIDTH)
+            yield pack(ids, np.arange(len(ids)), batch["n"].to_numpy().astype(np.uint64), _by_document(ids, n), marked=True)
+    return run
+
+
+def _able(packed: DataFrame, percent: int, n: int) -> DataFrame:
+    """(id, n, grams) of packed sets; see _common and _documents."""
+    return materialise(packed.groupBy("slice").applyInArrow(_common(n), PACKED)
+                       .groupBy("slice").applyInArrow(_documents(percent), "id long, n long, grams array<long>"))
 
 
 def _links(sets: DataFrame, percent: int, n: int, block: int = 1000) -> DataFrame:
@@ -176,17 +194,16 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85, id_col:
     """
     keyed = with_row_id(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")), "_id")
     n = slice_count(keyed, "text")
-    sets = materialise(
-        keyed.select("_row", "text").mapInArrow(_pack_sets(size, n), PACKED)
-        .groupBy("slice").applyInArrow(_common(n), PACKED)
-        .groupBy("slice").applyInArrow(_documents(percent), "id long, n long, grams array<long>"))
+    sets = _able(keyed.select("_row", "text").mapInArrow(_pack_sets(size, n), PACKED), percent, n)
     # Equal sets are wholly common, so they have equal lists.
     classed = sets.where("grams IS NOT NULL").withColumn(
         "same", F.when(F.size("grams") == F.col("n"), F.struct("n", F.xxhash64("grams"), F.hash("grams"))))
     first = classed.where("same IS NOT NULL").groupBy("same").agg(F.min("id").alias("first"))
     classed = classed.join(first, "same", "left").withColumn("first", F.coalesce("first", "id"))
     copies = classed.where("first < id").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    single = materialise(_still_able(classed.where("first = id"), percent))
+    # Without the copies, more n-grams are held by one set alone.
+    single = classed.where("first = id").select("id", "n", "grams").mapInArrow(_pack_again(n), PACKED)
+    single = _able(single, percent, n).where("grams IS NOT NULL")
     groups = components(_links(single, percent, n).unionByName(copies))
     rows = (sets.select("id", "n").join(groups, "id", "left")
             .select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component")))

@@ -34,9 +34,10 @@ def slice_of(hashes: np.ndarray, n: int) -> np.ndarray:
 
 
 def pack(ids: np.ndarray, owners: np.ndarray, hashes: np.ndarray, part: np.ndarray,
-         marked: bool = False) -> pa.RecordBatch:
+         marked: bool = False, width: int = 8) -> pa.RecordBatch:
     """Rows of PACKED for entries (ids[owner], hash), one for each value of
-    ``part``; ``owners`` ascend."""
+    ``part``; ``owners`` ascend. Of each hash, the ``width`` low bytes are sent;
+    ids are sent as differences, which compress well."""
     small = len(part) and part.max() < 2**16  # then numpy sorts by counting
     order = np.argsort(part.astype(np.uint16) if small else part, kind="stable")
     part, owners, hashes = part[order], owners[order], hashes[order]
@@ -46,11 +47,12 @@ def pack(ids: np.ndarray, owners: np.ndarray, hashes: np.ndarray, part: np.ndarr
     who = ids[owners[new]].astype(np.int64)
     of = np.searchsorted(new, [*edge, len(part)])
     ends = [*edge[1:], len(part)]
+    sent = np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width])
     return pa.RecordBatch.from_arrays([
         pa.array(part[edge], pa.int64()),
-        pa.array([who[a:b].tobytes() for a, b in zip(of, of[1:])], pa.binary()),
+        pa.array([np.diff(who[a:b], prepend=0).tobytes() for a, b in zip(of, of[1:])], pa.binary()),
         pa.array([counts[a:b].tobytes() for a, b in zip(of, of[1:])], pa.binary()),
-        pa.array([hashes[a:b].tobytes() for a, b in zip(edge, ends)], pa.binary()),
+        pa.array([sent[a:b].tobytes() for a, b in zip(edge, ends)], pa.binary()),
         pa.array(np.full(len(edge), marked)),
     ], names=["slice", "ids", "counts", "hashes", "marked"])
 
@@ -59,10 +61,14 @@ def _joined(column: pa.ChunkedArray, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
-def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def unpack(table: pa.Table, width: int = 8) -> tuple[np.ndarray, np.ndarray]:
     """The id and the hash of each entry in a group of PACKED rows."""
-    ids = _joined(table["ids"], np.int64)
-    return np.repeat(ids, _joined(table["counts"], np.uint32)), _joined(table["hashes"], np.uint64)
+    ids = [np.cumsum(np.frombuffer(row, np.int64)) for row in table["ids"].to_pylist()]
+    sent = _joined(table["hashes"], np.uint8).reshape(-1, width)
+    hashes = np.zeros((len(sent), 8), np.uint8)
+    hashes[:, :width] = sent
+    return (np.repeat(np.concatenate([np.empty(0, np.int64), *ids]), _joined(table["counts"], np.uint32)),
+            hashes.view("<u8").ravel().astype(np.uint64, copy=False))
 
 
 def by_id(ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.Array]:

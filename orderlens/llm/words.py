@@ -108,7 +108,7 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def pieces(batches: Iterable[pa.RecordBatch], text_col: str,
-           size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+           size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about ``size`` bytes of text, one row
     at least, so that memory doesn't follow the number of rows in a batch."""
     for batch in batches:
