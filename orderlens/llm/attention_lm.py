@@ -93,7 +93,7 @@ def _summed(table: pa.Table, corpus: bool) -> pa.Table:
 @dataclass
 class AttentionModel:
     """Weights of the model. ``first`` and ``later`` hold a log probability for
-    each subword and class; the last row of ``first`` is the end of a text.
+    each subword and class, for words that are spelled.
     ``stops`` and ``goes_on`` tell whether a word ends after a subword."""
 
     vectors: np.ndarray  # a row for each subword, and one for the start of a text
@@ -108,6 +108,10 @@ class AttentionModel:
     later: np.ndarray
     stops: np.ndarray
     goes_on: np.ndarray
+    known: np.ndarray  # hashes of words that the training texts repeat
+    usual: np.ndarray  # their log probabilities in each class
+    end: np.ndarray  # that of the end of a text
+    rare: float  # log probability that a word is spelled instead
 
     def attend(self, x: np.ndarray, valid: np.ndarray, last: int) -> tuple[np.ndarray, ...]:
         """Logits of the classes after each of the ``last`` words of windows ``x``."""
@@ -130,13 +134,17 @@ def _word_means(ids: np.ndarray, bounds: np.ndarray, vectors: np.ndarray) -> np.
     return np.add.reduceat(vectors[ids], bounds[:-1], 0) / np.diff(bounds)[:, None].astype(np.float32)
 
 
-def _word_chances(ids: np.ndarray, bounds: np.ndarray, model: AttentionModel) -> np.ndarray:
-    """Log probability of each word in each class."""
+def _word_chances(hashes: np.ndarray, ids: np.ndarray, bounds: np.ndarray, model: AttentionModel) -> np.ndarray:
+    """Log probability of each word in each class: as a whole or spelled."""
     if len(bounds) < 2:
         return np.empty((0, model.first.shape[1]))
     head, last = ids[bounds[:-1]], ids[bounds[1:] - 1]
     inner = np.add.reduceat(model.later[ids] + model.goes_on[ids, None], bounds[:-1], 0)
-    return inner - model.later[head] + model.first[head] + (model.stops - model.goes_on)[last, None]
+    out = model.rare + inner - model.later[head] + model.first[head] + (model.stops - model.goes_on)[last, None]
+    at = np.minimum(np.searchsorted(model.known, hashes), max(len(model.known) - 1, 0))
+    found = np.flatnonzero(model.known[at] == hashes) if len(model.known) else np.empty(0, np.int64)
+    out[found] = np.logaddexp(out[found], model.usual[at[found]])
+    return out
 
 
 def _sequences(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -167,7 +175,13 @@ def train_model(texts: list[str], tokens: Tokens, classes: int = 16, width: int
     model = AttentionModel(
         (rng.standard_normal((n + 1, width)) * 0.5).astype(np.float32), f32(width, width), f32(width, width), f32(width, width),
         np.zeros(CONTEXT, np.float32), f32(width, classes), f32(width, classes), np.zeros(classes, np.float32),
-        np.empty((n + 1, classes)), np.empty((n + 1, classes)), np.empty(n), np.empty(n))
+        np.empty((n + 1, classes)), np.empty((n + 1, classes)), np.empty(n), np.empty(n),
+        np.empty(0, np.uint64), np.empty((0, classes)), np.zeros(classes), 0.0)
+    hashes = words.hashes(lower=True)
+    kinds, kind, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    once = times[kind] == 1
+    rare = (once.sum() + 1) / (len(hashes) + 2)
+    model.known, model.rare = kinds[times > 1], np.log(rare)
     whole, ends = np.bincount(ids, minlength=n), np.bincount(ids[bounds[1:] - 1], minlength=n)
     stop = (ends + 0.5) / (whole + 1)
     model.stops, model.goes_on = np.log(stop), np.log(1 - stop)
@@ -179,16 +193,20 @@ def train_model(texts: list[str], tokens: Tokens, classes: int = 16, width: int
         """From each class's share of what follows at each place."""
         of_word = np.zeros((len(sizes), classes))
         of_word[follows[follows >= 0]] = share[follows >= 0]
+        usual = np.stack([np.bincount(kind, of, len(kinds))[times > 1] for of in of_word.T], 1) + 1e-3
+        end = share[follows == -1].sum(0) + 1e-3
+        total = np.log((usual.sum(0) + end) / (1 - rare))
+        model.usual, model.end = np.log(usual) - total, np.log(end) - total
+        of_word[~once] *= 0.05  # words that are known as a whole say less about spelling
         for k in range(classes):
             first = np.bincount(ids[is_head], of_word[owner[is_head], k], n + 1)
             later = np.bincount(ids[~is_head], of_word[owner[~is_head], k], n + 1)
-            first[-1] = share[follows == -1, k].sum()
             every = np.bincount(ids, minlength=n + 1) / max(len(ids), 1) + 1 / n
             for counts, out in ((first, model.first), (later, model.later)):
                 out[:, k] = np.log((counts + every) / (counts.sum() + every.sum()))
 
     def place_chances() -> np.ndarray:
-        return np.where(follows[:, None] >= 0, _word_chances(ids, bounds, model)[follows] if len(sizes) else 0, model.first[-1])
+        return np.where(follows[:, None] >= 0, _word_chances(hashes, ids, bounds, model)[follows] if len(sizes) else 0, model.end)
 
     group = np.arange(len(follows)) // CONTEXT
     share = np.repeat(rng.dirichlet(np.full(classes, 0.3), group[-1] + 1 if len(group) else 0), CONTEXT, 0)[:len(follows)]
@@ -243,10 +261,10 @@ def _score(model: AttentionModel, ranks_path: str):
         tokens = Tokens(ranks_path)
         for batch in pieces(batches, "text"):
             words = split_words(batch["text"])
-            _, one, which = np.unique(words.hashes(lower=True), return_index=True, return_inverse=True)
+            kinds, one, which = np.unique(words.hashes(lower=True), return_index=True, return_inverse=True)
             ids, bounds = tokens.encode_words(words, one)
             means = np.concatenate([_word_means(ids, bounds, model.vectors), model.vectors[-1:]])
-            chances = np.concatenate([_word_chances(ids, bounds, model), model.first[-1:]]).astype(np.float32)
+            chances = np.concatenate([_word_chances(kinds, ids, bounds, model), model.end[None, :]]).astype(np.float32)
             reads, follows = _sequences(words)
             reads, follows = (np.where(x >= 0, np.append(which, 0)[x], len(one)) for x in (reads, follows))
             begins = words.bounds[:-1] + np.arange(len(batch))  # one place more for each text
