@@ -49,10 +49,12 @@ def exact_ratio(num: str | Column, den: str | Column, places: int = 2,
 
     ``num`` and ``den`` are exact values (decimals or integers). ``mode`` is
     ``half_up`` (half away from zero, the SQL rule) or ``half_even``. Null when
-    ``den`` is null or not positive.
+    ``den`` is null or zero.
     """
-    n = _col(num).cast(_EXACT) * F.lit(10 ** places).cast("decimal(5,0)")
-    d = _col(den).cast(_EXACT)
+    den = _col(den).cast(_EXACT)
+    n = F.when(den < 0, -_col(num).cast(_EXACT)).otherwise(_col(num).cast(_EXACT)) * F.lit(
+        10 ** places).cast("decimal(5,0)")
+    d = F.nullif(F.abs(den), F.lit(0))
     rem = F.pmod(n, d)                      # in [0, d): floor division
     quot = ((n - rem) / d).cast("decimal(38,0)")
     twice = rem * 2
@@ -63,4 +65,4 @@ def exact_ratio(num: str | Column, den: str | Column, places: int = 2,
     else:
         raise ValueError(f"unknown rounding mode {mode!r}")
     rounded = quot + F.when(up, 1).otherwise(0)
-    return F.when(d > 0, rounded.cast("double") / float(10 ** places))
+    return F.when(d.isNotNull(), rounded.cast("double") / float(10 ** places))

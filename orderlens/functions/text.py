@@ -11,9 +11,9 @@ _WS = r"[\s\x{85}\p{Z}]"
 _TRIM_PATTERN = rf"^{_WS}+|{_WS}+$"
 
 # A plain decimal number: optional sign, digits, optional fraction.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # An ISO calendar date as exported.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: str | Column) -> Column:

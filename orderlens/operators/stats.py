@@ -26,7 +26,7 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     return long.select(
         F.lit(table_name).alias("table_name"), "column_name", "data_type",
         F.col("_rows").alias("row_count"), "null_count",
-        round_half_even(F.col("null_count") * 100.0 / F.col("_rows"), 2)
+        round_half_even(F.try_divide(F.col("null_count") * 100.0, F.col("_rows")), 2)
         .alias("null_pct"), "_ord")
 
 
@@ -104,5 +104,5 @@ def column_profile(df: DataFrame, table_name: str, ignore: tuple[str, ...] = ())
         F.lit(table_name).alias("table_name"), "column_name", "data_type",
         F.col("_rows").cast("long").alias("row_count"),
         F.col("null_count").cast("long").alias("null_count"),
-        round_half_even(F.col("null_count") * 100.0 / F.col("_rows"), 2).alias("null_pct"),
+        round_half_even(F.try_divide(F.col("null_count") * 100.0, F.col("_rows")), 2).alias("null_pct"),
         F.col("duplicate_rows").cast("long").alias("duplicate_rows"), "_ord")

@@ -15,8 +15,6 @@ from orderlens.plans.shop import DELIVERED, Shop
 
 # percentile_approx accuracy: relative rank error is about 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
-# HyperLogLog++ relative standard deviation; 1% keeps 5% error far in the tail.
-DISTINCT_RSD = 0.01
 
 
 def _quartiles(df: DataFrame, col: str, feature: str) -> DataFrame:
@@ -40,32 +38,12 @@ def approx_feature_quartiles(shop: Shop) -> DataFrame:
 def approx_monthly_buyers(shop: Shop) -> DataFrame:
     """Approximate distinct buyers and orders with a delivered order per month.
 
-    Small months are counted exactly: a month's estimate is used only when
-    the sketch says it has at least ``exact_below`` distinct values; below
-    that an exact distinct count over that month's (few) keys is cheap.
+    One theta sketch per month and measure: exact while a sketch holds all
+    values it has seen (a few thousand), and within about 2 % beyond.
     """
     orders = (shop.orders.where((F.col("status") == DELIVERED) & F.col("customer_id").isNotNull())
               .select(F.date_format("order_date", "yyyy-MM").alias("year_month"),
                       "customer_id", "order_id"))
-    approx = orders.groupBy("year_month").agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("_b"),
-        F.approx_count_distinct("order_id", DISTINCT_RSD).alias("_o"))
-    return _exact_when_small(orders, approx).orderBy("year_month")
-
-
-EXACT_BELOW = 200
-
-
-def _exact_when_small(orders: DataFrame, approx: DataFrame) -> DataFrame:
-    small = approx.where((F.col("_b") < EXACT_BELOW) | (F.col("_o") < EXACT_BELOW)).select(
-        "year_month")
-    # Only months the sketch sizes as small are counted exactly; their rows
-    # are few by construction, and the month list is bounded by the calendar.
-    exact = (orders.join(F.broadcast(small), "year_month", "left_semi")
-             .groupBy("year_month")
-             .agg(F.count_distinct("customer_id").alias("_eb"),
-                  F.count_distinct("order_id").alias("_eo")))
-    return approx.join(exact, "year_month", "left").select(
-        "year_month",
-        F.coalesce("_eb", "_b").cast("long").alias("buyers"),
-        F.coalesce("_eo", "_o").cast("long").alias("orders"))
+    distinct = lambda c: F.theta_sketch_estimate(F.theta_sketch_agg(c)).cast("long")
+    return orders.groupBy("year_month").agg(
+        distinct("customer_id").alias("buyers"), distinct("order_id").alias("orders")).orderBy("year_month")

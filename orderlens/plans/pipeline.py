@@ -53,7 +53,7 @@ def build_clean_layer(spark: SparkSession, base: str, store: TableStore,
     clean_shop = Shop.from_clean(spark, base, written["customers"], written["products"],
                                  written["orders"], written["order_items"], as_of)
     run.write("rfm_scores", rfm.rfm_scores(rfm.rfm_metrics(clean_shop, as_of)))
-    run.commit(register=False)
+    run.commit()
     audit = cleaning.cleaning_audit(shop.raw, as_of, clean=written)
     return audit, run.run_id
 
@@ -84,7 +84,7 @@ def build_marts(spark: SparkSession, base: str, store: TableStore, clean_run: st
     for name, df in built.items():
         run.write(name, df)
         write_csv_folder(store.read(name, run.run_id), f"{csv_root}/{run.run_id}/{name}")
-    run.commit(register=False)
+    run.commit()
     manifest = export_manifest(spark, {m: store.path(run.run_id, m) for m in MARTS})
     return manifest.select(F.col("name").alias("mart"), "row_count", "column_count", "present")
 
@@ -117,7 +117,7 @@ def build_exploratory_datasets(spark: SparkSession, base: str, store: TableStore
     run = store.begin()
     for name, df in datasets.items():
         run.write(name, df)
-    run.commit(register=False)
+    run.commit()
     manifest = export_manifest(spark, {d: store.path(run.run_id, d) for d in EXPLORATORY})
     return manifest.select(F.col("name").alias("dataset"), "row_count")
 

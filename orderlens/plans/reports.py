@@ -9,7 +9,7 @@ order), which avoids distinct aggregation and shuffles one row per order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import exact_ratio
@@ -227,8 +227,7 @@ def customers_by_segment(shop: Shop) -> DataFrame:
     """Customers per segment (null is a segment) and their share."""
     counts = shop.customers.groupBy("customer_segment").agg(
         F.count(F.lit(1)).alias("customer_count"))
-    total = shop.customers.agg(F.count(F.lit(1)).alias("_all"))
-    return counts.crossJoin(F.broadcast(total)).select(
+    return counts.withColumn("_all", F.sum("customer_count").over(Window.partitionBy())).select(
         "customer_segment", "customer_count",
         exact_ratio(F.col("customer_count") * 100, "_all", 2, "half_up")
         .alias("pct_of_total"),
@@ -246,8 +245,8 @@ def payment_method_breakdown(shop: Shop) -> DataFrame:
         F.count_if(st == RETURNED).alias("returned"),
         F.count_if(st == CANCELLED).alias("cancelled"),
         F.count_if(st == PENDING).alias("pending"))
-    total = shop.orders.agg(F.count(F.lit(1)).alias("_all"))
-    return per.crossJoin(F.broadcast(total)).select(
+    # The total of a few groups, not a second pass over the orders.
+    return per.withColumn("_all", F.sum("total_orders").over(Window.partitionBy())).select(
         "payment_method", "total_orders",
         exact_ratio(F.col("total_orders") * 100, "_all", 2, "half_up").alias("pct_of_orders"),
         "delivered", "returned", "cancelled", "pending",

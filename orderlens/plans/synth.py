@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions import money
 from orderlens.operators import global_rank
 
 # Order status and payment method shares of the shop (cumulative order).
@@ -104,7 +103,8 @@ def synthesize_order_items(spark: SparkSession, orders: DataFrame, products: Dat
         .alias("discount_percent"))
     out = (rows.join(order_ids.withColumnRenamed("_idx", "_order"), "_order", "left")
                .join(priced.withColumnRenamed("_idx", "_product"), "_product", "left"))
-    line = F.col("quantity") * F.col("price") * (1.0 - F.col("discount_percent") / 100.0)
+    exact = lambda c: F.col(c).cast("decimal(12,2)")
+    line = F.round(exact("quantity") * exact("price") * (100 - exact("discount_percent")) / 100, 2).cast("double")
     return out.select(
         "item_id", "order_id", "product_id", "quantity", F.col("price").alias("unit_price"),
-        "discount_percent", money(line).alias("total_price"))
+        "discount_percent", line.alias("total_price"))

@@ -101,7 +101,7 @@ def _publish(spark: SparkSession, base: str, name: str, df: DataFrame) -> DataFr
     store = output_store(spark, base)
     run = store.begin()
     run.write(name, df)
-    run.commit(register=False)
+    run.commit()
     return store.read(name, run.run_id)
 
 

@@ -58,12 +58,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir must name a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="orderlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder for durable job state."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    base = configured or os.path.dirname(checkpoint_dir(spark))
     return os.path.join(base.removeprefix("file:"), "orderlens", *parts)

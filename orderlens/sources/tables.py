@@ -13,6 +13,7 @@ import datetime as _dt
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -81,9 +82,14 @@ class TableStore:
         return f"{self.root}/runs/{run_id}/{_safe_name(name)}"
 
     def read(self, name: str, run_id: str | None = None) -> DataFrame:
-        run_id = run_id or self.latest_run()
+        """A table of one run, or of the newest committed run that wrote it."""
         if run_id is None:
-            raise FileNotFoundError(f"no committed tables under {self.root}")
+            fs, _ = _fs(self.spark, self.root)
+            held = (r for r in reversed(self.committed_runs())
+                    if fs.exists(_fs(self.spark, self.path(r, name))[1]))
+            run_id = next(held, None)
+        if run_id is None:
+            raise FileNotFoundError(f"no committed table {name} under {self.root}")
         return self.spark.read.parquet(self.path(run_id, name))
 
 
@@ -111,7 +117,12 @@ class TableRun:
         fs.mkdirs(marker)
         if register:
             for name, path in self.written.items():
-                # External tables: dropping a name never deletes data.
+                # External tables: dropping a name never deletes data. A table
+                # with the same columns moves to its new folder in one step.
+                new = spark.read.parquet(path).schema
+                if spark.catalog.tableExists(name) and spark.table(name).schema == new:
+                    spark.sql(f"ALTER TABLE {_safe_name(name)} SET LOCATION '{path}'")
+                    continue
                 spark.sql(f"DROP TABLE IF EXISTS {_safe_name(name)}")
                 spark.catalog.createTable(name, path=path, source="parquet")
 
@@ -120,7 +131,7 @@ def write_csv_folder(df: DataFrame, path: str) -> None:
     """CSV folder with a header line; null is an empty field, and text keeps
     its leading and trailing spaces."""
     (df.write.mode("overwrite").option("header", True)
-       .option("nullValue", "").option("emptyValue", '""')
+       .option("nullValue", "").option("emptyValue", '""').option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
@@ -128,7 +139,7 @@ def write_csv_folder(df: DataFrame, path: str) -> None:
 def read_csv_folder(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a folder written by ``write_csv_folder``: an empty field is null,
     a quoted empty field is empty text."""
-    return (spark.read.option("header", True).schema(schema).option("nullValue", "\u0000")
+    return (spark.read.option("header", True).schema(schema).option("nullValue", "\u0000").option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
@@ -143,7 +154,9 @@ def export_manifest(spark: SparkSession, exports: dict[str, str]) -> DataFrame:
             fs, jpath = _fs(spark, path)
             size = fs.getContentSummary(jpath).getLength()
             rows.append((name, back.count(), len(back.columns), int(size), True))
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             rows.append((name, 0, 0, 0, False))
     return spark.createDataFrame(
         rows, "name string, row_count bigint, column_count int, size_bytes bigint, "

@@ -20,7 +20,7 @@ from orderlens.streaming.sinks import BatchLog, VersionedTable
 
 # State folder names carry the version of each stream's plan: a checkpoint
 # can only resume the plan that wrote it, so a changed plan starts a new folder.
-STATUS_CURRENT_STATE = "order_status_current-v3"
+STATUS_CURRENT_STATE = "order_status_current-v4"
 CHANGE_COUNTS_STATE = "status_change_counts-v2"
 
 
@@ -48,8 +48,9 @@ def start_order_status_current(spark: SparkSession, base: str, state_root: str,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep each order's winning change and change count in streaming state.
 
-    Changes for unknown orders are dropped by a semi join with the cleaned
-    orders; repeated events are dropped by change_id; a streaming
+    Changes are kept for orders that aren't known yet, since an order may arrive
+    after its change; readers start from the orders, so changes of unknown ones
+    don't show. Repeated events are dropped by change_id; a streaming
     aggregation per order keeps the greatest (changed_at, change_id) and the
     count, so a late event never overrides a newer one. Each micro-batch
     appends only the orders it touched to an exactly-once log, so the work
@@ -57,8 +58,7 @@ def start_order_status_current(spark: SparkSession, base: str, state_root: str,
     """
     log = BatchLog(spark, f"{state_root}/updates", UPDATE_SCHEMA)
     stream = stream_raw_table(spark, base, "order_status_changes", max_files_per_trigger)
-    per_order = (stream.join(orders.select("order_id"), "order_id", "left_semi")
-                 .dropDuplicates(["change_id"])
+    per_order = (stream.dropDuplicates(["change_id"])
                  .groupBy("order_id")
                  .agg(F.max(F.struct("changed_at", "change_id", "status")).alias("_win"),
                       F.count(F.lit(1)).alias("change_count")))
