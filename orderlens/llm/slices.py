@@ -22,10 +22,10 @@ PACKED = "slice long, ids binary, counts binary, hashes binary, marked boolean"
 
 
 def slice_count(df: DataFrame, text_col: str, slice_bytes: int = 32 << 20) -> int:
-    """Ranges needed for groups of about ``slice_bytes``, with some to spare for
-    an even load; a word of text makes about one entry of 8 bytes."""
+    """Ranges needed for groups of about ``slice_bytes``, one for each shuffle
+    partition at least; a word of text makes about one entry of 8 bytes."""
     size = df.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    return max(2 * parallelism(df), int(size * 1.4 / slice_bytes) + 1)
+    return max(parallelism(df), int(size * 1.4 / slice_bytes) + 1)
 
 
 def slice_of(hashes: np.ndarray, n: int) -> np.ndarray:
