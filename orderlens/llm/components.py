@@ -38,25 +38,28 @@ def _toward_smallest(edges: DataFrame, larger: bool) -> DataFrame:
     return moved.unionByName(least.select("a", F.col("m").alias("b"))).where("a <> b").distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node has at most one smaller neighbour, which has none itself."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")).unionByName(
+        edges.select(F.col("b").alias("id"), F.lit(0).alias("smaller"), F.lit(1).alias("larger")))
+    each = ends.groupBy("id").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return each.where("smaller + larger > 1").count() == 0
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(id, component) for every node of ``edges`` (a, b), where component is the
     smallest node that links lead to.
 
-    Two kinds of steps alternate until nothing changes: larger neighbours move
-    to the smallest neighbour, then smaller ones do. Every step keeps what is
-    connected, and the number of rounds grows with the logarithm of a
-    component's size. Self links and repeated links do no harm; a null end
-    makes no link.
+    Two kinds of steps alternate until every component is a star around its
+    smallest node: larger neighbours move to the smallest neighbour, then smaller
+    ones do. Every step keeps what is connected, and the number of rounds grows
+    with the logarithm of a component's size. Self links and repeated links do no
+    harm; a null end makes no link.
     """
-    now = (edges.where("a <> b")
-           .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
+    now = materialise(edges.where("a <> b")
+                      .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while not _are_stars(now):
         now = materialise(_toward_smallest(_toward_smallest(now, True), False))
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     roots = now.select(F.col("b").alias("id")).distinct()
     return (now.select(F.col("a").alias("id"), F.col("b").alias("component"))
             .unionByName(roots.select("id", F.col("id").alias("component"))))
