@@ -11,17 +11,19 @@ def fill_calendar(df: DataFrame, date_col: str, step_days: int = 1,
     """One row per period from the first to the last date of ``df``.
 
     ``df`` holds one row per period that has data (a few thousand rows for a
-    daily series over years). The spine is generated from its min and max,
-    joined back, and missing measures take the value given in ``zero_cols``.
+    daily series over years), so a single ordered window is appropriate. Each
+    row is followed by the empty periods up to the next one; their measures take
+    the value given in ``zero_cols``, or null. ``df`` is computed once.
     """
-    bounds = df.agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
-    spine = bounds.where(F.col("_lo").isNotNull()).select(
-        F.explode(F.sequence("_lo", "_hi", F.expr(f"INTERVAL {step_days} DAYS")))
-        .alias(date_col))
-    out = spine.join(df, date_col, "left")
-    for name, default in (zero_cols or {}).items():
-        out = out.withColumn(name, F.coalesce(F.col(name), default))
-    return out
+    following = F.lead(date_col).over(Window.orderBy(date_col))
+    last = F.coalesce(F.date_sub(following, step_days), F.col(date_col))
+    out = df.where(F.col(date_col).isNotNull()).withColumn("_last", last).withColumn(
+        "_day", F.explode(F.sequence(date_col, "_last", F.expr(f"INTERVAL {step_days} DAYS"))))
+    has_data = F.col("_day") == F.col(date_col)
+    zeros = zero_cols or {}
+    measures = [F.coalesce(F.when(has_data, F.col(c)), zeros.get(c, F.lit(None))).alias(c)
+                for c in df.columns if c != date_col]
+    return out.select(F.col("_day").alias(date_col), *measures)
 
 
 def trailing_mean(df: DataFrame, order_col: str, value_col: str, n: int,

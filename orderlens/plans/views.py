@@ -1,8 +1,8 @@
 """Dashboard sheets and tiles, each as the query it runs over a mart.
 
 The marts are small (one row per category, month, product or customer), so
-these are light aggregations; ``sliced_monthly_revenue`` is the exception and
-filters the line-grain fact table before grouping.
+these are light aggregations; ``sliced_monthly_revenue`` and ``sliced_product_page``
+are the exceptions and filter orders and lines before grouping.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions import exact_ratio
 from orderlens.operators import keep_top_groups, share_of_total, top_k
 from orderlens.plans.marts import (
     CATEGORY_PERFORMANCE_SQL as _CP,
@@ -21,7 +22,8 @@ from orderlens.plans.marts import (
     PRODUCT_PERFORMANCE_SQL as _PP,
 )
 from orderlens.plans.rfm import SEGMENTS
-from orderlens.plans.shop import DELIVERED
+from orderlens.plans.shop import DELIVERED, RETURNED, Shop
+from orderlens.plans.sqlparts import half_even as _half_even
 
 
 def view_category_revenue(category_perf: DataFrame) -> DataFrame:
@@ -125,37 +127,98 @@ SLICE_ATTRIBUTES = ("order_year", "order_quarter", "payment_method", "customer_s
                     "state", "category", "brand", "rfm_segment")
 
 
-def sliced_monthly_revenue(fact: DataFrame, prices: DataFrame, scores: DataFrame,
-                           price_range: tuple[float, float] | None = None,
-                           **filters: Iterable) -> DataFrame:
+def _keep(df: DataFrame, filters: dict[str, Iterable | None], *attributes: str) -> DataFrame:
+    """Rows whose attributes are among the values given for them; null is not."""
+    for attr in attributes:
+        if filters.get(attr) is not None:
+            df = df.where(F.col(attr).isin(list(filters[attr])))
+    return df
+
+
+def _check(filters: dict, known: tuple[str, ...]) -> None:
+    unknown = set(filters) - set(known)
+    if unknown:
+        raise ValueError(f"unknown filters: {sorted(unknown)}")
+
+
+def _priced(products: DataFrame, price_range: tuple[float, float] | None) -> DataFrame:
+    return products if price_range is None else products.where(F.col("price").between(*price_range))
+
+
+def sliced_monthly_revenue(shop: Shop, price_range: tuple[float, float] | None = None,
+                           **filters: Iterable | None) -> DataFrame:
     """Monthly delivered orders and revenue after the dashboard filters.
 
     ``filters`` maps an attribute of ``SLICE_ATTRIBUTES`` to the values to
     keep; ``price_range`` is an inclusive (lo, hi) on the product's price. An
     absent filter keeps every row; a given one drops rows where the
-    attribute is null. Filters apply to lines before grouping; the price and
-    segment lookups are joined only when their filter is given.
+    attribute is null. Customers, their RFM scores and products are read only
+    when one of their filters is given, and orders and lines are filtered
+    before they meet.
     """
-    unknown = set(filters) - set(SLICE_ATTRIBUTES)
-    if unknown:
-        raise ValueError(f"unknown filters: {sorted(unknown)}")
-    rows = fact.where(F.col("status") == DELIVERED)
-    if price_range is not None:
-        lo, hi = price_range
-        rows = (rows.join(prices.select("product_id", "price"), "product_id")
-                .where(F.col("price").between(lo, hi)))
-    if filters.get("rfm_segment") is not None:
-        rows = rows.join(scores.select("customer_id", "rfm_segment"), "customer_id")
-    for attr, values in filters.items():
-        if values is None:
-            continue
-        rows = rows.where(F.col(attr).isin(list(values)))
-    per_order = rows.groupBy("order_year", "order_month", "order_id").agg(
+    _check(filters, SLICE_ATTRIBUTES)
+    given = {name for name, values in filters.items() if values is not None}
+    orders = _keep(shop.delivered_orders, filters, "order_year", "order_quarter", "payment_method")
+    if given & {"customer_segment", "state"}:
+        customers = _keep(shop.customers, filters, "customer_segment", "state")
+        orders = orders.join(customers.select("customer_id"), "customer_id", "left_semi")
+    if "rfm_segment" in given:
+        scored = _keep(shop.rfm_scores, filters, "rfm_segment")
+        orders = orders.join(scored.select("customer_id"), "customer_id", "left_semi")
+    lines = shop.items
+    if price_range is not None or given & {"category", "brand"}:
+        products = _keep(_priced(shop.products, price_range), filters, "category", "brand")
+        lines = lines.join(products.select("product_id"), "product_id", "left_semi")
+    month = ["order_year", "order_month"]
+    per_order = lines.join(orders.select("order_id", *month), "order_id").groupBy("order_id", *month).agg(
         F.sum(F.col("total_price").cast("decimal(38,2)")).alias("_rev"))
-    return (per_order.groupBy("order_year", "order_month")
+    return (per_order.groupBy(*month)
             .agg(F.count(F.lit(1)).alias("order_count"),
                  F.sum("_rev").cast("double").alias("total_revenue"))
-            .orderBy("order_year", "order_month"))
+            .orderBy(*month))
+
+
+def sliced_customer_page(segments: DataFrame, **filters: Iterable | None) -> DataFrame:
+    """Customers, delivered orders and spend per RFM segment, customer segment
+    and state, of the customers that pass the page's filters on these three.
+    Customers without scores count with no orders and no spend."""
+    keys = ("rfm_segment", "customer_segment", "state")
+    _check(filters, keys)
+    return _keep(segments, filters, *keys).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("customer_count"),
+        F.coalesce(F.sum("frequency"), F.lit(0)).cast("long").alias("delivered_orders"),
+        F.coalesce(F.sum(F.col("monetary").cast("decimal(38,2)")).cast("double"), F.lit(0.0))
+        .alias("total_spend")).orderBy(*keys)
+
+
+def sliced_product_page(shop: Shop, price_range: tuple[float, float] | None = None,
+                        **filters: Iterable | None) -> DataFrame:
+    """Products with lines, delivered units and revenue, and the percentage of
+    orders that were returned, per category and brand, of the products that pass
+    the page's filters.
+
+    Lines become one row per order and (category, brand), so orders need no
+    distinct count; products are counted from their distinct ids alone.
+    """
+    keys = ("category", "brand")
+    _check(filters, keys)
+    products = _keep(_priced(shop.products, price_range), filters, *keys).select("product_id", *keys)
+    sold = (shop.items.select("product_id").distinct().join(products, "product_id")
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias("product_count")))
+    per_order = shop.items.join(products, "product_id").groupBy("order_id", *keys).agg(
+        F.sum("quantity").alias("_units"), F.sum(F.col("total_price").cast("decimal(38,2)")).alias("_rev"))
+    delivered = F.col("status") == DELIVERED
+    totals = (per_order.join(shop.orders.select("order_id", "status"), "order_id", "left").groupBy(*keys).agg(
+        F.sum(F.when(delivered, F.col("_units"))).alias("_units"),
+        F.sum(F.when(delivered, F.col("_rev"))).alias("_rev"),
+        F.count_if(F.col("status") == RETURNED).alias("_returned"), F.count(F.lit(1)).alias("_orders"))
+        .withColumnsRenamed({"category": "_category", "brand": "_brand"}))
+    same = F.col("category").eqNullSafe(F.col("_category")) & F.col("brand").eqNullSafe(F.col("_brand"))
+    return sold.join(totals, same).select(
+        *keys, "product_count",
+        F.coalesce(F.col("_units").cast("double"), F.lit(0.0)).alias("units_sold"),
+        F.coalesce(F.col("_rev").cast("double"), F.lit(0.0)).alias("total_revenue"),
+        exact_ratio(F.col("_returned") * 100, "_orders", 2, "half_even").alias("return_rate_pct")).orderBy(*keys)
 
 
 # -- reference SQL (DuckDB) --------------------------------------------------
@@ -218,3 +281,18 @@ SELECT o.order_year, o.order_month, count(DISTINCT o.order_id) AS order_count,
        CAST(sum(i.total_price) AS DOUBLE) AS total_revenue
 FROM items_clean i JOIN orders_clean o ON i.order_id = o.order_id AND o.status = 'Delivered'
 GROUP BY 1, 2"""
+SLICED_CUSTOMER_PAGE_SQL = _over(_CS, "cs", """
+SELECT rfm_segment, customer_segment, state, count(*) AS customer_count,
+       CAST(coalesce(sum(frequency), 0) AS BIGINT) AS delivered_orders,
+       CAST(coalesce(sum(CAST(monetary AS DECIMAL(38,2))), 0) AS DOUBLE) AS total_spend
+FROM cs GROUP BY 1, 2, 3""")
+SLICED_PRODUCT_PAGE_SQL = _M + f"""
+SELECT p.category, p.brand, count(DISTINCT i.product_id) AS product_count,
+       CAST(coalesce(sum(i.quantity) FILTER (WHERE o.status = 'Delivered'), 0) AS DOUBLE) AS units_sold,
+       CAST(coalesce(sum(i.total_price) FILTER (WHERE o.status = 'Delivered'), 0) AS DOUBLE)
+         AS total_revenue,
+       {_half_even("count(DISTINCT i.order_id) FILTER (WHERE o.status = 'Returned') * 100",
+                   "count(DISTINCT i.order_id)")} AS return_rate_pct
+FROM items_clean i JOIN products_clean p ON i.product_id = p.product_id
+     LEFT JOIN orders_clean o ON i.order_id = o.order_id
+GROUP BY 1, 2"""

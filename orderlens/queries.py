@@ -329,9 +329,17 @@ def customer_leaderboard(spark: SparkSession, base: str, k: int = 10) -> DataFra
 def sliced_monthly_revenue(spark: SparkSession, base: str,
                            price_range: tuple[float, float] | None = None,
                            **filters) -> DataFrame:
-    s = shop(spark, base)
-    return views.sliced_monthly_revenue(s.sales_fact, s.products, s.rfm_scores,
-                                        price_range, **filters)
+    return views.sliced_monthly_revenue(shop(spark, base), price_range, **filters)
+
+
+def sliced_customer_page(spark: SparkSession, base: str, **filters) -> DataFrame:
+    return views.sliced_customer_page(shop(spark, base).customer_segments, **filters)
+
+
+def sliced_product_page(spark: SparkSession, base: str,
+                        price_range: tuple[float, float] | None = None,
+                        **filters) -> DataFrame:
+    return views.sliced_product_page(shop(spark, base), price_range, **filters)
 
 
 # -- status changes ----------------------------------------------------------

@@ -94,6 +94,8 @@ VIEWS = [
     ("price_margin_points", views.PRICE_MARGIN_POINTS_SQL, False),
     ("customer_leaderboard", views.CUSTOMER_LEADERBOARD_SQL, True),
     ("sliced_monthly_revenue", views.SLICED_MONTHLY_REVENUE_SQL, False),
+    ("sliced_customer_page", views.SLICED_CUSTOMER_PAGE_SQL, False),
+    ("sliced_product_page", views.SLICED_PRODUCT_PAGE_SQL, False),
     ("cohort_retention", cohorts.COHORT_RETENTION_SQL, True),
     ("repeat_purchase_interval", cohorts.REPEAT_PURCHASE_INTERVAL_SQL, False),
 ]

@@ -42,3 +42,22 @@ def test_filters_equal_brute_force(spark):
         price = case.pop("price_range", None)
         got = _got(queries.sliced_monthly_revenue(spark, base, price_range=price, **case))
         assert got == _brute_force(spark, base, price, **case), case
+
+
+def test_page_filters_keep_the_unfiltered_rows_that_pass(spark):
+    base = data_dir("odd")
+    every = queries.sliced_customer_page(spark, base).collect()
+    kept = queries.sliced_customer_page(spark, base, rfm_segment=["Lost", "Others"], state=["Miravel"]).collect()
+    assert kept and kept == [r for r in every if r.rfm_segment in ("Lost", "Others") and r.state == "Miravel"]
+    assert sum(r.customer_count for r in every) == queries.clean_customers(spark, base).count()
+    every = queries.sliced_product_page(spark, base).collect()
+    kept = queries.sliced_product_page(spark, base, category=["Books"]).collect()
+    assert kept and kept == [r for r in every if r.category == "Books"]
+    cheap = queries.sliced_product_page(spark, base, price_range=(0.0, 500.0)).collect()
+    assert 0 < sum(r.product_count for r in cheap) < sum(r.product_count for r in every)
+
+
+def test_slice_without_segments_starts_no_ranking(spark):
+    queries.clear_cache()
+    queries.sliced_monthly_revenue(spark, data_dir("odd"), category=["Books"])
+    assert "rfm_scores" not in vars(queries.shop(spark, data_dir("odd")))
