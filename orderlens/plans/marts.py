@@ -187,6 +187,12 @@ def daily_orders(shop: Shop) -> DataFrame:
     per_order = shop.order_totals(shop.delivered_orders, keep=("order_date",))
     daily = per_order.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("revenue").alias("_rev"))
+    return daily_series(daily)
+
+
+def daily_series(daily: DataFrame) -> DataFrame:
+    """The daily orders mart from one row (order_date, order_count, _rev) per
+    day with sales."""
     filled = fill_calendar(daily, "order_date", 1, {
         "order_count": F.lit(0).cast("long"), "_rev": F.lit(0).cast(_DEC)})
     return filled.select(

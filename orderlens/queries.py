@@ -424,6 +424,7 @@ def stream_daily_orders(spark: SparkSession, base: str) -> DataFrame:
     from orderlens.streaming import daily, jobs
     root = stream_state_root(spark, base, daily.DAILY_ORDERS_STATE)
     jobs.drain(daily.start_daily_orders_stream(spark, base, root))
+    daily.compact_daily_orders(spark, root)
     return daily.daily_orders_mart(spark, root)
 
 

@@ -1,151 +1,84 @@
 """Incremental daily delivered-orders mart over the order and line feeds.
 
 Both feeds are cleaned row by row and unioned into one stream keyed by
-order_id. A stateful operator (``applyInPandasWithState``) keeps, per order,
-the surviving order row (smallest ``load_seq`` with a valid date) and the
-cent total and count of its lines, whichever arrives first. Whenever an
-order's contribution to a day changes, it emits the change as a delta row
-(day, orders, cents). Each micro-batch folds its deltas into the small daily
-table, starting from the version left by the batches before it, so a
-replayed batch gives the same table and a late order or line revises its day.
+order_id. A streaming aggregation keeps, per order, the surviving order row
+(smallest ``load_seq`` with a valid date) and the cent total and count of its
+lines, whichever arrives first. Each micro-batch logs the new state of the
+orders it touched, and the mart sums the newest state of every order, so a
+replayed batch changes nothing and a late order or line revises its day.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from orderlens.functions import parse_date, round_half_even
-from orderlens.operators import fill_calendar
+from orderlens.functions import parse_date
 from orderlens.plans.cleaning import clean_order_items
+from orderlens.plans.marts import daily_series
 from orderlens.plans.shop import DELIVERED
 from orderlens.sources import stream_raw_table
-from orderlens.streaming.sinks import VersionedTable
-
-# The per-order state function runs in Python workers; ship this module's
-# functions with the plan so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from orderlens.streaming.sinks import OrderStates
 
 # Version of this stream's plan in its state folder name (see jobs.py).
-DAILY_ORDERS_STATE = "daily_orders-v2"
+DAILY_ORDERS_STATE = "daily_orders-v3"
 
-EVENT_SCHEMA = ("order_id string, kind string, load_seq long, order_date date, "
-                "status string, cents long")
-STATE_SCHEMA = ("has_order boolean, load_seq long, order_date date, status string, "
-                "cents long, lines long")
-DELTA_SCHEMA = "order_date date, d_orders long, d_cents long"
-DAILY_SCHEMA = "order_date date, order_count long, cents long"
+STATE_SCHEMA = T.StructType([
+    T.StructField("order_id", T.StringType()),
+    T.StructField("order_date", T.DateType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("cents", T.LongType()),
+    T.StructField("lines", T.LongType()),
+    T.StructField("batch", T.LongType()),
+])
 
 
 def order_events(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Valid-date order rows and cleaned lines as one stream of events."""
-    o = (orders.withColumn("order_date", parse_date("order_date"))
-         .where(F.col("order_date").isNotNull())
-         .select("order_id", F.lit("o").alias("kind"), "load_seq", "order_date", "status",
-                 F.lit(None).cast("long").alias("cents")))
+    """Valid-date order rows and cleaned lines as one stream of events; a line
+    has no ``row``."""
+    rows = (orders.withColumn("order_date", parse_date("order_date"))
+            .where(F.col("order_date").isNotNull())
+            .select("order_id", F.struct("load_seq", "order_date", "status").alias("row"),
+                    F.lit(None).cast("long").alias("cents")))
     lines = clean_order_items(items).select(
-        "order_id", F.lit("i").alias("kind"), F.lit(None).cast("long").alias("load_seq"),
-        F.lit(None).cast("date").alias("order_date"), F.lit(None).cast("string").alias("status"),
+        "order_id", F.lit(None).cast(rows.schema["row"].dataType).alias("row"),
         (F.col("total_price") * 100).cast("long").alias("cents"))
-    return o.unionByName(lines)
-
-
-def _contribution(s: dict):
-    if s["has_order"] and s["status"] == DELIVERED and s["lines"] > 0:
-        return s["order_date"], s["cents"]
-    return None
-
-
-def order_day_deltas(key: tuple, batches: Iterator[pd.DataFrame],
-                     state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order: fold new events into the state and emit day deltas.
-
-    Events arrive in chunks; each chunk is folded in turn, so an order with
-    very many rows never has them all in memory at once.
-    """
-    if state.exists:
-        has_order, load_seq, order_date, status, cents, lines = state.get
-        s = dict(has_order=has_order, load_seq=load_seq, order_date=order_date,
-                 status=status, cents=cents, lines=lines)
-    else:
-        s = dict(has_order=False, load_seq=None, order_date=None, status=None, cents=0, lines=0)
-    before = _contribution(s)
-    for pdf in batches:
-        rows = pdf[pdf["kind"] == "o"]
-        if len(rows):
-            first = rows.sort_values("load_seq", kind="stable").iloc[0]
-            if not s["has_order"] or int(first["load_seq"]) < s["load_seq"]:
-                s.update(has_order=True, load_seq=int(first["load_seq"]),
-                         order_date=first["order_date"], status=first["status"])
-        lines = pdf[pdf["kind"] == "i"]
-        s["cents"] += int(lines["cents"].sum())
-        s["lines"] += int(len(lines))
-    state.update((s["has_order"], s["load_seq"], s["order_date"], s["status"], s["cents"],
-                  s["lines"]))
-    after = _contribution(s)
-    out = []
-    if before != after:
-        if before is not None:
-            out.append((before[0], -1, -before[1]))
-        if after is not None:
-            out.append((after[0], 1, after[1]))
-    yield pd.DataFrame(out, columns=["order_date", "d_orders", "d_cents"])
+    return rows.unionByName(lines)
 
 
 def start_daily_orders_stream(spark: SparkSession, base: str, state_root: str,
                               available_now: bool = True,
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
-    table = VersionedTable(spark, f"{state_root}/daily", "daily_totals")
+    log = OrderStates(spark, state_root, STATE_SCHEMA).log
     events = order_events(stream_raw_table(spark, base, "shop_orders", max_files_per_trigger),
                           stream_raw_table(spark, base, "shop_order_items",
                                            max_files_per_trigger))
-    deltas = events.groupBy("order_id").applyInPandasWithState(
-        order_day_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        previous = table.current(before_batch=batch_id)
-        if previous is None:
-            previous = spark.createDataFrame([], DAILY_SCHEMA)
-        change = batch.groupBy("order_date").agg(F.sum("d_orders").alias("d_orders"),
-                                                 F.sum("d_cents").alias("d_cents"))
-        merged = (previous.join(change, "order_date", "full")
-                  .select("order_date",
-                          (F.coalesce("order_count", F.lit(0))
-                           + F.coalesce("d_orders", F.lit(0))).cast("long").alias("order_count"),
-                          (F.coalesce("cents", F.lit(0))
-                           + F.coalesce("d_cents", F.lit(0))).cast("long").alias("cents"))
-                  .where(F.col("order_count") != 0))
-        table.replace(merged, batch_id)
-
-    writer = (deltas.writeStream.foreachBatch(fold)
+    per_order = events.groupBy("order_id").agg(
+        F.min("row").alias("row"), F.sum("cents").alias("cents"),
+        F.count_if(F.col("row").isNull()).alias("lines"))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        log.append(batch.select("order_id", "row.order_date", "row.status", "cents", "lines",
+                                F.lit(batch_id).cast("long").alias("batch")), batch_id)
+
+    writer = (per_order.writeStream.outputMode("update").foreachBatch(append)
               .option("checkpointLocation", f"{state_root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def compact_daily_orders(spark: SparkSession, state_root: str) -> None:
+    """Fold the log of order states into a snapshot, so later reads start from it."""
+    OrderStates(spark, state_root, STATE_SCHEMA).compact()
+
+
 def daily_orders_mart(spark: SparkSession, state_root: str) -> DataFrame:
-    """The maintained daily table as the daily orders mart: every day from the
-    first to the last delivered sale, empty days zero."""
-    table = VersionedTable(spark, f"{state_root}/daily", "daily_totals")
-    daily = table.current()
-    if daily is None:
-        daily = spark.createDataFrame([], DAILY_SCHEMA)
-    days = daily.where(F.col("order_count") > 0).select(
-        "order_date", "order_count", (F.col("cents").cast("decimal(38,0)") / 100)
-        .cast("decimal(38,2)").alias("_rev"))
-    filled = fill_calendar(days, "order_date", 1, {
-        "order_count": F.lit(0).cast("long"), "_rev": F.lit(0).cast("decimal(38,2)")})
-    return filled.select(
-        F.date_format("order_date", "yyyy-MM-dd").alias("order_date"), "order_count",
-        F.col("_rev").cast("double").alias("total_revenue"),
-        F.when(F.col("order_count") > 0,
-               round_half_even(F.col("_rev").cast("double") / F.col("order_count"), 2))
-        .otherwise(F.lit(0.0)).alias("avg_order_value"),
-    ).orderBy("order_date")
+    """The daily orders mart from the newest state of every order: every day from
+    the first to the last delivered sale, empty days zero."""
+    orders = OrderStates(spark, state_root, STATE_SCHEMA).latest()
+    sold = orders.where((F.col("status") == DELIVERED) & (F.col("lines") > 0))
+    return daily_series(sold.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        (F.sum(F.col("cents").cast("decimal(20,0)")) / 100).cast("decimal(38,2)").alias("_rev")))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions import utc_date
 from orderlens.sources import stream_raw_table
-from orderlens.streaming.sinks import BatchLog, VersionedTable
+from orderlens.streaming.sinks import OrderStates, VersionedTable
 
 
 # State folder names carry the version of each stream's plan: a checkpoint
@@ -56,7 +56,7 @@ def start_order_status_current(spark: SparkSession, base: str, state_root: str,
     appends only the orders it touched to an exactly-once log, so the work
     per batch follows the batch, not the table.
     """
-    log = BatchLog(spark, f"{state_root}/updates", UPDATE_SCHEMA)
+    log = OrderStates(spark, state_root, UPDATE_SCHEMA).log
     stream = stream_raw_table(spark, base, "order_status_changes", max_files_per_trigger)
     per_order = (stream.dropDuplicates(["change_id"])
                  .groupBy("order_id")
@@ -76,41 +76,15 @@ def start_order_status_current(spark: SparkSession, base: str, state_root: str,
     return writer.start()
 
 
-def _latest_updates(spark: SparkSession, state_root: str) -> DataFrame:
-    """Newest logged state per order: the last compacted snapshot plus the
-    batches logged after it."""
-    snapshot = VersionedTable(spark, f"{state_root}/snapshot", "order_updates")
-    upto = snapshot.current_batch()
-    log = BatchLog(spark, f"{state_root}/updates", UPDATE_SCHEMA).read(after_batch=upto)
-    rows = log if upto is None else snapshot.current().unionByName(log)
-    latest = rows.groupBy("order_id").agg(
-        F.max_by(F.struct(*[c for c in UPDATE_SCHEMA.fieldNames() if c != "order_id"]),
-                 "batch").alias("_s"))
-    return latest.select("order_id", "_s.*")
-
-
 def compact_order_status(spark: SparkSession, state_root: str) -> None:
-    """Fold the update log into a snapshot, so later reads start from it.
-
-    The snapshot is labelled with the newest batch it includes; batches
-    logged later are read on top of it. Nothing is deleted.
-    """
-    log_store = BatchLog(spark, f"{state_root}/updates", UPDATE_SCHEMA).store
-    runs = log_store.latest_per_label()
-    if not runs:
-        return
-    newest = int(runs[-1].split("@", 1)[0][1:])
-    snapshot = VersionedTable(spark, f"{state_root}/snapshot", "order_updates")
-    if snapshot.current_batch() == newest:
-        return
-    snapshot.replace(_latest_updates(spark, state_root).select(*UPDATE_SCHEMA.fieldNames()),
-                     newest)
+    """Fold the update log into a snapshot, so later reads start from it."""
+    OrderStates(spark, state_root, UPDATE_SCHEMA).compact()
 
 
 def order_status_current(spark: SparkSession, state_root: str, orders: DataFrame) -> DataFrame:
     """The current-orders table: each cleaned order with the newest logged
     state of its changes (merge on read), or its cleaned status."""
-    latest = _latest_updates(spark, state_root)
+    latest = OrderStates(spark, state_root, UPDATE_SCHEMA).latest()
     return (orders.select("order_id", "customer_id", "order_date", "status")
             .join(latest, "order_id", "left")
             .select("order_id", "customer_id", "order_date",

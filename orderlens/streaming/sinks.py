@@ -9,6 +9,7 @@ is never counted twice, and nothing written earlier is deleted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.sources import TableStore
@@ -67,3 +68,32 @@ class VersionedTable:
         run = self.store.begin(batch_label(batch_id))
         run.write(self.name, df)
         run.commit(register=False)
+
+
+class OrderStates:
+    """The newest state of every order, from a stream that logs the orders each
+    micro-batch touched. ``schema`` begins with order_id and ends with batch.
+
+    Readers merge the log with the last snapshot; ``compact`` makes a new one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.schema = schema
+        self.log = BatchLog(spark, f"{root}/updates", schema)
+        self.snapshot = VersionedTable(spark, f"{root}/snapshot", "order_updates")
+
+    def latest(self) -> DataFrame:
+        upto = self.snapshot.current_batch()
+        rows = self.log.read(after_batch=upto)
+        if upto is not None:
+            rows = self.snapshot.current().unionByName(rows)
+        state = F.struct(*self.schema.fieldNames()[1:])
+        return rows.groupBy("order_id").agg(F.max_by(state, "batch").alias("_s")).select("order_id", "_s.*")
+
+    def compact(self) -> None:
+        """Fold the log into a snapshot labelled with the newest batch it
+        includes; later batches are read on top of it. Nothing is deleted."""
+        runs = self.log.store.latest_per_label()
+        newest = int(runs[-1].split("@", 1)[0][1:]) if runs else None
+        if newest != self.snapshot.current_batch():
+            self.snapshot.replace(self.latest(), newest)

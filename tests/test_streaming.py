@@ -75,6 +75,7 @@ def test_incremental_daily_stream_with_late_rows_and_restart(spark):
         os.path.join(inp, "shop_order_items.parquet"))
     orders.where(F.col("load_seq") % 2 == 1).write.parquet(os.path.join(inp, "shop_orders.parquet"))
     jobs.drain(daily.start_daily_orders_stream(spark, inp, root))
+    daily.compact_daily_orders(spark, root)
     late_half.write.mode("append").parquet(os.path.join(inp, "shop_orders.parquet"))
     items.where(F.col("item_id") % 2 == 1).write.mode("append").parquet(
         os.path.join(inp, "shop_order_items.parquet"))
