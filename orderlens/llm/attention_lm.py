@@ -2,9 +2,11 @@
 
 The counts cover all training documents. The attention model is trained in numpy
 on a bounded sample. It reads words as the means of their subwords' vectors; a
-causal self-attention over the words before gives the chances of some classes,
-and each class has probabilities for first and following subwords. A word's
-probability is that of its subwords, so words never seen before have one too.
+causal self-attention over the words before gives the chances of some classes.
+The sample tells how the corpus counts of frequent words divide among classes.
+All other words are spelled: each class has probabilities for first and following
+subwords, and a table of pairs tells which subwords follow each other, so words
+never seen before have a probability too.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from orderlens.llm.tokens import Tokens
 from orderlens.llm.words import Words, mixed, pieces, split_words
 
 TIMES = np.uint64(0xFFF)  # the low bits of an entry say how often the word stands there
+VOCABULARY = 200_000  # frequent words that the attention model knows as a whole
+DISCOUNT = 0.6  # of each frequent word's count
 CONTEXT, STRIDE = 32, 16  # words in a window, and how far windows are apart
 
 
@@ -53,7 +57,10 @@ def _pack_words(n: int):
 
 def _count_words(n: int):
     """Of one hash range, each document's known words and the sum of log10(c + 1)
-    over its words, packed by document, and the range's totals (slice n)."""
+    over its words, packed by document, and for slice n the range's totals and
+    its most frequent words. Hashes spread words evenly, so the most frequent of
+    all are among these."""
+    most = 8 + 4 * VOCABULARY // n
     def run(table: pa.Table) -> pa.Table:
         teach_ids, teach = unpack(table.filter(table["marked"]))
         other_ids, other = unpack(table.filter(pa.compute.invert(table["marked"])))
@@ -66,14 +73,18 @@ def _count_words(n: int):
         known = np.bincount(owners, times * (count > 0)[which], len(who))
         every, part = np.arange(len(who)), _by_document(who, n)
         sums = np.array([count.sum(), (count > 0).sum()])
+        often = np.lexsort((words, -count))[:most]
+        often = np.sort(often[count[often] > 0])
         return pa.Table.from_batches([
             pack(who, every, total.view(np.uint64), part), pack(who, every, known.astype(np.uint64), part, marked=True),
-            pack(np.arange(2), np.arange(2), sums.astype(np.uint64), np.array([n, n]))])
+            pack(np.arange(2), np.arange(2), sums.astype(np.uint64), np.array([n, n])),
+            pack(words.view(np.int64), often, count[often].astype(np.uint64), np.full(len(often), n), marked=True)])
     return run
 
 
 def _add_up(n: int):
-    """Sums over all ranges for each document, or for the corpus (id null)."""
+    """Sums over all ranges for each document, or for the corpus (id null) with
+    its most frequent words (total null)."""
     def run(table: pa.Table) -> pa.Table:
         return _summed(table, table["slice"][0].as_py() == n)
     return run
@@ -84,7 +95,9 @@ def _summed(table: pa.Table, corpus: bool) -> pa.Table:
     ids, sums = unpack(table.filter(pa.compute.invert(table["marked"])))
     if corpus:
         tokens, distinct = (int(sums[ids == k].sum()) for k in (0, 1))
-        return pa.table({"id": pa.array([None], pa.int64()), "known": [tokens], "total": [float(distinct)]})
+        often = np.lexsort((known_ids, -known.astype(np.int64)))[:VOCABULARY]
+        return pa.table({"id": pa.array([None, *known_ids[often]], pa.int64()), "known": [tokens, *known[often].astype(np.int64)],
+                         "total": pa.array([float(distinct)] + [None] * len(often), pa.float64())})
     who, owners = np.unique(ids, return_inverse=True)
     return pa.table({"id": who, "known": np.bincount(np.searchsorted(who, known_ids), known, len(who)).astype(np.int64),
                      "total": np.bincount(owners, sums.view(np.float64), len(who))})
@@ -108,7 +121,10 @@ class AttentionModel:
     later: np.ndarray
     stops: np.ndarray
     goes_on: np.ndarray
-    known: np.ndarray  # hashes of words that the training texts repeat
+    pairs: np.ndarray  # subwords that follow each other within words, as one number, ascending
+    follows: np.ndarray  # log probability of the pair's second after its first
+    single: np.ndarray  # log probability that the class decides on what follows a subword
+    known: np.ndarray  # hashes of the corpus's frequent words, ascending
     usual: np.ndarray  # their log probabilities in each class
     end: np.ndarray  # that of the end of a text
     rare: float  # log probability that a word is spelled instead
@@ -134,13 +150,27 @@ def _word_means(ids: np.ndarray, bounds: np.ndarray, vectors: np.ndarray) -> np.
     return np.add.reduceat(vectors[ids], bounds[:-1], 0) / np.diff(bounds)[:, None].astype(np.float32)
 
 
+def _pairs(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The subwords ``at`` some places and those before them, as one number."""
+    return ids[at - 1].astype(np.int64) << 32 | ids[at].astype(np.int64)
+
+
 def _word_chances(hashes: np.ndarray, ids: np.ndarray, bounds: np.ndarray, model: AttentionModel) -> np.ndarray:
     """Log probability of each word in each class: as a whole or spelled."""
     if len(bounds) < 2:
         return np.empty((0, model.first.shape[1]))
-    head, last = ids[bounds[:-1]], ids[bounds[1:] - 1]
-    inner = np.add.reduceat(model.later[ids] + model.goes_on[ids, None], bounds[:-1], 0)
-    out = model.rare + inner - model.later[head] + model.first[head] + (model.stops - model.goes_on)[last, None]
+    head = np.zeros(len(ids), bool)
+    head[bounds[:-1]] = True
+    part, inner = np.where(head[:, None], model.first[ids], model.later[ids]), np.flatnonzero(~head)
+    part[inner] += model.single[ids[inner - 1], None]
+    pair = _pairs(ids, inner)
+    at = np.minimum(np.searchsorted(model.pairs, pair), max(len(model.pairs) - 1, 0))
+    met = np.flatnonzero(model.pairs[at] == pair) if len(model.pairs) else np.empty(0, np.int64)
+    part[inner[met]] = np.logaddexp(part[inner[met]], model.follows[at[met], None])
+    end = np.zeros(len(ids), bool)
+    end[bounds[1:] - 1] = True
+    part += np.where(end, model.stops[ids], model.goes_on[ids])[:, None]
+    out = model.rare + np.add.reduceat(part, bounds[:-1], 0)
     at = np.minimum(np.searchsorted(model.known, hashes), max(len(model.known) - 1, 0))
     found = np.flatnonzero(model.known[at] == hashes) if len(model.known) else np.empty(0, np.int64)
     out[found] = np.logaddexp(out[found], model.usual[at[found]])
@@ -160,53 +190,64 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(-1, keepdims=True)
 
 
-def train_model(texts: list[str], tokens: Tokens, classes: int = 16, width: int = 16, steps: int = 300,
-                batch: int = 64, seed: int = 0) -> AttentionModel:
-    """Train on some texts. Classes begin as groups of similar windows. Then
-    steps alternate: subword chances follow each class's share of the words, and
-    Adam moves the attention towards these shares."""
+def train_model(texts: list[str], tokens: Tokens, known: np.ndarray, counts: np.ndarray, total: int,
+                classes: int = 16, width: int = 16, steps: int = 300, batch: int = 64, seed: int = 0) -> AttentionModel:
+    """Train on some texts, given hashes (ascending) and counts of the frequent
+    words of a corpus of ``total`` words. Classes begin as groups of similar
+    windows, from which each class gets its chances of words and subwords. Then
+    Adam moves the attention towards the classes that foretell the next word."""
     rng = np.random.default_rng(seed)
     n = len(tokens.sizes)
     words = split_words(pa.array(texts, pa.string()))
-    ids, bounds = tokens.encode_words(words, np.arange(len(words.starts)))
-    reads, follows = _sequences(words)
+    kinds, one, which = np.unique(words.hashes(lower=True) & ~TIMES, return_index=True, return_inverse=True)
+    ids, bounds = tokens.encode_words(words, one)
+    reads, follows = (np.where(x >= 0, np.append(which, 0)[x], x) for x in _sequences(words))
     sizes = np.diff(bounds)
     f32 = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
+    place = np.minimum(np.searchsorted(known, kinds), max(len(known) - 1, 0))
+    frequent = known[place] == kinds if len(known) else np.zeros(len(kinds), bool)
+    counts = counts - DISCOUNT  # what is taken off makes room for words never seen
+    rare = (total - counts.sum() + 1) / (total + 2)
+    # Frequent words say less about spelling, and each word says it once.
+    weight = np.where(frequent, 0.05, 1.0)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    head, end = np.zeros(len(ids), bool), np.zeros(len(ids), bool)
+    head[bounds[:-1]], end[bounds[1:] - 1] = True, True
+    whole, ends = np.bincount(ids, weight[owner], n), np.bincount(ids[end], weight, n)
+    usual_end = (ends.sum() + 1) / (whole.sum() + 2)
+    stop = (ends + usual_end) / (whole + 1)
+    inner = np.flatnonzero(~head)
+    pairs, pair = np.unique(_pairs(ids, inner), return_inverse=True)
+    met, before = np.bincount(pair, weight[owner[inner]], len(pairs)), pairs >> 32
+    after, different = np.bincount(before, met, n), np.bincount(before, minlength=n)
     model = AttentionModel(
         (rng.standard_normal((n + 1, width)) * 0.5).astype(np.float32), f32(width, width), f32(width, width), f32(width, width),
         np.zeros(CONTEXT, np.float32), f32(width, classes), f32(width, classes), np.zeros(classes, np.float32),
-        np.empty((n + 1, classes)), np.empty((n + 1, classes)), np.empty(n), np.empty(n),
-        np.empty(0, np.uint64), np.empty((0, classes)), np.zeros(classes), 0.0)
-    hashes = words.hashes(lower=True)
-    kinds, kind, times = np.unique(hashes, return_inverse=True, return_counts=True)
-    once = times[kind] == 1
-    rare = (once.sum() + 1) / (len(hashes) + 2)
-    model.known, model.rare = kinds[times > 1], np.log(rare)
-    whole, ends = np.bincount(ids, minlength=n), np.bincount(ids[bounds[1:] - 1], minlength=n)
-    stop = (ends + 0.5) / (whole + 1)
-    model.stops, model.goes_on = np.log(stop), np.log(1 - stop)
-    is_head = np.zeros(len(ids), bool)
-    is_head[bounds[:-1]] = True
-    owner = np.repeat(np.arange(len(sizes)), sizes)
+        np.empty((n + 1, classes), np.float32), np.empty((n + 1, classes), np.float32), np.log(stop), np.log(1 - stop),
+        pairs, np.log(met / (after + different)[before]), np.log((different + 1e-9) / (after + different + 1e-9)),
+        known, np.empty((len(known), classes), np.float32), np.zeros(classes), np.log(rare))
 
     def set_chances(share: np.ndarray) -> None:
         """From each class's share of what follows at each place."""
-        of_word = np.zeros((len(sizes), classes))
-        of_word[follows[follows >= 0]] = share[follows >= 0]
-        usual = np.stack([np.bincount(kind, of, len(kinds))[times > 1] for of in of_word.T], 1) + 1e-3
-        end = share[follows == -1].sum(0) + 1e-3
-        total = np.log((usual.sum(0) + end) / (1 - rare))
-        model.usual, model.end = np.log(usual) - total, np.log(end) - total
-        of_word[~once] *= 0.05  # words that are known as a whole say less about spelling
-        for k in range(classes):
-            first = np.bincount(ids[is_head], of_word[owner[is_head], k], n + 1)
-            later = np.bincount(ids[~is_head], of_word[owner[~is_head], k], n + 1)
-            every = np.bincount(ids, minlength=n + 1) / max(len(ids), 1) + 1 / n
-            for counts, out in ((first, model.first), (later, model.later)):
-                out[:, k] = np.log((counts + every) / (counts.sum() + every.sum()))
+        is_word = follows >= 0
+        of_kind = np.stack([np.bincount(follows[is_word], of, len(kinds)) for of in share[is_word].T], 1).astype(np.float64)
+        # Each word's count is divided as the sample divides the word, or all
+        # words where it has none of this one.
+        usual = np.zeros((len(known), classes)) + 0.5 * (share.sum(0) + 1) / (len(share) + classes)
+        usual[place[frequent]] += of_kind[frequent]
+        usual *= (counts / usual.sum(1))[:, None]
+        last = (share[~is_word].sum(0) + 1e-3) * max(total, 1) / max(len(which), 1)  # on the corpus's scale
+        every = np.log((usual.sum(0) + last) / (1 - rare))
+        model.usual[...], model.end = np.log(usual) - every, np.log(last) - every
+        of_kind *= (weight / of_kind.sum(1))[:, None]
+        usual = np.bincount(ids, weight[owner], n + 1) / max(whole.sum(), 1) + 1 / n
+        for where, out in ((head, model.first), (~head, model.later)):
+            for k in range(classes):
+                times = np.bincount(ids[where], of_kind[owner[where], k], n + 1)
+                out[:, k] = np.log((times + usual) / (times.sum() + usual.sum()))
 
     def place_chances() -> np.ndarray:
-        return np.where(follows[:, None] >= 0, _word_chances(hashes, ids, bounds, model)[follows] if len(sizes) else 0, model.end)
+        return np.where(follows[:, None] >= 0, _word_chances(kinds, ids, bounds, model)[follows] if len(sizes) else 0, model.end)
 
     group = np.arange(len(follows)) // CONTEXT
     share = np.repeat(rng.dirichlet(np.full(classes, 0.3), group[-1] + 1 if len(group) else 0), CONTEXT, 0)[:len(follows)]
@@ -261,7 +302,7 @@ def _score(model: AttentionModel, ranks_path: str):
         tokens = Tokens(ranks_path)
         for batch in pieces(batches, "text"):
             words = split_words(batch["text"])
-            kinds, one, which = np.unique(words.hashes(lower=True), return_index=True, return_inverse=True)
+            kinds, one, which = np.unique(words.hashes(lower=True) & ~TIMES, return_index=True, return_inverse=True)
             ids, bounds = tokens.encode_words(words, one)
             means = np.concatenate([_word_means(ids, bounds, model.vectors), model.vectors[-1:]])
             chances = np.concatenate([_word_chances(kinds, ids, bounds, model), model.end[None, :]]).astype(np.float32)
@@ -290,15 +331,15 @@ def _score(model: AttentionModel, ranks_path: str):
     return run
 
 
-def score_texts(docs: DataFrame, ranks_path: str, sample: int = 500, id_col: str = "doc_id", text_col: str = "text",
+def score_texts(docs: DataFrame, ranks_path: str, sample: int = 1000, id_col: str = "doc_id", text_col: str = "text",
                 held_out_col: str = "held_out") -> DataFrame:
     """One row per document: its id, held_out, n_tokens (words and one end),
     n_known (those that training documents hold), train_tokens, base_score and
     score, the log10 probabilities by counts and by the model.
 
-    Documents with ``held_out_col`` teach neither. The counts are those of all
-    others; the attention model is trained on the ``sample`` of them whose ids
-    have the smallest hashes. A null text counts as empty and null as not held
+    Documents with ``held_out_col`` teach neither. The counts, which the model
+    uses too, are those of all others; its attention is trained on the ``sample``
+    of them whose ids have the smallest hashes. A null text counts as empty and null as not held
     out. Rows that share an id, or have none, are documents of their own. Other
     columns are ignored.
     """
@@ -310,15 +351,19 @@ def score_texts(docs: DataFrame, ranks_path: str, sample: int = 500, id_col: str
                        .groupBy("slice").applyInArrow(_add_up(n), "id long, known long, total double"))
     chosen = (keyed.where("NOT held_out").select("_row").orderBy(F.xxhash64("_row"), "_row").limit(sample))
     texts = [r[0] for r in keyed.join(F.broadcast(chosen), "_row").select("_row", "text").orderBy("_row").select("text").collect()]
-    model = train_model(texts, Tokens(ranks_path))
+    words, distinct = next(((r["known"], r["total"]) for r in sums.where("id IS NULL").collect()), (0, 0.0))
+    frequent = sums.where("total IS NULL").select("id", "known").toPandas()  # VOCABULARY rows at most
+    known, counts = frequent["id"].to_numpy(np.int64).view(np.uint64), frequent["known"].to_numpy(np.int64)
+    order = np.argsort(known)
+    model = train_model(texts, Tokens(ranks_path), known[order], counts[order], words)
     scores = keyed.select("_row", "text").mapInArrow(_score(model, ranks_path), "_row long, n_tokens long, score double")
 
     ends = keyed.agg(F.count_if(~F.col("held_out"))).first()[0]  # each training text's end is a token as well
-    words, distinct = next(((r["known"], r["total"]) for r in sums.where("id IS NULL").collect()), (0, 0.0))
     train, kinds = words + ends, distinct + (ends > 0)
     base = (F.coalesce("total", F.lit(0.0)) + F.log10(F.lit(float(ends + 1)))
             - F.col("n_tokens") * F.log10(F.lit(float(train + kinds + 1))))
-    return (keyed.select("_row", "_id", "held_out").join(scores, "_row").join(sums.withColumnRenamed("id", "_row"), "_row", "left")
+    own = sums.where("total IS NOT NULL").withColumnRenamed("id", "_row")
+    return (keyed.select("_row", "_id", "held_out").join(scores, "_row").join(own, "_row", "left")
             .select(F.col("_id").alias(id_col), "held_out", "n_tokens",
                     (F.coalesce("known", F.lit(0)) + int(ends > 0)).cast("long").alias("n_known"),
                     F.lit(train).cast("long").alias("train_tokens"), base.alias("base_score"), "score"))
