@@ -32,9 +32,9 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that share 85 % of their 4-word shingles, keep the first."""
+    """Of documents that share 80 % of their 5-word shingles, keep the first."""
     keyed = with_row_id(docs, "doc_id")
-    first = similar_documents(keyed, size=4, percent=85, id_col="_row").where("_row = component_id").select("_row")
+    first = similar_documents(keyed, size=5, percent=80, id_col="_row").where("_row = component_id").select("_row")
     return keyed.join(first, "_row", "left_semi").select(*docs.columns)
 
 

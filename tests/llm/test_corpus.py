@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_one_of_similar
 from orderlens.llm.chat_repair import repair_conversations
 from orderlens.llm.divergence import judge_quality
 from orderlens.llm.embedding_dedup import near_duplicate_vectors
@@ -77,6 +78,18 @@ def test_similar_documents_form_groups(docs, empty):
     assert similar_documents(empty).count() == 0
 
 
+def test_pipeline_keeps_one_of_texts_that_share_four_fifths(spark):
+    """Two changed words of 100 leave 86 of 106 5-word shingles, but only 89 of
+    105 4-word ones; with three, 81 of 111 are left."""
+    text = [f"w{i}" for i in range(100)]
+    near, far = [*text], [*text]
+    near[30] = near[50] = "x"
+    far[20] = far[60] = far[80] = "y"
+    rows = [(i, " ".join(t)) for i, t in enumerate((text, near, far))]
+    kept = keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
 def test_vectors_link_by_cosine(spark):
     rng = np.random.default_rng(1)
     base = rng.standard_normal((60, 16))
