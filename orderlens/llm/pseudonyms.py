@@ -17,7 +17,8 @@ EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,
 IPV4 = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 DATE = r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4})(?!\d)"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+#: Groups of digits that may hold cards; an address or a date is no part of them.
+CARD = rf"(?<!\d)\d(?:(?:[ -](?!{EMAIL}|{IPV4}|{DATE}))?\d){{12,}}+"
 SECRET = r"(?i:token|password|passwd|secret|api[_-]?key)\s*[=:]\s*[\"'][^\"'\s]{6,}[\"']"
 ANY = "|".join((SECRET, EMAIL, IPV4, DATE, PHONE, CARD))
 FIRST_DAY, DAYS = "1900-01-01", 270  # dates are permuted among 270 * 270 days from the first
@@ -85,7 +86,35 @@ def _card(value: Column, key: str) -> Column:
         return _bound(F.concat(payload, check.cast("string")), lambda d: _refilled(value, d))
     digits = _digits(value)
     payload = F.substr(digits, F.lit(1), F.length(digits) - 1)
-    return F.when(_luhn_sum(digits) % 10 == 0, _bound(scrambled(payload, key), renew)).otherwise(value)
+    return _bound(scrambled(payload, key), renew)
+
+
+def _cards(value: Column, key: str) -> Column:
+    """``value`` with its cards replaced, and their number. A card is a run of
+    whole groups with 13 to 19 digits and a right check digit. Other numbers may
+    stand beside it, so of all choices the one that covers most digits counts,
+    where the usual 16 digits go before up to 19 that have a right one by chance."""
+    def renew(groups):
+        size = F.size(groups)
+
+        def before(after, i):
+            """The best for the groups from i on, ahead of those for later ones."""
+            run = lambda k: F.array_join(F.slice(groups, i + 1, k), "")
+            is_card = lambda k: _bound(_digits(run(k)), lambda d: F.length(d).between(13, 19) & (_luhn_sum(d) % 10 == 0))
+
+            def taken(k):
+                digits, rest = F.length(_digits(run(k))), F.get(after, k - 1)
+                weight = F.when(digits == 16, 20).otherwise(digits)
+                return F.struct((rest["covered"] + weight).alias("covered"), digits.alias("first"),
+                                (rest["n"] + 1).alias("n"), F.concat(_card(run(k), key), rest["text"]).alias("text"))
+            left = F.struct(after[0]["covered"].alias("covered"), F.lit(0).alias("first"), after[0]["n"].alias("n"),
+                            F.concat(F.get(groups, i), after[0]["text"]).alias("text"))
+            cards = F.transform(F.filter(F.sequence(F.lit(1), F.least(size - i, F.lit(19))), is_card), taken)
+            return F.slice(F.concat(F.array(F.array_max(F.concat(F.array(left), cards))), after), 1, 19)
+        end = F.array(F.struct(F.lit(0).alias("covered"), F.lit(0).alias("first"), F.lit(0).alias("n"), F.lit("").alias("text")))
+        return F.aggregate(F.sequence(size - 1, F.lit(0), F.lit(-1)), end, before)[0]
+    return _bound(F.regexp_extract_all(value, F.lit(r"(\d+[ -]?)"), F.lit(1)), lambda groups: _bound(
+        renew(groups), lambda best: F.struct(best["text"].alias("text"), best["n"].alias("n"))))
 
 
 def _ipv4(value: Column, key: str) -> Column:
@@ -132,11 +161,14 @@ def _secret(value: Column, key: str) -> Column:
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that ANY has found, or the value itself if it
-    isn't valid: a wrong check digit, an octet over 255, no such day."""
+    isn't valid: a wrong check digit, an octet over 255, no such day. Beside it
+    stands how many values changed, as digits may hold several cards."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
-    return (F.when(whole(SECRET), _secret(value, key)).when(whole(EMAIL), _email(value, key))
-            .when(whole(IPV4), _ipv4(value, key)).when(whole(DATE), _date(value, key))
-            .when(whole(PHONE), _phone(value, key)).otherwise(_card(value, key)))
+    single = (F.when(whole(SECRET), _secret(value, key)).when(whole(EMAIL), _email(value, key))
+              .when(whole(IPV4), _ipv4(value, key)).when(whole(DATE), _date(value, key))
+              .when(whole(PHONE), _phone(value, key)))
+    return _bound(single, lambda new: F.when(new.isNull(), _cards(value, key)).otherwise(
+        F.struct(new.alias("text"), (new != value).cast("int").alias("n"))))
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", out_count: str = "n_pseudonyms") -> DataFrame:
@@ -152,8 +184,8 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", out_count: s
     def rebuilt(old):
         new = F.transform(old, lambda v: pseudonym(v, key))
         join = lambda n: F.struct(
-            F.array_join(F.zip_with(F.split(text, ANY, -1), n, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "").alias("text"),
-            F.size(F.filter(F.zip_with(old, n, lambda a, b: a != b), lambda x: x)).alias("n"))
+            F.array_join(F.zip_with(F.split(text, ANY, -1), n, lambda a, b: F.concat(a, F.coalesce(b["text"], F.lit("")))), "").alias("text"),
+            F.aggregate(n, F.lit(0), lambda a, x: a + x["n"]).alias("n"))
         return F.when(F.size(old) > 0, _bound(new, join))
 
     # Most texts hold neither a digit nor an address and need no closer look.

@@ -153,6 +153,21 @@ def test_pseudonyms_keep_the_format(spark):
     assert (got[3].text, got[3].n_pseudonyms, got[4].text) == (None, 0, "plain")
 
 
+def test_cards_beside_other_numbers(spark):
+    # Invented data: test card numbers, documentation addresses, no real person.
+    card = r"4111[ -]?1111[ -]?1111[ -]?1111"
+    texts = ["4111 1111 1111 1111 12/27", "4111111111111111 737", "4111111111111111 3 times", "no 12 4111 1111 1111 1111",
+             "7 4111-1111-1111-1111 8 9", "4111111111111111 192.0.2.1", "4111111111111111 2023-02-03", "4111111111111111 12@example.com",
+             "4111 1111 1111 1111 5500 0000 0000 0004", "1 2 3 " * 3000 + "4111111111111111"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in pseudonymise(rows, "key").collect()}
+    for i, text in enumerate(texts):
+        assert not re.search(card, got[i].text) and len(got[i].text) >= len(text) - 6
+    assert [got[i].n_pseudonyms for i in range(9)] == [1, 1, 1, 1, 1, 2, 2, 2, 2]
+    assert got[0].text.endswith(" 12/27") and got[1].text.endswith(" 737") and got[2].text.endswith(" 3 times")
+    assert not any(x in got[i].text for i, x in ((5, "192.0.2.1"), (6, "2023-02-03"), (7, " 12@"), (8, "5500 0000")))
+
+
 def test_quality_counts(docs, empty):
     got = {r.doc_id: r for r in judge_quality(docs.where("doc_id <> 3")).collect()}
     assert (got[12].n_words, got[12].n_repeat_words, got[12].base_failed, got[12].kept) == (60, 60, True, False)
