@@ -18,6 +18,9 @@ from orderlens.llm.words import Words, span_hashes, split_words
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space that isn't ASCII; a text that holds some is encoded as a whole.
 WIDE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+#: The token between texts, whose id follows those of the rank file. A text that
+#: holds it is encoded as a whole too.
+ADDED = "<|endoftext|>"
 
 
 class Tokens:
@@ -26,12 +29,14 @@ class Tokens:
     def __init__(self, ranks_path: str):
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks,
+                                          special_tokens={ADDED: max(ranks.values()) + 1})
         self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.sizes[list(ranks.values())] = [len(token) for token in ranks]
 
-    def _encode(self, text: bytes) -> np.ndarray:
-        return np.array(self.encoding.encode_ordinary(text.decode("utf-8", "replace")), np.uint32)
+    def _encode(self, text: bytes, added: bool = False) -> np.ndarray:
+        text = text.decode("utf-8", "replace")
+        return np.array(self.encoding.encode(text, allowed_special="all") if added else self.encoding.encode_ordinary(text), np.uint32)
 
     def _distinct(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of some spans, one after the other, and where each span's begin.
@@ -77,16 +82,17 @@ class Tokens:
         flat = ids[np.repeat(bounds[which] - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
         edges = np.append(0, ends)[words.bounds]
 
-        # White space after the last word, and texts with other white space.
+        # White space after the last word, and texts with other white space or the added token.
         last = np.where(words.counts > 0, words.ends[words.bounds[1:] - 1] if len(words.ends) else 0, offsets[:-1])
-        whole = pa.compute.match_substring_regex(texts, WIDE_SPACE).to_numpy(zero_copy_only=False)
+        added = pa.compute.match_substring(texts, ADDED).to_numpy(zero_copy_only=False)
+        whole = added | pa.compute.match_substring_regex(texts, WIDE_SPACE).to_numpy(zero_copy_only=False)
         special = np.flatnonzero(whole | (last < offsets[1:]))
         if not len(special):
             return flat, edges
         parts, lengths, done = [], np.diff(edges), 0
         for t in special:
             parts.append(flat[edges[done]:edges[t] if whole[t] else edges[t + 1]])
-            own = self._encode(words.data[offsets[t] if whole[t] else last[t]:offsets[t + 1]].tobytes())
+            own = self._encode(words.data[offsets[t] if whole[t] else last[t]:offsets[t + 1]].tobytes(), added[t])
             parts.append(own)
             lengths[t] = len(own) + (0 if whole[t] else lengths[t])
             done = t + 1

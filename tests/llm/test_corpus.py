@@ -108,7 +108,8 @@ def test_vectors_link_by_cosine(spark):
 
 def test_token_ids_are_the_tokenizers(docs):
     own, other = Tokens(RANKS), Tokenizer.from_file(os.path.join(VOCABULARIES, "byte_bpe_50k.json"))
-    texts = [r.text for r in docs.collect()] + ["  a  b\n\n c ", "don't 's\t\tq", "x 　 y", "日本 語", "é  "]
+    texts = [r.text for r in docs.collect()] + ["  a  b\n\n c ", "don't 's\t\tq", "x 　 y", "日本 語", "é  ",
+                                              "one<|endoftext|>two  <|endoftext|>\n", "<|endoftext|>", "<|endoftext"]
     ids, bounds = own.encode(pa.array(texts))
     for i, text in enumerate(texts):
         assert ids[bounds[i]:bounds[i + 1]].tolist() == other.encode(text or "", add_special_tokens=False).ids
