@@ -1,10 +1,11 @@
 """Likelihood of texts by word counts and by a causal attention model.
 
-The counts cover all training documents. The attention model is trained in numpy
-on a bounded sample. It reads words as the means of their subwords' vectors; a
-causal self-attention over the words before gives the chances of some classes.
-The sample tells how the corpus counts of frequent words divide among classes.
-All other words are spelled: each class has probabilities for first and following
+The counts cover all words of all training documents; each document gets those of
+its own words. The attention model is trained in numpy on a bounded sample. It reads
+words as the means of their subwords' vectors; a causal self-attention over the words
+before gives the chances of some classes. The sample tells how the corpus counts of
+its words divide among classes; those of other words divide as all words do.
+Any word can also be spelled: each class has probabilities for first and following
 subwords, and a table of pairs tells which subwords follow each other, so words
 never seen before have a probability too.
 """
@@ -19,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.rows import materialise, parallelism, with_row_id
-from orderlens.llm.slices import PACKED, pack, slice_of, unpack
+from orderlens.llm.slices import PACKED, by_id, pack, slice_of, unpack
 from orderlens.llm.tokens import Tokens
 from orderlens.llm.words import Words, mixed, pieces, split_words
 
 TIMES = np.uint64(0xFFF)  # the low bits of an entry say how often the word stands there
-VOCABULARY = 200_000  # frequent words that the attention model knows as a whole
-DISCOUNT = 0.6  # of each frequent word's count
+COUNT = 5  # bytes of a word's count
+DISCOUNT = 0.6  # of each word's count
 CONTEXT, STRIDE = 32, 16  # words in a window, and how far windows are apart
 
 
@@ -33,21 +34,24 @@ def _by_document(ids: np.ndarray, n: int) -> np.ndarray:
     return slice_of(mixed(ids.astype(np.uint64)), n)
 
 
+def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct words as (text, hash), sorted, and how often they stand there."""
+    hashes, owners = words.hashes(lower=True) & ~TIMES, words.owners()
+    order = np.lexsort((hashes, owners))
+    hashes, owners = hashes[order], owners[order]
+    edge = np.flatnonzero((np.diff(owners, prepend=-1) != 0) | (np.diff(hashes, prepend=np.uint64(1)) != 0))
+    return owners[edge], hashes[edge], np.diff(edge, append=len(hashes))
+
+
 def _pack_words(n: int):
     """Each document's distinct words by hash range, marked if it teaches."""
     def run(batches):
         for batch in pieces(batches, "text"):
-            words, ids = split_words(batch["text"]), batch["_row"].to_numpy()
-            hashes, owners = words.hashes(lower=True) & ~TIMES, words.owners()
-            order = np.lexsort((hashes, owners))
-            hashes, owners = hashes[order], owners[order]
-            edge = np.flatnonzero((np.diff(owners, prepend=-1) != 0) | (np.diff(hashes, prepend=np.uint64(1)) != 0))
-            times = np.diff(edge, append=len(hashes))
+            ids, (owners, hashes, times) = batch["_row"].to_numpy(), _distinct(split_words(batch["text"]))
             copies = -(-times // 4096)  # a count over 4096 takes several entries
             part = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
             each = np.minimum(np.repeat(times, copies) - part * 4096, 4096)
-            at = np.repeat(edge, copies)
-            entries, owners = hashes[at] | (each - 1).astype(np.uint64), owners[at]
+            entries, owners = np.repeat(hashes, copies) | (each - 1).astype(np.uint64), np.repeat(owners, copies)
             teaches = ~batch["held_out"].to_numpy(zero_copy_only=False).astype(bool)[owners]
             for mark in (True, False):
                 if (mine := teaches == mark).any():
@@ -56,53 +60,36 @@ def _pack_words(n: int):
 
 
 def _count_words(n: int):
-    """Of one hash range, each document's known words and the sum of log10(c + 1)
-    over its words, packed by document, and for slice n the range's totals and
-    its most frequent words. Hashes spread words evenly, so the most frequent of
-    all are among these."""
-    most = 8 + 4 * VOCABULARY // n
+    """Of one hash range, the corpus counts of each document's words in the order
+    of their hashes, packed by document, and for slice n the range's totals."""
     def run(table: pa.Table) -> pa.Table:
         teach_ids, teach = unpack(table.filter(table["marked"]))
         other_ids, other = unpack(table.filter(pa.compute.invert(table["marked"])))
-        entries = np.append(teach, other)
-        times = (entries & TIMES).astype(np.int64) + 1
-        words, which = np.unique(entries & ~TIMES, return_inverse=True)
-        count = np.bincount(which[:len(teach)], times[:len(teach)], len(words))
+        words, which = np.unique(np.append(teach, other) & ~TIMES, return_inverse=True)
+        count = np.bincount(which[:len(teach)], (teach & TIMES).astype(np.int64) + 1, len(words)).astype(np.uint64)
         who, owners = np.unique(np.append(teach_ids, other_ids), return_inverse=True)
-        total = np.bincount(owners, times * np.log10(count + 1)[which], len(who))
-        known = np.bincount(owners, times * (count > 0)[which], len(who))
-        every, part = np.arange(len(who)), _by_document(who, n)
-        sums = np.array([count.sum(), (count > 0).sum()])
-        often = np.lexsort((words, -count))[:most]
-        often = np.sort(often[count[often] > 0])
-        return pa.Table.from_batches([
-            pack(who, every, total.view(np.uint64), part), pack(who, every, known.astype(np.uint64), part, marked=True),
-            pack(np.arange(2), np.arange(2), sums.astype(np.uint64), np.array([n, n])),
-            pack(words.view(np.int64), often, count[often].astype(np.uint64), np.full(len(often), n), marked=True)])
+        order = np.lexsort((which, owners))
+        owners, which = owners[order], which[order]
+        new = (np.diff(owners, prepend=-1) != 0) | (np.diff(which, prepend=-1) != 0)
+        owners, which = owners[new], which[new]
+        sums = np.array([count.sum(), (count > 0).sum()], np.uint64)
+        out = pa.Table.from_batches([pack(who, owners, count[which], _by_document(who, n)[owners], width=COUNT),
+                                     pack(np.arange(2), np.arange(2), sums, np.array([n, n]), width=COUNT)])
+        return out.append_column("range", pa.array(np.full(len(out), table["slice"][0].as_py())))
     return run
 
 
-def _add_up(n: int):
-    """Sums over all ranges for each document, or for the corpus (id null) with
-    its most frequent words (total null)."""
+def _counts_by_document(n: int):
+    """Each document's counts over all ranges, or the corpus's number of words
+    and of distinct ones (id null)."""
     def run(table: pa.Table) -> pa.Table:
-        return _summed(table, table["slice"][0].as_py() == n)
+        ids, counts = unpack(table.sort_by("range"), COUNT)
+        if table["slice"][0].as_py() == n:
+            return pa.table({"id": pa.array([None], pa.int64()), "counts": [[int(counts[ids == k].sum()) for k in (0, 1)]]})
+        return pa.table(dict(zip(("id", "counts"), by_id(ids, counts))))
     return run
 
 
-def _summed(table: pa.Table, corpus: bool) -> pa.Table:
-    known_ids, known = unpack(table.filter(table["marked"]))
-    ids, sums = unpack(table.filter(pa.compute.invert(table["marked"])))
-    if corpus:
-        tokens, distinct = (int(sums[ids == k].sum()) for k in (0, 1))
-        often = np.lexsort((known_ids, -known.astype(np.int64)))[:VOCABULARY]
-        return pa.table({"id": pa.array([None, *known_ids[often]], pa.int64()), "known": [tokens, *known[often].astype(np.int64)],
-                         "total": pa.array([float(distinct)] + [None] * len(often), pa.float64())})
-    who, owners = np.unique(ids, return_inverse=True)
-    return pa.table({"id": who, "known": np.bincount(np.searchsorted(who, known_ids), known, len(who)).astype(np.int64),
-                     "total": np.bincount(owners, sums.view(np.float64), len(who))})
-
-
 @dataclass
 class AttentionModel:
     """Weights of the model. ``first`` and ``later`` hold a log probability for
@@ -124,8 +111,9 @@ class AttentionModel:
     pairs: np.ndarray  # subwords that follow each other within words, as one number, ascending
     follows: np.ndarray  # log probability of the pair's second after its first
     single: np.ndarray  # log probability that the class decides on what follows a subword
-    known: np.ndarray  # hashes of the corpus's frequent words, ascending
+    known: np.ndarray  # hashes of the sample's words, ascending
     usual: np.ndarray  # their log probabilities in each class
+    other: np.ndarray  # what the log of another word's count gains in each class
     end: np.ndarray  # that of the end of a text
     rare: float  # log probability that a word is spelled instead
 
@@ -155,8 +143,9 @@ def _pairs(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
     return ids[at - 1].astype(np.int64) << 32 | ids[at].astype(np.int64)
 
 
-def _word_chances(hashes: np.ndarray, ids: np.ndarray, bounds: np.ndarray, model: AttentionModel) -> np.ndarray:
-    """Log probability of each word in each class: as a whole or spelled."""
+def _word_chances(hashes: np.ndarray, counts: np.ndarray, ids: np.ndarray, bounds: np.ndarray, model: AttentionModel) -> np.ndarray:
+    """Log probability of each word in each class: as a whole, if the corpus
+    counts it, or spelled."""
     if len(bounds) < 2:
         return np.empty((0, model.first.shape[1]))
     head = np.zeros(len(ids), bool)
@@ -172,8 +161,10 @@ def _word_chances(hashes: np.ndarray, ids: np.ndarray, bounds: np.ndarray, model
     part += np.where(end, model.stops[ids], model.goes_on[ids])[:, None]
     out = model.rare + np.add.reduceat(part, bounds[:-1], 0)
     at = np.minimum(np.searchsorted(model.known, hashes), max(len(model.known) - 1, 0))
-    found = np.flatnonzero(model.known[at] == hashes) if len(model.known) else np.empty(0, np.int64)
+    found = model.known[at] == hashes if len(model.known) else np.zeros(len(hashes), bool)
     out[found] = np.logaddexp(out[found], model.usual[at[found]])
+    others = ~found & (counts > 0)
+    out[others] = np.logaddexp(out[others], np.log(counts[others] - DISCOUNT)[:, None] + model.other)
     return out
 
 
@@ -190,10 +181,17 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(-1, keepdims=True)
 
 
-def train_model(texts: list[str], tokens: Tokens, known: np.ndarray, counts: np.ndarray, total: int,
+def _counts_of(kinds: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The count of each of ``kinds``, given those of all texts' distinct words."""
+    out = np.zeros(len(kinds), np.int64)
+    out[np.searchsorted(kinds, hashes)] = counts
+    return out
+
+
+def train_model(texts: list[str], tokens: Tokens, counts: np.ndarray, total: int, distinct: int,
                 classes: int = 16, width: int = 16, steps: int = 300, batch: int = 64, seed: int = 0) -> AttentionModel:
-    """Train on some texts, given hashes (ascending) and counts of the frequent
-    words of a corpus of ``total`` words. Classes begin as groups of similar
+    """Train on some texts of a corpus of ``total`` words, ``distinct`` of them
+    different, given the corpus counts of each text's distinct words. Classes begin as groups of similar
     windows, from which each class gets its chances of words and subwords. Then
     Adam moves the attention towards the classes that foretell the next word."""
     rng = np.random.default_rng(seed)
@@ -204,12 +202,11 @@ def train_model(texts: list[str], tokens: Tokens, known: np.ndarray, counts: np.
     reads, follows = (np.where(x >= 0, np.append(which, 0)[x], x) for x in _sequences(words))
     sizes = np.diff(bounds)
     f32 = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
-    place = np.minimum(np.searchsorted(known, kinds), max(len(known) - 1, 0))
-    frequent = known[place] == kinds if len(known) else np.zeros(len(kinds), bool)
-    counts = counts - DISCOUNT  # what is taken off makes room for words never seen
-    rare = (total - counts.sum() + 1) / (total + 2)
-    # Frequent words say less about spelling, and each word says it once.
-    weight = np.where(frequent, 0.05, 1.0)
+    counts = _counts_of(kinds, _distinct(words)[1], counts)
+    left = counts - DISCOUNT  # what is taken off makes room for words never seen
+    rare = (DISCOUNT * distinct + 1) / (total + 2)
+    # Words never seen are spelled like rare ones, and each word says it once.
+    weight = np.where(counts > 2, 0.05, 1.0)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     head, end = np.zeros(len(ids), bool), np.zeros(len(ids), bool)
     head[bounds[:-1]], end[bounds[1:] - 1] = True, True
@@ -225,7 +222,7 @@ def train_model(texts: list[str], tokens: Tokens, known: np.ndarray, counts: np.
         np.zeros(CONTEXT, np.float32), f32(width, classes), f32(width, classes), np.zeros(classes, np.float32),
         np.empty((n + 1, classes), np.float32), np.empty((n + 1, classes), np.float32), np.log(stop), np.log(1 - stop),
         pairs, np.log(met / (after + different)[before]), np.log((different + 1e-9) / (after + different + 1e-9)),
-        known, np.empty((len(known), classes), np.float32), np.zeros(classes), np.log(rare))
+        kinds, np.empty((len(kinds), classes), np.float32), np.zeros(classes), np.zeros(classes), np.log(rare))
 
     def set_chances(share: np.ndarray) -> None:
         """From each class's share of what follows at each place."""
@@ -233,12 +230,13 @@ def train_model(texts: list[str], tokens: Tokens, known: np.ndarray, counts: np.
         of_kind = np.stack([np.bincount(follows[is_word], of, len(kinds)) for of in share[is_word].T], 1).astype(np.float64)
         # Each word's count is divided as the sample divides the word, or all
         # words where it has none of this one.
-        usual = np.zeros((len(known), classes)) + 0.5 * (share.sum(0) + 1) / (len(share) + classes)
-        usual[place[frequent]] += of_kind[frequent]
-        usual *= (counts / usual.sum(1))[:, None]
+        even = (share.sum(0) + 1) / (len(share) + classes)
+        usual = 0.5 * even + of_kind
+        usual *= (left / usual.sum(1))[:, None]
+        others = max(total - DISCOUNT * distinct - left.sum(), 0) * even
         last = (share[~is_word].sum(0) + 1e-3) * max(total, 1) / max(len(which), 1)  # on the corpus's scale
-        every = np.log((usual.sum(0) + last) / (1 - rare))
-        model.usual[...], model.end = np.log(usual) - every, np.log(last) - every
+        every = np.log((usual.sum(0) + others + last) / (1 - rare))
+        model.usual[...], model.other, model.end = np.log(usual) - every, np.log(even) - every, np.log(last) - every
         of_kind *= (weight / of_kind.sum(1))[:, None]
         usual = np.bincount(ids, weight[owner], n + 1) / max(whole.sum(), 1) + 1 / n
         for where, out in ((head, model.first), (~head, model.later)):
@@ -247,7 +245,7 @@ def train_model(texts: list[str], tokens: Tokens, known: np.ndarray, counts: np.
                 out[:, k] = np.log((times + usual) / (times.sum() + usual.sum()))
 
     def place_chances() -> np.ndarray:
-        return np.where(follows[:, None] >= 0, _word_chances(kinds, ids, bounds, model)[follows] if len(sizes) else 0, model.end)
+        return np.where(follows[:, None] >= 0, _word_chances(kinds, counts, ids, bounds, model)[follows] if len(sizes) else 0, model.end)
 
     group = np.arange(len(follows)) // CONTEXT
     share = np.repeat(rng.dirichlet(np.full(classes, 0.3), group[-1] + 1 if len(group) else 0), CONTEXT, 0)[:len(follows)]
@@ -304,8 +302,12 @@ def _score(model: AttentionModel, ranks_path: str):
             words = split_words(batch["text"])
             kinds, one, which = np.unique(words.hashes(lower=True) & ~TIMES, return_index=True, return_inverse=True)
             ids, bounds = tokens.encode_words(words, one)
+            owners, hashes, times = _distinct(words)
+            counts = batch["counts"].flatten().to_numpy()  # in the same order
+            known = np.bincount(owners, times * (counts > 0), len(batch)).astype(np.int64)
+            base = np.bincount(owners, times * np.log10(counts + 1), len(batch))
             means = np.concatenate([_word_means(ids, bounds, model.vectors), model.vectors[-1:]])
-            chances = np.concatenate([_word_chances(kinds, ids, bounds, model), model.end[None, :]]).astype(np.float32)
+            chances = np.concatenate([_word_chances(kinds, _counts_of(kinds, hashes, counts), ids, bounds, model), model.end[None, :]]).astype(np.float32)
             reads, follows = _sequences(words)
             reads, follows = (np.where(x >= 0, np.append(which, 0)[x], len(one)) for x in (reads, follows))
             begins = words.bounds[:-1] + np.arange(len(batch))  # one place more for each text
@@ -326,8 +328,8 @@ def _score(model: AttentionModel, ranks_path: str):
                 gain = (high + np.log(np.exp(both - high[..., None]).sum(2))
                         - top - np.log(np.exp(logits - top[..., None]).sum(2)))
                 total += np.bincount(mine, np.where(valid[:, -STRIDE:], gain, 0).sum(1, dtype=np.float64), len(batch))
-            yield pa.RecordBatch.from_arrays([batch["_row"], pa.array(lengths, pa.int64()), pa.array(total / np.log(10))],
-                                             names=["_row", "n_tokens", "score"])
+            yield pa.RecordBatch.from_arrays([batch["_row"], pa.array(lengths, pa.int64()), pa.array(known), pa.array(base),
+                                              pa.array(total / np.log(10))], names=["_row", "n_tokens", "known", "total", "score"])
     return run
 
 
@@ -346,26 +348,24 @@ def score_texts(docs: DataFrame, ranks_path: str, sample: int = 1000, id_col: st
     keyed = with_row_id(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"),
                                     F.coalesce(held_out_col, F.lit(False)).alias("held_out")), "_id")
     n = _ranges(keyed)
-    sums = materialise(keyed.select("_row", "text", "held_out").mapInArrow(_pack_words(n), PACKED)
-                       .groupBy("slice").applyInArrow(_count_words(n), PACKED)
-                       .groupBy("slice").applyInArrow(_add_up(n), "id long, known long, total double"))
-    chosen = (keyed.where("NOT held_out").select("_row").orderBy(F.xxhash64("_row"), "_row").limit(sample))
-    texts = [r[0] for r in keyed.join(F.broadcast(chosen), "_row").select("_row", "text").orderBy("_row").select("text").collect()]
-    words, distinct = next(((r["known"], r["total"]) for r in sums.where("id IS NULL").collect()), (0, 0.0))
-    frequent = sums.where("total IS NULL").select("id", "known").toPandas()  # VOCABULARY rows at most
-    known, counts = frequent["id"].to_numpy(np.int64).view(np.uint64), frequent["known"].to_numpy(np.int64)
-    order = np.argsort(known)
-    model = train_model(texts, Tokens(ranks_path), known[order], counts[order], words)
-    scores = keyed.select("_row", "text").mapInArrow(_score(model, ranks_path), "_row long, n_tokens long, score double")
+    counted = materialise(keyed.select("_row", "text", "held_out").mapInArrow(_pack_words(n), PACKED)
+                          .groupBy("slice").applyInArrow(_count_words(n), f"{PACKED}, range long")
+                          .groupBy("slice").applyInArrow(_counts_by_document(n), "id long, counts array<long>"))
+    words, distinct = next((r["counts"] for r in counted.where("id IS NULL").collect()), (0, 0))
+    own = keyed.select("_row", "text").join(counted.withColumnRenamed("id", "_row"), "_row", "left")
+    chosen = keyed.where("NOT held_out").select("_row").orderBy(F.xxhash64("_row"), "_row").limit(sample)
+    taught = own.join(F.broadcast(chosen), "_row").orderBy("_row").select("text", "counts").collect()
+    counts = np.array([c for r in taught for c in r["counts"] or ()], np.int64)
+    model = train_model([r["text"] for r in taught], Tokens(ranks_path), counts, words, distinct)
+    scores = own.mapInArrow(_score(model, ranks_path), "_row long, n_tokens long, known long, total double, score double")
 
     ends = keyed.agg(F.count_if(~F.col("held_out"))).first()[0]  # each training text's end is a token as well
     train, kinds = words + ends, distinct + (ends > 0)
-    base = (F.coalesce("total", F.lit(0.0)) + F.log10(F.lit(float(ends + 1)))
+    base = (F.col("total") + F.log10(F.lit(float(ends + 1)))
             - F.col("n_tokens") * F.log10(F.lit(float(train + kinds + 1))))
-    own = sums.where("total IS NOT NULL").withColumnRenamed("id", "_row")
-    return (keyed.select("_row", "_id", "held_out").join(scores, "_row").join(own, "_row", "left")
+    return (keyed.select("_row", "_id", "held_out").join(scores, "_row")
             .select(F.col("_id").alias(id_col), "held_out", "n_tokens",
-                    (F.coalesce("known", F.lit(0)) + int(ends > 0)).cast("long").alias("n_known"),
+                    (F.col("known") + int(ends > 0)).cast("long").alias("n_known"),
                     F.lit(train).cast("long").alias("train_tokens"), base.alias("base_score"), "score"))
 
 

@@ -49,3 +49,14 @@ def test_context_foretells_held_out_words(spark):
     held_out = [r for r in scored(spark, rows).values() if r["held_out"]]
     gain = sum(r["score"] - r["base_score"] for r in held_out) / sum(r["n_tokens"] for r in held_out)
     assert gain > 0.15  # of log10(2) at most
+
+
+def test_every_counted_word_keeps_its_count(spark):
+    """However many other words are more frequent."""
+    rows = [(i, " ".join(f"w{j}" for j in range(i % 30 * 7000, i % 30 * 7000 + 7000)), False, "x") for i in range(90)]
+    rows += [(90, "qzxvkjwpfy qzxvkjwpfy", False, "x"), (91, "qzxvkjwpfy", True, "x")]
+    rows += [(100 + i, f"w{i * 7000}", True, "x") for i in range(30)]
+    got = {r["doc_id"]: r for r in score_texts(spark.createDataFrame(rows, SCHEMA), RANKS, sample=1).collect()}
+    # Words that stand there three times have the same start and end around them.
+    others = np.median([got[100 + i]["score"] for i in range(30)])
+    assert got[91]["score"] == pytest.approx(others + math.log10(1.4 / 2.4), abs=0.5)
