@@ -13,11 +13,14 @@ from orderlens.llm.chat_repair import repair_conversations
 from orderlens.llm.divergence import judge_quality
 from orderlens.llm.embedding_dedup import near_duplicate_vectors
 from orderlens.llm.language_id import fit_language_model, identify_languages
+from orderlens.llm.lexical_search import search_documents
+from orderlens.llm.manifest import as_text, folded, merkle_proofs, row_digest, siblings
 from orderlens.llm.mixing import mix_sources
 from orderlens.llm.ngram_join import similar_documents
 from orderlens.llm.packing import pack_documents
 from orderlens.llm.pseudonyms import pseudonymise
 from orderlens.llm.substring_dedup import remove_repeated_passages
+from orderlens.llm.subword_spans import decode_ids, encode_texts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +101,34 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     attention model, both learned from six of seven folds."""
     docs = _table(spark, folder, "documents").withColumn("held_out", F.coalesce(fold(7) == 2, F.lit(False)))
     return score_texts(docs, vocabulary_file("byte_bpe_50k.tiktoken"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its digests in the manifest and those of its proof. As a trial of
+    the proofs, every second document is checked as it would be without its line
+    breaks; ``verified`` tells whether it still is the one in the manifest."""
+    docs = _table(spark, folder, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = [F.replace("text", F.lit("\n"), F.lit("")) if f == "text" else F.col(f) for f in fields]
+    presented = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, row_digest(*altered))
+    proofs = merkle_proofs(docs.withColumn("presented", presented), fields, keep=("presented",))
+    found = proofs.withColumn("found", folded(F.coalesce("presented", "leaf"), F.col("path")))
+    return found.select("doc_id", as_text(F.col("leaf")).alias("leaf"), as_text(F.col("subroot")).alias("subroot"),
+                        as_text(F.col("root")).alias("root"),
+                        F.sha2(as_text(siblings(F.col("path"))).cast("binary"), 256).alias("proof_sha256"),
+                        as_text(F.col("found")).alias("folded_root"), (F.col("found") == F.col("root")).alias("verified"))
+
+
+def subword_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, digests of its subword ids and of the text they decode to."""
+    model = vocabulary_file("piece_bpe_32k.model")
+    ids = encode_texts(_table(spark, folder, "documents"), model).select("doc_id", "ids")
+    return decode_ids(ids, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
