@@ -9,7 +9,7 @@ has a span of the text as it was stored.
 
 from __future__ import annotations
 
-import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from orderlens.llm.words import pieces, text_bytes
+from orderlens.llm.words import pieces, span_hashes, text_bytes
 
 SPACE = "▁".encode()  # stands for white space within pieces
 UNREADABLE = "�".encode()  # stands for a byte that isn't UTF-8
-CHUNK = 1 << 16  # bytes of one text that are cut into pieces at once
 
 
 class CharacterMap:
@@ -144,24 +143,38 @@ class SpanEncoder:
             new, origin = prefix + new, np.append(np.repeat(start, len(prefix)), origin)
         return new, np.append(origin, end)
 
-    def _chunks(self, text: bytes) -> list[bytes]:
-        """Parts of about CHUNK bytes that no piece spans."""
-        if len(text) <= CHUNK or not self.separable:
-            return [text]
-        edges = [0]
-        for word in re.finditer(b"(?<!" + SPACE + b")" + SPACE, text):
-            if word.start() - edges[-1] >= CHUNK:
-                edges.append(word.start())
-        return [text[a:b] for a, b in zip(edges, [*edges[1:], len(text)])]
-
-    def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a text's pieces, and where in ``text`` each begins, then where
-        the last one ends. Of pieces for the single bytes of a character, the last
-        one covers it and the others are empty."""
-        new, origin = self.normalise(text)
-        ids = [np.array(part, np.int32) for part in self.cutter.encode(self._chunks(new), num_threads=1)] if new else []
-        ids = np.concatenate([np.empty(0, np.int32), *ids])
-        return ids, origin[np.append(0, np.cumsum(self.sizes[ids]))]
+    def _ids(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of changed texts, which begin at ``edges``, and where each text's begin.
+        Texts are cut before white space, and each distinct word is encoded once."""
+        cut = np.zeros(len(data) + 1, bool)
+        if self.separable and len(data) >= len(SPACE):
+            last = len(data) - len(SPACE) + 1
+            space = np.logical_and.reduce([data[i:last + i] == byte for i, byte in enumerate(SPACE)])
+            cut[:last] = space
+            cut[len(SPACE):last] &= ~space[:-len(SPACE)]
+        cut[edges] = True
+        starts = np.flatnonzero(cut[:-1])
+        ends = np.append(starts[1:], len(data))[:len(starts)]
+        _, one, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        text = data.tobytes()
+        found = self.cutter.encode([text[a:b] for a, b in zip(starts[one].tolist(), ends[one].tolist())], num_threads=1) if len(one) else []
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        flat = np.fromiter(chain.from_iterable(found), np.int32, sizes.sum())
+        counts = sizes[which]
+        after = np.append(0, np.cumsum(counts))
+        ids = flat[np.repeat((np.cumsum(sizes) - sizes)[which] - after[:-1], counts) + np.arange(after[-1])]
+        return ids, after[np.searchsorted(starts, edges)]
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all texts' pieces, the first byte of its text that each covers,
+        the one after its last, and where each text's pieces begin. Of pieces for
+        the single bytes of a character, the last one covers it and the others are empty."""
+        changed = [self.normalise(text) for text in texts]
+        edges = np.append(0, np.cumsum([len(new) for new, _ in changed])).astype(np.int64)
+        ids, bounds = self._ids(np.frombuffer(b"".join(new for new, _ in changed), np.uint8), edges)
+        ends = np.cumsum(self.sizes[ids]) + np.repeat(np.arange(len(texts)), np.diff(bounds))  # each text has an end besides its bytes
+        origin = np.concatenate([np.empty(0, np.int64), *[at for _, at in changed]])
+        return ids, origin[ends - self.sizes[ids]], origin[ends], bounds
 
 
 def shipped(df: DataFrame, path: str) -> str:
@@ -173,14 +186,11 @@ def shipped(df: DataFrame, path: str) -> str:
 def _encode(model: str):
     def run(batches):
         encoder = SpanEncoder(SparkFiles.get(model))
-        for batch in pieces(batches, "text", 1 << 20):
+        for batch in pieces(batches, "text"):
             data, offsets = text_bytes(batch["text"])
-            found = [encoder.encode(data[a:b].tobytes()) for a, b in zip(offsets, offsets[1:])]
-            bounds = pa.array(np.append(0, np.cumsum([len(ids) for ids, _ in found])), pa.int32())
-            columns = ([ids for ids, _ in found], [at[:-1] for _, at in found], [at[1:] for _, at in found])
-            yield pa.RecordBatch.from_arrays(
-                [batch["_id"], *[pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(c), pa.int32())) for c in columns]],
-                names=["_id", "ids", "starts", "ends"])
+            *columns, bounds = encoder.encode([data[a:b].tobytes() for a, b in zip(offsets, offsets[1:])])
+            lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(c, pa.int32())) for c in columns]
+            yield pa.RecordBatch.from_arrays([batch["_id"], *lists], names=["_id", "ids", "starts", "ends"])
     return run
 
 
@@ -190,7 +200,7 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
 
     The ids are those that the sentencepiece library gives without marks for begin and
     end. A null or empty text has no pieces. Bytes that aren't UTF-8 count as U+FFFD.
-    Long texts are cut between words. Rows that share an id, or have none, stay rows
+    Rows that share an id, or have none, stay rows
     of their own, and other columns are ignored. The model's file is sent to the executors.
     """
     kind = docs.schema[id_col].dataType.simpleString()
