@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.rows import materialise
+from orderlens.llm.rows import materialise, small
 from orderlens.operators.rank import global_rank
 
 FAN = 3  # nodes under one parent
@@ -127,8 +127,8 @@ def merkle_proofs(rows: DataFrame, fields: list[str], id_col: str = "doc_id", so
         F.col(id_col).alias("id"), row_digest(*[F.col(f) for f in fields]).alias("leaf"),
         F.struct(F.lit(0).alias("_"), *[F.col(k) for k in keep]).alias("kept")).alias("row")))
     ranked = global_rank(leaves, "tree", "row", "place")
-    sizes = ranked.groupBy("tree").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
-    leaves = ranked.join(sizes, "tree").select("tree", "n", (F.col("place") - F.col("first")).alias("place"),
+    sizes = materialise(ranked.groupBy("tree").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first")))
+    leaves = ranked.join(small(sizes), "tree").select("tree", "n", (F.col("place") - F.col("first")).alias("place"),
                                                F.col("row.leaf").alias("digest"), "row")
     nodes, subroots, depth = _levels(leaves)
     proofs = _whole_paths(nodes, depth)
@@ -140,6 +140,6 @@ def merkle_proofs(rows: DataFrame, fields: list[str], id_col: str = "doc_id", so
     nodes, root, depth = _levels(tops)
     above = (_whole_paths(nodes, depth).select("row.*", F.col("path").alias("rest"))
              .join(F.broadcast(root.select(F.col("digest").alias("root"))), how="cross"))  # one row
-    return (proofs.join(above, proofs["tree"] == above["source"])
+    return (proofs.join(small(materialise(above)), proofs["tree"] == above["source"])
             .select(F.col("row.id").alias(id_col), F.col("row.leaf").alias("leaf"), "subroot", "root",
                     F.concat("path", "rest").alias("path"), *[F.col(f"row.kept.{k}").alias(k) for k in keep]))

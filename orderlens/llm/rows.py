@@ -30,6 +30,12 @@ def with_row_id(df: DataFrame, id_col: str, out: str = "_row") -> DataFrame:
     return materialise(ranged.withColumn(out, F.monotonically_increasing_id()))
 
 
+def small(df: DataFrame, most: int = 100_000) -> DataFrame:
+    """``df``, marked to be sent to every task if it has at most ``most`` rows. A larger
+    one stays as it is, and Spark shuffles both sides and splits those that are skewed."""
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
 def parallelism(df: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
