@@ -108,7 +108,9 @@ def clean_orders(raw: DataFrame) -> DataFrame:
 
 
 # -- order lines -------------------------------------------------------------
-def _items_typed(raw: DataFrame) -> DataFrame:
+def annotate_items(raw: DataFrame) -> DataFrame:
+    """Every raw line with typed values, its recomputed total, and ``_invalid`` where
+    quantity or price can't be."""
     q, p, d = (parse_number(c) for c in ("quantity", "unit_price", "discount_percent"))
     typed = raw.withColumns({"quantity": q, "unit_price": p, "discount_percent": d})
     line = (F.col("quantity") * F.col("unit_price")
@@ -121,7 +123,7 @@ def _items_typed(raw: DataFrame) -> DataFrame:
 def clean_order_items(raw: DataFrame) -> DataFrame:
     """Lines with numeric quantity, price and discount, valid quantity and
     price, and a recomputed total; identical lines all stay."""
-    return (_items_typed(raw)
+    return (annotate_items(raw)
             .where(~F.col("_invalid") & F.col("total_price").isNotNull())
             .select(*ITEM_COLUMNS))
 
@@ -155,7 +157,7 @@ def _dedupe_audit(table: str, raw: DataFrame, key: str, valid: F.Column,
 
 
 def _items_audit(raw: DataFrame) -> DataFrame:
-    items = _items_typed(raw)
+    items = annotate_items(raw)
     dropped_null = ~F.col("_invalid") & F.col("total_price").isNull()
     return items.agg(
         F.count(F.lit(1)).alias("rows_before"),

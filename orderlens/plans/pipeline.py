@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from orderlens.operators import table_counts
 from orderlens.plans import cleaning, explore, marts, reports, rfm
 from orderlens.plans.shop import Shop
-from orderlens.sources import TableStore, export_manifest, read_raw_table, write_csv_folder
+from orderlens.sources import (
+    TableStore, export_manifest, read_raw_table, replace_folders, write_csv_folder,
+)
 
 RAW_EXPORTS = ("shop_customers", "shop_products", "shop_orders", "shop_order_items",
                "order_status_changes")
@@ -70,7 +72,9 @@ def clean_shop_from(spark: SparkSession, base: str, store: TableStore, run_id: s
 def build_marts(spark: SparkSession, base: str, store: TableStore, clean_run: str,
                 csv_root: str) -> DataFrame:
     """Write the six marts as tables and CSV folders, read each back, and
-    return the manifest (rows, columns, present)."""
+    return the manifest (rows, columns, present). The folders lie in
+    ``csv_root`` under the marts' names; those of the run before move to
+    ``csv_root``/earlier."""
     shop = clean_shop_from(spark, base, store, clean_run)
     built = {
         "kpi_summary": marts.kpi_summary(shop),
@@ -83,8 +87,10 @@ def build_marts(spark: SparkSession, base: str, store: TableStore, clean_run: st
     run = store.begin()
     for name, df in built.items():
         run.write(name, df)
-        write_csv_folder(store.read(name, run.run_id), f"{csv_root}/{run.run_id}/{name}")
+        write_csv_folder(store.read(name, run.run_id), f"{csv_root}/new/{run.run_id}/{name}")
     run.commit()
+    replace_folders(spark, {f"{csv_root}/{m}": f"{csv_root}/new/{run.run_id}/{m}" for m in built},
+                    aside=f"{csv_root}/earlier/before-{run.run_id}")
     manifest = export_manifest(spark, {m: store.path(run.run_id, m) for m in MARTS})
     return manifest.select(F.col("name").alias("mart"), "row_count", "column_count", "present")
 

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions import round_half_even
+from orderlens.functions import exact_ratio, round_half_even
 from orderlens.operators import global_rank, rank_quartile, share_of_total, value_quartile
 from orderlens.plans.cleaning import AS_OF, CLEAN_TABLES_SQL as _W
 from orderlens.plans.shop import Shop
@@ -78,6 +78,30 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
     }).select(*RFM_COLUMNS)
 
 
+def scores_at(shop: Shop, date: dt.date) -> DataFrame:
+    """Scores as they stood on ``date``: only orders up to it count."""
+    orders = shop.orders.where(F.col("order_date") <= F.lit(date))
+    then = Shop.from_clean(shop.spark, shop.base, shop.customers, shop.products, orders, shop.items, date)
+    return rfm_scores(rfm_metrics(then, date))
+
+
+def rfm_segment_migration(shop: Shop, from_date: dt.date = dt.date(2023, 1, 1),
+                          to_date: dt.date = AS_OF) -> DataFrame:
+    """Customers who were in one segment on ``from_date`` and are in another (or the
+    same) on ``to_date``, and their share of the former segment. Customers who
+    were not scored yet come from null."""
+    before = scores_at(shop, from_date).select("customer_id", F.col("rfm_segment").alias("segment_before"))
+    after = scores_at(shop, to_date).select("customer_id", F.col("rfm_segment").alias("segment_after"))
+    moves = (after.join(before, "customer_id", "left").groupBy("segment_before", "segment_after")
+             .agg(F.count(F.lit(1)).alias("customer_count")))
+    # At most one row for each pair of segments.
+    leaving = F.sum("customer_count").over(Window.partitionBy("segment_before"))
+    return moves.withColumn("_all", leaving).select(
+        "segment_before", "segment_after", "customer_count",
+        exact_ratio(F.col("customer_count") * 100, "_all", 1, "half_even").alias("pct_of_before"),
+    ).orderBy(F.asc_nulls_first("segment_before"), "segment_after")
+
+
 def customer_spend_rank(metrics: DataFrame) -> DataFrame:
     """Exact 1..n ranks by spend and by frequency, ties by customer_id."""
     ranked = global_rank(metrics, "monetary", "customer_id", "spend_rank")

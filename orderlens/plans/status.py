@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import utc_date
 from orderlens.plans.cleaning import CLEAN_TABLES_SQL as _W
+from orderlens.plans.shop import DELIVERED
 
 CURRENT_COLUMNS = ["order_id", "customer_id", "order_date", "status", "status_changed_at",
                    "change_count"]
@@ -32,6 +33,24 @@ def initial_current(orders: DataFrame) -> DataFrame:
         F.lit(0).cast("long").alias("change_count"))
 
 
+def resumed_current(orders: DataFrame, stored: DataFrame) -> DataFrame:
+    """The current-orders table as stored, for the orders of today's export: new
+    orders join it, and orders without a change follow the export."""
+    won = stored.select("order_id", F.col("status").alias("_status"), "status_changed_at", "win_change_id", "change_count")
+    status = F.when(F.col("win_change_id").isNotNull(), F.col("_status")).otherwise(F.col("status"))
+    return orders.join(won, "order_id", "left").select(
+        "order_id", "customer_id", "order_date", status.alias("status"), "status_changed_at", "win_change_id",
+        F.coalesce("change_count", F.lit(0)).cast("long").alias("change_count"))
+
+
+def same_orders(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two current-orders tables hold the same rows; order_id is a key,
+    so the sum of row hashes tells."""
+    digest = lambda df: df.select(F.xxhash64(*CURRENT_COLUMNS, "win_change_id").cast("decimal(38,0)").alias("h")).agg(
+        F.count("h"), F.sum("h")).first()
+    return digest(a) == digest(b)
+
+
 def no_applied(spark) -> DataFrame:
     return spark.createDataFrame([], APPLIED_SCHEMA)
 
@@ -76,6 +95,24 @@ def apply_order_status_changes(orders: DataFrame, changes: DataFrame) -> DataFra
     return current_view(merged)
 
 
+def restate_monthly_revenue(orders: DataFrame, changes: DataFrame, items: DataFrame) -> DataFrame:
+    """Per month of order: delivered revenue by the exported and by the current
+    status, and the orders and revenue that the changes added and took away."""
+    now = apply_order_status_changes(orders, changes).select("order_id", F.col("status").alias("_now"))
+    was, now_is = F.col("status") == DELIVERED, F.col("_now") == DELIVERED
+    revenue = items.groupBy("order_id").agg(F.sum(F.col("total_price").cast("decimal(38,2)")).alias("_revenue"))
+    states = (orders.select("order_id", "order_year", "order_month", "status").join(now, "order_id")
+              .withColumns({"_was": F.coalesce(was, F.lit(False)), "_is": F.coalesce(now_is, F.lit(False))})
+              .where(F.col("_was") | F.col("_is")).join(revenue, "order_id", "left"))
+    exported, current = F.col("_was"), F.col("_is")
+    total = lambda which: F.coalesce(F.sum(F.when(which, F.col("_revenue"))), F.lit(0)).cast("double")
+    return states.groupBy("order_year", "order_month").agg(
+        total(exported).alias("exported_revenue"), total(current).alias("current_revenue"),
+        F.count_if(current & ~exported).alias("gained_orders"), total(current & ~exported).alias("gained_revenue"),
+        F.count_if(exported & ~current).alias("lost_orders"), total(exported & ~current).alias("lost_revenue"),
+    ).orderBy("order_year", "order_month")
+
+
 # -- reference SQL (DuckDB) --------------------------------------------------
 
 APPLY_ORDER_STATUS_CHANGES_SQL = _W + """
@@ -119,3 +156,20 @@ STATUS_CHANGE_LATENCY_SQL = _W + """
 SELECT source, status, count(*) AS changes, avg(d) AS mean_days,
        quantile_cont(d, 0.5) AS median_days, quantile_cont(d, 0.9) AS p90_days
 FROM lat GROUP BY 1, 2 ORDER BY 1, 2"""
+
+
+RESTATE_MONTHLY_REVENUE_SQL = _W + """
+, win AS (SELECT order_id, arg_max(status, (changed_at, change_id)) AS status FROM order_status_changes GROUP BY order_id)
+, revenue AS (SELECT order_id, sum(total_price) AS rev FROM items_clean GROUP BY order_id)
+, states AS (
+  SELECT o.order_year, o.order_month, o.status = 'Delivered' AS was,
+         coalesce(w.status, o.status) = 'Delivered' AS now, coalesce(r.rev, 0) AS rev
+  FROM orders_clean o LEFT JOIN win w ON w.order_id = o.order_id LEFT JOIN revenue r ON r.order_id = o.order_id)
+SELECT order_year, order_month,
+       coalesce(sum(rev) FILTER (was), 0)::DOUBLE AS exported_revenue,
+       coalesce(sum(rev) FILTER (now), 0)::DOUBLE AS current_revenue,
+       count(*) FILTER (now AND NOT was) AS gained_orders,
+       coalesce(sum(rev) FILTER (now AND NOT was), 0)::DOUBLE AS gained_revenue,
+       count(*) FILTER (was AND NOT now) AS lost_orders,
+       coalesce(sum(rev) FILTER (was AND NOT now), 0)::DOUBLE AS lost_revenue
+FROM states WHERE was OR now GROUP BY order_year, order_month"""

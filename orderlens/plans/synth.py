@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.numeric import MONEY
 from orderlens.operators import global_rank
 
 # Order status and payment method shares of the shop (cumulative order).
@@ -104,7 +105,7 @@ def synthesize_order_items(spark: SparkSession, orders: DataFrame, products: Dat
     out = (rows.join(order_ids.withColumnRenamed("_idx", "_order"), "_order", "left")
                .join(priced.withColumnRenamed("_idx", "_product"), "_product", "left"))
     exact = lambda c: F.col(c).cast("decimal(12,2)")
-    line = F.round(exact("quantity") * exact("price") * (100 - exact("discount_percent")) / 100, 2).cast("double")
+    line = F.bround(exact("quantity") * exact("price") * (100 - exact("discount_percent")) / 100, 2)
     return out.select(
         "item_id", "order_id", "product_id", "quantity", F.col("price").alias("unit_price"),
-        "discount_percent", line.alias("total_price"))
+        "discount_percent", line.cast(MONEY).alias("total_price"))

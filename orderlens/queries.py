@@ -13,8 +13,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans import (
-    approx, cleaning, cohorts, explore, marts, models, pipeline, reports, rfm, status, synth,
-    views,
+    approx, audit, baskets, cleaning, cohorts, explore, history, marts, models, pipeline, planning,
+    reorder, reports, rfm, sql_reports, status, synth, views,
 )
 from orderlens.plans.shop import Shop
 from orderlens.session import work_path
@@ -344,13 +344,39 @@ def sliced_product_page(spark: SparkSession, base: str,
 
 # -- status changes ----------------------------------------------------------
 def apply_order_status_changes(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the whole change feed into the cleaned orders and publish the
-    current-orders table (a new version replaces the last)."""
-    s = shop(spark, base)
-    current, _ = status.merge_changes(status.initial_current(s.orders),
-                                      status.no_applied(spark), s.status_changes)
-    written = _publish(spark, base, "orders_current", current)
-    return status.current_view(written)
+    """Upsert the changes that are new since the last run into the stored table
+    of current orders, and return it. Without new changes or orders nothing is
+    written."""
+    s, store = shop(spark, base), output_store(spark, base)
+    run_id = store.newest_with("orders_current_changes")
+    stored = store.read("orders_current", run_id) if run_id else None
+    applied = store.read("orders_current_changes", run_id) if run_id else status.no_applied(spark)
+    start = status.initial_current(s.orders) if stored is None else status.resumed_current(s.orders, stored)
+    current, fresh = status.merge_changes(start, applied, s.status_changes)
+    if stored is None or not fresh.isEmpty() or not status.same_orders(start, stored):
+        run = store.begin()
+        run.write("orders_current", current)
+        run.write("orders_current_changes", applied.unionByName(fresh))
+        run.commit()
+        run_id = run.run_id
+    return status.current_view(store.read("orders_current", run_id))
+
+
+def build_order_status_history(spark: SparkSession, base: str) -> DataFrame:
+    """Revise the stored history of order statuses by the changes that are new
+    since the last run, and return it. Only orders that they name are derived
+    anew; if there are none, nothing is written."""
+    s, store = shop(spark, base), output_store(spark, base)
+    run_id = store.newest_with("order_status_events")
+    stored = (store.read("order_status_history", run_id), store.read("order_status_events", run_id)) if run_id else ()
+    periods, log, touched = history.revise_history(s.orders, s.status_changes, *stored)
+    if not stored or not touched.isEmpty():
+        run = store.begin()
+        run.write("order_status_history", periods)
+        run.write("order_status_events", log)
+        run.commit()
+        run_id = run.run_id
+    return store.read("order_status_history", run_id)
 
 
 # -- end-to-end jobs ---------------------------------------------------------
@@ -376,6 +402,15 @@ def build_exploratory_datasets(spark: SparkSession, base: str) -> DataFrame:
     return pipeline.build_exploratory_datasets(spark, base, store, clean_run)
 
 
+def run_sql_reports(spark: SparkSession, base: str, texts: dict[str, str] | None = None) -> DataFrame:
+    """Publish the clean tables, run the exploratory SQL reports over them, and list
+    their rows; ``texts`` replaces the SQL of reports by name."""
+    store = output_store(spark, base)
+    _, run_id = pipeline.build_clean_layer(spark, base, store)
+    tables = {name: store.read(name, run_id) for name in pipeline.CLEAN_TABLES.values()}
+    return sql_reports.run_sql_reports(spark, tables, texts)
+
+
 # -- stand-in data -----------------------------------------------------------
 def synthesize_orders(spark: SparkSession, base: str, n: int = 5000,
                       seed: int = 42) -> DataFrame:
@@ -452,3 +487,49 @@ def status_change_latency(spark: SparkSession, base: str) -> DataFrame:
 def repeat_purchase_interval(spark: SparkSession, base: str) -> DataFrame:
     """Days between a buyer's consecutive delivered orders, per segment."""
     return cohorts.repeat_purchase_interval(shop(spark, base))
+
+
+# -- baskets -----------------------------------------------------------------
+def products_bought_together(spark: SparkSession, base: str, min_orders: int = 2) -> DataFrame:
+    return baskets.products_bought_together(shop(spark, base), min_orders)
+
+
+def recommend_products(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Products that each customer has not bought yet, with their names."""
+    s = shop(spark, base)
+    found = baskets.recommend_products(baskets.baskets(s), s.products, k)
+    return found.join(s.products.select("product_id", "product_name", "category"), "product_id").select(
+        "customer_id", "rank", "product_id", "product_name", "category", "score")
+
+
+# -- audits ------------------------------------------------------------------
+def quarantine_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Write every rejected raw row to the quarantine table, and return it."""
+    return _publish(spark, base, "quarantine", audit.quarantine_rejects(shop(spark, base).raw))
+
+
+def cross_table_audit(spark: SparkSession, base: str) -> DataFrame:
+    return audit.cross_table_audit(shop(spark, base))
+
+
+def restate_monthly_revenue(spark: SparkSession, base: str) -> DataFrame:
+    s = shop(spark, base)
+    return status.restate_monthly_revenue(s.orders, s.status_changes, s.items)
+
+
+# -- planning ----------------------------------------------------------------
+def rfm_segment_migration(spark: SparkSession, base: str, **dates) -> DataFrame:
+    return rfm.rfm_segment_migration(shop(spark, base), **dates)
+
+
+def campaign_audience(spark: SparkSession, base: str) -> DataFrame:
+    s = shop(spark, base)
+    return planning.campaign_audience(s, s.rfm_scores)
+
+
+def product_stock_cover(spark: SparkSession, base: str, **window) -> DataFrame:
+    return planning.product_stock_cover(shop(spark, base), **window)
+
+
+def reorder_probability(spark: SparkSession, base: str, **period) -> DataFrame:
+    return reorder.reorder_probability(shop(spark, base), **period)

@@ -5,6 +5,10 @@ folder in place. When all tables of a run are written, a commit marker is
 added and the catalog names are pointed at the new folders. Readers resolve
 the newest committed run, so a stopped run is simply ignored and a rerun
 yields the same tables; nothing an earlier run wrote is deleted.
+
+Catalog names change together: all old ones go before the first new one comes.
+A stop in between leaves names missing until the next run, but never some old
+tables beside new ones.
 """
 
 from __future__ import annotations
@@ -83,15 +87,40 @@ class TableStore:
 
     def read(self, name: str, run_id: str | None = None) -> DataFrame:
         """A table of one run, or of the newest committed run that wrote it."""
-        if run_id is None:
-            fs, _ = _fs(self.spark, self.root)
-            held = (r for r in reversed(self.committed_runs())
-                    if fs.exists(_fs(self.spark, self.path(r, name))[1]))
-            run_id = next(held, None)
+        run_id = run_id or self.newest_with(name)
         if run_id is None:
             raise FileNotFoundError(f"no committed table {name} under {self.root}")
         return self.spark.read.parquet(self.path(run_id, name))
 
+    def newest_with(self, name: str) -> str | None:
+        """The newest committed run that wrote a table."""
+        fs, _ = _fs(self.spark, self.root)
+        held = (r for r in reversed(self.committed_runs())
+                if fs.exists(_fs(self.spark, self.path(r, name))[1]))
+        return next(held, None)
+
+    # -- names in the catalog ----------------------------------------------
+    def _named(self, name: str) -> str:
+        """The full name of a table, which no temporary view can hide."""
+        return f"spark_catalog.{self.spark.catalog.currentDatabase()}.{_safe_name(name)}"
+
+    def check_names(self, names: list[str]) -> None:
+        """Fail if a name belongs to a view, or to a table that holds its own
+        data; such objects are never replaced."""
+        catalog = self.spark.catalog
+        for name in names:
+            full = self._named(name)
+            if catalog.tableExists(full) and catalog.getTable(full).tableType != "EXTERNAL":
+                raise ValueError(f"the name {name} is taken by another table or view")
+
+    def publish_names(self, paths: dict[str, str]) -> None:
+        """Point catalog names at the folders of one run. The tables are
+        external, so dropping a name never deletes data."""
+        for name in paths:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._named(name)}")
+        for name, path in paths.items():
+            self.spark.catalog.createTable(self._named(name), path=path, source="parquet")
+
 
 class TableRun:
     """The tables written by one run; ``commit`` makes them current."""
@@ -112,19 +141,27 @@ class TableRun:
         return path
 
     def commit(self, register: bool = True) -> None:
-        spark = self.store.spark
-        fs, marker = _fs(spark, f"{self.store.root}/_commits/{self.run_id}")
+        if register:
+            self.store.check_names(list(self.written))
+        fs, marker = _fs(self.store.spark, f"{self.store.root}/_commits/{self.run_id}")
         fs.mkdirs(marker)
         if register:
-            for name, path in self.written.items():
-                # External tables: dropping a name never deletes data. A table
-                # with the same columns moves to its new folder in one step.
-                new = spark.read.parquet(path).schema
-                if spark.catalog.tableExists(name) and spark.table(name).schema == new:
-                    spark.sql(f"ALTER TABLE {_safe_name(name)} SET LOCATION '{path}'")
-                    continue
-                spark.sql(f"DROP TABLE IF EXISTS {_safe_name(name)}")
-                spark.catalog.createTable(name, path=path, source="parquet")
+            self.store.publish_names(self.written)
+
+
+def replace_folders(spark: SparkSession, new: dict[str, str], aside: str) -> None:
+    """Put new folders (target -> folder just written) in the place of earlier
+    ones, which move below ``aside``; nothing is deleted."""
+    for target in new:
+        fs, path = _fs(spark, target)
+        if fs.exists(path):
+            fs.mkdirs(_fs(spark, aside)[1])
+            fs.rename(path, _fs(spark, f"{aside}/{path.getName()}")[1])
+    for target, written in new.items():
+        fs, path = _fs(spark, target)
+        fs.mkdirs(path.getParent())
+        if not fs.rename(_fs(spark, written)[1], path):
+            raise OSError(f"could not move {written} to {target}")
 
 
 def write_csv_folder(df: DataFrame, path: str) -> None:

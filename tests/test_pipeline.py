@@ -66,7 +66,7 @@ def test_marts_manifest_csv_and_revenue_invariants(spark):
     assert set(manifest) == set(pipeline.MARTS)
     assert all(r.present and r.row_count > 0 for r in manifest.values())
     run = store.latest_run()
-    header = glob.glob(os.path.join(csv_root, run, "daily_orders", "part-*.csv"))
+    header = glob.glob(os.path.join(csv_root, "daily_orders", "part-*.csv"))
     with open(sorted(header)[0]) as f:
         assert f.readline().strip() == "order_date,order_count,total_revenue,avg_order_value"
     kpi = store.read("kpi_summary", run).first()
@@ -104,3 +104,68 @@ def test_export_manifest_reports_sizes_and_missing(spark):
         spark, {"a": os.path.join(root, "a"), "gone": os.path.join(root, "missing")}).collect()}
     assert got["a"].present and got["a"].row_count == 10 and got["a"].size_bytes > 0
     assert not got["gone"].present and got["gone"].row_count == 0
+
+
+def test_publishing_leaves_other_tables_and_views_alone(spark):
+    store = TableStore(spark, _store())
+    spark.range(2).createOrReplaceTempView("published_a")
+
+    def publish(n):
+        run = store.begin()
+        for name in ("published_a", "published_b"):
+            run.write(name, spark.range(n))
+        run.commit()
+
+    publish(5)
+    publish(6)
+    counts = {name: spark.table(f"spark_catalog.default.{name}").count() for name in ("published_a", "published_b")}
+    assert counts == {"published_a": 6, "published_b": 6} and spark.table("published_a").count() == 2
+    spark.catalog.dropTempView("published_a")
+    spark.range(3).write.saveAsTable("someones_own")
+    run = store.begin()
+    run.write("someones_own", spark.range(4))
+    with pytest.raises(ValueError):
+        run.commit()
+    assert spark.table("someones_own").count() == 3
+    spark.sql("DROP TABLE someones_own")
+
+
+def test_a_stop_while_publishing_leaves_no_mix(spark, monkeypatch):
+    store = TableStore(spark, _store())
+    names = ("stopped_a", "stopped_b")
+
+    def publish(n):
+        run = store.begin()
+        for name in names:
+            run.write(name, spark.range(n))
+        run.commit()
+
+    def readable():
+        return {spark.table(name).count() for name in names if spark.catalog.tableExists(name)}
+
+    publish(5)
+    create, calls = spark.catalog.createTable, []
+
+    def stops(*args, **options):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return create(*args, **options)
+
+    monkeypatch.setattr(type(spark.catalog), "createTable", lambda self, *a, **o: stops(*a, **o))
+    with pytest.raises(RuntimeError):
+        publish(6)
+    assert readable() == {6}
+    monkeypatch.undo()
+    publish(7)
+    assert readable() == {7}
+
+
+def test_a_rerun_replaces_the_csv_folders(spark):
+    store, base = TableStore(spark, _store()), data_dir("sf0.001")
+    csv_root = os.path.join(store.root, "csv")
+    _, clean_run = pipeline.build_clean_layer(spark, base, store)
+    for _ in range(2):
+        pipeline.build_marts(spark, base, store, clean_run, csv_root)
+    for mart in pipeline.MARTS:
+        assert spark.read.option("header", True).csv(os.path.join(csv_root, mart)).count() == store.read(mart).count()

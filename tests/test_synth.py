@@ -58,9 +58,11 @@ def test_lines_follow_the_shop_distributions(spark):
     d = _shares(items, "discount_percent")
     for v, share in synth.DISCOUNT_SHARES:
         assert abs(d.get(v, 0.0) - share) < 0.01
-    bad = items.where(F.col("total_price") != F.round(
-        F.col("quantity") * F.col("unit_price") * (1 - F.col("discount_percent") / 100), 2)
-        .cast("decimal(18,2)")).count()
-    assert bad == 0
+    assert items.schema["total_price"].dataType.simpleString() == "decimal(18,2)"
+    hundredths = lambda c: F.round(F.col(c) * 100).cast("long")  # exact whole numbers
+    exact = hundredths("unit_price") * F.col("quantity").cast("long") * (100 - F.col("discount_percent").cast("long"))
+    half, cents = exact % 100 == 50, F.floor(exact / 100)
+    want = cents + F.when(exact % 100 > 50, 1).when(half & (cents % 2 == 1), 1).otherwise(0)
+    assert items.where((F.col("total_price") * 100).cast("long") != want).count() == 0
     assert items.where(F.col("unit_price").isNull() | F.col("order_id").isNull()).count() == 0
     items.unpersist()
