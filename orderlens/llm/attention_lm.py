@@ -353,8 +353,10 @@ def score_texts(docs: DataFrame, ranks_path: str, sample: int = 1000, id_col: st
                           .groupBy("slice").applyInArrow(_counts_by_document(n), "id long, counts array<long>"))
     words, distinct = next((r["counts"] for r in counted.where("id IS NULL").collect()), (0, 0))
     own = keyed.select("_row", "text").join(counted.withColumnRenamed("id", "_row"), "_row", "left")
-    chosen = keyed.where("NOT held_out").select("_row").orderBy(F.xxhash64("_row"), "_row").limit(sample)
-    taught = own.join(F.broadcast(chosen), "_row").orderBy("_row").select("text", "counts").collect()
+    chosen = materialise(keyed.where("NOT held_out").select("_row").orderBy(F.xxhash64("_row"), "_row").limit(sample))
+    of_chosen = lambda df, key: df.join(F.broadcast(chosen.withColumnRenamed("_row", key)), key, "left_semi")
+    taught = (of_chosen(keyed, "_row").join(of_chosen(counted, "id").withColumnRenamed("id", "_row"), "_row", "left")
+              .orderBy("_row").select("text", "counts").collect())
     counts = np.array([c for r in taught for c in r["counts"] or ()], np.int64)
     model = train_model([r["text"] for r in taught], Tokens(ranks_path), counts, words, distinct)
     scores = own.mapInArrow(_score(model, ranks_path), "_row long, n_tokens long, known long, total double, score double")
