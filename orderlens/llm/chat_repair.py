@@ -5,7 +5,7 @@ and assistant, the user first. Turns that break this can be merged with the one
 before, get another role, or have an empty turn put before them. A dynamic
 program over the states of this automaton finds the cheapest repair.
 
-Conversations are dealt out in stretches of turns. A stretch is solved for every
+Long conversations are cut into stretches of turns. A stretch is solved for every
 state it may begin in, which leaves a small table of costs; the tables of one
 conversation are joined end to end, and then each stretch is rendered on its
 own. So a conversation of any length is repaired by many tasks.
@@ -123,9 +123,9 @@ def repair_conversations(turns: DataFrame, stretch: int = 1000, id_col: str = "c
                          role_col: str = "role", text_col: str = "text") -> DataFrame:
     """One row per conversation: its id, part, n_turns, n_repaired (turns after
     the repair), cost and rendered, its text with a line before each turn that
-    names the role. A conversation that lies in several stretches of ``stretch``
-    turns has as many rows; its rendered parts, joined in the order of ``part``,
-    are the whole text.
+    names the role. Only a conversation of more than ``stretch`` turns has several
+    rows, one for each stretch; its rendered parts, joined in the order of
+    ``part``, are the whole text.
 
     Turns with one number are ordered by role and text, those without a number
     come first. A null or unknown role has to be replaced, at the price of any
@@ -141,7 +141,7 @@ def repair_conversations(turns: DataFrame, stretch: int = 1000, id_col: str = "c
     firsts = ranked.groupBy(F.col("id").alias("of_id")).agg(F.min("rank").alias("conversation"))
     dealt = materialise(ranked.join(firsts, F.col("id").eqNullSafe(F.col("of_id"))).select(
         "id", "conversation", "rank", number.cast("long").alias("role"), "text",
-        F.floor((F.col("rank") - 1) / stretch).alias("stretch")))
+        F.floor((F.col("conversation") - 1) / stretch + F.floor((F.col("rank") - F.col("conversation")) / stretch)).alias("stretch")))
     by_stretch = dealt.select("conversation", "stretch", "rank", "role").groupBy("stretch")
     costs = by_stretch.applyInArrow(_costs, "conversation long, stretch long, costs array<long>")
     groups = F.pmod(F.xxhash64("conversation"), F.floor(F.lit(1) + F.lit(dealt.count() / stretch)))

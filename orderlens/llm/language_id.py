@@ -8,6 +8,7 @@ probabilities are fitted by expectation maximisation over the same sums.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,11 +16,11 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderlens.llm.words import _LOWER, _VALUE, mixed, pieces, span_hashes, split_words
+from orderlens.llm.words import _LOWER, _VALUE, mixed, pieces, split_words
 
-LONGEST_PIECE = 8  # bytes
-LONGEST_WORD = 63  # bytes; longer ones are cut
+LONGEST_TAUGHT = 63  # bytes; longer words teach nothing, but are scored as a whole
 SCALE = 30.0  # by which each byte's probability is multiplied, so that products stay in range
 
 
@@ -38,62 +39,84 @@ class Vocabulary:
         every = {bytes([b]) for b in range(256)}
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i).replace("▁", " ").encode()
-            if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i)) and len(piece) <= LONGEST_PIECE:
+            if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i)):
                 every.add(piece.lower())
-        hashes = {int(_piece_hashes(np.frombuffer(p, np.uint8)[None, :], len(p))[0, 0]): len(p) for p in every}
+        hashes = {int(list(_piece_hashes(np.frombuffer(p, np.uint8)[None, :], len(p)))[-1][0, 0]): len(p) for p in every}
         keys = np.array(sorted(hashes), np.uint64)
         seen = np.zeros(1 << 22, bool)
         seen[keys >> np.uint64(42)] = True
         return cls(keys, np.array([hashes[int(k)] for k in keys]), seen)
 
-    def find(self, words: np.ndarray, size: int) -> np.ndarray:
-        """For each place in each word, 1 + the piece of ``size`` bytes there, or 0."""
-        hashes = _piece_hashes(words, size)
-        out = np.zeros(hashes.shape, np.int32)
-        maybe = np.nonzero(self.seen[hashes >> np.uint64(42)])
-        wanted = hashes[maybe]
-        at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-        out[maybe] = np.where(self.hashes[at] == wanted, at + 1, 0)
-        return out
-
-
-def _piece_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    n = words.shape[1] - size + 1
-    total = np.zeros((len(words), n), np.uint64)
-    for k in range(size):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + _VALUE[words[:, k:k + n]]
-    return mixed(total)
-
-
-def _sums(places: list[np.ndarray], chance: np.ndarray, n: int, backward: bool = False) -> np.ndarray:
-    """Per word, position and language, the summed probability of all ways to
+    def find(self, words: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        """For each size of pieces that stand anywhere in the words: for each place in each
+        word 1 + the piece of that size there, or 0, and whether any word has one there."""
+        places = []
+        for size, hashes in enumerate(_piece_hashes(words, min(int(self.sizes.max()), words.shape[1])), 1):
+            maybe = np.nonzero(self.seen[hashes >> np.uint64(42)])
+            wanted = hashes[maybe]
+            at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+            met = self.hashes[at] == wanted
+            if met.any():
+                out = np.zeros(hashes.shape, np.int32)
+                out[maybe] = np.where(met, at + 1, 0)
+                places.append((size, out, out.any(0)))
+        return places
+
+
+def _piece_hashes(words: np.ndarray, most: int) -> Iterator[np.ndarray]:
+    """Hashes of all spans of 1 byte, then of 2, up to ``most``."""
+    total = np.zeros(words.shape, np.uint64)
+    for k in range(most):
+        total = total[:, :words.shape[1] - k] * np.uint64(0x9E3779B97F4A7C15) + _VALUE[words[:, k:]]
+        yield mixed(total)
+
+
+def _sums(places: list[tuple[int, np.ndarray, np.ndarray]], chance: np.ndarray, n: int,
+          backward: bool = False) -> np.ndarray:
+    """Per position, word and language, the summed probability of all ways to
     cut what stands before the position, or after it."""
-    total = np.zeros((n + 1, len(places[0]), chance.shape[1]))
+    total = np.zeros((n + 1, len(places[0][1]), chance.shape[1]))
     total[n if backward else 0] = 1
     for i in range(n - 1, -1, -1) if backward else range(1, n + 1):
-        for size, found in enumerate(places, 1):
+        for size, found, met in places:
             a = i if backward else i - size
-            if 0 <= a and a + size <= n:
+            if 0 <= a and a + size <= n and met[a]:
                 total[i] += total[a + size if backward else a] * chance[found[:, a]]
     return total
 
 
-def _by_length(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, most: int = 20000):
-    """Words of equal length as rows of small matrices, with a space before."""
+def _log_sums(places: list[tuple[int, np.ndarray, np.ndarray]], chance: np.ndarray, n: int) -> np.ndarray:
+    """Logarithm of the last of ``_sums``, for words of any length: only the sums that the next
+    piece can follow are kept, and all are divided by the largest now and then."""
+    longest, words = places[-1][0], len(places[0][1])
+    total, log = np.zeros((longest + 1, words, chance.shape[1])), np.zeros((words, chance.shape[1]))
+    total[0] = 1
+    for i in range(1, n + 1):
+        now = np.zeros(log.shape)
+        for size, found, met in places:
+            if size <= i and met[i - size]:
+                now += total[(i - size) % (longest + 1)] * chance[found[:, i - size]]
+        total[i % (longest + 1)] = now
+        if i % 32 == 0:
+            top = total.max(0)
+            total /= top
+            log += np.log(top)
+    return log + np.log(total[n % (longest + 1)])
+
+
+def _by_length(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, room: int = 1 << 18):
+    """Words of equal length as rows of matrices of about ``room`` bytes, with a space before."""
     sizes = ends - starts
     order = np.argsort(sizes, kind="stable")
     edges = np.flatnonzero(np.diff(sizes[order], prepend=-1, append=-1))
     for a, b in zip(edges, edges[1:]):
+        most = max(room // (int(sizes[order[a]]) + 1), 1)
         for lo in range(a, b, most):
             at = order[lo:min(lo + most, b)]
             letters = data[starts[at][:, None] + np.arange(sizes[at[0]])]
             yield at, np.concatenate([np.full((len(at), 1), 32), _LOWER[letters]], 1)
 
 
-def _places(vocabulary: Vocabulary, words: np.ndarray) -> list[np.ndarray]:
-    return [vocabulary.find(words, k) for k in range(1, min(LONGEST_PIECE, words.shape[1]) + 1)]
-
-
 @dataclass
 class LanguageModel:
     vocabulary: Vocabulary
@@ -105,7 +128,7 @@ class LanguageModel:
         out = np.empty((len(starts), len(self.languages)))
         for at, words in _by_length(data, starts, ends):
             n = words.shape[1]
-            out[at] = np.log(_sums(_places(self.vocabulary, words), self.chance, n)[n]) - n * np.log(SCALE)
+            out[at] = _log_sums(self.vocabulary.find(words), self.chance, n) - n * np.log(SCALE)
         return out
 
 
@@ -129,11 +152,11 @@ def fit_language_model(labelled: DataFrame, model_path: str, per_language: int =
     weight[np.searchsorted(np.array(texts, object), counts["word"]) if len(texts) else [],
            np.searchsorted(languages, counts["lang"]) if len(texts) else []] = counts["count"]
     whole = split_words(pa.array(texts, pa.string()))
-    starts, ends, owner = _cut_long(whole.starts, whole.ends)
+    taught = np.flatnonzero(whole.ends - whole.starts <= LONGEST_TAUGHT)
     chance = np.ones((len(vocabulary.hashes) + 1, len(languages))) / len(vocabulary.hashes)
     grown = SCALE ** np.append(0, vocabulary.sizes)[:, None]
-    groups = [(weight[owner[at]], words.shape[1], _places(vocabulary, words))
-              for at, words in _by_length(whole.data, starts, ends)]
+    groups = [(weight[taught[at]], words.shape[1], vocabulary.find(words))
+              for at, words in _by_length(whole.data, whole.starts[taught], whole.ends[taught])]
     for _ in range(rounds):
         scaled = chance * grown
         scaled[0] = 0
@@ -141,8 +164,8 @@ def fit_language_model(labelled: DataFrame, model_path: str, per_language: int =
         for times, n, places in groups:
             before, after = _sums(places, scaled, n), _sums(places, scaled, n, backward=True)
             share = times / before[n]
-            for size, found in enumerate(places, 1):
-                for a in range(n - size + 1):
+            for size, found, met in places:
+                for a in np.flatnonzero(met).tolist():
                     here = before[a] * scaled[found[:, a]] * after[a + size] * share
                     for k in range(len(languages)):
                         used[:, k] += np.bincount(found[:, a], here[:, k], len(used))
@@ -151,14 +174,6 @@ def fit_language_model(labelled: DataFrame, model_path: str, per_language: int =
     return LanguageModel(vocabulary, languages, chance * grown)
 
 
-def _cut_long(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut words over LONGEST_WORD; also the word that each part comes from."""
-    parts = -(-(ends - starts) // LONGEST_WORD)
-    owner = np.repeat(np.arange(len(starts)), parts)
-    first = starts[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)) * LONGEST_WORD
-    return first, np.minimum(first + LONGEST_WORD, ends[owner]), owner
-
-
 def _predict(model: LanguageModel):
     names = np.array([*model.languages, "und"], object)
 
@@ -166,13 +181,12 @@ def _predict(model: LanguageModel):
         for batch in pieces(batches, "text"):
             texts = batch["text"]
             words = split_words(texts)
-            starts, ends, owner = _cut_long(words.starts, words.ends)
-            _, one, which = np.unique(span_hashes(words.data, starts, ends, lower=True), return_index=True, return_inverse=True)
-            scores = model.word_scores(words.data, starts[one], ends[one])
+            _, one, which = np.unique(words.hashes(lower=True), return_index=True, return_inverse=True)
+            scores = model.word_scores(words.data, words.starts[one], words.ends[one])
             letters = pa.compute.match_substring_regex(texts.fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
             best, score = np.full(len(batch), len(model.languages)), np.zeros(len(batch))
             if model.languages:
-                text_of = words.owners()[owner]
+                text_of = words.owners()
                 total = np.stack([np.bincount(text_of, s[which], len(batch)) for s in scores.T], 1)
                 best = np.where(letters, total.argmax(1), best)
                 score = np.where(letters, 1 / np.exp(total - total.max(1, keepdims=True)).sum(1), 0.0)
@@ -187,9 +201,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     language if all are equally likely beforehand.
 
     A text that is null, empty or has no letter is ``und`` with score 0. Equally
-    probable languages resolve to the first by name. Only the text counts.
+    probable languages resolve to the first by name. Rows that share an id, or
+    have none, are documents of their own. Only the text counts.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
-    return (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
-            .mapInArrow(_predict(model), f"_id {kind}, lang_pred string, score double")
+    columns = StructType().add("_id", docs.schema[id_col].dataType).add("lang_pred", "string").add("score", "double")
+    return (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).mapInArrow(_predict(model), columns)
             .withColumnRenamed("_id", id_col))

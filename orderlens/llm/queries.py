@@ -4,6 +4,7 @@ settings. Each function takes (spark, folder)."""
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,13 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret that pseudonyms depend on, from the setting orderlens.pseudonym.key.
+    Without one, a key is drawn and forgotten: pseudonyms of one run are linked with each
+    other, but not with those of other runs, and nobody can turn them back."""
+    return spark.conf.get("orderlens.pseudonym.key", None) or secrets.token_hex(32)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its words, those removed as part of an earlier passage of
     20 words, and a digest of the text that is left."""
@@ -61,11 +69,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its personal data replaced by pseudonyms. The key
-    comes from the setting orderlens.pseudonym.key; without one, a fixed key
-    makes results that anyone can link."""
-    key = spark.conf.get("orderlens.pseudonym.key", "no secret")
-    return pseudonymise(_table(spark, folder, "documents"), key)
+    """Every document with its personal data replaced by pseudonyms."""
+    return pseudonymise(_table(spark, folder, "documents"), pseudonym_key(spark))
 
 
 def ngram_similarity_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from orderlens.session import checkpoint_dir
 
@@ -18,12 +19,13 @@ def materialise(df: DataFrame) -> DataFrame:
 def with_row_id(df: DataFrame, id_col: str, out: str = "_row") -> DataFrame:
     """Add a long that is unique per row and ordered like ``id_col``.
 
-    Where ids are unique and not null it is the id itself. Otherwise rows are
+    Where ids are whole numbers, unique and not null it is the id itself. Otherwise rows are
     numbered in the order (id, content), null ids last; rows equal in every
     column are interchangeable, so the numbering is well defined.
     """
     ids = df.groupBy(F.col(id_col).alias("_id")).count()
-    if ids.where("`count` > 1 OR _id IS NULL").isEmpty():
+    whole = isinstance(df.schema[id_col].dataType, IntegralType)
+    if whole and ids.where("`count` > 1 OR _id IS NULL").isEmpty():
         return df.withColumn(out, F.col(id_col).cast("long"))
     order = [F.col(id_col).asc_nulls_last(), F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])]
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
