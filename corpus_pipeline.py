@@ -18,38 +18,49 @@ from orderlens.llm.mixing import mix_sources
 from orderlens.llm.ngram_join import similar_documents
 from orderlens.llm.packing import pack_documents
 from orderlens.llm.pseudonyms import pseudonymise
-from orderlens.llm.queries import vocabulary_file
+from orderlens.llm.queries import pseudonym_key, vocabulary_file
 from orderlens.llm.rows import with_row_id
 from orderlens.session import checkpoint_dir
 
 
+def _whole(docs: DataFrame, *read: str) -> DataFrame:
+    """``docs`` with all columns in one, ``doc``, so that no name can clash with
+    those that a stage adds, beside the columns that the stage reads."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), *read)
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without a language and label the others with theirs."""
+    """Drop texts without a language and label the others with theirs. Null and
+    empty texts have none."""
     model = fit_language_model(docs, vocabulary_file("piece_bpe_32k.model"))
-    whole = docs.select("text", F.struct(*docs.columns).alias("row"))
-    found = identify_languages(whole, model, id_col="row").where("lang_pred <> 'und'")
-    return found.select("row.*", "lang_pred").withColumn("lang", F.col("lang_pred")).drop("lang_pred")
+    found = identify_languages(_whole(docs, "text"), model, id_col="doc").where("lang_pred <> 'und'")
+    return found.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that share 80 % of their 5-word shingles, keep the first."""
-    keyed = with_row_id(docs, "doc_id")
+    """Of documents that share 80 % of their 5-word shingles, keep the first. Texts
+    without words resemble none; of rows with one id, or none, the content tells
+    which is first."""
+    keyed = with_row_id(_whole(docs, "doc_id", "text"), "doc_id")
     first = similar_documents(keyed, size=5, percent=80, id_col="_row").where("_row = component_id").select("_row")
-    return keyed.join(first, "_row", "left_semi").select(*docs.columns)
+    return keyed.join(first, "_row", "left_semi").select("doc.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put pseudonyms for personal data; the key is a setting of the session."""
-    key = spark.conf.get("orderlens.pseudonym.key", "no secret")
-    return pseudonymise(docs, key).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Put pseudonyms for personal data; the key is a setting of the session. Null
+    texts stay null."""
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    found = pseudonymise(_whole(docs, "text"), pseudonym_key(spark))
+    return found.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that sources get their shares."""
-    keyed = with_row_id(docs, "doc_id")
+    """Repeat or leave out documents so that sources get their shares; rows without
+    a source are a source of their own."""
+    keyed = with_row_id(_whole(docs, "doc_id", "text", "source"), "doc_id")
     copies = mix_sources(keyed, id_col="_row").where("copies > 0").select("_row", F.col("copies").cast("int"))
-    return (keyed.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(*docs.columns))
+    return (keyed.join(copies, "_row").select("doc", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+            .select("doc.*"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
