@@ -1,7 +1,7 @@
 """Approximate aggregates for when exact ones are too costly at scale.
 
 ``percentile_approx`` keeps a bounded-size quantile sketch per task and
-merges them, and ``approx_count_distinct`` a HyperLogLog++ sketch, so both
+merges them, and distinct buyers are counted with theta sketches, so both
 run with partial aggregation and constant memory per group however large the
 input grows.
 """
