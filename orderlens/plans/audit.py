@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import parse_date, parse_number
 from orderlens.plans.cleaning import CLEAN_TABLES_SQL as _W, annotate_items
 from orderlens.plans.shop import Shop
 from orderlens.plans.sqlparts import number as _n
+from orderlens.sources import RAW_SCHEMAS
 
 #: Raw tables whose ids are kept once: name, id, and the date that must be valid.
 KEYED = (("customers", "shop_customers", "customer_id", "registration_date"),
@@ -59,6 +60,27 @@ def quarantine_rejects(raw: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [*parts, items]).select(*REJECT_COLUMNS)
 
 
+def _revisions(table: str, raw: DataFrame, key: str) -> DataFrame:
+    """What each later copy of a record changed. Only ids that repeat are compared."""
+    repeated = raw.groupBy(F.col(key).alias("_key")).count().where(F.col("count") > 1).select("_key")
+    copies = raw.join(repeated, raw[key] == repeated["_key"], "left_semi")
+    in_order = Window.partitionBy(key).orderBy("load_seq")
+    columns = [c for c in raw.columns if c not in (key, "load_seq")]
+    before = F.lag(F.struct(*[F.col(c).cast("string").alias(c) for c in columns])).over(in_order)
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("_before")[c].alias("old_value"),
+                               F.col(c).cast("string").alias("new_value")) for c in columns])
+    changed = F.filter(pairs, lambda p: ~p["old_value"].eqNullSafe(p["new_value"]))
+    return (copies.withColumn("_before", before).where(F.col("_before").isNotNull())
+            .select(F.lit(table).alias("table_name"), F.col(key).alias("row_key"), "load_seq", F.explode(changed).alias("change"))
+            .select("table_name", "row_key", "load_seq", "change.*"))
+
+
+def export_revisions(raw: dict[str, DataFrame]) -> DataFrame:
+    """Per later copy of a customer, product or order: each column whose value differs
+    from the copy before, as exported. Cleaning keeps the first copy alone."""
+    return reduce(DataFrame.unionByName, [_revisions(table, raw[source], key) for table, source, key, _ in KEYED])
+
+
 def _checks(df: DataFrame, **checks: tuple[F.Column, F.Column]) -> list[DataFrame]:
     """A row for each check from one pass over ``df``: the sums of rows that are
     checked and that fail."""
@@ -123,3 +145,21 @@ UNION ALL SELECT 'order_without_customer', count(*), count(*) FILTER (
             customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM customers_clean)) FROM orders_clean
 UNION ALL SELECT 'order_without_lines', count(*), count(*) FILTER (
             order_id NOT IN (SELECT order_id FROM items_clean)) FROM orders_clean"""
+
+
+
+def _revisions_sql() -> str:
+    parts = []
+    for table, source, key, _ in KEYED:
+        for c in RAW_SCHEMAS[source].fieldNames():
+            if c not in (key, "load_seq"):
+                before = f"lag({c}) OVER (PARTITION BY {key} ORDER BY load_seq)"
+                parts.append(f"SELECT '{table}' AS table_name, {key} AS row_key, load_seq, '{c}' AS column_name, "
+                             f"{before}::VARCHAR AS old_value, {c}::VARCHAR AS new_value FROM {source} "
+                             f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY load_seq) > 1 "
+                             f"AND {before} IS DISTINCT FROM {c}")
+    return " UNION ALL ".join(parts)
+
+
+# Per later copy of a record, the columns that changed.
+EXPORT_REVISIONS_SQL = _revisions_sql()

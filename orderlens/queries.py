@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans import (
     approx, audit, baskets, cleaning, cohorts, explore, history, marts, models, pipeline, planning,
-    reorder, reports, rfm, sql_reports, status, synth, views,
+    profit, reorder, reports, rfm, sql_reports, status, synth, views,
 )
 from orderlens.plans.shop import Shop
 from orderlens.session import work_path
@@ -508,6 +508,14 @@ def quarantine_rejects(spark: SparkSession, base: str) -> DataFrame:
     return _publish(spark, base, "quarantine", audit.quarantine_rejects(shop(spark, base).raw))
 
 
+def export_revisions(spark: SparkSession, base: str) -> DataFrame:
+    return audit.export_revisions(shop(spark, base).raw)
+
+
+def gross_profit_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return profit.gross_profit_rollup(shop(spark, base))
+
+
 def cross_table_audit(spark: SparkSession, base: str) -> DataFrame:
     return audit.cross_table_audit(shop(spark, base))
 

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import queries
-from orderlens.plans import audit
+from orderlens.plans import audit, profit
 from orderlens.plans.shop import Shop
 from tests.compare import assert_same
 from tests.conftest import data_dir, duck_for
@@ -49,3 +49,13 @@ def test_cross_table_checks_of_empty_tables(spark):
     none.__dict__["raw"] = {name: df.limit(0) for name, df in s.raw.items()}
     rows = audit.cross_table_audit(none).collect()
     assert len(rows) == 6 and all((r.checked, r.failed) == (0, 0) for r in rows)
+
+
+def test_revisions_and_profit_match_reference_sql(spark):
+    for folder in ("sf0.01", "odd"):
+        base = data_dir(folder)
+        got = queries.gross_profit_rollup(spark, base)
+        assert_same(got, duck_for(base).sql(profit.GROSS_PROFIT_ROLLUP_SQL))
+        totals = [round(r[1], 2) for r in got.groupBy("level").agg(F.sum("revenue")).collect()]
+        assert len(totals) == 4 and max(totals) - min(totals) < 0.05
+        assert_same(queries.export_revisions(spark, base), duck_for(base).sql(audit.EXPORT_REVISIONS_SQL))
