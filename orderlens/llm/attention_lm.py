@@ -1,10 +1,12 @@
 """Likelihood of texts by word counts and by a causal attention model.
 
 The counts cover all words of all training documents; each document gets those of
-its own words. The attention model is trained in numpy on a bounded sample. It reads
-words as the means of their subwords' vectors; a causal self-attention over the words
-before gives the chances of some classes. The sample tells how the corpus counts of
-its words divide among classes; those of other words divide as all words do.
+its own words. The attention model reads words as the means of their subwords'
+vectors; a causal self-attention over the words before gives the chances of some
+classes. Some documents give the classes a start. Then every training document
+tells which classes its words belong to and how they are spelled, which Spark sums,
+and tasks go on training the attention on their own documents; their weights are
+averaged. So what the model learns from grows with the corpus.
 Any word can also be spelled: each class has probabilities for first and following
 subwords, and a table of pairs tells which subwords follow each other, so words
 never seen before have a probability too.
@@ -12,7 +14,7 @@ never seen before have a probability too.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,9 @@ TIMES = np.uint64(0xFFF)  # the low bits of an entry say how often the word stan
 COUNT = 5  # bytes of a word's count
 DISCOUNT = 0.6  # of each word's count
 CONTEXT, STRIDE = 32, 16  # words in a window, and how far windows are apart
+WIDE = 16  # classes, and numbers in a vector
+SHARE = 1e-6  # of all words (or pairs of subwords) that one has to make up for chances of its own
+WEIGHTS = ("vectors", "query", "key", "value", "distance", "own", "seen", "bias")  # that training moves
 
 
 def _by_document(ids: np.ndarray, n: int) -> np.ndarray:
@@ -111,7 +116,7 @@ class AttentionModel:
     pairs: np.ndarray  # subwords that follow each other within words, as one number, ascending
     follows: np.ndarray  # log probability of the pair's second after its first
     single: np.ndarray  # log probability that the class decides on what follows a subword
-    known: np.ndarray  # hashes of the sample's words, ascending
+    known: np.ndarray  # hashes of words with chances of their own, ascending
     usual: np.ndarray  # their log probabilities in each class
     other: np.ndarray  # what the log of another word's count gains in each class
     end: np.ndarray  # that of the end of a text
@@ -188,92 +193,76 @@ def _counts_of(kinds: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> np.
     return out
 
 
-def train_model(texts: list[str], tokens: Tokens, counts: np.ndarray, total: int, distinct: int,
-                classes: int = 16, width: int = 16, steps: int = 300, batch: int = 64, seed: int = 0) -> AttentionModel:
-    """Train on some texts of a corpus of ``total`` words, ``distinct`` of them
-    different, given the corpus counts of each text's distinct words. Classes begin as groups of similar
-    windows, from which each class gets its chances of words and subwords. Then
-    Adam moves the attention towards the classes that foretell the next word."""
-    rng = np.random.default_rng(seed)
-    n = len(tokens.sizes)
-    words = split_words(pa.array(texts, pa.string()))
-    kinds, one, which = np.unique(words.hashes(lower=True) & ~TIMES, return_index=True, return_inverse=True)
-    ids, bounds = tokens.encode_words(words, one)
-    reads, follows = (np.where(x >= 0, np.append(which, 0)[x], x) for x in _sequences(words))
-    sizes = np.diff(bounds)
-    f32 = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
-    counts = _counts_of(kinds, _distinct(words)[1], counts)
+def _set_words(model: AttentionModel, known: np.ndarray, counts: np.ndarray, of_kind: np.ndarray, shares: np.ndarray,
+               last: np.ndarray, total: int, distinct: int) -> None:
+    """Chances of whole words in each class. ``of_kind`` tells how often each class
+    has each known word, ``shares`` and ``last`` how often it has any word or end, and an end."""
+    even = (shares + 1) / (shares.sum() + len(shares))
     left = counts - DISCOUNT  # what is taken off makes room for words never seen
-    rare = (DISCOUNT * distinct + 1) / (total + 2)
-    # Words never seen are spelled like rare ones, and each word says it once.
-    weight = np.where(counts > 2, 0.05, 1.0)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    head, end = np.zeros(len(ids), bool), np.zeros(len(ids), bool)
-    head[bounds[:-1]], end[bounds[1:] - 1] = True, True
-    whole, ends = np.bincount(ids, weight[owner], n), np.bincount(ids[end], weight, n)
+    # Each word's count is divided as its places are, or as all words where there are none.
+    usual = 0.5 * even + of_kind
+    usual *= (left / usual.sum(1))[:, None]
+    others = max(total - DISCOUNT * distinct - left.sum(), 0) * even
+    last = (last + 1e-3) * max(total, 1) / max(shares.sum() - last.sum(), 1)  # on the corpus's scale
+    every = np.log((usual.sum(0) + others + last) / (1 - np.exp(model.rare)))
+    model.known, model.usual = known, np.log(usual) - every
+    model.other, model.end = np.log(even) - every, np.log(last) - every
+
+
+def _set_spelling(model: AttentionModel, first: np.ndarray, later: np.ndarray, ends: np.ndarray, pairs: np.ndarray, met: np.ndarray) -> None:
+    """Chances of subwords. ``first`` and ``later`` tell how often each class begins or
+    goes on with each subword, ``ends`` how often it ends a word, ``met`` how often pairs do occur."""
+    whole = first.sum(1) + later.sum(1)
     usual_end = (ends.sum() + 1) / (whole.sum() + 2)
     stop = (ends + usual_end) / (whole + 1)
-    inner = np.flatnonzero(~head)
+    usual = np.append(whole, 0) / max(whole.sum(), 1) + 1 / len(whole)
+    for times, out in ((first, model.first), (later, model.later)):
+        out[...] = np.log((np.append(times, np.zeros((1, WIDE)), 0) + usual[:, None]) / (times.sum(0) + usual.sum()))
+    before = pairs >> 32
+    room = np.maximum(whole - ends, 0) + np.bincount(before, minlength=len(whole)) + 1e-9
+    follows = met / room[before]
+    model.stops, model.goes_on, model.pairs, model.follows = np.log(stop), np.log(1 - stop), pairs, np.log(follows)
+    model.single = np.log(np.maximum(1 - np.bincount(before, follows, len(whole)), 1e-9))
+
+
+def _spelled(say: np.ndarray, ids: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
+    """What _set_spelling needs, of words that count as ``say`` tells for each class."""
+    owner, head = np.repeat(np.arange(len(say)), np.diff(bounds)), np.zeros(len(ids), bool)
+    head[bounds[:-1]] = True
+    first, later = (np.stack([np.bincount(ids[at], of[owner[at]], n) for of in say.T], 1) for at in (head, ~head))
+    inner, whole = np.flatnonzero(~head), say.sum(1)
     pairs, pair = np.unique(_pairs(ids, inner), return_inverse=True)
-    met, before = np.bincount(pair, weight[owner[inner]], len(pairs)), pairs >> 32
-    after, different = np.bincount(before, met, n), np.bincount(before, minlength=n)
-    model = AttentionModel(
-        (rng.standard_normal((n + 1, width)) * 0.5).astype(np.float32), f32(width, width), f32(width, width), f32(width, width),
-        np.zeros(CONTEXT, np.float32), f32(width, classes), f32(width, classes), np.zeros(classes, np.float32),
-        np.empty((n + 1, classes), np.float32), np.empty((n + 1, classes), np.float32), np.log(stop), np.log(1 - stop),
-        pairs, np.log(met / (after + different)[before]), np.log((different + 1e-9) / (after + different + 1e-9)),
-        kinds, np.empty((len(kinds), classes), np.float32), np.zeros(classes), np.zeros(classes), np.log(rare))
-
-    def set_chances(share: np.ndarray) -> None:
-        """From each class's share of what follows at each place."""
-        is_word = follows >= 0
-        of_kind = np.stack([np.bincount(follows[is_word], of, len(kinds)) for of in share[is_word].T], 1).astype(np.float64)
-        # Each word's count is divided as the sample divides the word, or all
-        # words where it has none of this one.
-        even = (share.sum(0) + 1) / (len(share) + classes)
-        usual = 0.5 * even + of_kind
-        usual *= (left / usual.sum(1))[:, None]
-        others = max(total - DISCOUNT * distinct - left.sum(), 0) * even
-        last = (share[~is_word].sum(0) + 1e-3) * max(total, 1) / max(len(which), 1)  # on the corpus's scale
-        every = np.log((usual.sum(0) + others + last) / (1 - rare))
-        model.usual[...], model.other, model.end = np.log(usual) - every, np.log(even) - every, np.log(last) - every
-        of_kind *= (weight / of_kind.sum(1))[:, None]
-        usual = np.bincount(ids, weight[owner], n + 1) / max(whole.sum(), 1) + 1 / n
-        for where, out in ((head, model.first), (~head, model.later)):
-            for k in range(classes):
-                times = np.bincount(ids[where], of_kind[owner[where], k], n + 1)
-                out[:, k] = np.log((times + usual) / (times.sum() + usual.sum()))
-
-    def place_chances() -> np.ndarray:
-        return np.where(follows[:, None] >= 0, _word_chances(kinds, counts, ids, bounds, model)[follows] if len(sizes) else 0, model.end)
+    return first, later, np.bincount(ids[bounds[1:] - 1], whole, n), pairs, np.bincount(pair, whole[owner[inner]], len(pairs))
 
-    group = np.arange(len(follows)) // CONTEXT
-    share = np.repeat(rng.dirichlet(np.full(classes, 0.3), group[-1] + 1 if len(group) else 0), CONTEXT, 0)[:len(follows)]
-    for _ in range(12 if len(follows) else 0):
-        set_chances(share)
-        chances = place_chances()
-        share = _softmax(np.stack([np.bincount(group, c) for c in chances.T], 1) / 4)[group]
-    names = ("vectors", "query", "key", "value", "distance", "own", "seen", "bias")
-    moments = {name: [np.zeros_like(getattr(model, name)), np.zeros_like(getattr(model, name))] for name in names}
-    set_chances(share)
-    if len(follows) <= CONTEXT:
-        return model
-    chances = place_chances()
-    for step in range(1, steps + 1):
-        at = rng.integers(0, len(reads) - CONTEXT, batch)[:, None] + np.arange(CONTEXT)
-        read = reads[at]
+
+def _says(counts: np.ndarray) -> np.ndarray:
+    """Words never seen are spelled like rare ones, and each word says it once."""
+    return np.where(counts > 2, 0.05, 1.0)
+
+
+class _Training:
+    """Adam, moving a model's attention towards the classes that foretell the next word."""
+
+    def __init__(self, model: AttentionModel, rate: float):
+        self.model, self.rate, self.steps = model, rate, 0
+        self.moments = {name: [np.zeros_like(getattr(model, name)), np.zeros_like(getattr(model, name))] for name in WEIGHTS}
+
+    def step(self, at: np.ndarray, reads: np.ndarray, follows: np.ndarray, chances: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> None:
+        """Learn from the windows whose places are ``at``. ``reads`` and ``follows``
+        hold the word at each place and the next, by its row of ``chances``."""
+        model, read, sizes = self.model, reads[at], np.diff(bounds)
         seen = read[read >= 0]
         each = sizes[seen]
         edges = np.append(0, np.cumsum(each))
         subwords = ids[np.repeat(bounds[seen] - edges[:-1], each) + np.arange(edges[-1])]
-        x = np.broadcast_to(model.vectors[-1], (*read.shape, width)).copy()
+        x = np.broadcast_to(model.vectors[-1], (*read.shape, WIDE)).copy()
         x[read >= 0] = _word_means(subwords, edges, model.vectors)
         # What stands before the last start of a text belongs to another text.
         newest = np.maximum.accumulate(np.where(read == -2, np.arange(CONTEXT), 0), 1)[:, -1:]
         valid = np.arange(CONTEXT) >= newest
         logits, q, k, v, weight, gathered = model.attend(x, valid, CONTEXT)
         now = _softmax(logits)
-        error = ((now - _softmax(np.log(now + 1e-9) + chances[at])) * valid[..., None] / valid.sum()).astype(np.float32)
+        error = ((now - _softmax(np.log(now + 1e-9) + chances[follows[at]])) * valid[..., None] / valid.sum()).astype(np.float32)
         d_gathered = error @ model.seen.T
         d_weight = d_gathered @ v.transpose(0, 2, 1)
         d_score = weight * (d_weight - (d_weight * weight).sum(2, keepdims=True))
@@ -287,14 +276,165 @@ def train_model(texts: list[str], tokens: Tokens, counts: np.ndarray, total: int
         slopes = {"vectors": d_vectors, "query": flat(x).T @ flat(dq), "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv),
                   "distance": np.bincount(gap[gap >= 0], d_score.sum(0)[gap >= 0], CONTEXT), "own": flat(x).T @ flat(error),
                   "seen": flat(gathered).T @ flat(error), "bias": flat(error).sum(0)}
+        self.steps += 1
         for name, slope in slopes.items():
-            m, s = moments[name]
+            m, s = self.moments[name]
             m += 0.1 * (slope - m)
             s += 0.01 * (slope * slope - s)
-            getattr(model, name)[...] -= 0.02 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
+            getattr(model, name)[...] -= self.rate * (m / (1 - 0.9**self.steps)) / (np.sqrt(s / (1 - 0.99**self.steps)) + 1e-8)
+
+
+def start_model(texts: list[str], tokens: Tokens, counts: np.ndarray, total: int, distinct: int,
+                steps: int = 300, batch: int = 64, seed: int = 0) -> AttentionModel:
+    """A first model from some texts of a corpus of ``total`` words, ``distinct`` of them
+    different, given the corpus counts of each text's distinct words. Classes begin as groups of similar
+    windows, from which each class gets its chances of words and subwords."""
+    rng = np.random.default_rng(seed)
+    n = len(tokens.sizes)
+    words = split_words(pa.array(texts, pa.string()))
+    kinds, one, which = np.unique(words.hashes(lower=True) & ~TIMES, return_index=True, return_inverse=True)
+    ids, bounds = tokens.encode_words(words, one)
+    reads, follows = _sequences(words)
+    reads, follows = np.where(reads >= 0, np.append(which, 0)[reads], reads), np.where(follows >= 0, np.append(which, 0)[follows], len(kinds))
+    f32 = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
+    counts = _counts_of(kinds, _distinct(words)[1], counts)
+    none, table = np.zeros(0), lambda: np.empty((n + 1, WIDE), np.float32)
+    model = AttentionModel(
+        (rng.standard_normal((n + 1, WIDE)) * 0.5).astype(np.float32), f32(WIDE, WIDE), f32(WIDE, WIDE), f32(WIDE, WIDE),
+        np.zeros(CONTEXT, np.float32), f32(WIDE, WIDE), f32(WIDE, WIDE), np.zeros(WIDE, np.float32),
+        table(), table(), none, none, none, none, none, none, none, none, none, np.log((DISCOUNT * distinct + 1) / (total + 2)))
+
+    def chances_by(share: np.ndarray) -> np.ndarray:
+        """Chances of each word and of an end, from each class's share of what follows at each place."""
+        of_kind = np.stack([np.bincount(follows, of, len(kinds) + 1) for of in share.T], 1).astype(np.float64)
+        _set_words(model, kinds, counts, of_kind[:-1], share.sum(0), of_kind[-1], total, distinct)
+        say = of_kind[:-1] * (_says(counts) / of_kind[:-1].sum(1))[:, None]
+        _set_spelling(model, *_spelled(say, ids, bounds, n))
+        return np.concatenate([_word_chances(kinds, counts, ids, bounds, model), model.end[None, :]])
+
+    group = np.arange(len(follows)) // CONTEXT
+    share = np.repeat(rng.dirichlet(np.full(WIDE, 0.3), group[-1] + 1 if len(group) else 0), CONTEXT, 0)[:len(follows)]
+    for _ in range(12 if len(follows) else 0):
+        chances = chances_by(share)[follows]
+        share = _softmax(np.stack([np.bincount(group, c) for c in chances.T], 1) / 4)[group]
+    chances = chances_by(share)
+    if len(follows) > CONTEXT:
+        training = _Training(model, 0.02)
+        for _ in range(steps):
+            training.step(rng.integers(0, len(reads) - CONTEXT, batch)[:, None] + np.arange(CONTEXT), reads, follows, chances, ids, bounds)
     return model
 
 
+def _summed(keys: list[np.ndarray], rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct key with the sum of its rows."""
+    keys, rows = np.concatenate(keys), np.concatenate(rows)
+    order = np.argsort(keys, kind="stable")
+    edge = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    return keys[order][edge], np.add.reduceat(rows[order], edge, 0) if len(edge) else rows
+
+
+def _class_counts(follows: np.ndarray, texts: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """How often each class has each word (a row of ``chances``), given the word that
+    follows at each place and where each text's places begin. The words of a window vote for its classes."""
+    lengths = np.diff(texts)
+    windows = -(-lengths // CONTEXT)
+    begins = np.repeat(texts[:-1], windows) + (np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)) * CONTEXT
+    begins, out = np.append(begins, texts[-1]), np.zeros((len(chances), WIDE))
+    for lo in range(0, len(begins) - 1, 4096):
+        edges = begins[lo:lo + 4097]
+        mine = follows[edges[0]:edges[-1]]
+        share = _softmax(np.add.reduceat(chances[mine], edges[:-1] - edges[0], 0) / 4)
+        share = np.repeat(share, np.diff(edges), 0)
+        for k in range(WIDE):
+            out[:, k] += np.bincount(mine, share[:, k], len(chances))
+    return out
+
+
+#: What tasks learn: numbers to be summed by part (a name) and key
+LESSONS = "part string, key long, sums array<double>"
+
+
+def _lessons(part: str, keys: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+    rows = np.ascontiguousarray(rows if rows.ndim > 1 else rows[:, None], np.float64)
+    edges = pa.array(np.arange(len(keys) + 1) * rows.shape[1], pa.int32())
+    return pa.RecordBatch.from_arrays([pa.array([part] * len(keys), pa.string()), pa.array(keys.astype(np.int64)),
+                                       pa.ListArray.from_arrays(edges, pa.array(rows.ravel()))], names=["part", "key", "sums"])
+
+
+def _teach(model: AttentionModel, ranks_path: str, least: float, windows: float, batch_size: int = 64):
+    """What a task's documents tell about classes and spelling, and how they move
+    the attention, trained on the share ``windows`` of their text."""
+    def run(batches):
+        tokens = Tokens(ranks_path)
+        n = len(tokens.sizes)
+        training = _Training(replace(model, **{name: getattr(model, name).copy() for name in WEIGHTS}), 0.005)
+        first, later, ends, totals = np.zeros((n, WIDE)), np.zeros((n, WIDE)), np.zeros(n), np.zeros((2, WIDE))
+        known, pairs = ([np.empty(0, np.uint64)], [np.empty((0, WIDE))]), ([np.empty(0, np.int64)], [np.empty(0)])
+        for batch in pieces(batches, "text"):
+            words = split_words(batch["text"])
+            kinds, one, which = np.unique(words.hashes(lower=True) & ~TIMES, return_index=True, return_inverse=True)
+            ids, bounds = tokens.encode_words(words, one)
+            counts = _counts_of(kinds, _distinct(words)[1], batch["counts"].flatten().to_numpy())
+            chances = np.concatenate([_word_chances(kinds, counts, ids, bounds, model), model.end[None, :]]).astype(np.float32)
+            reads, follows = _sequences(words)
+            reads, follows = np.where(reads >= 0, np.append(which, 0)[reads], reads), np.where(follows >= 0, np.append(which, 0)[follows], len(kinds))
+            of_kind = _class_counts(follows, words.bounds + np.arange(len(batch) + 1), chances)
+            totals += of_kind.sum(0), of_kind[-1]
+            of_kind, often = of_kind[:-1], counts >= least
+            spelled = _spelled(of_kind * (_says(counts) / counts)[:, None], ids, bounds, n)
+            for total, part in zip((first, later, ends), spelled):
+                total += part
+            for (keys, rows), new in ((known, (kinds[often], of_kind[often])), (pairs, spelled[3:])):
+                keys.append(new[0])
+                rows.append(new[1])
+                if len(keys) > 16:
+                    keys[:], rows[:] = ([x] for x in _summed(keys, rows))
+            rng = np.random.default_rng(len(reads))
+            for _ in range(int(len(reads) * windows / (batch_size * CONTEXT) + rng.random()) if len(reads) > CONTEXT else 0):
+                at = rng.integers(0, len(reads) - CONTEXT, batch_size)[:, None] + np.arange(CONTEXT)
+                training.step(at, reads, follows, chances, ids, bounds)
+        tables = {"first": first, "later": later, "ends": ends[:, None], "totals": totals, "steps": np.array([[training.steps]])}
+        tables |= {name: (getattr(training.model, name) - getattr(model, name)).reshape(-1, WIDE) * training.steps for name in WEIGHTS}
+        for part, table in tables.items():
+            some = np.flatnonzero(table.any(1))
+            yield _lessons(part, some, table[some])
+        for part, lists in (("known", known), ("pairs", pairs)):
+            keys, rows = _summed(*lists)
+            for lo in range(0, len(keys), 1 << 16):
+                yield _lessons(part, keys[lo:lo + (1 << 16)], rows[lo:lo + (1 << 16)])
+    return run
+
+
+def train_model(model: AttentionModel, taught: DataFrame, ranks_path: str, total: int, distinct: int, windows: float = 1 / 16) -> AttentionModel:
+    """Go on from ``model`` with all of ``taught`` (text, counts of its distinct words in the
+    order of their hashes). All text tells the chances of words and subwords; the share ``windows`` of it
+    trains the attention. Words and pairs of subwords that make up less than a millionth
+    share their chances with others, so the tables that go to every task have a bound."""
+    sums = [F.sum(F.get("sums", F.lit(i))).alias(f"s{i}") for i in range(WIDE)]
+    learned = materialise(taught.mapInArrow(_teach(model, ranks_path, SHARE * total, windows), LESSONS).groupBy("part", "key").agg(*sums))
+    least = SHARE * (learned.where("part = 'pairs'").agg(F.sum("s0")).first()[0] or 0)
+    pairs = learned.where((F.col("part") == "pairs") & (F.col("s0") >= least)).select("key", "s0").toArrow().sort_by("key")
+    rest = learned.where("part <> 'pairs'").toArrow()
+
+    def table(part: str, like: np.ndarray) -> np.ndarray:
+        mine, out = rest.filter(pa.compute.equal(rest["part"], part)), np.zeros((like.size // WIDE, WIDE))
+        out[mine["key"].to_numpy()] = np.stack([mine[f"s{i}"].to_numpy() for i in range(WIDE)], 1)
+        return out.reshape(like.shape)
+
+    single = lambda part: rest.filter(pa.compute.equal(rest["part"], part))
+    steps = sum(single("steps")["s0"].to_pylist())
+    moved = {name: getattr(model, name) + (table(name, getattr(model, name)) / max(steps, 1)).astype(np.float32) for name in WEIGHTS}
+    out = replace(model, **moved, first=model.first.copy(), later=model.later.copy())
+    known, ends = single("known"), np.zeros(len(model.first) - 1)
+    hashes = known["key"].to_numpy().view(np.uint64)
+    order, of_kind = np.argsort(hashes), np.stack([known[f"s{i}"].to_numpy() for i in range(WIDE)], 1)
+    shares, last = table("totals", np.empty((2, WIDE)))
+    _set_words(out, hashes[order], np.round(of_kind.sum(1))[order], of_kind[order], shares, last, total, distinct)
+    ends[single("ends")["key"].to_numpy()] = single("ends")["s0"].to_numpy()
+    _set_spelling(out, table("first", model.first[:-1]), table("later", model.later[:-1]), ends, pairs["key"].to_numpy(), pairs["s0"].to_numpy())
+    return out
+
+
 def _score(model: AttentionModel, ranks_path: str):
     def run(batches):
         tokens = Tokens(ranks_path)
@@ -333,15 +473,15 @@ def _score(model: AttentionModel, ranks_path: str):
     return run
 
 
-def score_texts(docs: DataFrame, ranks_path: str, sample: int = 1000, id_col: str = "doc_id", text_col: str = "text",
+def score_texts(docs: DataFrame, ranks_path: str, sample: int = 1000, sample_bytes: int = 16 << 20, id_col: str = "doc_id", text_col: str = "text",
                 held_out_col: str = "held_out") -> DataFrame:
     """One row per document: its id, held_out, n_tokens (words and one end),
     n_known (those that training documents hold), train_tokens, base_score and
     score, the log10 probabilities by counts and by the model.
 
-    Documents with ``held_out_col`` teach neither. The counts, which the model
-    uses too, are those of all others; its attention is trained on the ``sample``
-    of them whose ids have the smallest hashes. A null text counts as empty and null as not held
+    Documents with ``held_out_col`` teach neither. Counts and model learn from all
+    others. Only the start of the model comes from at most ``sample`` of them with
+    ``sample_bytes`` of text, those whose ids have the smallest hashes. A null text counts as empty and null as not held
     out. Rows that share an id, or have none, are documents of their own. Other
     columns are ignored.
     """
@@ -352,14 +492,20 @@ def score_texts(docs: DataFrame, ranks_path: str, sample: int = 1000, id_col: st
                           .groupBy("slice").applyInArrow(_count_words(n), f"{PACKED}, range long")
                           .groupBy("slice").applyInArrow(_counts_by_document(n), "id long, counts array<long>"))
     words, distinct = next((r["counts"] for r in counted.where("id IS NULL").collect()), (0, 0))
-    own = keyed.select("_row", "text").join(counted.withColumnRenamed("id", "_row"), "_row", "left")
-    chosen = materialise(keyed.where("NOT held_out").select("_row").orderBy(F.xxhash64("_row"), "_row").limit(sample))
-    of_chosen = lambda df, key: df.join(F.broadcast(chosen.withColumnRenamed("_row", key)), key, "left_semi")
-    taught = (of_chosen(keyed, "_row").join(of_chosen(counted, "id").withColumnRenamed("id", "_row"), "_row", "left")
+    own = keyed.select("_row", "text", "held_out").join(counted.withColumnRenamed("id", "_row"), "_row", "left")
+    teaching = keyed.where("NOT held_out")
+    chosen, room = [], sample_bytes
+    for row, size in teaching.select("_row", F.coalesce(F.octet_length("text"), F.lit(0))).orderBy(F.xxhash64("_row"), "_row").limit(sample).collect():
+        if size <= room:
+            chosen.append(row)
+            room -= size
+    taught = (teaching.where(F.col("_row").isin(chosen)).join(counted.where(F.col("id").isin(chosen)), F.col("_row") == F.col("id"), "left")
               .orderBy("_row").select("text", "counts").collect())
     counts = np.array([c for r in taught for c in r["counts"] or ()], np.int64)
-    model = train_model([r["text"] for r in taught], Tokens(ranks_path), counts, words, distinct)
-    scores = own.mapInArrow(_score(model, ranks_path), "_row long, n_tokens long, known long, total double, score double")
+    model = start_model([r["text"] for r in taught], Tokens(ranks_path), counts, words, distinct)
+    if words:
+        model = train_model(model, own.where("NOT held_out").select("text", "counts"), ranks_path, words, distinct)
+    scores = own.drop("held_out").mapInArrow(_score(model, ranks_path), "_row long, n_tokens long, known long, total double, score double")
 
     ends = keyed.agg(F.count_if(~F.col("held_out"))).first()[0]  # each training text's end is a token as well
     train, kinds = words + ends, distinct + (ends > 0)
