@@ -200,7 +200,7 @@ def _set_words(model: AttentionModel, known: np.ndarray, counts: np.ndarray, of_
     even = (shares + 1) / (shares.sum() + len(shares))
     left = counts - DISCOUNT  # what is taken off makes room for words never seen
     # Each word's count is divided as its places are, or as all words where there are none.
-    usual = 0.5 * even + of_kind
+    usual = 5 * even + of_kind
     usual *= (left / usual.sum(1))[:, None]
     others = max(total - DISCOUNT * distinct - left.sum(), 0) * even
     last = (last + 1e-3) * max(total, 1) / max(shares.sum() - last.sum(), 1)  # on the corpus's scale
