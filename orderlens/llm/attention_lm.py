@@ -14,6 +14,7 @@ never seen before have a probability too.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -25,6 +26,7 @@ from orderlens.llm.rows import materialise, parallelism, with_row_id
 from orderlens.llm.slices import PACKED, by_id, pack, slice_of, unpack
 from orderlens.llm.tokens import Tokens
 from orderlens.llm.words import Words, mixed, pieces, split_words
+from orderlens.session import checkpoint_dir
 
 TIMES = np.uint64(0xFFF)  # the low bits of an entry say how often the word stands there
 COUNT = 5  # bytes of a word's count
@@ -148,6 +150,12 @@ def _pairs(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
     return ids[at - 1].astype(np.int64) << 32 | ids[at].astype(np.int64)
 
 
+def _found(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each hash stands among the ``known`` ones, and whether it is there."""
+    at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
+    return at, known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
+
+
 def _word_chances(hashes: np.ndarray, counts: np.ndarray, ids: np.ndarray, bounds: np.ndarray, model: AttentionModel) -> np.ndarray:
     """Log probability of each word in each class: as a whole, if the corpus
     counts it, or spelled."""
@@ -165,8 +173,7 @@ def _word_chances(hashes: np.ndarray, counts: np.ndarray, ids: np.ndarray, bound
     end[bounds[1:] - 1] = True
     part += np.where(end, model.stops[ids], model.goes_on[ids])[:, None]
     out = model.rare + np.add.reduceat(part, bounds[:-1], 0)
-    at = np.minimum(np.searchsorted(model.known, hashes), max(len(model.known) - 1, 0))
-    found = model.known[at] == hashes if len(model.known) else np.zeros(len(hashes), bool)
+    at, found = _found(model.known, hashes)
     out[found] = np.logaddexp(out[found], model.usual[at[found]])
     others = ~found & (counts > 0)
     out[others] = np.logaddexp(out[others], np.log(counts[others] - DISCOUNT)[:, None] + model.other)
@@ -375,7 +382,11 @@ def _teach(model: AttentionModel, ranks_path: str, least: float, windows: float,
             kinds, one, which = np.unique(words.hashes(lower=True) & ~TIMES, return_index=True, return_inverse=True)
             ids, bounds = tokens.encode_words(words, one)
             counts = _counts_of(kinds, _distinct(words)[1], batch["counts"].flatten().to_numpy())
-            chances = np.concatenate([_word_chances(kinds, counts, ids, bounds, model), model.end[None, :]]).astype(np.float32)
+            # The corpus has all of these words, so that they are spelled hardly matters.
+            chances = np.log(counts - DISCOUNT)[:, None] + model.other
+            at, found = _found(model.known, kinds)
+            chances[found] = model.usual[at[found]]
+            chances = np.concatenate([chances, model.end[None, :]]).astype(np.float32)
             reads, follows = _sequences(words)
             reads, follows = np.where(reads >= 0, np.append(which, 0)[reads], reads), np.where(follows >= 0, np.append(which, 0)[follows], len(kinds))
             of_kind = _class_counts(follows, words.bounds + np.arange(len(batch) + 1), chances)
@@ -492,19 +503,21 @@ def score_texts(docs: DataFrame, ranks_path: str, sample: int = 1000, sample_byt
                           .groupBy("slice").applyInArrow(_count_words(n), f"{PACKED}, range long")
                           .groupBy("slice").applyInArrow(_counts_by_document(n), "id long, counts array<long>"))
     words, distinct = next((r["counts"] for r in counted.where("id IS NULL").collect()), (0, 0))
-    own = keyed.select("_row", "text", "held_out").join(counted.withColumnRenamed("id", "_row"), "_row", "left")
+    own = _written(keyed.select("_row", "text", "held_out").join(counted.withColumnRenamed("id", "_row"), "_row", "left"))
     teaching = keyed.where("NOT held_out")
     chosen, room = [], sample_bytes
     for row, size in teaching.select("_row", F.coalesce(F.octet_length("text"), F.lit(0))).orderBy(F.xxhash64("_row"), "_row").limit(sample).collect():
         if size <= room:
             chosen.append(row)
             room -= size
-    taught = (teaching.where(F.col("_row").isin(chosen)).join(counted.where(F.col("id").isin(chosen)), F.col("_row") == F.col("id"), "left")
-              .orderBy("_row").select("text", "counts").collect())
+    taught = own.where(F.col("_row").isin(chosen)).orderBy("_row").select("text", "counts").collect()
     counts = np.array([c for r in taught for c in r["counts"] or ()], np.int64)
     model = start_model([r["text"] for r in taught], Tokens(ranks_path), counts, words, distinct)
     if words:
-        model = train_model(model, own.where("NOT held_out").select("text", "counts"), ranks_path, words, distinct)
+        # Each task sends tables of some MB, so tasks are few and read much text.
+        size = teaching.agg(F.sum(F.octet_length("text"))).first()[0]
+        tasks = max(docs.sparkSession.sparkContext.defaultParallelism, size >> 26)
+        model = train_model(model, own.where("NOT held_out").select("text", "counts").coalesce(tasks), ranks_path, words, distinct)
     scores = own.drop("held_out").mapInArrow(_score(model, ranks_path), "_row long, n_tokens long, known long, total double, score double")
 
     ends = keyed.agg(F.count_if(~F.col("held_out"))).first()[0]  # each training text's end is a token as well
@@ -517,6 +530,14 @@ def score_texts(docs: DataFrame, ranks_path: str, sample: int = 1000, sample_byt
                     F.lit(train).cast("long").alias("train_tokens"), base.alias("base_score"), "score"))
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared checkpoint folder. Texts take less room there
+    than in a checkpoint or in a second exchange."""
+    path = f"{checkpoint_dir(df.sparkSession)}/texts-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _ranges(keyed: DataFrame, slice_bytes: int = 64 << 20) -> int:
     """Ranges of words: every document has words in most of them, so they are
     few, and each holds about ``slice_bytes`` of entries."""
