@@ -302,7 +302,7 @@ def start_model(texts: list[str], tokens: Tokens, counts: np.ndarray, total: int
     kinds, one, which = np.unique(words.hashes(lower=True) & ~TIMES, return_index=True, return_inverse=True)
     ids, bounds = tokens.encode_words(words, one)
     reads, follows = _sequences(words)
-    reads, follows = np.where(reads >= 0, np.append(which, 0)[reads], reads), np.where(follows >= 0, np.append(which, 0)[follows], len(kinds))
+    reads, follows = np.where(reads >= 0, np.append(which, (0, 0))[reads], reads), np.where(follows >= 0, np.append(which, (0, 0))[follows], len(kinds))
     f32 = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
     counts = _counts_of(kinds, _distinct(words)[1], counts)
     none, table = np.zeros(0), lambda: np.empty((n + 1, WIDE), np.float32)
@@ -388,7 +388,7 @@ def _teach(model: AttentionModel, ranks_path: str, least: float, windows: float,
             chances[found] = model.usual[at[found]]
             chances = np.concatenate([chances, model.end[None, :]]).astype(np.float32)
             reads, follows = _sequences(words)
-            reads, follows = np.where(reads >= 0, np.append(which, 0)[reads], reads), np.where(follows >= 0, np.append(which, 0)[follows], len(kinds))
+            reads, follows = np.where(reads >= 0, np.append(which, (0, 0))[reads], reads), np.where(follows >= 0, np.append(which, (0, 0))[follows], len(kinds))
             of_kind = _class_counts(follows, words.bounds + np.arange(len(batch) + 1), chances)
             totals += of_kind.sum(0), of_kind[-1]
             of_kind, often = of_kind[:-1], counts >= least
@@ -460,7 +460,7 @@ def _score(model: AttentionModel, ranks_path: str):
             means = np.concatenate([_word_means(ids, bounds, model.vectors), model.vectors[-1:]])
             chances = np.concatenate([_word_chances(kinds, _counts_of(kinds, hashes, counts), ids, bounds, model), model.end[None, :]]).astype(np.float32)
             reads, follows = _sequences(words)
-            reads, follows = (np.where(x >= 0, np.append(which, 0)[x], len(one)) for x in (reads, follows))
+            reads, follows = (np.where(x >= 0, np.append(which, (0, 0))[x], len(one)) for x in (reads, follows))
             begins = words.bounds[:-1] + np.arange(len(batch))  # one place more for each text
             lengths = words.counts + 1
             windows = -(-lengths // STRIDE)
@@ -499,7 +499,7 @@ def score_texts(docs: DataFrame, ranks_path: str, sample: int = 1000, sample_byt
     keyed = with_row_id(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"),
                                     F.coalesce(held_out_col, F.lit(False)).alias("held_out")), "_id")
     n = _ranges(keyed)
-    counted = materialise(keyed.select("_row", "text", "held_out").mapInArrow(_pack_words(n), PACKED)
+    counted = _written(keyed.select("_row", "text", "held_out").mapInArrow(_pack_words(n), PACKED)
                           .groupBy("slice").applyInArrow(_count_words(n), f"{PACKED}, range long")
                           .groupBy("slice").applyInArrow(_counts_by_document(n), "id long, counts array<long>"))
     words, distinct = next((r["counts"] for r in counted.where("id IS NULL").collect()), (0, 0))
@@ -531,9 +531,9 @@ def score_texts(docs: DataFrame, ranks_path: str, sample: int = 1000, sample_byt
 
 
 def _written(df: DataFrame) -> DataFrame:
-    """``df`` as a table in the shared checkpoint folder. Texts take less room there
-    than in a checkpoint or in a second exchange."""
-    path = f"{checkpoint_dir(df.sparkSession)}/texts-{uuid.uuid4().hex}"
+    """``df`` as a table in the shared checkpoint folder. Texts and counts take less room
+    there than in a checkpoint or in a second exchange."""
+    path = f"{checkpoint_dir(df.sparkSession)}/words-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

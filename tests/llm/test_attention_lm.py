@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from orderlens.llm.attention_lm import score_texts
+from orderlens.llm.attention_lm import CONTEXT, WIDE, _class_counts, score_texts
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 SCHEMA = "doc_id long, text string, held_out boolean, score string"
@@ -60,3 +60,18 @@ def test_every_counted_word_keeps_its_count(spark):
     # Words that stand there three times have the same start and end around them.
     others = np.median([got[100 + i]["score"] for i in range(30)])
     assert got[91]["score"] == pytest.approx(others + math.log10(1.4 / 2.4), abs=0.5)
+
+
+def test_windows_vote_for_the_classes_of_their_words():
+    """Against a plain loop; windows never cross from one text into the next."""
+    rng = np.random.default_rng(1)
+    texts, chances = np.array([0, 1, 71, 72, 200]), rng.standard_normal((9, WIDE))
+    follows = rng.integers(0, 9, texts[-1])
+    expected = np.zeros((9, WIDE))
+    for a, b in zip(texts, texts[1:]):
+        for lo in range(a, b, CONTEXT):
+            window = follows[lo:min(lo + CONTEXT, b)]
+            votes = np.exp(chances[window].sum(0) / 4)
+            for word in window:
+                expected[word] += votes / votes.sum()
+    assert np.allclose(_class_counts(follows, texts, chances), expected)
