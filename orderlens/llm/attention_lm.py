@@ -1,7 +1,8 @@
 """Likelihood of texts by word counts and by a causal attention model.
 
-The counts cover all words of all training documents; each document gets those of
-its own words. The attention model reads words as the means of their subwords'
+The counts cover all words of all training documents. Tasks know those of frequent
+words; rarer ones get theirs by a join, as rows that are few and have no hot keys.
+The attention model reads words as the means of their subwords'
 vectors; a causal self-attention over the words before gives the chances of some
 classes. Some documents give the classes a start. Then every training document
 tells which classes its words belong to and how they are spelled, which Spark sums,
@@ -22,79 +23,56 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.rows import materialise, parallelism, with_row_id
-from orderlens.llm.slices import PACKED, by_id, pack, slice_of, unpack
+from orderlens.llm.rows import materialise, with_row_id
 from orderlens.llm.tokens import Tokens
-from orderlens.llm.words import Words, mixed, pieces, split_words
+from orderlens.llm.words import Words, pieces, split_words
 from orderlens.session import checkpoint_dir
 
-TIMES = np.uint64(0xFFF)  # the low bits of an entry say how often the word stands there
-COUNT = 5  # bytes of a word's count
+FREQUENT = 2e-7  # of all words that one makes up if every task knows its count; so 5 million words at most
 DISCOUNT = 0.6  # of each word's count
 CONTEXT, STRIDE = 32, 16  # words in a window, and how far windows are apart
 WIDE = 16  # classes, and numbers in a vector
 SHARE = 1e-6  # of all words (or pairs of subwords) that one has to make up for chances of its own
+TASK_BYTES = 1 << 28  # of text that one task learns from; each sends tables of some MB
 WEIGHTS = ("vectors", "query", "key", "value", "distance", "own", "seen", "bias")  # that training moves
 
 
-def _by_document(ids: np.ndarray, n: int) -> np.ndarray:
-    return slice_of(mixed(ids.astype(np.uint64)), n)
-
-
-def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct words as (text, hash), sorted, and how often they stand there."""
-    hashes, owners = words.hashes(lower=True) & ~TIMES, words.owners()
-    order = np.lexsort((hashes, owners))
-    hashes, owners = hashes[order], owners[order]
-    edge = np.flatnonzero((np.diff(owners, prepend=-1) != 0) | (np.diff(hashes, prepend=np.uint64(1)) != 0))
-    return owners[edge], hashes[edge], np.diff(edge, append=len(hashes))
-
-
-def _pack_words(n: int):
-    """Each document's distinct words by hash range, marked if it teaches."""
-    def run(batches):
-        for batch in pieces(batches, "text"):
-            ids, (owners, hashes, times) = batch["_row"].to_numpy(), _distinct(split_words(batch["text"]))
-            copies = -(-times // 4096)  # a count over 4096 takes several entries
-            part = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
-            each = np.minimum(np.repeat(times, copies) - part * 4096, 4096)
-            entries, owners = np.repeat(hashes, copies) | (each - 1).astype(np.uint64), np.repeat(owners, copies)
-            teaches = ~batch["held_out"].to_numpy(zero_copy_only=False).astype(bool)[owners]
-            for mark in (True, False):
-                if (mine := teaches == mark).any():
-                    yield pack(ids, owners[mine], entries[mine], slice_of(entries[mine], n), marked=mark)
-    return run
-
-
-def _count_words(n: int):
-    """Of one hash range, the corpus counts of each document's words in the order
-    of their hashes, packed by document, and for slice n the range's totals."""
-    def run(table: pa.Table) -> pa.Table:
-        teach_ids, teach = unpack(table.filter(table["marked"]))
-        other_ids, other = unpack(table.filter(pa.compute.invert(table["marked"])))
-        words, which = np.unique(np.append(teach, other) & ~TIMES, return_inverse=True)
-        count = np.bincount(which[:len(teach)], (teach & TIMES).astype(np.int64) + 1, len(words)).astype(np.uint64)
-        who, owners = np.unique(np.append(teach_ids, other_ids), return_inverse=True)
-        order = np.lexsort((which, owners))
-        owners, which = owners[order], which[order]
-        new = (np.diff(owners, prepend=-1) != 0) | (np.diff(which, prepend=-1) != 0)
-        owners, which = owners[new], which[new]
-        sums = np.array([count.sum(), (count > 0).sum()], np.uint64)
-        out = pa.Table.from_batches([pack(who, owners, count[which], _by_document(who, n)[owners], width=COUNT),
-                                     pack(np.arange(2), np.arange(2), sums, np.array([n, n]), width=COUNT)])
-        return out.append_column("range", pa.array(np.full(len(out), table["slice"][0].as_py())))
-    return run
-
-
-def _counts_by_document(n: int):
-    """Each document's counts over all ranges, or the corpus's number of words
-    and of distinct ones (id null)."""
-    def run(table: pa.Table) -> pa.Table:
-        ids, counts = unpack(table.sort_by("range"), COUNT)
-        if table["slice"][0].as_py() == n:
-            return pa.table({"id": pa.array([None], pa.int64()), "counts": [[int(counts[ids == k].sum()) for k in (0, 1)]]})
-        return pa.table(dict(zip(("id", "counts"), by_id(ids, counts))))
-    return run
+@dataclass
+class Counts:
+    """The number of a corpus's words, that of distinct ones, and the counts of frequent ones."""
+
+    total: int
+    distinct: int
+    words: np.ndarray  # hashes, ascending
+    counts: np.ndarray
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """The count of each word, 0 if it isn't frequent."""
+        at, found = _found(self.words, hashes)
+        out = np.zeros(len(hashes), np.int64)
+        out[found] = self.counts[at[found]]
+        return out
+
+    def classed(self) -> tuple[np.ndarray, np.ndarray]:
+        """The words that get chances of their own in each class, and their counts."""
+        often = self.counts >= SHARE * self.total
+        return self.words[often], self.counts[often]
+
+
+def _count_words(batches):
+    """The distinct words of a task's documents and how often they stand there."""
+    words, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    rows = lambda: pa.RecordBatch.from_arrays([pa.array(words[0].view(np.int64)), pa.array(counts[0])], names=["word", "n"])
+    for batch in pieces(batches, "text"):
+        for known, new in zip((words, counts), np.unique(split_words(batch["text"]).hashes(lower=True), return_counts=True)):
+            known.append(new)
+        if len(words) > 8:
+            words[:], counts[:] = ([x] for x in _summed(words, counts))
+            if len(words[0]) > 1 << 22:
+                yield rows()
+                words[0], counts[0] = words[0][:0], counts[0][:0]
+    words[:], counts[:] = ([x] for x in _summed(words, counts))
+    yield rows()
 
 
 @dataclass
@@ -193,13 +171,6 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(-1, keepdims=True)
 
 
-def _counts_of(kinds: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The count of each of ``kinds``, given those of all texts' distinct words."""
-    out = np.zeros(len(kinds), np.int64)
-    out[np.searchsorted(kinds, hashes)] = counts
-    return out
-
-
 def _set_words(model: AttentionModel, known: np.ndarray, counts: np.ndarray, of_kind: np.ndarray, shares: np.ndarray,
                last: np.ndarray, total: int, distinct: int) -> None:
     """Chances of whole words in each class. ``of_kind`` tells how often each class
@@ -291,20 +262,19 @@ class _Training:
             getattr(model, name)[...] -= self.rate * (m / (1 - 0.9**self.steps)) / (np.sqrt(s / (1 - 0.99**self.steps)) + 1e-8)
 
 
-def start_model(texts: list[str], tokens: Tokens, counts: np.ndarray, total: int, distinct: int,
-                steps: int = 300, batch: int = 64, seed: int = 0) -> AttentionModel:
-    """A first model from some texts of a corpus of ``total`` words, ``distinct`` of them
-    different, given the corpus counts of each text's distinct words. Classes begin as groups of similar
+def start_model(texts: list[str], tokens: Tokens, corpus: Counts, steps: int = 300, batch: int = 64, seed: int = 0) -> AttentionModel:
+    """A first model from some texts of a corpus. Classes begin as groups of similar
     windows, from which each class gets its chances of words and subwords."""
+    total, distinct = corpus.total, corpus.distinct
     rng = np.random.default_rng(seed)
     n = len(tokens.sizes)
     words = split_words(pa.array(texts, pa.string()))
-    kinds, one, which = np.unique(words.hashes(lower=True) & ~TIMES, return_index=True, return_inverse=True)
+    kinds, one, which, here = np.unique(words.hashes(lower=True), return_index=True, return_inverse=True, return_counts=True)
     ids, bounds = tokens.encode_words(words, one)
     reads, follows = _sequences(words)
     reads, follows = np.where(reads >= 0, np.append(which, (0, 0))[reads], reads), np.where(follows >= 0, np.append(which, (0, 0))[follows], len(kinds))
     f32 = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
-    counts = _counts_of(kinds, _distinct(words)[1], counts)
+    counts = np.maximum(corpus.of(kinds), here)
     none, table = np.zeros(0), lambda: np.empty((n + 1, WIDE), np.float32)
     model = AttentionModel(
         (rng.standard_normal((n + 1, WIDE)) * 0.5).astype(np.float32), f32(WIDE, WIDE), f32(WIDE, WIDE), f32(WIDE, WIDE),
@@ -358,30 +328,30 @@ def _class_counts(follows: np.ndarray, texts: np.ndarray, chances: np.ndarray) -
 
 
 #: What tasks learn: numbers to be summed by part (a name) and key
-LESSONS = "part string, key long, sums array<double>"
+LESSONS = "part string, key long, sums array<float>"
 
 
 def _lessons(part: str, keys: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
-    rows = np.ascontiguousarray(rows if rows.ndim > 1 else rows[:, None], np.float64)
+    rows = np.ascontiguousarray(rows if rows.ndim > 1 else rows[:, None], np.float32)
     edges = pa.array(np.arange(len(keys) + 1) * rows.shape[1], pa.int32())
     return pa.RecordBatch.from_arrays([pa.array([part] * len(keys), pa.string()), pa.array(keys.astype(np.int64)),
                                        pa.ListArray.from_arrays(edges, pa.array(rows.ravel()))], names=["part", "key", "sums"])
 
 
-def _teach(model: AttentionModel, ranks_path: str, least: float, windows: float, batch_size: int = 64):
+def _teach(model: AttentionModel, ranks_path: str, corpus: Counts, windows: float, batch_size: int = 64):
     """What a task's documents tell about classes and spelling, and how they move
     the attention, trained on the share ``windows`` of their text."""
     def run(batches):
-        tokens = Tokens(ranks_path)
+        tokens, (classed, _) = Tokens(ranks_path), corpus.classed()
         n = len(tokens.sizes)
         training = _Training(replace(model, **{name: getattr(model, name).copy() for name in WEIGHTS}), 0.005)
         first, later, ends, totals = np.zeros((n, WIDE)), np.zeros((n, WIDE)), np.zeros(n), np.zeros((2, WIDE))
-        known, pairs = ([np.empty(0, np.uint64)], [np.empty((0, WIDE))]), ([np.empty(0, np.int64)], [np.empty(0)])
+        known, pairs, met = np.zeros((len(classed), WIDE)), [np.empty(0, np.int64)], [np.empty(0)]
         for batch in pieces(batches, "text"):
             words = split_words(batch["text"])
-            kinds, one, which = np.unique(words.hashes(lower=True) & ~TIMES, return_index=True, return_inverse=True)
+            kinds, one, which, here = np.unique(words.hashes(lower=True), return_index=True, return_inverse=True, return_counts=True)
             ids, bounds = tokens.encode_words(words, one)
-            counts = _counts_of(kinds, _distinct(words)[1], batch["counts"].flatten().to_numpy())
+            counts = np.maximum(corpus.of(kinds), here)  # a rare word's count is the same in all classes and hardly matters
             # The corpus has all of these words, so that they are spelled hardly matters.
             chances = np.log(counts - DISCOUNT)[:, None] + model.other
             at, found = _found(model.known, kinds)
@@ -391,38 +361,37 @@ def _teach(model: AttentionModel, ranks_path: str, least: float, windows: float,
             reads, follows = np.where(reads >= 0, np.append(which, (0, 0))[reads], reads), np.where(follows >= 0, np.append(which, (0, 0))[follows], len(kinds))
             of_kind = _class_counts(follows, words.bounds + np.arange(len(batch) + 1), chances)
             totals += of_kind.sum(0), of_kind[-1]
-            of_kind, often = of_kind[:-1], counts >= least
+            of_kind = of_kind[:-1]
+            at, found = _found(classed, kinds)
+            known[at[found]] += of_kind[found]
             spelled = _spelled(of_kind * (_says(counts) / counts)[:, None], ids, bounds, n)
             for total, part in zip((first, later, ends), spelled):
                 total += part
-            for (keys, rows), new in ((known, (kinds[often], of_kind[often])), (pairs, spelled[3:])):
-                keys.append(new[0])
-                rows.append(new[1])
-                if len(keys) > 16:
-                    keys[:], rows[:] = ([x] for x in _summed(keys, rows))
+            pairs.append(spelled[3])
+            met.append(spelled[4])
+            if len(pairs) > 16:
+                pairs[:], met[:] = ([x] for x in _summed(pairs, met))
             rng = np.random.default_rng(len(reads))
             for _ in range(int(len(reads) * windows / (batch_size * CONTEXT) + rng.random()) if len(reads) > CONTEXT else 0):
                 at = rng.integers(0, len(reads) - CONTEXT, batch_size)[:, None] + np.arange(CONTEXT)
                 training.step(at, reads, follows, chances, ids, bounds)
-        tables = {"first": first, "later": later, "ends": ends[:, None], "totals": totals, "steps": np.array([[training.steps]])}
+        tables = {"first": first, "later": later, "ends": ends[:, None], "known": known, "totals": totals, "steps": np.array([[training.steps]])}
         tables |= {name: (getattr(training.model, name) - getattr(model, name)).reshape(-1, WIDE) * training.steps for name in WEIGHTS}
         for part, table in tables.items():
             some = np.flatnonzero(table.any(1))
             yield _lessons(part, some, table[some])
-        for part, lists in (("known", known), ("pairs", pairs)):
-            keys, rows = _summed(*lists)
-            for lo in range(0, len(keys), 1 << 16):
-                yield _lessons(part, keys[lo:lo + (1 << 16)], rows[lo:lo + (1 << 16)])
+        keys, rows = _summed(pairs, met)
+        for lo in range(0, len(keys), 1 << 16):
+            yield _lessons("pairs", keys[lo:lo + (1 << 16)], rows[lo:lo + (1 << 16)])
     return run
 
 
-def train_model(model: AttentionModel, taught: DataFrame, ranks_path: str, total: int, distinct: int, windows: float = 1 / 16) -> AttentionModel:
-    """Go on from ``model`` with all of ``taught`` (text, counts of its distinct words in the
-    order of their hashes). All text tells the chances of words and subwords; the share ``windows`` of it
+def train_model(model: AttentionModel, taught: DataFrame, ranks_path: str, corpus: Counts, windows: float = 1 / 16) -> AttentionModel:
+    """Go on from ``model`` with all texts of ``taught``. All text tells the chances of words and subwords; the share ``windows`` of it
     trains the attention. Words and pairs of subwords that make up less than a millionth
     share their chances with others, so the tables that go to every task have a bound."""
     sums = [F.sum(F.get("sums", F.lit(i))).alias(f"s{i}") for i in range(WIDE)]
-    learned = materialise(taught.mapInArrow(_teach(model, ranks_path, SHARE * total, windows), LESSONS).groupBy("part", "key").agg(*sums))
+    learned = materialise(taught.mapInArrow(_teach(model, ranks_path, corpus, windows), LESSONS).groupBy("part", "key").agg(*sums))
     least = SHARE * (learned.where("part = 'pairs'").agg(F.sum("s0")).first()[0] or 0)
     pairs = learned.where((F.col("part") == "pairs") & (F.col("s0") >= least)).select("key", "s0").toArrow().sort_by("key")
     rest = learned.where("part <> 'pairs'").toArrow()
@@ -436,91 +405,124 @@ def train_model(model: AttentionModel, taught: DataFrame, ranks_path: str, total
     steps = sum(single("steps")["s0"].to_pylist())
     moved = {name: getattr(model, name) + (table(name, getattr(model, name)) / max(steps, 1)).astype(np.float32) for name in WEIGHTS}
     out = replace(model, **moved, first=model.first.copy(), later=model.later.copy())
-    known, ends = single("known"), np.zeros(len(model.first) - 1)
-    hashes = known["key"].to_numpy().view(np.uint64)
-    order, of_kind = np.argsort(hashes), np.stack([known[f"s{i}"].to_numpy() for i in range(WIDE)], 1)
+    ends, (classed, counts) = np.zeros(len(model.first) - 1), corpus.classed()
     shares, last = table("totals", np.empty((2, WIDE)))
-    _set_words(out, hashes[order], np.round(of_kind.sum(1))[order], of_kind[order], shares, last, total, distinct)
+    _set_words(out, classed, counts, table("known", np.empty((len(classed), WIDE))), shares, last, corpus.total, corpus.distinct)
     ends[single("ends")["key"].to_numpy()] = single("ends")["s0"].to_numpy()
     _set_spelling(out, table("first", model.first[:-1]), table("later", model.later[:-1]), ends, pairs["key"].to_numpy(), pairs["s0"].to_numpy())
     return out
 
 
-def _score(model: AttentionModel, ranks_path: str):
+#: The sums of a document (times: its tokens), or one of its words that isn't frequent (known is null)
+PARTS = "_row long, word long, times long, known long, base double, counted float, score double"
+
+
+def _gain(logits: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """Log probabilities of words, given the logits of classes and the words' log chances in each."""
+    both = logits + chances
+    high, top = both.max(-1, keepdims=True), logits.max(-1, keepdims=True)
+    return (high + np.log(np.exp(both - high).sum(-1, keepdims=True)) - top - np.log(np.exp(logits - top).sum(-1, keepdims=True)))[..., 0]
+
+
+def _score(model: AttentionModel, ranks_path: str, corpus: Counts):
+    """The sums of each document without its rarer words, and a row for each of those with
+    its log probability if it is spelled and if it counts as one word of the corpus."""
     def run(batches):
         tokens = Tokens(ranks_path)
         for batch in pieces(batches, "text"):
-            words = split_words(batch["text"])
-            kinds, one, which = np.unique(words.hashes(lower=True) & ~TIMES, return_index=True, return_inverse=True)
+            words, rows = split_words(batch["text"]), batch["_row"].to_numpy()
+            kinds, one, which = np.unique(words.hashes(lower=True), return_index=True, return_inverse=True)
             ids, bounds = tokens.encode_words(words, one)
-            owners, hashes, times = _distinct(words)
-            counts = batch["counts"].flatten().to_numpy()  # in the same order
-            known = np.bincount(owners, times * (counts > 0), len(batch)).astype(np.int64)
-            base = np.bincount(owners, times * np.log10(counts + 1), len(batch))
+            counts = corpus.of(kinds)
             means = np.concatenate([_word_means(ids, bounds, model.vectors), model.vectors[-1:]])
-            chances = np.concatenate([_word_chances(kinds, _counts_of(kinds, hashes, counts), ids, bounds, model), model.end[None, :]]).astype(np.float32)
+            chances = np.concatenate([_word_chances(kinds, counts, ids, bounds, model), model.end[None, :]]).astype(np.float32)
             reads, follows = _sequences(words)
             reads, follows = (np.where(x >= 0, np.append(which, (0, 0))[x], len(one)) for x in (reads, follows))
+            rare = np.append(counts == 0, False)[follows]
             begins = words.bounds[:-1] + np.arange(len(batch))  # one place more for each text
             lengths = words.counts + 1
             windows = -(-lengths // STRIDE)
             text = np.repeat(np.arange(len(batch)), windows)
             at = (np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)) * STRIDE
-            total = np.zeros(len(batch))
+            spelled, counted = np.zeros(len(follows)), np.zeros(len(follows))
             for lo in range(0, len(text), 4096):
                 mine = text[lo:lo + 4096]
                 place = at[lo:lo + 4096, None] + np.arange(STRIDE - CONTEXT, STRIDE)
                 valid = (place >= 0) & (place < lengths[mine][:, None])
                 place = np.where(valid, place + begins[mine][:, None], 0)
-                logits = model.attend(means[reads[place]], valid, STRIDE)[0]
-                scored = place[:, -STRIDE:]
-                both = logits + chances[follows[scored]]
-                high, top = both.max(2), logits.max(2)
-                gain = (high + np.log(np.exp(both - high[..., None]).sum(2))
-                        - top - np.log(np.exp(logits - top[..., None]).sum(2)))
-                total += np.bincount(mine, np.where(valid[:, -STRIDE:], gain, 0).sum(1, dtype=np.float64), len(batch))
-            yield pa.RecordBatch.from_arrays([batch["_row"], pa.array(lengths, pa.int64()), pa.array(known), pa.array(base),
-                                              pa.array(total / np.log(10))], names=["_row", "n_tokens", "known", "total", "score"])
+                valid_now = valid[:, -STRIDE:]
+                logits, scored = model.attend(means[reads[place]], valid, STRIDE)[0][valid_now], place[:, -STRIDE:][valid_now]
+                spelled[scored] = _gain(logits, chances[follows[scored]])
+                some = rare[scored]
+                counted[scored[some]] = _gain(logits[some], model.other.astype(np.float32))
+            owners = np.repeat(np.arange(len(batch)), lengths)
+            usual, of = ~rare, np.append(counts, 0)[follows]
+            word = follows < len(one)
+            sums = [np.bincount(owners, x, len(batch)) for x in (usual & word, np.log10(of + 1), np.where(usual, spelled, 0))]
+            yield pa.RecordBatch.from_arrays([
+                batch["_row"], batch["_row"], pa.array(lengths, pa.int64()), pa.array(sums[0].astype(np.int64)), pa.array(sums[1], pa.float64()),
+                pa.nulls(len(batch), pa.float32()), pa.array(sums[2], pa.float64())], names=PARTS.split()[::2])
+            places = np.flatnonzero(rare)
+            pair, entry, times = np.unique(owners[places] * (len(one) + 1) + follows[places], return_inverse=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(rows[pair // (len(one) + 1)]), pa.array(kinds[pair % (len(one) + 1)].view(np.int64)), pa.array(times, pa.int64()),
+                pa.nulls(len(pair), pa.int64()), pa.nulls(len(pair), pa.float64()),
+                pa.array(np.bincount(entry, counted[places], len(pair)).astype(np.float32)),
+                pa.array(np.bincount(entry, spelled[places], len(pair)).astype(np.float64))], names=PARTS.split()[::2])
     return run
 
 
+def _with_rare_words(parts: DataFrame, counts: DataFrame) -> DataFrame:
+    """Sums of each document, given the parts of its score and the corpus counts of words.
+    A word that the corpus counts can come as a whole or spelled; its places in one text share a mean."""
+    word, n, times = F.col("known").isNull(), F.coalesce("n", F.lit(0)), F.col("times")
+    whole, spelled = F.col("counted") / times + F.ln(n - DISCOUNT), F.col("score") / times
+    either = F.greatest(whole, spelled) + F.log1p(F.exp(-F.abs(whole - spelled)))
+    return parts.join(counts, "word", "left").groupBy("_row").agg(
+        F.sum(F.when(~word, times)).alias("n_tokens"),
+        F.sum(F.when(word, F.when(n > 0, times).otherwise(0)).otherwise(F.col("known"))).alias("known"),
+        F.sum(F.when(word, times * F.log10(n + 1)).otherwise(F.col("base"))).alias("total"),
+        (F.sum(F.when(word & (n > 0), times * either).otherwise(F.col("score"))) / float(np.log(10))).alias("score"))
+
+
 def score_texts(docs: DataFrame, ranks_path: str, sample: int = 1000, sample_bytes: int = 16 << 20, id_col: str = "doc_id", text_col: str = "text",
-                held_out_col: str = "held_out") -> DataFrame:
+                held_out_col: str = "held_out", frequent: float = FREQUENT) -> DataFrame:
     """One row per document: its id, held_out, n_tokens (words and one end),
     n_known (those that training documents hold), train_tokens, base_score and
     score, the log10 probabilities by counts and by the model.
 
     Documents with ``held_out_col`` teach neither. Counts and model learn from all
     others. Only the start of the model comes from at most ``sample`` of them with
-    ``sample_bytes`` of text, those whose ids have the smallest hashes. A null text counts as empty and null as not held
+    ``sample_bytes`` of text, those whose ids have the smallest hashes. Words that make up the
+    share ``frequent`` of the corpus are counted in every task's memory, others by a join. A null
+    text counts as empty and null as not held
     out. Rows that share an id, or have none, are documents of their own. Other
     columns are ignored.
     """
     keyed = with_row_id(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"),
                                     F.coalesce(held_out_col, F.lit(False)).alias("held_out")), "_id")
-    n = _ranges(keyed)
-    counted = _written(keyed.select("_row", "text", "held_out").mapInArrow(_pack_words(n), PACKED)
-                          .groupBy("slice").applyInArrow(_count_words(n), f"{PACKED}, range long")
-                          .groupBy("slice").applyInArrow(_counts_by_document(n), "id long, counts array<long>"))
-    words, distinct = next((r["counts"] for r in counted.where("id IS NULL").collect()), (0, 0))
-    own = _written(keyed.select("_row", "text", "held_out").join(counted.withColumnRenamed("id", "_row"), "_row", "left"))
     teaching = keyed.where("NOT held_out")
+    counts = _written(teaching.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    known = counts.where(F.col("n") >= frequent * words).toArrow()
+    hashes = known["word"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    corpus = Counts(words, distinct, hashes[order], known["n"].to_numpy()[order])
+
     chosen, room = [], sample_bytes
     for row, size in teaching.select("_row", F.coalesce(F.octet_length("text"), F.lit(0))).orderBy(F.xxhash64("_row"), "_row").limit(sample).collect():
         if size <= room:
             chosen.append(row)
             room -= size
-    taught = own.where(F.col("_row").isin(chosen)).orderBy("_row").select("text", "counts").collect()
-    counts = np.array([c for r in taught for c in r["counts"] or ()], np.int64)
-    model = start_model([r["text"] for r in taught], Tokens(ranks_path), counts, words, distinct)
+    texts = [r["text"] for r in teaching.where(F.col("_row").isin(chosen)).orderBy("_row").select("text").collect()]
+    model = start_model(texts, Tokens(ranks_path), corpus)
     if words:
-        # Each task sends tables of some MB, so tasks are few and read much text.
         size = teaching.agg(F.sum(F.octet_length("text"))).first()[0]
-        tasks = max(docs.sparkSession.sparkContext.defaultParallelism, size >> 26)
-        model = train_model(model, own.where("NOT held_out").select("text", "counts").coalesce(tasks), ranks_path, words, distinct)
-    scores = own.drop("held_out").mapInArrow(_score(model, ranks_path), "_row long, n_tokens long, known long, total double, score double")
+        tasks = max(docs.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
+        model = train_model(model, teaching.select("text").coalesce(tasks), ranks_path, corpus)
+    scores = _with_rare_words(keyed.select("_row", "text").mapInArrow(_score(model, ranks_path, corpus), PARTS), counts)
 
-    ends = keyed.agg(F.count_if(~F.col("held_out"))).first()[0]  # each training text's end is a token as well
+    ends = teaching.count()  # each training text's end is a token as well
     train, kinds = words + ends, distinct + (ends > 0)
     base = (F.col("total") + F.log10(F.lit(float(ends + 1)))
             - F.col("n_tokens") * F.log10(F.lit(float(train + kinds + 1))))
@@ -531,15 +533,7 @@ def score_texts(docs: DataFrame, ranks_path: str, sample: int = 1000, sample_byt
 
 
 def _written(df: DataFrame) -> DataFrame:
-    """``df`` as a table in the shared checkpoint folder. Texts and counts take less room
-    there than in a checkpoint or in a second exchange."""
+    """``df`` as a table in the shared checkpoint folder, where it takes less room than a checkpoint."""
     path = f"{checkpoint_dir(df.sparkSession)}/words-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def _ranges(keyed: DataFrame, slice_bytes: int = 64 << 20) -> int:
-    """Ranges of words: every document has words in most of them, so they are
-    few, and each holds about ``slice_bytes`` of entries."""
-    size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(parallelism(keyed), int(size / slice_bytes) + 1)

@@ -62,6 +62,18 @@ def test_every_counted_word_keeps_its_count(spark):
     assert got[91]["score"] == pytest.approx(others + math.log10(1.4 / 2.4), abs=0.5)
 
 
+def test_joined_counts_agree_with_those_in_memory(spark):
+    """Whether a word is frequent decides where its count comes from, not what it is."""
+    rng = np.random.default_rng(3)
+    rows = [(i, " ".join(f"w{int(x)}" for x in rng.pareto(0.7, 60)), i % 5 == 0, "x") for i in range(60)]
+    rows += [(60, None, True, None), (61, "w1 " * 300 + "unseen " * 300, True, "x")]
+    joined, near = ({r["doc_id"]: r for r in score_texts(spark.createDataFrame(rows, SCHEMA), RANKS, frequent=f).collect()} for f in (0.02, 0))
+    for i, r in near.items():
+        assert (joined[i]["n_known"], joined[i]["n_tokens"]) == (r["n_known"], r["n_tokens"])
+        assert joined[i]["base_score"] == pytest.approx(r["base_score"])
+        assert joined[i]["score"] == pytest.approx(r["score"], rel=0.1)
+
+
 def test_windows_vote_for_the_classes_of_their_words():
     """Against a plain loop; windows never cross from one text into the next."""
     rng = np.random.default_rng(1)
