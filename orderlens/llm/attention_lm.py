@@ -33,6 +33,7 @@ DISCOUNT = 0.6  # of each word's count
 CONTEXT, STRIDE = 32, 16  # words in a window, and how far windows are apart
 WIDE = 16  # classes, and numbers in a vector
 SHARE = 1e-6  # of all words (or pairs of subwords) that one has to make up for chances of its own
+PIECE = 12 << 20  # bytes of text at once; a word is encoded once for all its places there
 TASK_BYTES = 1 << 28  # of text that one task learns from; each sends tables of some MB
 WEIGHTS = ("vectors", "query", "key", "value", "distance", "own", "seen", "bias")  # that training moves
 
@@ -63,7 +64,7 @@ def _count_words(batches):
     """The distinct words of a task's documents and how often they stand there."""
     words, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     rows = lambda: pa.RecordBatch.from_arrays([pa.array(words[0].view(np.int64)), pa.array(counts[0])], names=["word", "n"])
-    for batch in pieces(batches, "text"):
+    for batch in pieces(batches, "text", PIECE):
         for known, new in zip((words, counts), np.unique(split_words(batch["text"]).hashes(lower=True), return_counts=True)):
             known.append(new)
         if len(words) > 8:
@@ -107,8 +108,9 @@ class AttentionModel:
         n = x.shape[1]
         q, k, v = x[:, n - last:] @ self.query, x @ self.key, x @ self.value
         gap = np.arange(n - last, n)[:, None] - np.arange(n)[None, :]
-        score = q @ k.transpose(0, 2, 1) + np.where(gap >= 0, self.distance[np.maximum(gap, 0)], -1e9)
-        score = np.where(valid[:, None, :], score, np.float32(-1e9))
+        score = q @ k.transpose(0, 2, 1)
+        score += np.where(gap >= 0, self.distance[np.maximum(gap, 0)], np.float32(-1e9))
+        score += np.where(valid, np.float32(0), np.float32(-1e9))[:, None, :]
         score -= score.max(2, keepdims=True)
         np.exp(score, out=score)
         score /= score.sum(2, keepdims=True)
@@ -141,15 +143,16 @@ def _word_chances(hashes: np.ndarray, counts: np.ndarray, ids: np.ndarray, bound
         return np.empty((0, model.first.shape[1]))
     head = np.zeros(len(ids), bool)
     head[bounds[:-1]] = True
-    part, inner = np.where(head[:, None], model.first[ids], model.later[ids]), np.flatnonzero(~head)
-    part[inner] += model.single[ids[inner - 1], None]
+    f32 = lambda table: table.astype(np.float32)
+    part, inner = model.first[ids], np.flatnonzero(~head)
+    inside = model.later[ids[inner]] + f32(model.single)[ids[inner - 1], None]
     pair = _pairs(ids, inner)
-    at = np.minimum(np.searchsorted(model.pairs, pair), max(len(model.pairs) - 1, 0))
-    met = np.flatnonzero(model.pairs[at] == pair) if len(model.pairs) else np.empty(0, np.int64)
-    part[inner[met]] = np.logaddexp(part[inner[met]], model.follows[at[met], None])
+    at, met = _found(model.pairs, pair)
+    inside[met] = np.logaddexp(inside[met], f32(model.follows)[at[met], None])
+    part[inner] = inside
     end = np.zeros(len(ids), bool)
     end[bounds[1:] - 1] = True
-    part += np.where(end, model.stops[ids], model.goes_on[ids])[:, None]
+    part += np.where(end, f32(model.stops)[ids], f32(model.goes_on)[ids])[:, None]
     out = model.rare + np.add.reduceat(part, bounds[:-1], 0)
     at, found = _found(model.known, hashes)
     out[found] = np.logaddexp(out[found], model.usual[at[found]])
@@ -207,7 +210,8 @@ def _spelled(say: np.ndarray, ids: np.ndarray, bounds: np.ndarray, n: int) -> tu
     """What _set_spelling needs, of words that count as ``say`` tells for each class."""
     owner, head = np.repeat(np.arange(len(say)), np.diff(bounds)), np.zeros(len(ids), bool)
     head[bounds[:-1]] = True
-    first, later = (np.stack([np.bincount(ids[at], of[owner[at]], n) for of in say.T], 1) for at in (head, ~head))
+    by_class = np.ascontiguousarray(say.T)
+    first, later = (np.stack([np.bincount(ids[at], of[owner[at]], n) for of in by_class], 1) for at in (head, ~head))
     inner, whole = np.flatnonzero(~head), say.sum(1)
     pairs, pair = np.unique(_pairs(ids, inner), return_inverse=True)
     return first, later, np.bincount(ids[bounds[1:] - 1], whole, n), pairs, np.bincount(pair, whole[owner[inner]], len(pairs))
@@ -249,7 +253,10 @@ class _Training:
         flat = lambda a: a.reshape(-1, a.shape[-1])
         gap = np.arange(CONTEXT)[:, None] - np.arange(CONTEXT)[None, :]
         d_vectors = np.zeros_like(model.vectors)
-        np.add.at(d_vectors, subwords, np.repeat(dx[read >= 0] / each[:, None], each, 0))
+        order, slopes = np.argsort(subwords, kind="stable"), np.repeat(dx[read >= 0] / each[:, None], each, 0)
+        edge = np.flatnonzero(np.diff(subwords[order], prepend=-1))
+        if len(edge):
+            d_vectors[subwords[order][edge]] = np.add.reduceat(slopes[order], edge, 0)
         d_vectors[-1] = dx[read == -2].sum(0)
         slopes = {"vectors": d_vectors, "query": flat(x).T @ flat(dq), "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv),
                   "distance": np.bincount(gap[gap >= 0], d_score.sum(0)[gap >= 0], CONTEXT), "own": flat(x).T @ flat(error),
@@ -316,15 +323,9 @@ def _class_counts(follows: np.ndarray, texts: np.ndarray, chances: np.ndarray) -
     lengths = np.diff(texts)
     windows = -(-lengths // CONTEXT)
     begins = np.repeat(texts[:-1], windows) + (np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)) * CONTEXT
-    begins, out = np.append(begins, texts[-1]), np.zeros((len(chances), WIDE))
-    for lo in range(0, len(begins) - 1, 4096):
-        edges = begins[lo:lo + 4097]
-        mine = follows[edges[0]:edges[-1]]
-        share = _softmax(np.add.reduceat(chances[mine], edges[:-1] - edges[0], 0) / 4)
-        share = np.repeat(share, np.diff(edges), 0)
-        for k in range(WIDE):
-            out[:, k] += np.bincount(mine, share[:, k], len(chances))
-    return out
+    votes = np.add.reduceat(chances[follows], begins, 0) if len(begins) else np.empty((0, WIDE))
+    window = np.repeat(np.arange(len(begins)), np.diff(begins, append=texts[-1]))
+    return np.stack([np.bincount(follows, share[window], len(chances)) for share in np.ascontiguousarray(_softmax(votes / 4).T)], 1)
 
 
 #: What tasks learn: numbers to be summed by part (a name) and key
@@ -338,7 +339,7 @@ def _lessons(part: str, keys: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
                                        pa.ListArray.from_arrays(edges, pa.array(rows.ravel()))], names=["part", "key", "sums"])
 
 
-def _teach(model: AttentionModel, ranks_path: str, corpus: Counts, windows: float, batch_size: int = 64):
+def _teach(model: AttentionModel, ranks_path: str, corpus: Counts, windows: float, batch_size: int = 256):
     """What a task's documents tell about classes and spelling, and how they move
     the attention, trained on the share ``windows`` of their text."""
     def run(batches):
@@ -347,7 +348,7 @@ def _teach(model: AttentionModel, ranks_path: str, corpus: Counts, windows: floa
         training = _Training(replace(model, **{name: getattr(model, name).copy() for name in WEIGHTS}), 0.005)
         first, later, ends, totals = np.zeros((n, WIDE)), np.zeros((n, WIDE)), np.zeros(n), np.zeros((2, WIDE))
         known, pairs, met = np.zeros((len(classed), WIDE)), [np.empty(0, np.int64)], [np.empty(0)]
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", PIECE):
             words = split_words(batch["text"])
             kinds, one, which, here = np.unique(words.hashes(lower=True), return_index=True, return_inverse=True, return_counts=True)
             ids, bounds = tokens.encode_words(words, one)
@@ -417,11 +418,10 @@ def train_model(model: AttentionModel, taught: DataFrame, ranks_path: str, corpu
 PARTS = "_row long, word long, times long, known long, base double, counted float, score double"
 
 
-def _gain(logits: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    """Log probabilities of words, given the logits of classes and the words' log chances in each."""
-    both = logits + chances
-    high, top = both.max(-1, keepdims=True), logits.max(-1, keepdims=True)
-    return (high + np.log(np.exp(both - high).sum(-1, keepdims=True)) - top - np.log(np.exp(logits - top).sum(-1, keepdims=True)))[..., 0]
+def _log_mean(shares: np.ndarray, high: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """Log probabilities of words, given the shares of classes, each word's best log
+    chance in any class and its chances relative to that."""
+    return high + np.log(np.maximum(np.einsum("ij,ij->i", shares, chances), np.float32(1e-37)))
 
 
 def _score(model: AttentionModel, ranks_path: str, corpus: Counts):
@@ -429,13 +429,15 @@ def _score(model: AttentionModel, ranks_path: str, corpus: Counts):
     its log probability if it is spelled and if it counts as one word of the corpus."""
     def run(batches):
         tokens = Tokens(ranks_path)
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", PIECE):
             words, rows = split_words(batch["text"]), batch["_row"].to_numpy()
             kinds, one, which = np.unique(words.hashes(lower=True), return_index=True, return_inverse=True)
             ids, bounds = tokens.encode_words(words, one)
             counts = corpus.of(kinds)
             means = np.concatenate([_word_means(ids, bounds, model.vectors), model.vectors[-1:]])
-            chances = np.concatenate([_word_chances(kinds, counts, ids, bounds, model), model.end[None, :]]).astype(np.float32)
+            chances = np.concatenate([_word_chances(kinds, counts, ids, bounds, model), model.end[None, :]])
+            high, other = chances.max(1), model.other.max()
+            chances, others = np.exp(chances - high[:, None]).astype(np.float32), np.exp(model.other - other).astype(np.float32)
             reads, follows = _sequences(words)
             reads, follows = (np.where(x >= 0, np.append(which, (0, 0))[x], len(one)) for x in (reads, follows))
             rare = np.append(counts == 0, False)[follows]
@@ -451,10 +453,11 @@ def _score(model: AttentionModel, ranks_path: str, corpus: Counts):
                 valid = (place >= 0) & (place < lengths[mine][:, None])
                 place = np.where(valid, place + begins[mine][:, None], 0)
                 valid_now = valid[:, -STRIDE:]
-                logits, scored = model.attend(means[reads[place]], valid, STRIDE)[0][valid_now], place[:, -STRIDE:][valid_now]
-                spelled[scored] = _gain(logits, chances[follows[scored]])
+                shares, scored = _softmax(model.attend(means[reads[place]], valid, STRIDE)[0][valid_now]), place[:, -STRIDE:][valid_now]
+                word = follows[scored]
+                spelled[scored] = _log_mean(shares, high[word], chances[word])
                 some = rare[scored]
-                counted[scored[some]] = _gain(logits[some], model.other.astype(np.float32))
+                counted[scored[some]] = other + np.log(shares[some] @ others)
             owners = np.repeat(np.arange(len(batch)), lengths)
             usual, of = ~rare, np.append(counts, 0)[follows]
             word = follows < len(one)
