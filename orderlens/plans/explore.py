@@ -86,8 +86,8 @@ def return_rate_by_orders(shop: Shop) -> DataFrame:
     Lines whose order is missing from the cleaned orders still count."""
     lines = (shop.items.select("order_id", "product_id")
              .join(shop.products.select("product_id", "category"), "product_id")
-             .where(F.col("category").isNotNull())
-             .join(shop.orders.select("order_id", "status"), "order_id", "left"))
+             .where(F.col("category").isNotNull()))
+    lines = shop.by_order(lines).join(shop.by_order(shop.orders.select("order_id", "status")), "order_id", "left")
     per_order = lines.groupBy("category", "order_id").agg(
         F.max(F.col("status") == RETURNED).alias("_ret"))
     per_cat = per_order.groupBy("category").agg(

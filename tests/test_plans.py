@@ -2,8 +2,10 @@
 results that do not depend on the number of partitions."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens import queries
+from orderlens.plans.shop import TASK_ROWS, Shop
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
@@ -48,3 +50,11 @@ def test_results_do_not_depend_on_partition_count(spark, name):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_lines_of_orders_are_dealt_to_tasks_by_number(spark):
+    """Narrow lines compress well, which must not bring too many of them into one task."""
+    orders = spark.range(1_200_000).select(F.col("id").alias("order_id"), F.lit("Delivered").alias("status"))
+    shop = Shop.from_clean(spark, "", None, None, orders, orders.select("order_id", F.lit("P1").alias("product_id")))
+    sizes = [r[1] for r in shop.order_lines(shop.delivered_orders).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_200_000 and max(sizes) < 1.1 * TASK_ROWS, sizes
