@@ -69,3 +69,12 @@ def test_recommendations_of_independent_purchases_are_the_popular_ones(spark):
     s = queries.shop(spark, data_dir("sf0.01"))
     hits, popular = _hits(spark, baskets.baskets(s).where(F.col("customer_id").isNotNull()), s.products)
     assert hits >= 0.97 * popular, (hits, popular)
+
+
+def test_recommendations_deal_customers_to_tasks_by_number(spark):
+    """Few popular products repeat in all lists and compress well, which must not bring too many customers into one task."""
+    lines = spark.range(400_000).select(F.concat(F.lit("O"), "id").alias("order_id"), F.concat(F.lit("C"), "id").alias("customer_id"),
+                                        F.concat(F.lit("P"), F.col("id") % 5).alias("product_id"))
+    found = baskets.recommend_products(lines, lines.select("product_id").distinct(), k=2)
+    sizes = [r[1] for r in found.groupBy(F.spark_partition_id()).agg(F.count_distinct("customer_id")).collect()]
+    assert sum(sizes) == 400_000 and max(sizes) < 1.1 * baskets.LINES, sizes
