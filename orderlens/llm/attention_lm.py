@@ -34,6 +34,7 @@ CONTEXT, STRIDE = 32, 16  # words in a window, and how far windows are apart
 WIDE = 16  # classes, and numbers in a vector
 SHARE = 1e-6  # of all words (or pairs of subwords) that one has to make up for chances of its own
 PIECE = 12 << 20  # bytes of text at once; a word is encoded once for all its places there
+AT_ONCE = 1 << 14  # words, or windows of them, whose chances in all classes are laid out at once
 TASK_BYTES = 1 << 28  # of text that one task learns from; each sends tables of some MB
 WEIGHTS = ("vectors", "query", "key", "value", "distance", "own", "seen", "bias")  # that training moves
 
@@ -141,6 +142,10 @@ def _word_chances(hashes: np.ndarray, counts: np.ndarray, ids: np.ndarray, bound
     counts it, or spelled."""
     if len(bounds) < 2:
         return np.empty((0, model.first.shape[1]))
+    if len(hashes) > AT_ONCE:
+        runs = [slice(lo, min(lo + AT_ONCE, len(hashes))) for lo in range(0, len(hashes), AT_ONCE)]
+        return np.concatenate([_word_chances(hashes[run], counts[run], ids[bounds[run.start]:bounds[run.stop]],
+                                             bounds[run.start:run.stop + 1] - bounds[run.start], model) for run in runs])
     head = np.zeros(len(ids), bool)
     head[bounds[:-1]] = True
     f32 = lambda table: table.astype(np.float32)
@@ -323,8 +328,11 @@ def _class_counts(follows: np.ndarray, texts: np.ndarray, chances: np.ndarray) -
     lengths = np.diff(texts)
     windows = -(-lengths // CONTEXT)
     begins = np.repeat(texts[:-1], windows) + (np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)) * CONTEXT
-    votes = np.add.reduceat(chances[follows], begins, 0) if len(begins) else np.empty((0, WIDE))
-    window = np.repeat(np.arange(len(begins)), np.diff(begins, append=texts[-1]))
+    votes, edges = np.empty((len(begins), WIDE), chances.dtype), np.append(begins, texts[-1])
+    for lo in range(0, len(begins), AT_ONCE):
+        first, last = edges[lo], edges[min(lo + AT_ONCE, len(begins))]
+        votes[lo:lo + AT_ONCE] = np.add.reduceat(chances[follows[first:last]], begins[lo:lo + AT_ONCE] - first, 0)
+    window = np.repeat(np.arange(len(begins), dtype=np.int32), np.diff(edges))
     return np.stack([np.bincount(follows, share[window], len(chances)) for share in np.ascontiguousarray(_softmax(votes / 4).T)], 1)
 
 

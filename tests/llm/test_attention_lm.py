@@ -3,11 +3,13 @@
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from orderlens.llm import attention_lm
 from orderlens.llm.attention_lm import CONTEXT, WIDE, _class_counts, score_texts
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -87,3 +89,16 @@ def test_windows_vote_for_the_classes_of_their_words():
             for word in window:
                 expected[word] += votes / votes.sum()
     assert np.allclose(_class_counts(follows, texts, chances), expected)
+
+
+def test_votes_on_classes_take_little_memory(monkeypatch):
+    draw = np.random.default_rng(3)
+    follows, texts = draw.integers(0, 1000, 1_000_000), np.array([0, 5, 5, 400_000, 1_000_000])
+    chances = draw.standard_normal((1000, attention_lm.WIDE)).astype(np.float32)
+    tracemalloc.start()
+    counts = attention_lm._class_counts(follows, texts, chances)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < len(follows) * chances[0].nbytes  # the chances of every place at once
+    monkeypatch.setattr(attention_lm, "AT_ONCE", 7)
+    assert np.array_equal(attention_lm._class_counts(follows, texts, chances), counts)
