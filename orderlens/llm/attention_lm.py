@@ -33,7 +33,7 @@ DISCOUNT = 0.6  # of each word's count
 CONTEXT, STRIDE = 32, 16  # words in a window, and how far windows are apart
 WIDE = 16  # classes, and numbers in a vector
 SHARE = 1e-6  # of all words (or pairs of subwords) that one has to make up for chances of its own
-PIECE = 12 << 20  # bytes of text at once; a word is encoded once for all its places there
+PIECE = 4 << 20  # bytes of text at once; a word is encoded once for all its places there
 AT_ONCE = 1 << 14  # words, or windows of them, whose chances in all classes are laid out at once
 TASK_BYTES = 1 << 28  # of text that one task learns from; each sends tables of some MB
 WEIGHTS = ("vectors", "query", "key", "value", "distance", "own", "seen", "bias")  # that training moves
@@ -356,7 +356,9 @@ def _teach(model: AttentionModel, ranks_path: str, corpus: Counts, windows: floa
         training = _Training(replace(model, **{name: getattr(model, name).copy() for name in WEIGHTS}), 0.005)
         first, later, ends, totals = np.zeros((n, WIDE)), np.zeros((n, WIDE)), np.zeros(n), np.zeros((2, WIDE))
         known, pairs, met = np.zeros((len(classed), WIDE)), [np.empty(0, np.int64)], [np.empty(0)]
-        for batch in pieces(batches, "text", PIECE):
+
+        def learn(batch: pa.RecordBatch) -> None:
+            nonlocal totals
             words = split_words(batch["text"])
             kinds, one, which, here = np.unique(words.hashes(lower=True), return_index=True, return_inverse=True, return_counts=True)
             ids, bounds = tokens.encode_words(words, one)
@@ -384,6 +386,9 @@ def _teach(model: AttentionModel, ranks_path: str, corpus: Counts, windows: floa
             for _ in range(int(len(reads) * windows / (batch_size * CONTEXT) + rng.random()) if len(reads) > CONTEXT else 0):
                 at = rng.integers(0, len(reads) - CONTEXT, batch_size)[:, None] + np.arange(CONTEXT)
                 training.step(at, reads, follows, chances, ids, bounds)
+
+        for batch in pieces(batches, "text", PIECE):
+            learn(batch)  # whose arrays are gone when the next piece comes
         tables = {"first": first, "later": later, "ends": ends[:, None], "known": known, "totals": totals, "steps": np.array([[training.steps]])}
         tables |= {name: (getattr(training.model, name) - getattr(model, name)).reshape(-1, WIDE) * training.steps for name in WEIGHTS}
         for part, table in tables.items():
@@ -435,51 +440,55 @@ def _log_mean(shares: np.ndarray, high: np.ndarray, chances: np.ndarray) -> np.n
 def _score(model: AttentionModel, ranks_path: str, corpus: Counts):
     """The sums of each document without its rarer words, and a row for each of those with
     its log probability if it is spelled and if it counts as one word of the corpus."""
+    def scored_piece(tokens: Tokens, batch: pa.RecordBatch):
+        words, rows = split_words(batch["text"]), batch["_row"].to_numpy()
+        kinds, one, which = np.unique(words.hashes(lower=True), return_index=True, return_inverse=True)
+        ids, bounds = tokens.encode_words(words, one)
+        counts = corpus.of(kinds)
+        means = np.concatenate([_word_means(ids, bounds, model.vectors), model.vectors[-1:]])
+        chances = np.concatenate([_word_chances(kinds, counts, ids, bounds, model), model.end[None, :]])
+        high, other = chances.max(1), model.other.max()
+        chances -= high[:, None]
+        chances, others = np.exp(chances, out=chances).astype(np.float32), np.exp(model.other - other).astype(np.float32)
+        reads, follows = _sequences(words)
+        reads, follows = (np.where(x >= 0, np.append(which, (0, 0))[x], len(one)) for x in (reads, follows))
+        rare = np.append(counts == 0, False)[follows]
+        begins = words.bounds[:-1] + np.arange(len(batch))  # one place more for each text
+        lengths = words.counts + 1
+        windows = -(-lengths // STRIDE)
+        text = np.repeat(np.arange(len(batch)), windows)
+        at = (np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)) * STRIDE
+        spelled, counted = np.zeros(len(follows)), np.zeros(len(follows))
+        for lo in range(0, len(text), 4096):
+            mine = text[lo:lo + 4096]
+            place = at[lo:lo + 4096, None] + np.arange(STRIDE - CONTEXT, STRIDE)
+            valid = (place >= 0) & (place < lengths[mine][:, None])
+            place = np.where(valid, place + begins[mine][:, None], 0)
+            valid_now = valid[:, -STRIDE:]
+            shares, scored = _softmax(model.attend(means[reads[place]], valid, STRIDE)[0][valid_now]), place[:, -STRIDE:][valid_now]
+            word = follows[scored]
+            spelled[scored] = _log_mean(shares, high[word], chances[word])
+            some = rare[scored]
+            counted[scored[some]] = other + np.log(shares[some] @ others)
+        owners = np.repeat(np.arange(len(batch)), lengths)
+        usual, of = ~rare, np.append(counts, 0)[follows]
+        word = follows < len(one)
+        sums = [np.bincount(owners, x, len(batch)) for x in (usual & word, np.log10(of + 1), np.where(usual, spelled, 0))]
+        yield pa.RecordBatch.from_arrays([
+            batch["_row"], batch["_row"], pa.array(lengths, pa.int64()), pa.array(sums[0].astype(np.int64)), pa.array(sums[1], pa.float64()),
+            pa.nulls(len(batch), pa.float32()), pa.array(sums[2], pa.float64())], names=PARTS.split()[::2])
+        places = np.flatnonzero(rare)
+        pair, entry, times = np.unique(owners[places] * (len(one) + 1) + follows[places], return_inverse=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([
+            pa.array(rows[pair // (len(one) + 1)]), pa.array(kinds[pair % (len(one) + 1)].view(np.int64)), pa.array(times, pa.int64()),
+            pa.nulls(len(pair), pa.int64()), pa.nulls(len(pair), pa.float64()),
+            pa.array(np.bincount(entry, counted[places], len(pair)).astype(np.float32)),
+            pa.array(np.bincount(entry, spelled[places], len(pair)).astype(np.float64))], names=PARTS.split()[::2])
+
     def run(batches):
         tokens = Tokens(ranks_path)
         for batch in pieces(batches, "text", PIECE):
-            words, rows = split_words(batch["text"]), batch["_row"].to_numpy()
-            kinds, one, which = np.unique(words.hashes(lower=True), return_index=True, return_inverse=True)
-            ids, bounds = tokens.encode_words(words, one)
-            counts = corpus.of(kinds)
-            means = np.concatenate([_word_means(ids, bounds, model.vectors), model.vectors[-1:]])
-            chances = np.concatenate([_word_chances(kinds, counts, ids, bounds, model), model.end[None, :]])
-            high, other = chances.max(1), model.other.max()
-            chances, others = np.exp(chances - high[:, None]).astype(np.float32), np.exp(model.other - other).astype(np.float32)
-            reads, follows = _sequences(words)
-            reads, follows = (np.where(x >= 0, np.append(which, (0, 0))[x], len(one)) for x in (reads, follows))
-            rare = np.append(counts == 0, False)[follows]
-            begins = words.bounds[:-1] + np.arange(len(batch))  # one place more for each text
-            lengths = words.counts + 1
-            windows = -(-lengths // STRIDE)
-            text = np.repeat(np.arange(len(batch)), windows)
-            at = (np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)) * STRIDE
-            spelled, counted = np.zeros(len(follows)), np.zeros(len(follows))
-            for lo in range(0, len(text), 4096):
-                mine = text[lo:lo + 4096]
-                place = at[lo:lo + 4096, None] + np.arange(STRIDE - CONTEXT, STRIDE)
-                valid = (place >= 0) & (place < lengths[mine][:, None])
-                place = np.where(valid, place + begins[mine][:, None], 0)
-                valid_now = valid[:, -STRIDE:]
-                shares, scored = _softmax(model.attend(means[reads[place]], valid, STRIDE)[0][valid_now]), place[:, -STRIDE:][valid_now]
-                word = follows[scored]
-                spelled[scored] = _log_mean(shares, high[word], chances[word])
-                some = rare[scored]
-                counted[scored[some]] = other + np.log(shares[some] @ others)
-            owners = np.repeat(np.arange(len(batch)), lengths)
-            usual, of = ~rare, np.append(counts, 0)[follows]
-            word = follows < len(one)
-            sums = [np.bincount(owners, x, len(batch)) for x in (usual & word, np.log10(of + 1), np.where(usual, spelled, 0))]
-            yield pa.RecordBatch.from_arrays([
-                batch["_row"], batch["_row"], pa.array(lengths, pa.int64()), pa.array(sums[0].astype(np.int64)), pa.array(sums[1], pa.float64()),
-                pa.nulls(len(batch), pa.float32()), pa.array(sums[2], pa.float64())], names=PARTS.split()[::2])
-            places = np.flatnonzero(rare)
-            pair, entry, times = np.unique(owners[places] * (len(one) + 1) + follows[places], return_inverse=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(rows[pair // (len(one) + 1)]), pa.array(kinds[pair % (len(one) + 1)].view(np.int64)), pa.array(times, pa.int64()),
-                pa.nulls(len(pair), pa.int64()), pa.nulls(len(pair), pa.float64()),
-                pa.array(np.bincount(entry, counted[places], len(pair)).astype(np.float32)),
-                pa.array(np.bincount(entry, spelled[places], len(pair)).astype(np.float64))], names=PARTS.split()[::2])
+            yield from scored_piece(tokens, batch)  # whose arrays are gone when the next piece comes
     return run
 
 

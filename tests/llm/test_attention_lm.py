@@ -7,10 +7,13 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderlens.llm import attention_lm
-from orderlens.llm.attention_lm import CONTEXT, WIDE, _class_counts, score_texts
+from orderlens.llm.attention_lm import CONTEXT, WIDE, Counts, _class_counts, _score, _teach, score_texts, start_model
+from orderlens.llm.tokens import Tokens
+from orderlens.llm.words import split_words
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 SCHEMA = "doc_id long, text string, held_out boolean, score string"
@@ -102,3 +105,28 @@ def test_votes_on_classes_take_little_memory(monkeypatch):
     assert peak < len(follows) * chances[0].nbytes  # the chances of every place at once
     monkeypatch.setattr(attention_lm, "AT_ONCE", 7)
     assert np.array_equal(attention_lm._class_counts(follows, texts, chances), counts)
+
+
+@pytest.mark.parametrize("learns", [True, False])
+def test_tasks_let_go_of_texts_that_they_are_done_with(learns):
+    """What a task holds when it asks for more texts doesn't follow the size of those before."""
+    text = " ".join(f"w{i}" for i in range(200_000))
+    words, counts = np.unique(split_words(pa.array([text[:50_000]])).hashes(lower=True), return_counts=True)
+    corpus = Counts(200_000, 200_000, words, counts)
+    model = start_model([text[:50_000]], Tokens(RANKS), corpus, steps=1)
+    run = _teach(model, RANKS, corpus, 1 / 16) if learns else _score(model, RANKS, corpus)
+    held = []
+
+    def batches():
+        for size in (1000, len(text), 1000):
+            held.append(tracemalloc.get_traced_memory()[0])
+            yield pa.RecordBatch.from_pydict({"_row": [1], "text": [text[:size]]})
+        held.append(tracemalloc.get_traced_memory()[0])
+
+    tracemalloc.start()
+    try:
+        for _ in run(batches()):
+            pass
+    finally:
+        tracemalloc.stop()
+    assert held[2] - held[1] < 12 * len(text), held
