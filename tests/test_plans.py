@@ -58,3 +58,25 @@ def test_lines_of_orders_are_dealt_to_tasks_by_number(spark):
     shop = Shop.from_clean(spark, "", None, None, orders, orders.select("order_id", F.lit("P1").alias("product_id")))
     sizes = [r[1] for r in shop.order_lines(shop.delivered_orders).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1_200_000 and max(sizes) < 1.1 * TASK_ROWS, sizes
+
+
+def test_kept_delivered_orders_meet_their_lines_without_an_exchange(spark):
+    """Several datasets join the same lines, which are dealt and sorted once for all."""
+    orders = spark.range(60_000).select(
+        F.col("id").alias("order_id"), F.when(F.col("id") % 3 > 0, "Delivered").otherwise("Returned").alias("status"),
+        (F.col("id") % 7).alias("customer_id"), F.lit("2023-01-01").cast("date").alias("order_date"),
+        F.lit(2023).alias("order_year"), F.lit(1).alias("order_month"))
+    items = orders.select("order_id", F.lit("P1").alias("product_id"), F.lit(2.0).alias("quantity"),
+                          F.col("order_id").cast("decimal(18,2)").alias("total_price"))
+    shop = Shop.from_clean(spark, "", None, None, orders, items.unionAll(items))
+    totals = lambda shop: shop.order_totals(shop.delivered_orders, keep=("customer_id",))
+    expected = sorted(map(tuple, totals(shop).collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with shop.delivered_kept() as kept:
+            df = totals(kept)
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert sorted(map(tuple, df.collect())) == expected and len(expected) == 40_000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "InMemoryTableScan" in plan and "ENSURE_REQUIREMENTS" not in plan, plan
